@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import parse_decimal
+
 TOPIC_PREFIX = "trades_"
 
-# The keys of a payload in the order in which they are written: (key, column, type).
+
+class PayloadField(NamedTuple):
+    """A key of the JSON object with its type there, and the trade's column with its type."""
+
+    key: str
+    json_type: str
+    column: str
+    column_type: str
+
+
+# The fields of a payload, in the order in which they are written.
 PAYLOAD_FIELDS = (
-    ("tradeTime", "trade_time_ms", "long"),
-    ("symbol", "symbol", "string"),
-    ("price", "price", "string"),
-    ("quantity", "quantity", "string"),
-    ("isBuyerMaker", "is_buyer_maker", "boolean"),
-    ("maker", "maker", "boolean"),
-    ("tradeId", "trade_id", "long"),
+    PayloadField("tradeTime", "long", "trade_time_ms", "long"),
+    PayloadField("symbol", "string", "symbol", "string"),
+    PayloadField("price", "string", "price", "double"),
+    PayloadField("quantity", "string", "quantity", "double"),
+    PayloadField("isBuyerMaker", "boolean", "is_buyer_maker", "boolean"),
+    PayloadField("maker", "boolean", "maker", "boolean"),
+    PayloadField("tradeId", "long", "trade_id", "long"),
 )
-PAYLOAD_SCHEMA = ", ".join(f"{key} {kind}" for key, _, kind in PAYLOAD_FIELDS)
+PAYLOAD_SCHEMA = ", ".join(f"{field.key} {field.json_type}" for field in PAYLOAD_FIELDS)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_PLAIN_VALUES = {"long": r"[1-9]\d*+", "string": r'"[\w.]*+"', "boolean": "(?:true|false)"}
-_PLAIN_MEMBERS = ",".join(f'"{key}":{_PLAIN_VALUES[kind]}' for key, _, kind in PAYLOAD_FIELDS)
+_PLAIN_VALUES = {
+    "long": r"[1-9]\d*+",
+    "string": r'"\w++"',
+    "double": r'"[\d.]++"',
+    "boolean": "(?:true|false)",
+}
+_PLAIN_MEMBERS = ",".join(f'"{f.key}":{_PLAIN_VALUES[f.column_type]}' for f in PAYLOAD_FIELDS)
 _PLAIN_PAYLOAD = rf"\A\{{{_PLAIN_MEMBERS}\}}\z"
 
 
@@ -31,40 +50,59 @@ def topic_of(symbol: Column) -> Column:
     return F.concat(F.lit(TOPIC_PREFIX), F.lower(symbol))
 
 
+def payload_size(payload: Column) -> Column:
+    """The length of a payload in bytes; 0 for null."""
+    return F.coalesce(F.octet_length(payload), F.lit(0)).cast("long")
+
+
 def encode_payload() -> Column:
     """A feed row as JSON text. Null fields are left out, and amounts travel as text."""
-    fields = [F.col(column).cast(kind).alias(key) for key, column, kind in PAYLOAD_FIELDS]
+    fields = [F.col(f.column).cast(f.json_type).alias(f.key) for f in PAYLOAD_FIELDS]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
+def is_plain(text: Column) -> Column:
+    """Whether a payload has exactly the collector's layout, with all fields and nothing unusual.
+
+    Nearly all payloads do. They cannot have a :func:`payload_fault` and their amounts can simply
+    be cast, so only the few others pay for the stricter checks.
+    """
+    return text.rlike(_PLAIN_PAYLOAD).eqNullSafe(True)
+
+
 def parse_payload(text: Column) -> Column:
-    """The declared fields of a payload; one that is missing or does not fit its type is null.
+    """The declared keys of a payload; one that is missing or does not fit its type is null.
 
     ``from_json`` is forgiving, so the result counts only where :func:`payload_fault` is null.
     """
     return F.from_json(text, PAYLOAD_SCHEMA, _STRICT_JSON)
 
 
+def trade_fields(parsed: Column, plain: Column) -> list[Column]:
+    """A trade's columns from :func:`parse_payload` and :func:`is_plain`."""
+
+    def typed(field: PayloadField) -> Column:
+        value = parsed[field.key]
+        if field.column_type == field.json_type:
+            return value
+        return F.when(plain, value.try_cast(field.column_type)).otherwise(parse_decimal(value))
+
+    return [typed(field).alias(field.column) for field in PAYLOAD_FIELDS]
+
+
 def payload_fault(text: Column) -> Column:
     """The faults that parsing hides: ``empty``, ``malformed`` or ``bad_symbol``; else null.
 
     ``from_json`` repairs broken UTF-8, ignores whatever follows the first value and reads a
-    numeric symbol as text. A payload in exactly the collector's layout can have none of these
-    faults, so only the few others pay for a second, stricter look.
+    numeric symbol as text.
     """
     return (
         F.when(payload_size(text) == 0, "empty")
-        .when(text.rlike(_PLAIN_PAYLOAD), F.lit(None))
         .when(~F.is_valid_utf8(text), "malformed")
         .otherwise(_structure_fault(text))
     )
 
 
-def payload_size(payload: Column) -> Column:
-    """The length of a payload in bytes; 0 for null."""
-    return F.coalesce(F.octet_length(payload), F.lit(0)).cast("long")
-
-
 def _structure_fault(text: Column) -> Column:
     """Parse ``[payload, seal]``: the seal comes second only if the payload is one whole value.
 

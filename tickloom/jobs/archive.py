@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.quarantine import set_aside
-from tickloom.operators.dedup import ID_FIRST, first_copies
+from tickloom.operators.dedup import first_copies, identified
+from tickloom.operators.membership import IdBitmap, unseen
 from tickloom.operators.messages import inspect_messages
 from tickloom.operators.trades import TRADE_SCHEMA, accepted, archive_trades, with_trade_date
 from tickloom.session import cached
@@ -28,7 +29,7 @@ def merge_messages(messages: DataFrame, target: Table, quarantine: Table) -> Non
     """Insert the first copy of each trade that ``target`` lacks; stored trades never change.
 
     Invalid messages go to the quarantine. So do those without an id, since a second merge could
-    not tell that it already has them.
+    not tell that it already has them. Of the archive, only a bitmap of its ids is shuffled.
     """
     reason = F.coalesce("reason", F.when(F.col("trade_id").isNull(), "no_id"))
     inspected = inspect_messages(messages).withColumns(
@@ -37,7 +38,8 @@ def merge_messages(messages: DataFrame, target: Table, quarantine: Table) -> Non
     with cached(inspected):
         set_aside(inspected, quarantine)
         firsts = first_copies(accepted(inspected).drop("payload", "trade_time"))
-        target.insert_missing(_from("messages", firsts), ID_FIRST)
+        new = unseen(firsts, IdBitmap.of(identified(target.create().read())))
+        target.append(_from("messages", new), regroup=True)
 
 
 def _from(origin: str, trades: DataFrame) -> DataFrame:

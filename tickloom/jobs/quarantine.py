@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import MESSAGE_KEY
-from tickloom.sources.dataset import MESSAGE_SCHEMA
 from tickloom.sources.table import Table
+from tickloom.sources.topics import MESSAGE_SCHEMA
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:

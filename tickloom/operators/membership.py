@@ -7,8 +7,8 @@ looking them up is an equality join, so a summary may be far larger than any one
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from operator import and_
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -23,15 +23,18 @@ _LAYER_GROWTH = 4
 
 
 class TradeMemory(Protocol):
-    """A way to summarise trades that have an id."""
+    """What is remembered of the trades, all with an id, that were added to a summary."""
 
     schema: ClassVar[str]
 
-    def add(self, trades: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-        """A summary of ``trades`` and of everything in ``summary``."""
+    def holding(self, summary: DataFrame) -> TradeMemory:
+        """The same kind of memory with the contents of a stored summary."""
 
-    def mark(self, trades: DataFrame, summary: DataFrame) -> DataFrame:
-        """``trades`` with a column ``seen``, which is true for each that was added before."""
+    def add(self, trades: DataFrame) -> DataFrame:
+        """A summary, for storing, of ``trades`` and of everything that is held."""
+
+    def mark(self, trades: DataFrame) -> DataFrame:
+        """``trades`` with a column ``seen``, which is true for each that is held."""
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,20 @@ class IdBitmap:
     """
 
     retention_ms: int | None = None
+    summary: DataFrame | None = None
 
     schema: ClassVar[str] = "symbol string, first_id long, ids long, newest_ms long"
 
-    def add(self, trades: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    @classmethod
+    def of(cls, trades: DataFrame) -> IdBitmap:
+        """A memory of exactly these trades."""
+        return cls(summary=cls().add(trades))
+
+    def holding(self, summary: DataFrame) -> IdBitmap:
+        """See :meth:`TradeMemory.holding`."""
+        return replace(self, summary=summary)
+
+    def add(self, trades: DataFrame) -> DataFrame:
         """See :meth:`TradeMemory.add`."""
         words = trades.select(
             "symbol",
@@ -55,8 +68,8 @@ class IdBitmap:
             word_bit(F.col("trade_id")).alias("ids"),
             F.col("trade_time_ms").alias("newest_ms"),
         )
-        if summary is not None:
-            words = words.unionByName(summary)
+        if self.summary is not None:
+            words = words.unionByName(self.summary)
         merged = words.groupBy("symbol", "first_id").agg(
             F.bit_or("ids").alias("ids"), F.max("newest_ms").alias("newest_ms")
         )
@@ -65,11 +78,19 @@ class IdBitmap:
         newest_ms = words.agg(F.max("newest_ms")).scalar()
         return merged.where(F.col("newest_ms") >= newest_ms - self.retention_ms)
 
-    def mark(self, trades: DataFrame, summary: DataFrame) -> DataFrame:
+    def mark(self, trades: DataFrame) -> DataFrame:
         """See :meth:`TradeMemory.mark`."""
+        if self.summary is None:
+            return trades.withColumn("seen", F.lit(False))
         addressed = trades.withColumn("first_id", word_start(F.col("trade_id")))
         seen = has_bit(F.col("ids"), F.col("trade_id")).eqNullSafe(True).alias("seen")
-        return addressed.join(summary, ["symbol", "first_id"], "left").select(*trades.columns, seen)
+        looked_up = addressed.join(self.summary, ["symbol", "first_id"], "left")
+        return looked_up.select(*trades.columns, seen)
+
+
+def unseen(trades: DataFrame, memory: TradeMemory) -> DataFrame:
+    """The trades that ``memory`` does not hold."""
+    return memory.mark(trades).where(~F.col("seen")).drop("seen")
 
 
 class _Layer(NamedTuple):
@@ -101,6 +122,7 @@ class BloomFilter:
 
     capacity: int = 1_000_000
     error_rate: float = 0.01
+    summary: DataFrame | None = None
 
     schema: ClassVar[str] = "layer int, capacity long, blocks long, block long, ids long, " + (
         ", ".join(f"{word} long" for word in _BLOCK_WORDS)
@@ -110,9 +132,13 @@ class BloomFilter:
         if self.capacity < 1 or not 0 < self.error_rate < 1:
             raise ValueError("the capacity must be positive and the error rate between 0 and 1")
 
-    def add(self, trades: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    def holding(self, summary: DataFrame) -> BloomFilter:
+        """See :meth:`TradeMemory.holding`."""
+        return replace(self, summary=summary)
+
+    def add(self, trades: DataFrame) -> DataFrame:
         """See :meth:`TradeMemory.add`. The trades are counted first, to size the filter."""
-        layer = self._layer_for(trades.count(), [] if summary is None else _layers(summary))
+        layer = self._layer_for(trades.count())
         rows = trades.select(
             F.lit(layer.layer).alias("layer"),
             F.lit(layer.capacity).cast("long").alias("capacity"),
@@ -121,27 +147,36 @@ class BloomFilter:
             F.lit(1).alias("ids"),
             *(word_bit(position).alias(word) for word, position in layer.positions().items()),
         )
-        if summary is not None:
-            rows = rows.unionByName(summary)
+        if self.summary is not None:
+            rows = rows.unionByName(self.summary)
         return rows.groupBy("layer", "capacity", "blocks", "block").agg(
             F.sum("ids").alias("ids"), *(F.bit_or(word).alias(word) for word in _BLOCK_WORDS)
         )
 
-    def mark(self, trades: DataFrame, summary: DataFrame) -> DataFrame:
+    def mark(self, trades: DataFrame) -> DataFrame:
         """See :meth:`TradeMemory.mark`."""
         marked = trades.withColumn("seen", F.lit(False))
-        for layer in _layers(summary):
-            blocks = summary.where(F.col("layer") == layer.layer).select("block", *_BLOCK_WORDS)
+        for layer in self._layers:
+            blocks = self.summary.where(F.col("layer") == layer.layer)
             hits = (has_bit(F.col(word), position) for word, position in layer.positions().items())
             seen = F.col("seen") | reduce(and_, hits).eqNullSafe(True)
             marked = (
                 marked.withColumn("block", layer.block())
-                .join(blocks, "block", "left")
+                .join(blocks.select("block", *_BLOCK_WORDS), "block", "left")
                 .select(*trades.columns, seen.alias("seen"))
             )
         return marked
 
-    def _layer_for(self, new_ids: int, layers: list[_Layer]) -> _Layer:
+    @cached_property
+    def _layers(self) -> list[_Layer]:
+        """The shape of each layer. Their number grows with the logarithm of the trades added."""
+        if self.summary is None:
+            return []
+        shapes = self.summary.groupBy("layer", "capacity", "blocks").agg(F.sum("ids"))
+        return sorted(_Layer(*shape) for shape in shapes.collect())
+
+    def _layer_for(self, new_ids: int) -> _Layer:
+        layers = self._layers
         if layers and layers[-1].ids + new_ids <= layers[-1].capacity:
             return layers[-1]
         capacity = max(new_ids, layers[-1].capacity * _LAYER_GROWTH if layers else self.capacity)
@@ -149,12 +184,6 @@ class BloomFilter:
         return _Layer(len(layers), capacity, math.ceil(capacity / load))
 
 
-def _layers(summary: DataFrame) -> list[_Layer]:
-    """The shape of each layer. Their number grows with the logarithm of the trades added."""
-    shapes = summary.groupBy("layer", "capacity", "blocks").agg(F.sum("ids"))
-    return sorted(_Layer(*shape) for shape in shapes.collect())
-
-
 def _ids_per_block(error_rate: float) -> float:
     """The highest mean load of a block that keeps false positives within ``error_rate``."""
 

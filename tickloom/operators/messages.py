@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.payloads import (
-    PAYLOAD_FIELDS,
     encode_payload,
+    is_plain,
     parse_payload,
     payload_fault,
     topic_of,
+    trade_fields,
 )
 from tickloom.operators.trades import accepted, evaluated_once, first_fault
 
@@ -29,14 +29,11 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     The reason is the first of ``empty``, ``malformed``, ``bad_symbol``, ``bad_time``,
     ``bad_price`` and ``bad_quantity`` that applies. No payload makes the job fail.
     """
-    text = F.col("payload").cast("string")
-    fields = {column: F.col("parsed")[key] for key, column, _ in PAYLOAD_FIELDS}
-    for amount in ("price", "quantity"):
-        fields[amount] = parse_decimal(fields[amount])
-    fields["reason"] = F.col("fault")
-    trade = F.struct(*(value.alias(name) for name, value in fields.items()))
+    text, plain = F.col("payload").cast("string"), F.col("plain")
+    trade = F.struct(*trade_fields(F.col("parsed"), plain), "reason")
     return (
-        messages.withColumns({"parsed": parse_payload(text), "fault": payload_fault(text)})
+        messages.withColumn("plain", is_plain(text))
+        .withColumns({"parsed": parse_payload(text), "reason": F.when(~plain, payload_fault(text))})
         .select(*messages.columns, evaluated_once(trade))
         .withColumn("reason", F.coalesce("reason", first_fault()))
     )

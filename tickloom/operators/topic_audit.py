@@ -9,7 +9,8 @@ from tickloom.catalog import HOUR_MS, LATENESS_MS, MESSAGE_KEY, TRIGGER_MS
 from tickloom.functions.numbers import sum_if
 from tickloom.functions.payloads import payload_size
 from tickloom.functions.times import floor_to, in_calendar
-from tickloom.operators.dedup import ID_FIRST, first_copies, identified
+from tickloom.operators.dedup import first_copies, identified
+from tickloom.operators.membership import IdBitmap, unseen
 from tickloom.operators.timeline import running_totals
 from tickloom.operators.trades import TRADE_COLUMNS
 from tickloom.session import checkpointed
@@ -42,7 +43,7 @@ def distinct_feed_trades(trades: DataFrame) -> DataFrame:
 
 def undelivered(sent: DataFrame, received: DataFrame) -> DataFrame:
     """The ``sent`` trades of which no copy is among the ``received``."""
-    return sent.join(identified(received).select(*ID_FIRST).distinct(), list(ID_FIRST), "left_anti")
+    return unseen(sent, IdBitmap.of(identified(received)))
 
 
 def delivery_counts(sent: DataFrame, missing: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_vwap_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's last 100 hourly VWAP points, rebuilt from the raw tracked topics."""
     data = Dataset(spark, data_dir)
-    trades = decode_trades(subscribed(data.messages.read(), data.symbols.read()))
+    trades = decode_trades(subscribed(data.topics.read(), data.symbols.read()))
     values = trade_bars(trades, measures=[VWAP.value]).select(
         F.lit(VWAP.name).alias("metric"), *BAR_KEY, F.col(VWAP.value).alias("value")
     )

@@ -33,7 +33,7 @@ def collect_feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe once the first delivery is in the topics, and account for what is then read."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "subscriber")
-    replay = Replay(data.messages.read(), "delivery_no", folder)
+    replay = Replay(data.topics.table.read(), "delivery_no", folder)
     replay.release(1)
     checkpoint = f"{folder}/progress"
     messages = FolderTopics(spark, replay.inbox.path).subscribe(data.symbols.read(), checkpoint)
@@ -45,14 +45,14 @@ def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trades of all messages, each with its place in its topic."""
-    trades = decode_trades(Dataset(spark, data_dir).messages.read())
+    trades = decode_trades(Dataset(spark, data_dir).topics.read())
     return trades.select(*MESSAGE_KEY, *TRADE_COLUMNS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that hold no valid trade, and list them with the reason."""
     quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
-    set_aside(inspect_messages(Dataset(spark, data_dir).messages.read()), quarantine)
+    set_aside(inspect_messages(Dataset(spark, data_dir).topics.read()), quarantine)
     size = payload_size(F.col("payload")).alias("payload_bytes")
     return quarantine.read().select(*MESSAGE_KEY, "reason", size)
 
@@ -68,5 +68,5 @@ def trade_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "archive")
     target = checked_archive(spark, f"{folder}/trades")
     seed_archive(data.archive.read(), target)
-    merge_messages(data.messages.read(), target, quarantine_table(spark, f"{folder}/quarantine"))
+    merge_messages(data.topics.read(), target, quarantine_table(spark, f"{folder}/quarantine"))
     return target.read().select(*TRADE_KEY, "trade_time_ms", "price", "quantity", "origin")

@@ -27,7 +27,7 @@ def trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades that the topics hold more than once: re-read, re-sent or conflicting."""
-    return duplicate_report(decode_trades(Dataset(spark, data_dir).messages.read()))
+    return duplicate_report(decode_trades(Dataset(spark, data_dir).topics.read()))
 
 
 def approx_seen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def approx_seen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     data, bloom = Dataset(spark, data_dir), BloomFilter()
     archived = identified(archive_trades(data.archive.read()))
     summary = write_new(bloom.add(archived), f"{scratch_folder(spark, 'seen')}/summary")
-    incoming = identified(decode_trades(data.messages.read())).select(*TRADE_KEY).distinct()
-    return bloom.mark(incoming, summary.read()).withColumnRenamed("seen", "maybe_seen")
+    incoming = identified(decode_trades(data.topics.read())).select(*TRADE_KEY).distinct()
+    return bloom.holding(summary.read()).mark(incoming).withColumnRenamed("seen", "maybe_seen")
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +57,17 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feed's trades reached a topic, per symbol and hour."""
     data, resend = Dataset(spark, data_dir), f"{scratch_folder(spark, 'delivery')}/resend"
-    return audit_delivery(data.feed.read(), data.symbols.read(), data.messages.read(), resend)
+    return audit_delivery(data.feed.read(), data.symbols.read(), data.topics.read(), resend)
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late trades reach each topic, and how many exceed the allowed lateness."""
-    return topic_audit.delay_profile(decode_trades(Dataset(spark, data_dir).messages.read()))
+    return topic_audit.delay_profile(decode_trades(Dataset(spark, data_dir).topics.read()))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly load and its busiest ten seconds."""
-    return topic_audit.topic_throughput(Dataset(spark, data_dir).messages.read())
+    return topic_audit.topic_throughput(Dataset(spark, data_dir).topics.table.read())
 
 
 def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ _LOG_PORTIONS = 3
 
 
 def _waiting_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_trades(Dataset(spark, data_dir).messages.stream())
+    return decode_trades(Dataset(spark, data_dir).topics.stream())
 
 
 def _replayed_trades(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFrame]:
@@ -57,7 +57,7 @@ def _replayed_trades(spark: SparkSession, data_dir: str) -> tuple[Replay, DataFr
 
 
 def _replay(data: Dataset) -> Replay:
-    return Replay(data.messages.read(), "delivery_no", scratch_folder(data.spark, "replay"))
+    return Replay(data.topics.read(), "delivery_no", scratch_folder(data.spark, "replay"))
 
 
 def _target_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -68,9 +68,9 @@ def _target_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
 def _streamed_bars(spark: SparkSession, data_dir: str, metrics: Sequence[Metric]) -> DataFrame:
     data = Dataset(spark, data_dir)
     target, checkpoint = _target_and_checkpoint(spark, "metrics")
-    store, topics = MetricStore(spark, target).create(), FolderTopics(spark, data.messages.path)
+    store = MetricStore(spark, target).create()
     (job,) = metrics_application(
-        topics, data.symbols.read(), store.write, checkpoint, "earliest", metrics
+        data.topics, data.symbols.read(), store.write, checkpoint, "earliest", metrics
     )
     job.catch_up()
     return current_bars(store.logs(metrics))
@@ -108,7 +108,9 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _target_and_checkpoint(spark, "restart")
     store, topics = MetricStore(spark, target).create(), FolderTopics(spark, replay.inbox.path)
     for portions in (len(replay.waiting) // 2, None):
-        (job,) = metrics_application(topics, data.symbols.read(), store.write, checkpoint, "earliest")
+        (job,) = metrics_application(
+            topics, data.symbols.read(), store.write, checkpoint, "earliest"
+        )
         job.play(replay, portions=portions)
     return current_bars(store.logs()).drop("avg_trade_size", "price_momentum", "price_range")
 
@@ -230,7 +232,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than five minutes in which a topic got no message."""
-    messages = Dataset(spark, data_dir).messages.stream()
+    messages = Dataset(spark, data_dir).topics.table.stream()
     job = activity_job(messages, *_target_and_checkpoint(spark, "activity"))
     job.catch_up()
     return feed_stalls(job.output.read())

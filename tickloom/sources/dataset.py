@@ -8,16 +8,13 @@ from pyspark.sql import SparkSession
 
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.table import Table
+from tickloom.sources.topics import FolderTopics
 
 SYMBOLS_SCHEMA = "symbol string"
 FEED_SCHEMA = (
     "symbol string, trade_id long, trade_time_ms long, price string, quantity string, "
     "is_buyer_maker boolean, maker boolean, event_time_ms long"
 )
-MESSAGE_SCHEMA = (
-    "partition_no int, offset_no long, broker_time timestamp, payload binary, "
-    "topic string, delivery_no int"
-)
 ARCHIVE_SCHEMA = (
     "symbol string, trade_id long, trade_time timestamp, price double, quantity double, "
     "is_buyer_maker boolean, maker boolean"
@@ -46,9 +43,9 @@ class Dataset:
         return self._table("trade_feed", FEED_SCHEMA)
 
     @property
-    def messages(self) -> Table:
+    def topics(self) -> FolderTopics:
         """A recording of the message topics."""
-        return self._table("trade_messages", MESSAGE_SCHEMA)
+        return FolderTopics(self.spark, f"{self.root}/trade_messages.parquet")
 
     @property
     def archive(self) -> Table:

@@ -29,6 +29,18 @@ class Folder:
         """Whether the path names a single file."""
         return self._files.isFile(self._path)
 
+    def is_local(self) -> bool:
+        """Whether the path lies in this machine's own file system."""
+        return self._files.getUri().getScheme() == "file"
+
+    def size(self, max_files: int) -> int | None:
+        """The bytes at and below this path, or ``None`` if they are in more than ``max_files``."""
+        files, size = self._files.listFiles(self._path, True), 0
+        for _ in range(max_files):
+            if files.hasNext():
+                size += files.next().getLen()
+        return None if files.hasNext() else size
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

@@ -53,13 +53,13 @@ class Table:
             path = f"{folder}{slash}{{{name}}}"
         return self.spark.readStream.schema(self.schema).parquet(path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without a shuffle, which suits input that is roughly in partition order."""
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, regroup: bool = False) -> None:
+        """Add rows. ``regroup`` shuffles them first, for input that is not in partition order."""
+        self._writer(rows, regroup).mode("append").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not hold yet."""
-        self.append(self._regrouped(rows.join(self.create().read(), list(key), "left_anti")))
+        self.append(rows.join(self.create().read(), list(key), "left_anti"), regroup=True)
 
     def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the partitions they fall in; the others stay.
@@ -68,8 +68,8 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        writer = self._writer(self._regrouped(rows) if regroup else rows)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` fall in; no other day is scanned."""
@@ -101,12 +101,12 @@ class Table:
     def _batch_folder(self, batch_id: int) -> Folder:
         return Folder(self.spark, f"{self.path}/batch_id={batch_id}")
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Well-sized files: adaptive execution merges small partitions and splits hot ones."""
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.select(*self.columns).write.partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
+        rows = rows.select(*self.columns)
+        if regroup:
+            # Adaptive execution merges small partitions and splits hot ones into well-sized files.
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
 
 
 def ddl(rows: DataFrame) -> str:

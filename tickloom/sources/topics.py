@@ -5,22 +5,32 @@ Both kinds deliver the columns of ``MESSAGE_SCHEMA``, so jobs do not care which
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.messages import subscribed, topics_of
-from tickloom.sources.dataset import MESSAGE_SCHEMA
 from tickloom.sources.files import Folder
 from tickloom.sources.table import Table
 
+MESSAGE_SCHEMA = (
+    "partition_no int, offset_no long, broker_time timestamp, payload binary, "
+    "topic string, delivery_no int"
+)
+
 Start = Literal["latest", "earliest"]
 
 # ``monotonically_increasing_id`` keeps a row's place within its task in this many low bits.
 _ROW_BITS = 33
 
+# Spark does not cut files finer than the first size; the second is worth a task of decoding.
+_SCAN_TASK_BYTES = 4 << 20
+_DECODE_TASK_BYTES = 256 << 10
+_FEW_FILES = 3
+
 
 class Topics(Protocol):
     """A set of topics to publish to and subscribe to."""
@@ -48,6 +58,14 @@ class FolderTopics:
         """All messages of all topics."""
         return Table(self.spark, self.path, MESSAGE_SCHEMA, ("topic", "delivery_no"))
 
+    def read(self) -> DataFrame:
+        """All messages, for decoding."""
+        return self._on_enough_tasks(self.table.read())
+
+    def stream(self) -> DataFrame:
+        """All messages and those that are added later as one stream, for decoding."""
+        return self._on_enough_tasks(self.table.stream())
+
     def publish(self, messages: DataFrame, delivery_no: int) -> None:
         """Add a delivery to the topics that do not hold it yet, so a retry repeats nothing."""
         done = Folder(self.spark, self.path).find(f"topic=*/delivery_no={delivery_no}")
@@ -69,12 +87,23 @@ class FolderTopics:
 
     def subscribe(self, symbols: DataFrame, checkpoint: str, start: Start = "latest") -> DataFrame:
         """See :meth:`Topics.subscribe`."""
-        messages = subscribed(self.table.stream(), symbols)
+        messages = subscribed(self.stream(), symbols)
         if _checked(start) == "earliest":
             return messages
         skipped = self._newest_at_first_start(checkpoint)
         return messages if skipped is None else messages.where(F.col("delivery_no") > skipped)
 
+    def _on_enough_tasks(self, messages: DataFrame) -> DataFrame:
+        """Deal out a recording in so few small files that most cores would get none of it.
+
+        Payloads shrink so much in Parquet that a few megabytes take seconds to decode. Anything
+        larger is split well enough by the scan, and is not shuffled.
+        """
+        size = Folder(self.spark, self.path).size(_FEW_FILES) or 0
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _DECODE_TASK_BYTES)
+        scan_tasks = size // _SCAN_TASK_BYTES + 1
+        return messages.repartition(tasks, "offset_no") if tasks > 2 * scan_tasks else messages
+
     def _newest_at_first_start(self, checkpoint: str) -> int | None:
         position = Table(self.spark, f"{checkpoint}/subscribed_after", "delivery_no int").create()
         if not position.read().inputFiles():
@@ -84,32 +113,52 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics in Kafka, which needs Spark's Kafka connector. Sending is at least once."""
+    """Topics in Kafka, which needs Spark's Kafka connector. Sending is at least once.
+
+    Attributes:
+        servers: The bootstrap servers, separated by commas.
+        settings: Further options for the connector, such as those for authentication.
+    """
 
     spark: SparkSession
     servers: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, delivery_no: int) -> None:
         """Send a batch; Kafka assigns partitions and offsets itself."""
         records = messages.select("topic", F.col("payload").alias("value"))
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        records.write.format("kafka").options(**self._connection()).mode("append").save()
 
     def subscribe(self, symbols: DataFrame, checkpoint: str, start: Start = "latest") -> DataFrame:
         """See :meth:`Topics.subscribe`. Spark keeps the first offsets in the checkpoint itself."""
-        reader = self.spark.readStream.format("kafka").options(**self.options(symbols, start))
-        return from_kafka_records(reader.load())
-
-    def options(self, symbols: DataFrame, start: Start) -> dict[str, str]:
-        """The connector's options. It takes the topic list, one name per symbol, as text."""
-        topics = sorted(row.topic for row in topics_of(symbols).distinct().collect())
-        return {
-            "kafka.bootstrap.servers": self.servers,
+        # The connector takes its subscription, one name per tracked symbol, as text.
+        topics = sorted(topic for (topic,) in topics_of(symbols).distinct().collect())
+        options = {
             "subscribe": ",".join(topics),
             "startingOffsets": _checked(start),
+            # Without this, one task would read all of a busy symbol's partition.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self._connection(),
         }
+        return _as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.settings}
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+
+def open_topics(
+    spark: SparkSession, address: str, settings: Mapping[str, str] | None = None
+) -> Topics:
+    """Kafka for ``kafka://host:port[,host:port]``, otherwise the topics in that folder."""
+    if address.startswith("kafka://"):
+        return KafkaTopics(spark, address.removeprefix("kafka://"), settings or {})
+    folder = Folder(spark, address)
+    if not folder.exists():
+        folder.create()
+    return FolderTopics(spark, address)
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
     """Kafka's record columns as messages. Kafka has no deliveries, so all count as number 0."""
     return records.select(
         F.col("partition").alias("partition_no"),
@@ -121,13 +170,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topics(spark: SparkSession, address: str) -> Topics:
-    """Kafka for ``kafka://host:port[,host:port]``, otherwise the topics in that folder."""
-    if address.startswith("kafka://"):
-        return KafkaTopics(spark, address.removeprefix("kafka://"))
-    return FolderTopics(spark, address)
-
-
 def _checked(start: str) -> str:
     if start not in ("latest", "earliest"):
         raise ValueError(f"start must be 'latest' or 'earliest', not {start!r}")

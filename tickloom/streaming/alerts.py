@@ -53,7 +53,7 @@ def alerts_job(
             recent.save(judged.where(F.col("timestamp_ms") >= newest_ms - memory_ms), batch_id)
 
     prices = windows.aggregate(trades, [F.avg("price").alias("price")])
-    return StreamJob.for_each_batch(prices, judge, checkpoint, alerts)
+    return StreamJob(prices, judge, checkpoint, alerts)
 
 
 def standing_alerts(alerts: DataFrame) -> DataFrame:

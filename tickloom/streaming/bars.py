@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from tickloom.catalog import BAR_WIDTH_MS, LATENESS_MS, MEASURES, METRICS, Metric
 from tickloom.functions.times import duration
 from tickloom.operators.bars import bar_measures, metric_rows, windowed_bars
-from tickloom.operators.revisions import with_bar_date
 from tickloom.session import cached, concurrently
 from tickloom.sources.metric_store import MetricWriter
-from tickloom.sources.table import Table, ddl
 from tickloom.streaming.runner import StreamJob
 
 
@@ -71,7 +69,7 @@ def metrics_job(
                 )
 
     measures = bar_measures(name for metric in metrics for name in metric.measures)
-    return StreamJob.for_each_batch(windows.aggregate(trades, measures), write_tables, checkpoint)
+    return StreamJob(windows.aggregate(trades, measures), write_tables, checkpoint)
 
 
 def revisions_job(
@@ -95,8 +93,5 @@ def closed_bars_job(
     windows: Windows = MINUTE_BARS,
 ) -> StreamJob:
     """Append each bar exactly once, when it closes, for readers that cannot handle revisions."""
-    bars = with_bar_date(windows.aggregate(trades, bar_measures(measures)))
-    table = Table(bars.sparkSession, target, ddl(bars), ("bar_date",)).create()
-    writer = bars.writeStream.outputMode("append").format("parquet").option("path", target)
-    writer = writer.partitionBy(*table.partition_by)
-    return StreamJob(bars.sparkSession, writer, checkpoint, table, flush_when_idle=True)
+    bars = windows.aggregate(trades, bar_measures(measures))
+    return StreamJob.to_log(bars, target, checkpoint, mode="append")

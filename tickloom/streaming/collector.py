@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 from tickloom.operators.messages import encode_trades
 from tickloom.operators.trades import tracked
 from tickloom.session import cached
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, batch_log
 from tickloom.sources.topics import Topics
 from tickloom.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
+# When this many separate groups of topics fail, the fault is taken for an outage of them all.
+_OUTAGE_GROUPS = 4
+
 
 def unsent_table(spark: SparkSession, checkpoint: str) -> Table:
-    """The messages that a collector could not publish."""
-    schema = "topic string, payload binary, batch_id long"
-    return Table(spark, f"{checkpoint}/unsent", schema, ("batch_id",)).create()
+    """The messages that the collector with this checkpoint could not publish."""
+    return batch_log(spark, f"{checkpoint}/unsent", "topic string, payload binary")
 
 
-def collector_job(feed: DataFrame, symbols: DataFrame, topics: Topics, checkpoint: str) -> StreamJob:
+def collector_job(
+    feed: DataFrame, symbols: DataFrame, topics: Topics, checkpoint: str
+) -> StreamJob:
     """Publish every feed row of a tracked symbol, unchecked and unchanged.
 
     A failed send stops neither the job nor the other topics. It is logged, and its messages are
-    kept in :func:`unsent_table` for sending again.
+    kept in :func:`unsent_table` for :func:`resend_job`.
     """
     unsent = unsent_table(feed.sparkSession, checkpoint)
 
@@ -35,12 +39,25 @@ def collector_job(feed: DataFrame, symbols: DataFrame, topics: Topics, checkpoin
         if _sent(topics, messages, batch_id):
             return
         with cached(messages):
-            names = sorted(row.topic for row in messages.select("topic").distinct().collect())
-            if failed := _failing_topics(topics, messages, names, batch_id):
+            if failed := _failing_topics(topics, messages, batch_id):
                 log.error("batch %d: kept the messages for %s in %s", batch_id, failed, unsent.path)
                 unsent.write_batch(messages.where(F.col("topic").isin(failed)), batch_id)
 
-    return StreamJob.for_each_batch(encode_trades(tracked(feed, symbols)), publish, checkpoint)
+    return StreamJob(encode_trades(tracked(feed, symbols)), publish, checkpoint)
+
+
+def resend_job(spark: SparkSession, topics: Topics, checkpoint: str) -> StreamJob:
+    """Publish what the collector with this checkpoint kept, under its original delivery numbers.
+
+    Here a failed send ends the job, and the next run tries it again.
+    """
+
+    def publish(unsent: DataFrame, _: int) -> None:
+        for (delivery_no,) in sorted(unsent.select("batch_id").distinct().collect()):
+            delivery = unsent.where(F.col("batch_id") == delivery_no)
+            topics.publish(delivery.drop("batch_id"), delivery_no)
+
+    return StreamJob(unsent_table(spark, checkpoint).stream(), publish, f"{checkpoint}/resent")
 
 
 def _sent(topics: Topics, messages: DataFrame, batch_id: int) -> bool:
@@ -52,13 +69,18 @@ def _sent(topics: Topics, messages: DataFrame, batch_id: int) -> bool:
     return True
 
 
-def _failing_topics(
-    topics: Topics, messages: DataFrame, names: list[str], batch_id: int
-) -> list[str]:
-    """Send to ever smaller halves of ``names``, and return the topics that fail on their own."""
-    if not names or _sent(topics, messages.where(F.col("topic").isin(names)), batch_id):
-        return []
-    if len(names) == 1:
-        return names
-    halves = names[: len(names) // 2], names[len(names) // 2 :]
-    return [name for half in halves for name in _failing_topics(topics, messages, half, batch_id)]
+def _failing_topics(topics: Topics, messages: DataFrame, batch_id: int) -> list[str]:
+    """Send to ever smaller groups of topics, and return the topics that still fail.
+
+    There is at most one topic per tracked symbol, so their names can be listed.
+    """
+
+    def fails(group: list[str]) -> bool:
+        return not _sent(topics, messages.where(F.col("topic").isin(group)), batch_id)
+
+    groups = [sorted(topic for (topic,) in messages.select("topic").distinct().collect())]
+    while True:
+        halves = (half for group in groups for half in (group[::2], group[1::2]) if half)
+        groups = list(filter(fails, halves))
+        if len(groups) >= _OUTAGE_GROUPS or all(len(group) == 1 for group in groups):
+            return sorted(topic for group in groups for topic in group)

@@ -48,4 +48,4 @@ def ingest_job(
 
     reason = F.when(F.col("bad_line").isNotNull(), "malformed").otherwise(F.col("reason"))
     inspected = inspect_feed(landed_feed(spark, source)).withColumn("reason", reason)
-    return StreamJob.for_each_batch(inspected, load, checkpoint, trades)
+    return StreamJob(inspected, load, checkpoint, trades)

@@ -65,7 +65,7 @@ def lateness_job(
     shares = batch_log(trades.sparkSession, target, _SHARE_SCHEMA)
     needed = trades.select("symbol", "trade_time_ms", "quantity")
     ledger = _Ledger(shares, width_ms, lateness_ms)
-    return StreamJob.for_each_batch(needed, ledger, checkpoint, shares)
+    return StreamJob(needed, ledger, checkpoint, shares)
 
 
 def lateness_totals(shares: DataFrame) -> DataFrame:

@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.catalog import TRIGGER_MS
 from tickloom.functions.times import duration
-from tickloom.session import configured
+from tickloom.session import configured, on_one_machine
+from tickloom.sources.files import Folder
 from tickloom.sources.replay import Replay
 from tickloom.sources.table import Table, batch_log, ddl
 
 BatchHandler = Callable[[DataFrame, int], None]
+OutputMode = Literal["update", "append"]
 
 # By default Spark tests late rows against the watermark of the batch before, so that event-time
 # aggregations can be chained. Without that, a new watermark applies from the very next batch.
 _CHAINED_AGGREGATIONS = "spark.sql.streaming.statefulOperator.allowMultiple"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_RENAMES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 _POLL_SECONDS = 0.1
 
@@ -31,66 +39,88 @@ class StreamJob:
     """A streaming query that is ready to start.
 
     Attributes:
+        rows: The stream to run.
+        handle: Takes each batch of ``rows`` with its id. After a failure it gets the last batch
+            again, with the same id and rows.
         checkpoint: A shared folder for progress and state. Started again on the same folder, the
             job goes on where it stopped.
         output: The table that the job writes, if it has a single one.
-        flush_when_idle: Run a batch without input whenever the watermark has moved. Only jobs
-            that emit on the watermark need this.
+        mode: With ``update`` an aggregate is handed over whenever it changes, with ``append``
+            only once, when the watermark has passed it.
     """
 
-    spark: SparkSession
-    writer: DataStreamWriter
+    rows: DataFrame
+    handle: BatchHandler
     checkpoint: str
     output: Table | None = None
-    flush_when_idle: bool = False
+    mode: OutputMode = "update"
 
     @classmethod
-    def for_each_batch(
-        cls, rows: DataFrame, handle: BatchHandler, checkpoint: str, output: Table | None = None
+    def to_log(
+        cls, rows: DataFrame, target: str, checkpoint: str, mode: OutputMode = "update"
     ) -> StreamJob:
-        """A job that hands each batch's new or updated rows to ``handle``.
+        """A job that appends each batch to a log at ``target`` and never changes what is there."""
+        log = batch_log(rows.sparkSession, target, ddl(rows))
 
-        After a failure the last batch is handed over again, with the same id and rows.
-        """
-        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-        return cls(rows.sparkSession, writer, checkpoint, output)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if log.has_batch(batch_id):
+                # The rows are stored already, but the job's state has yet to take them in.
+                batch.count()
+            else:
+                log.write_batch(batch, batch_id)
 
-    @classmethod
-    def to_log(cls, rows: DataFrame, target: str, checkpoint: str) -> StreamJob:
-        """A job that appends each batch's new or updated rows to a log at ``target``."""
-        log = batch_log(rows.sparkSession, target, ddl(rows))
-        return cls.for_each_batch(rows, log.write_batch, checkpoint, log)
+        return cls(rows, append, checkpoint, log, mode)
 
     def start(self, trigger_ms: int = TRIGGER_MS) -> StreamingQuery:
         """Run a batch every ``trigger_ms`` in the background, until the query is stopped."""
-        return self._start(self.writer.trigger(processingTime=duration(trigger_ms)))
+        return self._start(processingTime=duration(trigger_ms))
 
     def catch_up(self) -> StreamingQuery:
         """Process all input that is waiting, and return the ended query."""
-        query = self._start(self.writer.trigger(availableNow=True))
-        try:
+        with _stopping(self._start(availableNow=True)) as query:
             query.awaitTermination()
-        finally:
-            query.stop()
         return query
 
-    def play(self, *replays: Replay, portions: int | None = None) -> None:
-        """Process the next ``portions`` of the replays, by default all, one batch at a time.
+    def play(self, *replays: Replay, portions: int | None = None) -> StreamingQuery:
+        """Process the next ``portions`` of the replays, by default all, one per batch.
 
-        The job is not running while a portion arrives, so it never sees half of one, even on a
-        file system that cannot move a folder in one step.
+        A portion arrives while the batch before it is still being handled. So the job never sees
+        half of one, even on a file system that cannot move a folder in one step.
         """
-        waiting = max(len(replay.waiting) for replay in replays)
-        for _ in range(waiting if portions is None else min(portions, waiting)):
-            for replay in replays:
-                replay.release(1)
-            self.catch_up()
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        settings = {_CHAINED_AGGREGATIONS: "false", _IDLE_BATCHES: str(self.flush_when_idle)}
+        left = max(len(replay.waiting) for replay in replays) if portions is None else portions
+
+        def release_next() -> None:
+            nonlocal left
+            if left > 0:
+                left -= 1
+                for replay in replays:
+                    replay.release(1)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self.handle(batch, batch_id)
+            release_next()
+
+        release_next()
+        with _stopping(replace(self, handle=handle).start(trigger_ms=0)) as query:
+            query.processAllAvailable()
+        return query
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.handle)
         # The query copies the session's settings as it starts, and keeps them.
-        with configured(self.spark, settings):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        with configured(self.rows.sparkSession, self._settings()):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def _settings(self) -> dict[str, str]:
+        spark = self.rows.sparkSession
+        settings = {_CHAINED_AGGREGATIONS: "false", _IDLE_BATCHES: str(self.mode == "append")}
+        if on_one_machine(spark) and Folder(spark, self.checkpoint).is_local():
+            # Every state partition writes files in every batch, so more than one per core only
+            # costs time. So do Spark's usual renames, which start processes on a local disk.
+            cores = spark.sparkContext.defaultParallelism
+            settings[_STATE_PARTITIONS] = str(min(int(spark.conf.get(_STATE_PARTITIONS)), cores))
+            settings[_CHECKPOINT_FILES] = spark.conf.get(_CHECKPOINT_FILES, _PLAIN_RENAMES)
+        return settings
 
 
 def run_live(
@@ -100,15 +130,20 @@ def run_live(
 ) -> None:
     """Run jobs side by side until one ends or ``until`` holds for all, and then stop them.
 
-    The error of a job that failed is raised.
+    The error of a job that failed is raised. A batch that is cut short is run again on restart.
     """
     with ExitStack() as stack:
-        queries = []
-        for job in jobs:
-            queries.append(job.start(trigger_ms))
-            stack.callback(queries[-1].stop)
+        queries = [stack.enter_context(_stopping(job.start(trigger_ms))) for job in jobs]
         while all(query.isActive for query in queries) and not all(map(until, queries)):
             time.sleep(_POLL_SECONDS)
         for query in queries:
             if error := query.exception():
                 raise error
+
+
+@contextmanager
+def _stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    try:
+        yield query
+    finally:
+        query.stop()

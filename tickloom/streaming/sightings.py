@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.catalog import ARRIVAL_ORDER
 from tickloom.operators.dedup import first_copies, identified, unidentified
-from tickloom.operators.membership import TradeMemory
+from tickloom.operators.membership import TradeMemory, unseen
 from tickloom.session import cached
 from tickloom.sources.table import batch_log, ddl
 from tickloom.streaming.carried import CarriedTable
@@ -38,12 +37,12 @@ def first_sightings_job(
     summaries = CarriedTable(spark, f"{checkpoint}/seen", memory.schema)
 
     def sift(batch: DataFrame, batch_id: int) -> None:
-        summary = summaries.before(batch_id)
+        known = memory.holding(summaries.before(batch_id))
         # Files written a second time would reach the table's followers a second time.
         if not passed.has_batch(batch_id):
             with cached(batch):
-                new = memory.mark(first_copies(batch, order), summary).where(~F.col("seen"))
-                passed.write_batch(new.select(*batch.columns).union(unidentified(batch)), batch_id)
-        summaries.save(memory.add(identified(passed.read_batch(batch_id)), summary), batch_id)
+                new = unseen(first_copies(batch, order), known).drop("copies")
+                passed.write_batch(new.unionByName(unidentified(batch)), batch_id)
+        summaries.save(known.add(identified(passed.read_batch(batch_id))), batch_id)
 
-    return StreamJob.for_each_batch(trades, sift, checkpoint, passed)
+    return StreamJob(trades, sift, checkpoint, passed)

@@ -30,7 +30,7 @@ def activity_job(
 
     logged_ms = F.unix_millis("broker_time")
     instants = messages.select("topic", logged_ms.alias("first"), logged_ms.alias("last"))
-    return StreamJob.for_each_batch(instants, record, checkpoint, activity)
+    return StreamJob(instants, record, checkpoint, activity)
 
 
 def feed_stalls(activity: DataFrame, stall_ms: int = STALL_MS) -> DataFrame:

@@ -27,4 +27,4 @@ def current_values_job(logs: Logs, target: str, checkpoint: str) -> StreamJob:
         contenders = current.partitions_of(incoming).unionByName(incoming)
         current.replace_partitions(with_bar_date(current_revisions(contenders)))
 
-    return StreamJob.for_each_batch(revisions, upsert, checkpoint, current)
+    return StreamJob(revisions, upsert, checkpoint, current)
