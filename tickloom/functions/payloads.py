@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.binding import let
 from tickloom.functions.numbers import parse_decimal
 
 TOPIC_PREFIX = "trades_"
@@ -118,5 +119,4 @@ def _structure_fault(text: Column) -> Column:
         symbol_is_text = F.schema_of_variant(payload["symbol"]).eqNullSafe("STRING")
         return F.when(~whole, "malformed").when(~symbol_is_text, "bad_symbol")
 
-    # Binding the result to a lambda variable parses once, however often ``fault`` looks at it.
-    return F.get(F.transform(F.array(parsed), fault), 0)
+    return let(parsed, fault)

@@ -6,7 +6,7 @@ from tickloom.operators.revisions import Logs, current_bars, with_bar_date
 from tickloom.sources.table import Table, ddl
 
 
-def compact(logs: Logs, target: str) -> Table:
+def compact_logs(logs: Logs, target: str) -> Table:
     """Write one wide row of current measures per bar, split by day. The logs stay as they are.
 
     Only the days that ``logs`` cover are replaced, so a nightly run can pass just the last day.

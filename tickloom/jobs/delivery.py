@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.catalog import TRADE_KEY
 from tickloom.operators.messages import decode_trades
-from tickloom.operators.topic_audit import delivery_counts, distinct_feed_trades, undelivered
-from tickloom.operators.trades import feed_trades, tracked
-from tickloom.sources.table import write_new
+from tickloom.operators.topic_audit import delivery_counts, delivery_tallies, lost_trades
+from tickloom.operators.trades import TRADE_SCHEMA, feed_trades, tracked
+from tickloom.session import checkpointed
+from tickloom.sources.table import Table
+
+
+def resend_table(spark: SparkSession, path: str) -> Table:
+    """Trades to send again. A collector can take the table's stream as its feed."""
+    return Table(spark, path, TRADE_SCHEMA)
 
 
 def audit_delivery(
-    feed: DataFrame, symbols: DataFrame, messages: DataFrame, resend_path: str
+    feed: DataFrame, symbols: DataFrame, messages: DataFrame, resend: Table
 ) -> DataFrame:
-    """Write each missing trade once to a new table, and return the hourly counts per symbol."""
-    sent = distinct_feed_trades(feed_trades(tracked(feed, symbols)))
-    missing = write_new(undelivered(sent, decode_trades(messages)), resend_path)
-    return delivery_counts(sent, missing.read())
+    """Add each missing trade to ``resend``, once, and return the hourly counts per symbol."""
+    sent = feed_trades(tracked(feed, symbols))
+    tallies = checkpointed(delivery_tallies(sent, decode_trades(messages)))
+    resend.insert_missing(lost_trades(tallies), TRADE_KEY)
+    return delivery_counts(tallies)

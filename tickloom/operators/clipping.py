@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import MINUTE_MS
+from tickloom.functions.binding import let
 from tickloom.functions.times import floor_to
 from tickloom.operators.bars import bar_measures
 from tickloom.operators.revisions import union_all
 from tickloom.session import checkpointed
 
 _BUCKET = ["symbol", "bucket_ms"]
+_MEASURES = ("rolling_avg_price", "price_range", "vwap")
 _BROADCAST_BUCKETS = 200_000
 
 # Scores are judged at six decimals, so one is above the limit from half a unit over it.
@@ -42,89 +44,100 @@ def clipped_bars(
     limit = max_score + _HALF_UNIT
     bucket = floor_to("trade_time_ms", width_ms).alias("bucket_ms")
     priced = trades.select("symbol", bucket, "price", "quantity")
-    unfinished, fits_row = F.col("has_outliers"), F.col("kept_trades") <= row_trades
+    unfinished, fits_row = F.col("has_outliers"), F.col("all_trades") <= row_trades
 
     untouched = _summarise(priced.withColumn("rounds", F.lit(0)), limit)
     buckets = checkpointed(untouched.withColumn("all_trades", F.col("kept_trades")))
     finished = [buckets.where(~unfinished)]
-    if (survivors := _clip_once(priced, buckets.where(unfinished & fits_row))) is not None:
-        finished.append(_summarise(_clip_in_rows(survivors, limit), limit))
+    if (small := _trades_in(priced, buckets.where(unfinished & fits_row))) is not None:
+        finished.append(_summarise(_clip_in_rows(small, limit), limit))
 
-    buckets = buckets.where(~fits_row)
-    while (survivors := _clip_once(priced, buckets.where(unfinished))) is not None:
-        survivors = checkpointed(survivors)
+    while (large := _trades_in(priced, buckets.where(unfinished & ~fits_row))) is not None:
+        survivors = checkpointed(_clip_once(large))
         priced = survivors.select(*priced.columns)
         buckets = checkpointed(_summarise(survivors, limit))
         finished.append(buckets.where(~unfinished))
 
     removed = (F.col("all_trades") - F.col("kept_trades")).alias("removed_trades")
-    return union_all(finished).select(
-        *_BUCKET, "rounds", "kept_trades", removed, "rolling_avg_price", "price_range", "vwap"
-    )
+    return union_all(finished).select(*_BUCKET, "rounds", "kept_trades", removed, *_MEASURES)
+
+
+def _is_outlier(price: Column, mean: Column, reach: Column) -> Column:
+    return (reach > 0) & (F.abs(price - mean) >= reach)
 
 
 def _summarise(trades: DataFrame, limit: float) -> DataFrame:
-    """Each bucket's measures and the price bounds of its next pass; counters are carried along."""
+    """Each bucket's measures and the ``reach`` of its next pass; counters are carried along."""
     mean, reach = F.avg("price"), limit * F.stddev_samp("price")
     lowest, highest = F.min("price"), F.max("price")
-    outside = (lowest <= mean - reach) | (highest >= mean + reach)
+    outside = _is_outlier(lowest, mean, reach) | _is_outlier(highest, mean, reach)
     counters = trades.drop(*_BUCKET, "price", "quantity").columns
     return trades.groupBy(*_BUCKET).agg(
         *(F.max(name).alias(name) for name in counters),
-        *bar_measures(["rolling_avg_price", "price_range", "vwap"]),
+        *bar_measures(_MEASURES),
         F.count("*").alias("kept_trades"),
-        (mean - reach).alias("floor"),
-        (mean + reach).alias("ceiling"),
+        reach.alias("reach"),
         ((lowest < highest) & outside).alias("has_outliers"),
     )
 
 
-def _clip_once(trades: DataFrame, buckets: DataFrame) -> DataFrame | None:
-    """The trades of ``buckets`` that survive one more pass; ``None`` if there are no buckets."""
+def _trades_in(trades: DataFrame, buckets: DataFrame) -> DataFrame | None:
+    """The trades of ``buckets``, each with its bucket's summary; ``None`` if there are none."""
     count = buckets.count()
     if not count:
         return None
+    return trades.join(F.broadcast(buckets) if count <= _BROADCAST_BUCKETS else buckets, _BUCKET)
+
+
+def _clip_once(trades: DataFrame) -> DataFrame:
+    """The trades that survive one more pass."""
+    outlier = _is_outlier(F.col("price"), F.col("rolling_avg_price"), F.col("reach"))
     passes = (F.col("rounds") + 1).alias("rounds")
-    bounds = buckets.select(*_BUCKET, "floor", "ceiling", "all_trades", passes)
-    joined = trades.join(F.broadcast(bounds) if count <= _BROADCAST_BUCKETS else bounds, _BUCKET)
-    inside = (F.col("price") > F.col("floor")) & (F.col("price") < F.col("ceiling"))
-    return joined.where(inside).drop("floor", "ceiling")
+    return trades.where(~outlier).select(*_BUCKET, "all_trades", passes, "price", "quantity")
 
 
 def _clip_in_rows(trades: DataFrame, limit: float) -> DataFrame:
-    """The trades that survive all further passes, run on one array per bucket."""
+    """The trades that survive all passes, run on one array per bucket.
+
+    The survivors are always those within a range of prices, so a pass only narrows that range.
+    """
 
-    def state(kept: Column, passes: Column, size_before: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), size_before.alias("before"))
+    def state(prices: Column, passes: Column, done: Column) -> Column:
+        ends = F.array_min(prices).alias("low"), F.array_max(prices).alias("high")
+        return F.struct(*ends, passes.alias("passes"), done.alias("done"))
 
     def advance(current: Column, _: Column) -> Column:
-        size = F.size(current["kept"])
-        clipped = state(_inliers(current["kept"], limit), current["passes"] + 1, size)
-        return F.when(size == current["before"], current).otherwise(clipped)
+        def narrowed(kept: Column) -> Column:
+            same = (F.array_min(kept) == current["low"]) & (F.array_max(kept) == current["high"])
+            return state(kept, current["passes"] + 1, same)
+
+        remaining = F.filter("prices", lambda price: price.between(current["low"], current["high"]))
+        inliers = let(remaining, lambda prices: _inliers(prices, limit))
+        return F.when(current["done"], current).otherwise(let(inliers, narrowed))
 
-    # There cannot be more passes than trades. The last one removes nothing and does not count.
-    final = F.aggregate("trades", state(F.col("trades"), F.col("rounds") - 1, F.lit(-1)), advance)
     gathered = trades.groupBy(*_BUCKET).agg(
-        F.max("all_trades").alias("all_trades"),
-        F.max("rounds").alias("rounds"),
         F.collect_list(F.struct("price", "quantity")).alias("trades"),
+        F.count("*").alias("all_trades"),
     )
-    return gathered.withColumn("final", final).select(
-        *_BUCKET, "all_trades", F.col("final.passes").alias("rounds"), F.inline("final.kept")
+    # There cannot be more passes than trades. The last one removes nothing and does not count.
+    final = F.aggregate("prices", state(F.col("prices"), F.lit(-1), F.lit(False)), advance)
+    return (
+        gathered.withColumn("prices", F.col("trades.price"))
+        .withColumn("final", final)
+        .select(*_BUCKET, "all_trades", "final", F.inline("trades"))
+        .where(F.col("price").between(F.col("final.low"), F.col("final.high")))
+        .withColumn("rounds", F.col("final.passes"))
+        .drop("final")
     )
 
 
-def _inliers(trades: Column, limit: float) -> Column:
-    """One pass over an array of trades."""
-    count, zero = F.size(trades), F.lit(0.0)
-
-    def given_total(total: Column) -> Column:
-        def square(trade: Column) -> Column:
-            return F.pow(trade["price"] - total / count, 2)
-
-        def given_squares(squares: Column) -> Column:
-            return F.filter(trades, lambda t: square(t) * (count - 1) <= limit**2 * squares)
+def _inliers(prices: Column, limit: float) -> Column:
+    """One pass over an array of prices."""
+    count, zero = F.size(prices), F.lit(0.0)
 
-        return F.aggregate(trades, zero, lambda so_far, t: so_far + square(t), given_squares)
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(prices, zero, lambda so_far, price: so_far + (price - mean) ** 2)
+        spread = limit * F.sqrt(squares / F.greatest(count - 1, F.lit(1)))
+        return let(spread, lambda reach: F.filter(prices, lambda p: ~_is_outlier(p, mean, reach)))
 
-    return F.aggregate(trades, zero, lambda so_far, t: so_far + t["price"], given_total)
+    return let(F.aggregate(prices, zero, lambda so_far, price: so_far + price) / count, around)

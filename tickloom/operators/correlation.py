@@ -27,6 +27,9 @@ from tickloom.session import checkpointed
 # Tasks get the functions below by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_TILE = ("period_ms", "low_band", "high_band")
+_TILES_PER_TASK = 8
+
 # Per pair and period: means, and sums of squares and products of the deviations from them.
 _MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
 _PAIR_SCHEMA = "symbol_a string, symbol_b string, minutes long, " + ", ".join(
@@ -50,13 +53,19 @@ def return_correlations(
             F.collect_list(F.struct("timestamp_ms", "return")).alias("returns")
         )
     )
-    bands = max(1, math.ceil(series.select("symbol").distinct().count() / band_size))
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    symbols, periods = series.agg(F.count_distinct("symbol"), F.count_distinct("period_ms")).first()
+    # Where full bands would leave cores without a tile, the bands are made thinner.
+    bands = max(math.ceil(symbols / band_size), math.ceil(math.sqrt(2 * cores / max(periods, 1))))
+    tiles = max(periods, 1) * bands * (bands + 1) // 2
+
     band, other = F.col("band"), F.col("other_band")
     moments = (
         series.withColumn("band", F.pmod(F.xxhash64("symbol"), F.lit(bands)))
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .withColumns({"low_band": F.least(band, other), "high_band": F.greatest(band, other)})
-        .groupBy("period_ms", "low_band", "high_band")
+        .repartition(max(cores, tiles // _TILES_PER_TASK), *_TILE)
+        .groupBy(*_TILE)
         .applyInArrow(_tile_moments, _PAIR_SCHEMA)
     )
     return _merge_periods(moments).where(F.col("common_minutes") >= min_minutes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.binding import evaluated_once
 from tickloom.functions.payloads import (
     encode_payload,
     is_plain,
@@ -13,7 +14,7 @@ from tickloom.functions.payloads import (
     topic_of,
     trade_fields,
 )
-from tickloom.operators.trades import accepted, evaluated_once, first_fault
+from tickloom.operators.trades import accepted, first_fault
 
 
 def encode_trades(feed: DataFrame) -> DataFrame:

@@ -94,12 +94,13 @@ def _pages_to_read(asked: DataFrame, pages: DataFrame, points: int) -> DataFrame
     sufficient_ms = F.when(
         F.sum("size").over(one_answer) >= points, F.max("last_opened_ms").over(one_answer)
     )
-    page_no = F.col("page_no")
-    events = index.withColumns({"requested_ms": F.col("first_opened_ms"), "last_page": page_no})
-    events = events.unionByName(
-        index.withColumns({"requested_ms": sufficient_ms, "first_page": page_no}),
-        allowMissingColumns=True,
-    ).where(F.col("requested_ms").isNotNull())
+    none = F.lit(None)
+    both = F.stack(F.lit(2), "first_opened_ms", none, "page_no", "sufficient_ms", "page_no", none)
+    events = (
+        index.withColumn("sufficient_ms", sufficient_ms)
+        .select(*SERIES_KEY, both.alias("requested_ms", "first_page", "last_page"))
+        .where(F.col("requested_ms").isNotNull())
+    )
 
     ranges = totals_as_of(
         asked, events, SERIES_KEY, "requested_ms", {"first_page": F.max, "last_page": F.max}
@@ -118,13 +119,14 @@ def _shown_buckets(wanted: DataFrame, pages: DataFrame, points: int) -> DataFram
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     taken = F.coalesce(F.sum(F.size("buckets")).over(newer_pages), F.lit(0))
-    return (
+    slices = checkpointed(
         wanted.join(pages, [*SERIES_KEY, "page_ms"])
         .select(*_REQUEST, "page_ms", opened.alias("buckets"))
         .withColumn("room", (points - taken).cast("int"))
         .where(F.col("room") > 0)
-        .select(*_REQUEST, F.inline(F.slice("buckets", 1, F.col("room"))))
+        .select(*_REQUEST, F.slice("buckets", 1, F.col("room")).alias("buckets"))
     )
+    return slices.select(*_REQUEST, F.inline("buckets"))
 
 
 def _totals_so_far(unsettled: DataFrame, writes: DataFrame) -> DataFrame:

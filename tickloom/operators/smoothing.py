@@ -6,7 +6,7 @@ With decay ``d``, the average after ``k`` prices of a stretch is
 
 where ``opening`` is the average before the stretch. The sum is a plain running total, so all
 stretches are computed in parallel. Only one summary row per stretch is then folded in order, to
-give each stretch its opening. No history is cut off.
+give each stretch its opening. Every price counts for as long as its weight is not zero.
 """
 
 from __future__ import annotations
@@ -52,22 +52,25 @@ def exponential_averages(prices: DataFrame, spans: Mapping[str, int] = DEFAULT_S
         (F.pow(d, step) * (F.col(f"{name}_opening") + F.col(name))).alias(name)
         for name, d in decays.items()
     )
-    opened = summed.join(_openings(bars, decays), list(_STRETCH))
+    opened = summed.join(_openings(bars, decays, longest), list(_STRETCH), "left")
     return opened.select(*BAR_KEY, price.alias("price"), *averages)
 
 
-def _openings(bars: DataFrame, decays: Mapping[str, float]) -> DataFrame:
+def _openings(bars: DataFrame, decays: Mapping[str, float], longest: int) -> DataFrame:
     """The averages before each stretch, from the summaries of the symbol's earlier stretches."""
     stretches = bars.groupBy(*_STRETCH).agg(
         F.min_by("value", "step").alias("first_price"),
         F.struct(F.max("step").alias("steps"), *(F.sum(n).alias(n) for n in decays)).alias("sums"),
     )
-    in_order = Window.partitionBy("symbol").orderBy("day_ms", "part")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    histories = stretches.select(
+    history = Window.partitionBy("symbol")
+    steps_so_far = F.sum("sums.steps").over(history.orderBy("day_ms", "part"))
+    # Prices further back than this many steps have a weight that is exactly 0 as a double.
+    horizon = math.ceil(math.log(math.ulp(0.0)) / math.log(max(decays.values()))) + longest
+    by_steps = history.orderBy("steps_so_far")
+    histories = stretches.withColumn("steps_so_far", steps_so_far).select(
         *_STRETCH,
-        F.first("first_price").over(in_order).alias("seed"),
-        F.collect_list("sums").over(before).alias("earlier"),
+        F.first("first_price").over(by_steps.rangeBetween(-horizon, 0)).alias("seed"),
+        F.collect_list("sums").over(by_steps.rangeBetween(-horizon, -1)).alias("earlier"),
     )
 
     def opening(name: str) -> Column:

@@ -10,7 +10,7 @@ from tickloom.functions.numbers import sum_if
 from tickloom.functions.payloads import payload_size
 from tickloom.functions.times import floor_to, in_calendar
 from tickloom.operators.dedup import first_copies, identified
-from tickloom.operators.membership import IdBitmap, unseen
+from tickloom.operators.membership import IdBitmap
 from tickloom.operators.timeline import running_totals
 from tickloom.operators.trades import TRADE_COLUMNS
 from tickloom.session import checkpointed
@@ -36,27 +36,31 @@ def symbol_coverage(feed: DataFrame, symbols: DataFrame) -> DataFrame:
     )
 
 
-def distinct_feed_trades(trades: DataFrame) -> DataFrame:
-    """Each feed trade with an id once, as its earliest copy."""
-    return first_copies(trades.select(*TRADE_COLUMNS), ["trade_time_ms"]).drop("copies")
+def delivery_tallies(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Check each distinct ``sent`` trade, as its earliest copy, against the ``received`` ones.
 
-
-def undelivered(sent: DataFrame, received: DataFrame) -> DataFrame:
-    """The ``sent`` trades of which no copy is among the ``received``."""
-    return unseen(sent, IdBitmap.of(identified(received)))
+    The delivered trades of a symbol's hour are counted into one row. Each of the others keeps a
+    row of its own, with its values in ``lost``.
+    """
+    distinct = first_copies(sent.select(*TRADE_COLUMNS), ["trade_time_ms"])
+    marked = IdBitmap.of(identified(received)).mark(distinct)
+    hour = floor_to("trade_time_ms", HOUR_MS).alias("hour_ms")
+    lost = F.when(~F.col("seen"), F.struct(*TRADE_COLUMNS)).alias("lost")
+    return marked.groupBy("symbol", hour, lost).count()
 
 
-def delivery_counts(sent: DataFrame, missing: DataFrame) -> DataFrame:
-    """How many trades were sent, delivered and missing per symbol and hour."""
+def lost_trades(tallies: DataFrame) -> DataFrame:
+    """The trades in :func:`delivery_tallies` that never arrived, each once."""
+    return tallies.where(F.col("lost").isNotNull()).select("lost.*")
 
-    def hourly(trades: DataFrame, name: str) -> DataFrame:
-        hour = floor_to("trade_time_ms", HOUR_MS).alias("hour_ms")
-        return trades.groupBy("symbol", hour).agg(F.count("*").alias(name))
 
-    key = ["symbol", "hour_ms"]
-    counts = hourly(sent, "feed_trades").join(hourly(missing, "missing"), key, "left")
-    delivered = (F.col("feed_trades") - F.col("missing")).alias("delivered")
-    return counts.fillna({"missing": 0}).select(*key, "feed_trades", delivered, "missing")
+def delivery_counts(tallies: DataFrame) -> DataFrame:
+    """How many trades were sent, delivered and missing per symbol and hour."""
+    return tallies.groupBy("symbol", "hour_ms").agg(
+        F.sum("count").alias("feed_trades"),
+        (F.sum("count") - F.count("lost")).alias("delivered"),
+        F.count("lost").alias("missing"),
+    )
 
 
 def delay_profile(trades: DataFrame, limit_ms: int = LATENESS_MS) -> DataFrame:

@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.binding import evaluated_once
 from tickloom.functions.numbers import finite, is_amount, parse_decimal
 from tickloom.functions.times import in_calendar, utc_date
 
@@ -87,12 +88,3 @@ def with_trade_date(trades: DataFrame) -> DataFrame:
 def tracked(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The rows whose symbol is listed. Spark broadcasts the list if its size allows."""
     return rows.join(symbols, "symbol", "left_semi")
-
-
-def evaluated_once(fields: Column) -> Column:
-    """Spread a costly struct into columns.
-
-    Catalyst copies a projected expression into every filter that uses it. It does not move
-    filters below a generator, so this one-row generator has the struct computed once per row.
-    """
-    return F.inline(F.array(fields))

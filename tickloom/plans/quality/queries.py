@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.catalog import TRADE_KEY, VOLUME
-from tickloom.jobs.delivery import audit_delivery
+from tickloom.jobs.delivery import audit_delivery, resend_table
 from tickloom.operators import gaps, store_audit, topic_audit
 from tickloom.operators.dedup import deduplicate, duplicate_report, identified
 from tickloom.operators.membership import BloomFilter
@@ -56,7 +56,7 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feed's trades reached a topic, per symbol and hour."""
-    data, resend = Dataset(spark, data_dir), f"{scratch_folder(spark, 'delivery')}/resend"
+    data, resend = Dataset(spark, data_dir), resend_table(spark, scratch_folder(spark, "resend"))
     return audit_delivery(data.feed.read(), data.symbols.read(), data.topics.read(), resend)
 
 

@@ -12,7 +12,7 @@ from tickloom.jobs.backfill import (
     store_current_values,
     value_table,
 )
-from tickloom.jobs.compaction import compact
+from tickloom.jobs.compaction import compact_logs
 from tickloom.jobs.rebucket import BucketTable
 from tickloom.operators.bars import hourly_bars, trade_bars
 from tickloom.operators.revisions import current_bars
@@ -40,7 +40,8 @@ def trade_bars_60ms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the four logs into one wide table of current bars, split by day."""
-    return compact(Dataset(spark, data_dir).store.logs(), scratch_folder(spark, "compact")).read()
+    logs = Dataset(spark, data_dir).store.logs()
+    return compact_logs(logs, scratch_folder(spark, "compact")).read()
 
 
 def backfill_merge_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,9 +68,9 @@ def _target_and_checkpoint(spark: SparkSession, label: str) -> tuple[str, str]:
 def _streamed_bars(spark: SparkSession, data_dir: str, metrics: Sequence[Metric]) -> DataFrame:
     data = Dataset(spark, data_dir)
     target, checkpoint = _target_and_checkpoint(spark, "metrics")
-    store = MetricStore(spark, target).create()
+    store = MetricStore(spark, target)
     (job,) = metrics_application(
-        data.topics, data.symbols.read(), store.write, checkpoint, "earliest", metrics
+        data.topics, data.symbols.read(), store.writer(checkpoint), checkpoint, "earliest", metrics
     )
     job.catch_up()
     return current_bars(store.logs(metrics))
@@ -106,10 +106,10 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     replay = _replay(data)
     target, checkpoint = _target_and_checkpoint(spark, "restart")
-    store, topics = MetricStore(spark, target).create(), FolderTopics(spark, replay.inbox.path)
+    store, topics = MetricStore(spark, target), FolderTopics(spark, replay.inbox.path)
     for portions in (len(replay.waiting) // 2, None):
         (job,) = metrics_application(
-            topics, data.symbols.read(), store.write, checkpoint, "earliest"
+            topics, data.symbols.read(), store.writer(checkpoint), checkpoint, "earliest"
         )
         job.play(replay, portions=portions)
     return current_bars(store.logs()).drop("avg_trade_size", "price_momentum", "price_range")
@@ -124,9 +124,9 @@ def stream_live_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     replay = _replay(data)
     target, checkpoint = _target_and_checkpoint(spark, "live")
-    store, topics = MetricStore(spark, target).create(), FolderTopics(spark, replay.inbox.path)
+    store, topics = MetricStore(spark, target), FolderTopics(spark, replay.inbox.path)
     replay.release(1)
-    (job,) = metrics_application(topics, data.symbols.read(), store.write, checkpoint)
+    (job,) = metrics_application(topics, data.symbols.read(), store.writer(checkpoint), checkpoint)
     replay.release()
     run_live([job], until=lambda query: query.lastProgress is not None)
     return store.revisions().select(*VALUE_KEY, "batch_id", F.col("value").alias("metric_value"))

@@ -5,6 +5,8 @@ PySpark has no API for these, so this module alone talks to Hadoop's ``FileSyste
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -43,7 +45,8 @@ class Folder:
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._files.mkdirs(self._path)
+        if not self.exists():
+            self._files.mkdirs(self._path)
 
     def create_temporary(self) -> None:
         """Make a folder that does not exist yet and is cleared when the application ends."""
@@ -57,6 +60,16 @@ class Folder:
         matches = self._files.globStatus(self.child(pattern)._path)
         return [status.getPath().toString() for status in matches or ()]
 
+    def values(self, name: str) -> list[str]:
+        """The values of the children that are called ``name=value``."""
+        return [path.rpartition("=")[2] for path in self.find(f"{name}=*")]
+
+    def settled_number(self, name: str, choose: Callable[[], int]) -> int:
+        """The number that ``choose`` gave when this was first called; it is kept in the folder."""
+        if not self.values(name):
+            self.child(f"{name}={choose()}").create()
+        return int(self.values(name)[0])
+
     def move_to(self, target: Folder) -> None:
         """Give the folder a new path, which must be free."""
         if target.exists() or not self._files.rename(self._path, target._path):

@@ -5,17 +5,21 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import BAR_KEY, METRICS, Metric
+from tickloom.catalog import BAR_KEY, DAY_MS, METRICS, Metric
 from tickloom.operators.revisions import metric_values, with_bar_date
+from tickloom.sources.files import Folder
 from tickloom.sources.table import Table
 
 MetricWriter = Callable[[Metric, DataFrame, int], None]
 """Stores one batch of one metric's bars. It may be called again with the same batch id."""
 
+_EPOCH = date(1970, 1, 1)
+
 
 def log_schema(metric: Metric) -> str:
     """The columns of a metric's log. ``bar_date`` is null in logs that are not split by day."""
@@ -24,21 +28,27 @@ def log_schema(metric: Metric) -> str:
     )
     return (
         f"record_id long, symbol string, timestamp_ms long, {measures}, metric string, "
-        "written_ms long, batch_id long, bar_date date"
+        "written_ms long, bar_date date, batch_id long"
     )
 
 
 @dataclass(frozen=True)
 class MetricStore:
-    """The four logs under one folder. Every batch that touches a bar adds a revision of it."""
+    """The four logs under one folder. Every batch that touches a bar adds a revision of it.
+
+    Attributes:
+        since: The first UTC day whose bars are read. A live stream adds thousands of folders a
+            day, and those of earlier days are then not even listed.
+    """
 
     spark: SparkSession
     root: str
+    since: date | None = None
 
     def table(self, metric: Metric) -> Table:
         """The table that holds a metric's log."""
         path = f"{self.root}/{metric.table}_log.parquet"
-        return Table(self.spark, path, log_schema(metric), ("batch_id", "bar_date"))
+        return Table(self.spark, path, log_schema(metric), ("bar_date", "batch_id"))
 
     def create(self) -> MetricStore:
         """Make all logs readable, as empty ones where nothing has been written yet."""
@@ -48,7 +58,12 @@ class MetricStore:
 
     def log(self, metric: Metric) -> DataFrame:
         """Every stored revision of one metric."""
-        return self.table(metric).read()
+        table = self.table(metric)
+        if self.since is None:
+            return table.read()
+        if days := Folder(self.spark, table.path).values("bar_date"):
+            return table.read_partitions(day for day in days if day >= self.since.isoformat())
+        return table.read().where(F.col("timestamp_ms") >= (self.since - _EPOCH).days * DAY_MS)
 
     def logs(self, metrics: Iterable[Metric] = METRICS) -> dict[Metric, DataFrame]:
         """The logs of several metrics."""
@@ -63,7 +78,7 @@ class MetricStore:
         return {metric: self.table(metric).stream() for metric in METRICS}
 
     def write(self, metric: Metric, bars: DataFrame, batch_id: int) -> None:
-        """A :data:`MetricWriter` for this store. A batch written again adds no rows."""
+        """Store one batch of one metric's bars. A batch written again adds no rows."""
         revisions = with_bar_date(bars).withColumns(
             {
                 "record_id": F.xxhash64(*BAR_KEY, F.lit(batch_id)),
@@ -72,6 +87,22 @@ class MetricStore:
         )
         self.table(metric).write_batch(revisions, batch_id)
 
+    def writer(self, checkpoint: str) -> MetricWriter:
+        """The :data:`MetricWriter` for the stream with this checkpoint.
+
+        Every new checkpoint counts batches from 0. They are stored under the numbers after those
+        that the store had when the stream first started, so no earlier batch is overwritten.
+        """
+        self.create()
+        first = Folder(self.spark, checkpoint).settled_number("first_batch", self._next_batch_id)
+        return lambda metric, bars, batch_id: self.write(metric, bars, first + batch_id)
+
+    def _next_batch_id(self) -> int:
+        if not Folder(self.spark, self.root).find("*_log.parquet/*"):
+            return 0
+        everything = MetricStore(self.spark, self.root).revisions()
+        return max(0, everything.agg(F.max("batch_id") + 1).first()[0] or 0)
+
 
 def connector_writer(data_source: str, options: Mapping[str, str]) -> MetricWriter:
     """A :data:`MetricWriter` that appends through any Spark connector, such as a database's.

@@ -23,9 +23,7 @@ class Replay:
         self._portion = portion
         self._staged = Folder(spark, f"{folder}/waiting")
         Table(spark, self._staged.path, schema, (portion,)).append(recording)
-        self.waiting = sorted(
-            int(path.rpartition("=")[2]) for path in self._staged.find(f"{portion}=*")
-        )
+        self.waiting = sorted(map(int, self._staged.values(portion)))
 
     def release(self, count: int | None = None) -> None:
         """Let the next ``count`` portions arrive together; by default all that are waiting."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tickloom.session import cached
 from tickloom.sources.files import Folder
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -44,6 +47,19 @@ class Table:
         """The rows that the table holds now."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_folders(self, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders. The other folders are not even listed."""
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows that have one of ``values`` in the first partition column."""
+        return self.read_folders(f.path for f in map(self.partition, values) if f.exists())
+
+    def partition(self, value: object) -> Folder:
+        """Where the rows with ``value`` in the first partition column lie."""
+        name = _NULL_PARTITION if value is None else value
+        return Folder(self.spark, f"{self.path}/{self.partition_by[0]}={name}")
+
     def stream(self) -> DataFrame:
         """The table's rows as a stream, followed by those of files that are added later."""
         path = self.path
@@ -74,8 +90,8 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the days that ``rows`` fall in; no other day is scanned."""
         (day,) = self.partition_by
-        days = [number for (number,) in rows.select(F.unix_date(day)).distinct().collect()]
-        return self.create().read().where(F.unix_date(day).isin(days))
+        days = rows.select(F.col(day).cast("string")).distinct().collect()
+        return self.create().read_partitions(value for (value,) in days)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the rows with the same key and add the rest, rewriting only their days."""
@@ -88,19 +104,6 @@ class Table:
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.replace_partitions(numbered, regroup=False)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch has stored rows in a table that is split by ``batch_id`` first."""
-        return self._batch_folder(batch_id).exists()
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one micro-batch, found without listing the folders of the others."""
-        folder = self._batch_folder(batch_id)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*([folder.path] if folder.exists() else []))
-
-    def _batch_folder(self, batch_id: int) -> Folder:
-        return Folder(self.spark, f"{self.path}/batch_id={batch_id}")
-
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if regroup:

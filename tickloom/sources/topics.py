@@ -25,6 +25,7 @@ Start = Literal["latest", "earliest"]
 
 # ``monotonically_increasing_id`` keeps a row's place within its task in this many low bits.
 _ROW_BITS = 33
+_LOWEST_DELIVERY = -(1 << 31)
 
 # Spark does not cut files finer than the first size; the second is worth a task of decoding.
 _SCAN_TASK_BYTES = 4 << 20
@@ -68,10 +69,8 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, delivery_no: int) -> None:
         """Add a delivery to the topics that do not hold it yet, so a retry repeats nothing."""
-        done = Folder(self.spark, self.path).find(f"topic=*/delivery_no={delivery_no}")
-        if done:
-            reader = self.spark.read.schema(MESSAGE_SCHEMA).option("basePath", self.path)
-            served = reader.parquet(*done).select("topic").distinct()
+        if done := Folder(self.spark, self.path).find(f"topic=*/delivery_no={delivery_no}"):
+            served = self.table.read_folders(done).select("topic").distinct()
             messages = messages.join(served, "topic", "left_anti")
         place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         # Each task is one partition of its topics; a busy topic is split over several tasks.
@@ -90,8 +89,8 @@ class FolderTopics:
         messages = subscribed(self.stream(), symbols)
         if _checked(start) == "earliest":
             return messages
-        skipped = self._newest_at_first_start(checkpoint)
-        return messages if skipped is None else messages.where(F.col("delivery_no") > skipped)
+        first = Folder(self.spark, checkpoint).settled_number("first_delivery", self._next_delivery)
+        return messages.where(F.col("delivery_no") >= first)
 
     def _on_enough_tasks(self, messages: DataFrame) -> DataFrame:
         """Deal out a recording in so few small files that most cores would get none of it.
@@ -104,11 +103,9 @@ class FolderTopics:
         scan_tasks = size // _SCAN_TASK_BYTES + 1
         return messages.repartition(tasks, "offset_no") if tasks > 2 * scan_tasks else messages
 
-    def _newest_at_first_start(self, checkpoint: str) -> int | None:
-        position = Table(self.spark, f"{checkpoint}/subscribed_after", "delivery_no int").create()
-        if not position.read().inputFiles():
-            position.append(self.table.read().agg(F.max("delivery_no").alias("delivery_no")))
-        return position.read().first().delivery_no
+    def _next_delivery(self) -> int:
+        (newest,) = self.table.read().agg(F.max("delivery_no")).first()
+        return _LOWEST_DELIVERY if newest is None else newest + 1
 
 
 @dataclass(frozen=True)
@@ -152,9 +149,7 @@ def open_topics(
     """Kafka for ``kafka://host:port[,host:port]``, otherwise the topics in that folder."""
     if address.startswith("kafka://"):
         return KafkaTopics(spark, address.removeprefix("kafka://"), settings or {})
-    folder = Folder(spark, address)
-    if not folder.exists():
-        folder.create()
+    Folder(spark, address).create()
     return FolderTopics(spark, address)
 
 

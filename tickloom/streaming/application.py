@@ -11,7 +11,7 @@ from tickloom.operators.changes import symbol_changes
 from tickloom.operators.membership import TradeMemory
 from tickloom.operators.messages import decode_trades
 from tickloom.sources.metric_store import MetricStore, MetricWriter
-from tickloom.sources.topics import FolderTopics, Start, Topics
+from tickloom.sources.topics import Start, Topics, open_topics
 from tickloom.streaming.bars import MINUTE_BARS, Windows, metrics_job
 from tickloom.streaming.collector import collector_job
 from tickloom.streaming.runner import StreamJob
@@ -50,13 +50,11 @@ def feed_to_changes(
     Topics, store and checkpoints live in ``folder``. A later run on it processes only what is new.
     """
     spark = feed.sparkSession
-    topics = FolderTopics(spark, f"{folder}/topics")
-    topics.table.create()
-    store = MetricStore(spark, f"{folder}/store").create()
-
+    topics, store = open_topics(spark, f"{folder}/topics"), MetricStore(spark, f"{folder}/store")
     collector_job(feed, symbols, topics, f"{folder}/collector").catch_up()
+    checkpoint = f"{folder}/application"
     for job in metrics_application(
-        topics, symbols, store.write, f"{folder}/application", "earliest", (PRICE, VOLUME)
+        topics, symbols, store.writer(checkpoint), checkpoint, "earliest", (PRICE, VOLUME)
     ):
         job.catch_up()
     return symbol_changes(store.revisions(PRICE), store.revisions(VOLUME), intervals)

@@ -48,7 +48,7 @@ class _Ledger:
         if known_ms is None:
             unread = self._shares.read().where(F.col("batch_id") < batch_id)
         else:
-            unread = self._shares.read_batch(batch_id - 1)
+            unread = self._shares.read_partitions([batch_id - 1])
         newest_ms = max(known_ms or 0, unread.agg(F.max("newest_ms")).first()[0] or 0)
         self._newest_before = {batch_id: newest_ms}
         return newest_ms

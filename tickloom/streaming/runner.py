@@ -63,7 +63,7 @@ class StreamJob:
         log = batch_log(rows.sparkSession, target, ddl(rows))
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            if log.has_batch(batch_id):
+            if log.partition(batch_id).exists():
                 # The rows are stored already, but the job's state has yet to take them in.
                 batch.count()
             else:
@@ -106,11 +106,20 @@ class StreamJob:
         return query
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
+        self._check_output_is_ours()
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.handle)
         # The query copies the session's settings as it starts, and keeps them.
         with configured(self.rows.sparkSession, self._settings()):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
+    def _check_output_is_ours(self) -> None:
+        """A new checkpoint numbers its batches from 0 again, which would clash with stored ones."""
+        spark = self.rows.sparkSession
+        if self.output is None or Folder(spark, f"{self.checkpoint}/offsets").exists():
+            return
+        if "batch_id" in self.output.partition_by and Folder(spark, self.output.path).find("*=*"):
+            raise ValueError(f"{self.output.path} holds batches of a job with another checkpoint")
+
     def _settings(self) -> dict[str, str]:
         spark = self.rows.sparkSession
         settings = {_CHAINED_AGGREGATIONS: "false", _IDLE_BATCHES: str(self.mode == "append")}
