@@ -147,6 +147,14 @@ def test_the_application_can_count_a_repeated_trade_once(spark, folder):
     assert rows_of(current_bars(store.logs()), *TOTALS) == [(minute(0), 2, 3)]
 
 
+def test_recent_repeats_are_dropped_in_the_state_store_across_a_crash(spark, folder):
+    known, anonymous = payload(quantity=1), payload(quantity=10, trade_id=None)
+    replay, trades = replayed(spark, folder, [known, known, anonymous], [anonymous], [known])
+    job = revisions_job(trades, *places(folder), windows=Windows(drop_repeats=True))
+    play_with_a_crash(job, replay)
+    assert rows_of(job.output.read(), *TOTALS) == [(minute(0), 2, 11), (minute(0), 3, 21)]
+
+
 def test_the_live_application_takes_in_all_that_arrives_after_its_start(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     trades = decode_trades(subscribed(data.topics.read(), data.symbols.read()))

@@ -75,8 +75,8 @@ def test_alerts_compare_with_earlier_batches_and_follow_revisions(spark, folder)
 def test_stalls_span_batches_and_are_split_by_stragglers(spark, folder):
     portions = [[0, 300_000], [600_001, 9 * DAY_MS], [DAY_MS]]
     rows = [("t", ms, number) for number, instants in enumerate(portions) for ms in instants]
-    recording = frame(spark, "topic string, ms long, portion int", rows)
-    replay = Replay(recording.withColumn("broker_time", F.timestamp_millis("ms")), "portion", folder)
+    logged = frame(spark, "topic string, ms long, portion int", rows)
+    replay = Replay(logged.withColumn("broker_time", F.timestamp_millis("ms")), "portion", folder)
     job = activity_job(replay.inbox.stream(), *places(folder))
     play_with_a_crash(job, replay)
     assert rows_of(feed_stalls(job.output.read()), "last_ms", "resumed_ms") == [

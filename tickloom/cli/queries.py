@@ -33,6 +33,7 @@ _DASHBOARD = (
 )
 _METRIC = option("metric", ", ".join(metric.name for metric in METRICS))
 _INTERVAL = option("interval", ", ".join(INTERVALS))
+_ALL_REVISIONS = option("--all-revisions", "let superseded revisions count", action="store_true")
 
 # How the table of each streaming command is read.
 _REPORTS = {
@@ -55,7 +56,7 @@ def symbols(spark: SparkSession, args: Namespace) -> None:
     _METRIC,
     _INTERVAL,
     option("--points", "the number of buckets", type=int, default=SERIES_POINTS),
-    option("--all-revisions", "let superseded revisions count too", action="store_true"),
+    _ALL_REVISIONS,
     *_DASHBOARD,
 )
 def series(spark: SparkSession, args: Namespace) -> None:
@@ -77,12 +78,14 @@ def latest(spark: SparkSession, args: Namespace) -> None:
     option("--as-of", "now, epoch ms or an ISO time; else the newest bar", type=instant_ms),
     option("--sort-by", "the change to sort by", choices=("price", "volume"), default="price"),
     option("--ascending", "put the biggest losers first", action="store_true"),
+    _ALL_REVISIONS,
     *_DASHBOARD,
 )
 def changes(spark: SparkSession, args: Namespace) -> None:
     """Rank the symbols by their change over twice the interval."""
-    dashboard = _dashboard(spark, args)
-    board = dashboard.changes(args.interval, args.as_of, args.sort_by, not args.ascending)
+    board = _dashboard(spark, args).changes(
+        args.interval, args.as_of, args.sort_by, not args.ascending, args.all_revisions
+    )
     deliver(board, args.output)
 
 

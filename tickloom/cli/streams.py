@@ -92,7 +92,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     option("--metrics", "keep only these metrics", nargs="+", choices=[m.name for m in METRICS]),
     WIDTH,
     _LATENESS,
-    option("--dedup", "count a repeated trade only once", choices=("exact", "approximate")),
+    option(
+        "--dedup",
+        "count a repeated trade once: within the lateness, by an id bitmap or by a Bloom filter",
+        choices=("recent", "exact", "approximate"),
+    ),
     option("--remember", "how long --dedup exact knows an id", type=duration_ms, default="1d"),
     *_RUN,
 )
@@ -110,7 +114,7 @@ def metrics(spark: SparkSession, args: Namespace) -> None:
         args.checkpoint,
         args.start,
         [resolve_metric(name) for name in args.metrics] if args.metrics else METRICS,
-        Windows(args.width, args.lateness),
+        Windows(args.width, args.lateness, drop_repeats=args.dedup == "recent"),
         {"exact": IdBitmap(args.remember), "approximate": BloomFilter()}.get(args.dedup),
     )
     _run(args, *jobs)

@@ -57,9 +57,10 @@ class Dashboard:
         as_of_ms: int | None = None,
         sort_by: Literal["price", "volume"] = "price",
         descending: bool = True,
+        all_revisions: bool = False,
     ) -> DataFrame:
         """The change board of one interval, by default as of the newest price bar."""
         prices, volumes = self.store.revisions(PRICE), self.store.revisions(VOLUME)
         intervals = [resolve_interval(interval, self.strict)]
-        changes = symbol_changes(prices, volumes, intervals, as_of_ms)
+        changes = symbol_changes(prices, volumes, intervals, as_of_ms, all_revisions)
         return change_board(changes, f"{sort_by}_change", descending).orderBy("place")

@@ -22,7 +22,7 @@ def checked_archive(spark: SparkSession, path: str) -> Table:
 def seed_archive(archive: DataFrame, target: Table) -> None:
     """Start ``target`` with the valid trades of an unchecked archive, unless it has trades."""
     if target.create().read().isEmpty():
-        target.append(_from("archive", archive_trades(archive)))
+        target.append(_from("archive", archive_trades(archive)), regroup=True)
 
 
 def merge_messages(messages: DataFrame, target: Table, quarantine: Table) -> None:

@@ -30,9 +30,7 @@ def backfill_store(
     """
     by_day = with_bar_date(trade_bars(archive_trades(archive), width_ms))
     bars = checkpointed(by_day.hint("rebalance", "bar_date")).drop("bar_date")
-    concurrently(
-        store.spark, lambda metric: store.write(metric, metric_rows(bars, metric), batch_id), METRICS
-    )
+    concurrently(store.spark, lambda m: store.write(m, metric_rows(bars, m), batch_id), METRICS)
     return bars
 
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import HOUR_MS
 from tickloom.functions.times import floor_to, utc_date
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.revisions import current_values, in_period
 from tickloom.operators.series import SERIES_KEY, rebucket
+from tickloom.session import checkpointed
+from tickloom.sources.files import Folder
 from tickloom.sources.table import Table
 
 STORED_INTERVALS = ("5m", "30m", "1h")
@@ -28,7 +31,7 @@ class BucketTable:
         self, spark: SparkSession, path: str, intervals: Sequence[str] = STORED_INTERVALS
     ) -> None:
         self._buckets = Table(spark, f"{path}/buckets", _BUCKET_SCHEMA, ("bucket_date",)).create()
-        self._refreshes = Table(spark, f"{path}/refreshes", "written_ms long").create()
+        self._refreshes = Folder(spark, f"{path}/refreshes")
         self._intervals = intervals
 
     def read(self) -> DataFrame:
@@ -42,24 +45,27 @@ class BucketTable:
         made up for by the next. While the store is being written to, leave the last moments out
         of ``revisions``: a write that appears after a newer one was recorded would be missed.
         """
-        done_ms = self._refreshes.read().agg(F.max("written_ms")).first()[0]
+        done_ms = max(map(int, self._refreshes.values("written_ms")), default=None)
         new = revisions if done_ms is None else revisions.where(F.col("written_ms") > done_ms)
-        hour = floor_to("timestamp_ms", HOUR_MS)
-        first_ms, last_ms, written_ms = new.agg(F.min(hour), F.max(hour), F.max("written_ms")).first()
+        (written_ms,) = new.agg(F.max("written_ms")).first()
         if written_ms is None:
             return
-
         if done_ms is None:
             self._buckets.replace_partitions(self._buckets_of(revisions))
         else:
-            key = ["metric", "symbol", "hour_ms"]
-            touched = new.withColumn("hour_ms", hour).select(*key).distinct()
-            nearby = in_period(revisions, first_ms, last_ms + HOUR_MS - 1)
-            affected = nearby.withColumn("hour_ms", hour).join(touched, key, "left_semi")
-            self._buckets.upsert(self._buckets_of(affected), (*SERIES_KEY, "bucket_ms"))
-        progress = F.lit(written_ms).cast("long").alias("written_ms")
-        self._refreshes.append(revisions.sparkSession.range(1, numPartitions=1).select(progress))
+            buckets = self._buckets_of(_in_same_hours(revisions, new))
+            self._buckets.upsert(buckets, (*SERIES_KEY, "bucket_ms"))
+        self._refreshes.child(f"written_ms={written_ms}").create()
 
     def _buckets_of(self, revisions: DataFrame) -> DataFrame:
         buckets = rebucket(current_values(revisions), self._intervals)
         return buckets.withColumn("bucket_date", utc_date("bucket_ms"))
+
+
+def _in_same_hours(revisions: DataFrame, new: DataFrame) -> DataFrame:
+    """The revisions that share their metric, symbol and hour with a new one."""
+    key, hour = ["metric", "symbol", "hour_ms"], floor_to("timestamp_ms", HOUR_MS)
+    touched = checkpointed(new.withColumn("hour_ms", hour).select(*key).distinct())
+    first_ms, last_ms, count = touched.agg(F.min("hour_ms"), F.max("hour_ms"), F.count("*")).first()
+    nearby = in_period(revisions, first_ms, last_ms + HOUR_MS - 1).withColumn("hour_ms", hour)
+    return nearby.join(broadcast_if_small(touched, count), key, "left_semi")

@@ -27,14 +27,18 @@ def look_back_ms(interval: str) -> int:
     return LOOK_BACK_WIDTHS * INTERVALS[resolve_interval(interval)]
 
 
-def endpoints(revisions: DataFrame, period: str, name: str) -> DataFrame:
+def endpoints(
+    revisions: DataFrame, period: str, name: str, all_revisions: bool = False
+) -> DataFrame:
     """Each symbol's first and last current value per period: ``earliest_`` and ``latest_<name>``.
 
     The revision ids are part of the ordering, which saves a shuffle for choosing current bars.
+    With ``all_revisions`` the first value is that of the first bar's oldest revision instead.
     """
-    # Inverting the ids makes the newest revision of the first bar the smallest.
-    first = F.struct("timestamp_ms", F.bitwise_not("batch_id"), F.bitwise_not("record_id"))
     last = F.struct("timestamp_ms", "batch_id", "record_id")
+    # Inverting the ids makes the newest revision of the first bar the smallest.
+    newest_first = F.struct("timestamp_ms", F.bitwise_not("batch_id"), F.bitwise_not("record_id"))
+    first = last if all_revisions else newest_first
     return (
         with_symbol(revisions)
         .groupBy(period, "symbol")
@@ -45,10 +49,12 @@ def endpoints(revisions: DataFrame, period: str, name: str) -> DataFrame:
     )
 
 
-def changes_by(prices: DataFrame, volumes: DataFrame, period: str) -> DataFrame:
+def changes_by(
+    prices: DataFrame, volumes: DataFrame, period: str, all_revisions: bool = False
+) -> DataFrame:
     """Endpoints and percentage changes per period, for the symbols that have a price bar in it."""
-    ends = endpoints(prices, period, "price").join(
-        endpoints(volumes, period, "volume"), [period, "symbol"], "left"
+    ends = endpoints(prices, period, "price", all_revisions).join(
+        endpoints(volumes, period, "volume", all_revisions), [period, "symbol"], "left"
     )
     return ends.withColumns(
         {
@@ -63,10 +69,12 @@ def symbol_changes(
     volumes: DataFrame,
     intervals: Sequence[str] = BOARD_INTERVALS,
     as_of_ms: int | None = None,
+    all_revisions: bool = False,
 ) -> DataFrame:
     """The changes for each interval as of one time, by default that of the newest price bar.
 
-    Only the longest look-back is read from the price and volume revisions.
+    Only the longest look-back is read from the price and volume revisions. With ``all_revisions``
+    superseded ones count too, so a change may start from a bar's partial totals.
     """
     if as_of_ms is None:
         as_of_ms = newest_bar_ms(prices) or 0
@@ -77,7 +85,7 @@ def symbol_changes(
         recent = in_period(revisions, first_ms, as_of_ms)
         return recent.select("*", each_interval(intervals)).where(in_look_back)
 
-    return changes_by(by_interval(prices), by_interval(volumes), "interval_name")
+    return changes_by(by_interval(prices), by_interval(volumes), "interval_name", all_revisions)
 
 
 def place_by(change: str, descending: bool = True, period: str = "interval_name") -> Column:

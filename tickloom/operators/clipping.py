@@ -17,12 +17,12 @@ from tickloom.catalog import MINUTE_MS
 from tickloom.functions.binding import let
 from tickloom.functions.times import floor_to
 from tickloom.operators.bars import bar_measures
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.revisions import union_all
 from tickloom.session import checkpointed
 
 _BUCKET = ["symbol", "bucket_ms"]
 _MEASURES = ("rolling_avg_price", "price_range", "vwap")
-_BROADCAST_BUCKETS = 200_000
 
 # Scores are judged at six decimals, so one is above the limit from half a unit over it.
 _HALF_UNIT = 5e-7
@@ -84,9 +84,7 @@ def _summarise(trades: DataFrame, limit: float) -> DataFrame:
 def _trades_in(trades: DataFrame, buckets: DataFrame) -> DataFrame | None:
     """The trades of ``buckets``, each with its bucket's summary; ``None`` if there are none."""
     count = buckets.count()
-    if not count:
-        return None
-    return trades.join(F.broadcast(buckets) if count <= _BROADCAST_BUCKETS else buckets, _BUCKET)
+    return trades.join(broadcast_if_small(buckets, count), _BUCKET) if count else None
 
 
 def _clip_once(trades: DataFrame) -> DataFrame:

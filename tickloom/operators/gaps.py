@@ -12,6 +12,7 @@ from tickloom.functions.bits import WORD_SHIFT, highest_bit, lowest_bit, word_bi
 from tickloom.functions.times import floor_div
 from tickloom.operators.dedup import identified
 from tickloom.operators.revisions import union_all, with_symbol
+from tickloom.session import checkpointed
 
 # No window below sorts more than 2 ** _LEVEL_BITS rows, however the values are spread.
 _LEVEL_BITS = 20
@@ -41,9 +42,8 @@ def missing_runs(rows: DataFrame, key: str, number: Column, levels: int) -> Data
     Numbers are packed into 64-bit words before the shuffle. Holes within a word are read off its
     bits, and holes between words are found in ``levels`` levels of blocks.
     """
-    words = rows.groupBy(key, word_start(number).alias("base")).agg(
-        F.bit_or(word_bit(number)).alias("bits")
-    )
+    by_word = rows.groupBy(key, word_start(number).alias("base"))
+    words = checkpointed(by_word.agg(F.bit_or(word_bit(number)).alias("bits")))
     base, bits, place = F.col("base"), F.col("bits"), F.col("place")
     low, high = lowest_bit(bits), highest_bit(bits)
 

@@ -14,6 +14,7 @@ from tickloom.functions.payloads import (
     topic_of,
     trade_fields,
 )
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.trades import accepted, first_fault
 
 
@@ -52,4 +53,4 @@ def topics_of(symbols: DataFrame) -> DataFrame:
 
 def subscribed(messages: DataFrame, symbols: DataFrame) -> DataFrame:
     """The messages on the topics of the listed symbols."""
-    return messages.join(topics_of(symbols), "topic", "left_semi")
+    return messages.join(broadcast_if_small(topics_of(symbols)), "topic", "left_semi")

@@ -9,14 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.catalog import FALLBACK_INTERVAL, FALLBACK_METRIC, INTERVALS, METRICS, MINUTE_MS
-from tickloom.functions.numbers import percent_change
+from tickloom.catalog import (
+    FALLBACK_INTERVAL,
+    FALLBACK_METRIC,
+    HOUR_MS,
+    INTERVALS,
+    METRICS,
+    MINUTE_MS,
+)
+from tickloom.functions.numbers import percent_change, sum_if
 from tickloom.functions.times import floor_to, interval_width
 from tickloom.operators.changes import LOOK_BACK_WIDTHS, look_back_ms
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.revisions import current_values
 from tickloom.operators.series import has_news
 from tickloom.operators.timeline import over_nearby_bars, totals_as_of
+from tickloom.session import checkpointed
 
+_METRIC_NAMES = [metric.name for metric in METRICS]
 _LONGEST_LOOK_BACK_MS = max(map(look_back_ms, INTERVALS))
 
 
@@ -28,12 +38,39 @@ def served_requests(requests: DataFrame, route: str) -> DataFrame:
 
     return requests.where(F.col("route") == route).withColumns(
         {
-            "metric": known_or("metric", [metric.name for metric in METRICS], FALLBACK_METRIC),
+            "metric": known_or("metric", _METRIC_NAMES, FALLBACK_METRIC),
             "interval_name": known_or("interval_name", list(INTERVALS), FALLBACK_INTERVAL),
         }
     )
 
 
+def request_faults(requests: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Count each route's hourly requests, and those with a parameter that is not known.
+
+    Their callers got a fallback or an empty chart, with no sign that anything was wrong.
+    """
+    route = F.col("route")
+
+    def unknown(name: str, known: list[str], *routes: str) -> Column:
+        return F.count_if(route.isin(*routes) & ~F.col(name).isin(known).eqNullSafe(True))
+
+    hour = floor_to("requested_ms", HOUR_MS).alias("hour_ms")
+    by_symbol = requests.groupBy(route, hour, "symbol").agg(
+        F.count("*").alias("requests"),
+        unknown("metric", _METRIC_NAMES, "data", "latest").alias("unknown_metrics"),
+        unknown("interval_name", list(INTERVALS), "data", "changes").alias("unknown_intervals"),
+    )
+    unlisted = (route == "data") & F.col("listed").isNull()
+    return (
+        by_symbol.join(symbols.withColumn("listed", F.lit(True)), "symbol", "left")
+        .groupBy(route, "hour_ms")
+        .agg(
+            *(F.sum(n).alias(n) for n in ("requests", "unknown_metrics", "unknown_intervals")),
+            sum_if(unlisted, F.col("requests")).alias("unknown_symbols"),
+        )
+    )
+
+
 def answer_polls(requests: DataFrame, revisions: DataFrame) -> DataFrame:
     """For each ``latest`` request: the newest bar stored by then, and whether to reload."""
     writes = revisions.select(
@@ -59,7 +96,7 @@ def answer_change_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
     change = F.col("change")
     top = F.min(F.when(change.isNotNull(), F.struct((-change).alias("loss"), "symbol", change)))
     look_backs = asked.select("from_ms", "to_ms").distinct()
-    boards = (
+    boards = checkpointed(
         _price_changes(look_backs, current_values(prices))
         .groupBy("from_ms", "to_ms")
         .agg(
@@ -69,7 +106,7 @@ def answer_change_requests(requests: DataFrame, prices: DataFrame) -> DataFrame:
             top.alias("top"),
         )
     )
-    return asked.join(boards, ["from_ms", "to_ms"], "left").select(
+    return asked.join(broadcast_if_small(boards), ["from_ms", "to_ms"], "left").select(
         "request_id",
         F.col("interval_name").alias("served_interval"),
         *(F.coalesce(count, F.lit(0)).alias(count) for count in ("symbols", "gainers", "losers")),

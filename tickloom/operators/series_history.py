@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import INTERVALS, MINUTE_MS, SERIES_POINTS
 from tickloom.functions.times import floor_div, floor_to, interval_width
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.requests import served_requests
 from tickloom.operators.revisions import VALUE_KEY, with_symbol
 from tickloom.operators.series import (
@@ -133,8 +134,9 @@ def _totals_so_far(unsettled: DataFrame, writes: DataFrame) -> DataFrame:
     """The totals of buckets that were still being written, from their minutes' writes by then."""
     last_minute = F.col("bucket_ms") + interval_width(F.col("interval_name")) - MINUTE_MS
     minute = F.explode(F.sequence("bucket_ms", last_minute, F.lit(MINUTE_MS)))
-    minutes = checkpointed(unsettled.select(*_REQUEST, "bucket_ms", minute.alias("timestamp_ms")))
-    events = writes.join(minutes, list(VALUE_KEY), "left_semi").withColumnRenamed(
+    minutes = unsettled.select(*_REQUEST, "bucket_ms", minute.alias("timestamp_ms"))
+    bars = broadcast_if_small(checkpointed(minutes.select(*VALUE_KEY).distinct()))
+    events = writes.join(bars, list(VALUE_KEY), "left_semi").withColumnRenamed(
         "written_ms", "requested_ms"
     )
     so_far = totals_as_of(minutes, events, VALUE_KEY, "requested_ms", VALUE_TOTALS)

@@ -8,7 +8,7 @@ from operator import and_, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, VOLUME
+from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, HOUR_MS, VOLUME
 from tickloom.functions.times import floor_to
 from tickloom.operators.bars import trade_bars
 from tickloom.operators.revisions import (
@@ -22,6 +22,9 @@ from tickloom.operators.revisions import (
 from tickloom.operators.series import latest_timestamps
 from tickloom.operators.timeline import totalled
 
+# The relative difference that rounding alone can leave between two measures.
+_NOISE = 1e-9
+
 
 def inconsistent_bars(logs: Logs) -> DataFrame:
     """The bars that some logs have and others lack.
@@ -45,6 +48,47 @@ def inconsistent_bars(logs: Logs) -> DataFrame:
     return bars.where(~everywhere).withColumn("cause", cause)
 
 
+def contradictions(bars: DataFrame) -> DataFrame:
+    """One row per wide bar and ``rule`` that its measures break, as no real trades could.
+
+    This finds bars that every log has, but in different revisions. A rule that lacks one of its
+    measures is not applied.
+    """
+    count, volume = F.col("trade_count"), F.col("total_trade_volume")
+    price, spread = F.col("rolling_avg_price"), F.col("price_range")
+    noise = _NOISE * F.abs(price)
+    broken = {
+        "sizes_add_up": F.abs(F.col("avg_trade_size") * count - volume) > _NOISE * F.abs(volume),
+        "momentum_is_range": F.abs(F.col("price_momentum") - spread) > noise,
+        "one_trade_has_no_range": (count == 1) & (spread > noise),
+        "volatility_within_range": F.col("price_volatility") > spread + noise,
+        "vwap_within_range": F.abs(F.col("vwap") - price) > spread + noise,
+    }
+    rules = F.array(*(F.when(is_broken, rule) for rule, is_broken in broken.items()))
+    return bars.select(*BAR_KEY, F.explode(rules).alias("rule")).dropna(subset="rule")
+
+
+def write_lag(revisions: DataFrame, width_ms: int = BAR_WIDTH_MS) -> DataFrame:
+    """How fresh the store was, per metric and hour of bars.
+
+    A bar *appears* with its first write, measured from its start, and *settles* with its last,
+    measured from its end. The latter is negative if no write came after the bar had ended.
+    """
+    age_ms = F.col("written_ms") - F.col("timestamp_ms")
+    bars = (
+        with_symbol(revisions)
+        .groupBy(*VALUE_KEY)
+        .agg(F.min(age_ms).alias("appear_ms"), (F.max(age_ms) - width_ms).alias("settle_ms"))
+    )
+    return bars.groupBy("metric", floor_to("timestamp_ms", HOUR_MS).alias("hour_ms")).agg(
+        F.count("*").alias("bars"),
+        F.avg("appear_ms").alias("avg_appear_ms"),
+        F.max("appear_ms").alias("max_appear_ms"),
+        F.avg("settle_ms").alias("avg_settle_ms"),
+        F.max("settle_ms").alias("max_settle_ms"),
+    )
+
+
 def reconcile_counts(volume_log: DataFrame, trades: DataFrame) -> DataFrame:
     """Compare stored trade counts with archived trades, over the minutes that both cover.
 

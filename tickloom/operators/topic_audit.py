@@ -1,20 +1,26 @@
-"""Checks on the way from the feed to the topics: coverage, losses, delays and load."""
+"""Checks on the way from the feed to the topics: coverage, losses, routing, delays and load."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.catalog import HOUR_MS, LATENESS_MS, MESSAGE_KEY, TRIGGER_MS
+from tickloom.catalog import BAR_WIDTH_MS, HOUR_MS, LATENESS_MS, MESSAGE_KEY, MINUTE_MS, TRIGGER_MS
 from tickloom.functions.numbers import sum_if
-from tickloom.functions.payloads import payload_size
+from tickloom.functions.payloads import payload_size, topic_of
 from tickloom.functions.times import floor_to, in_calendar
 from tickloom.operators.dedup import first_copies, identified
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.membership import IdBitmap
+from tickloom.operators.messages import topics_of
 from tickloom.operators.timeline import running_totals
 from tickloom.operators.trades import TRADE_COLUMNS
 from tickloom.session import checkpointed
 
+_CANDIDATE_LIMITS_MS = (0, MINUTE_MS, LATENESS_MS, 15 * MINUTE_MS, HOUR_MS)
+
 
 def symbol_coverage(feed: DataFrame, symbols: DataFrame) -> DataFrame:
     """Class every symbol as ``active``, ``silent`` (tracked, never fed) or ``untracked``."""
@@ -82,7 +88,7 @@ def delay_profile(trades: DataFrame, limit_ms: int = LATENESS_MS) -> DataFrame:
         return F.min(F.when(reached, F.col("delay_ms")))
 
     return (
-        running.join(topics, "topic")
+        running.join(broadcast_if_small(topics), "topic")
         .groupBy("topic")
         .agg(
             F.max("trades").alias("trades"),
@@ -95,6 +101,57 @@ def delay_profile(trades: DataFrame, limit_ms: int = LATENESS_MS) -> DataFrame:
     )
 
 
+def lateness_losses(
+    trades: DataFrame, limits_ms: Sequence[int] = _CANDIDATE_LIMITS_MS, width_ms: int = BAR_WIDTH_MS
+) -> DataFrame:
+    """What a stream of these deliveries would drop per symbol under each allowed lateness.
+
+    Trades that share a delivery and a bar share their fate, so they are merged before the limits
+    are tried. That judges all limits in one pass, with no stream to replay.
+    """
+    end_ms = (floor_to("trade_time_ms", width_ms) + width_ms).alias("end_ms")
+    shares = checkpointed(
+        trades.groupBy("delivery_no", "symbol", end_ms).agg(
+            F.count("*").alias("trades"),
+            F.sum("quantity").alias("volume"),
+            F.max("trade_time_ms").alias("newest_ms"),
+        )
+    )
+    earlier = Window.partitionBy("lateness_ms").orderBy("delivery_no")
+    newest_before = F.max("newest_ms").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    cutoffs = (
+        shares.groupBy("delivery_no")
+        .agg(F.max("newest_ms").alias("newest_ms"))
+        .withColumn("lateness_ms", F.explode(F.lit(list(limits_ms)).cast("array<long>")))
+        .withColumn("cutoff_ms", newest_before - F.col("lateness_ms"))
+    )
+    dropped = F.col("end_ms") <= F.col("cutoff_ms")
+    return (
+        shares.join(broadcast_if_small(cutoffs), "delivery_no")
+        .groupBy("lateness_ms", "symbol")
+        .agg(
+            F.sum("trades").alias("trade_count"),
+            sum_if(dropped, F.col("trades")).alias("dropped_count"),
+            sum_if(dropped, F.col("volume")).alias("dropped_volume"),
+        )
+    )
+
+
+def misrouted(trades: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The trades that travelled on another topic than their symbol's, per topic and symbol.
+
+    Those on a topic that is not ``subscribed`` never reach a bar.
+    """
+    strays = trades.where(F.col("topic") != topic_of(F.col("symbol")))
+    routes = strays.groupBy("topic", "symbol").agg(
+        F.count("*").alias("trades"),
+        F.min("trade_time_ms").alias("first_trade_ms"),
+        F.max("trade_time_ms").alias("last_trade_ms"),
+    )
+    subscriptions = topics_of(symbols).distinct().withColumn("subscribed", F.lit(True))
+    return routes.join(subscriptions, "topic", "left").fillna({"subscribed": False})
+
+
 def topic_throughput(messages: DataFrame, slot_ms: int = TRIGGER_MS) -> DataFrame:
     """Each topic's hourly load and its busiest slot. A message read twice counts once."""
     slot = floor_to(F.unix_millis("broker_time"), slot_ms).alias("slot_ms")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.binding import evaluated_once
 from tickloom.functions.numbers import finite, is_amount, parse_decimal
 from tickloom.functions.times import in_calendar, utc_date
+from tickloom.operators.joins import broadcast_if_small
 
 TRADE_SCHEMA = (
     "symbol string, trade_id long, trade_time_ms long, price double, quantity double, "
@@ -86,5 +87,5 @@ def with_trade_date(trades: DataFrame) -> DataFrame:
 
 
 def tracked(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows whose symbol is listed. Spark broadcasts the list if its size allows."""
-    return rows.join(symbols, "symbol", "left_semi")
+    """The rows whose symbol is listed."""
+    return rows.join(broadcast_if_small(symbols), "symbol", "left_semi")

@@ -7,6 +7,7 @@ WITH buckets AS (
     QUALIFY rank() OVER (PARTITION BY symbol, metric, interval_name ORDER BY bucket_ms DESC) <= 100
 )
 SELECT symbol, metric, interval_name, bucket_ms,
-    rank() OVER (PARTITION BY symbol, metric, interval_name ORDER BY bucket_ms)::INTEGER AS point_no,
+    rank() OVER (PARTITION BY symbol, metric, interval_name ORDER BY bucket_ms)::INTEGER
+        AS point_no,
     avg_value, max_value, min_value
 FROM buckets

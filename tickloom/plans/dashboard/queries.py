@@ -11,7 +11,7 @@ from tickloom.catalog import BAR_KEY, BOARD_INTERVALS, INTERVALS, PRICE, VOLUME,
 from tickloom.operators import changes, series
 from tickloom.operators.bars import trade_bars
 from tickloom.operators.messages import decode_trades, subscribed
-from tickloom.operators.requests import answer_change_requests, answer_polls
+from tickloom.operators.requests import answer_change_requests, answer_polls, request_faults
 from tickloom.operators.series_history import answer_series_requests
 from tickloom.sources.dataset import Dataset
 
@@ -65,6 +65,13 @@ def symbol_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _changes(spark, data_dir, list(INTERVALS))
 
 
+def symbol_changes_all_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes between each symbol's first and last stored row, superseded or not."""
+    store = Dataset(spark, data_dir).store
+    prices, volumes = store.revisions(PRICE), store.revisions(VOLUME)
+    return changes.symbol_changes(prices, volumes, list(INTERVALS), all_revisions=True)
+
+
 def change_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols ordered by price change, with formatted percentages and directions."""
     return changes.change_board(_changes(spark, data_dir, BOARD_INTERVALS))
@@ -97,3 +104,9 @@ def change_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every changes request: the size of its board, gainers, losers and the top gainer."""
     data = Dataset(spark, data_dir)
     return answer_change_requests(data.requests.read(), data.store.revisions(PRICE))
+
+
+def request_fallback_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests per route and hour named an unknown metric, interval or symbol."""
+    data = Dataset(spark, data_dir)
+    return request_faults(data.requests.read(), series.listed_symbols(data.store.log(VOLUME)))

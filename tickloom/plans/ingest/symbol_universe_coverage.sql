@@ -1,5 +1,6 @@
 SELECT coalesce(f.symbol, t.symbol) AS symbol,
-    CASE WHEN t.symbol IS NULL THEN 'untracked' WHEN f.symbol IS NULL THEN 'silent' ELSE 'active' END
+    CASE WHEN t.symbol IS NULL THEN 'untracked'
+        WHEN f.symbol IS NULL THEN 'silent' ELSE 'active' END
         AS status,
     count(f.symbol) AS feed_rows,
     max(trade_time_ms) FILTER (trade_time_ms BETWEEN 0 AND 253402300799999) AS last_trade_ms

@@ -10,6 +10,7 @@ from tickloom.operators import gaps, store_audit, topic_audit
 from tickloom.operators.dedup import deduplicate, duplicate_report, identified
 from tickloom.operators.membership import BloomFilter
 from tickloom.operators.messages import decode_trades
+from tickloom.operators.revisions import current_bars
 from tickloom.operators.sketches import distinct_trade_estimates
 from tickloom.operators.trades import archive_trades
 from tickloom.session import scratch_folder
@@ -65,6 +66,17 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.delay_profile(decode_trades(Dataset(spark, data_dir).topics.read()))
 
 
+def lateness_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that each symbol would lose under allowed latenesses from none to an hour."""
+    return topic_audit.lateness_losses(decode_trades(Dataset(spark, data_dir).topics.read()))
+
+
+def misrouted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that were published to another topic than their symbol's."""
+    data = Dataset(spark, data_dir)
+    return topic_audit.misrouted(decode_trades(data.topics.read()), data.symbols.read())
+
+
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly load and its busiest ten seconds."""
     return topic_audit.topic_throughput(Dataset(spark, data_dir).topics.table.read())
@@ -75,6 +87,16 @@ def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_audit.inconsistent_bars(Dataset(spark, data_dir).store.logs())
 
 
+def contradictory_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars whose current measures cannot all come from the same trades."""
+    return store_audit.contradictions(current_bars(Dataset(spark, data_dir).store.logs()))
+
+
+def store_write_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long bars took to appear and to settle in each metric table, hour by hour."""
+    return store_audit.write_lag(Dataset(spark, data_dir).store.revisions())
+
+
 def store_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored trade counts against the archive's, where both cover the same minutes."""
     data = Dataset(spark, data_dir)

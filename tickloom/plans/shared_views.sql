@@ -101,9 +101,12 @@ revisions AS (
         if(isfinite(raw), raw, NULL) AS value
     FROM (
         SELECT *, 'volume' AS name, total_trade_volume AS raw FROM trade_volume_log
-        UNION ALL BY NAME SELECT *, 'price' AS name, rolling_avg_price AS raw FROM price_trends_log
-        UNION ALL BY NAME SELECT *, 'volatility' AS name, price_volatility AS raw FROM volatility_log
-        UNION ALL BY NAME SELECT *, 'vwap' AS name, vwap AS raw FROM vwap_log
+        UNION ALL BY NAME
+        SELECT *, 'price' AS name, rolling_avg_price AS raw FROM price_trends_log
+        UNION ALL BY NAME
+        SELECT *, 'volatility' AS name, price_volatility AS raw FROM volatility_log
+        UNION ALL BY NAME
+        SELECT *, 'vwap' AS name, vwap AS raw FROM vwap_log
     )
 ),
 current_values AS (

@@ -1,7 +1,8 @@
 WITH trades AS (
     SELECT symbol, epoch_us(trade_time) AS time_us,
         (time_us - (time_us % 60000000 + 60000000) % 60000000) // 1000 AS timestamp_ms,
-        if(isfinite(price), price, NULL) AS price, if(isfinite(quantity), quantity, NULL) AS quantity
+        if(isfinite(price), price, NULL) AS price,
+        if(isfinite(quantity), quantity, NULL) AS quantity
     FROM trade_archive
     WHERE trade_time IS NOT NULL
 )

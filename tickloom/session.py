@@ -22,6 +22,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can need more than the usual 100 classes, and would recompile them each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

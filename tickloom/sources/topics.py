@@ -101,7 +101,7 @@ class FolderTopics:
         size = Folder(self.spark, self.path).size(_FEW_FILES) or 0
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _DECODE_TASK_BYTES)
         scan_tasks = size // _SCAN_TASK_BYTES + 1
-        return messages.repartition(tasks, "offset_no") if tasks > 2 * scan_tasks else messages
+        return messages.repartition(tasks) if tasks > 2 * scan_tasks else messages
 
     def _next_delivery(self) -> int:
         (newest,) = self.table.read().agg(F.max("delivery_no")).first()

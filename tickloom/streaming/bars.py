@@ -13,7 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.catalog import BAR_WIDTH_MS, LATENESS_MS, MEASURES, METRICS, Metric
+from tickloom.catalog import (
+    BAR_WIDTH_MS,
+    LATENESS_MS,
+    MEASURES,
+    MESSAGE_KEY,
+    METRICS,
+    TRADE_KEY,
+    Metric,
+)
 from tickloom.functions.times import duration
 from tickloom.operators.bars import bar_measures, metric_rows, windowed_bars
 from tickloom.session import cached, concurrently
@@ -29,15 +37,25 @@ class Windows:
         width_ms: The length of a bar.
         lateness_ms: How long after its end, in trade time, a bar stays open.
         slide_ms: The distance between the starts of overlapping bars; ``None`` for no overlap.
+        drop_repeats: Count a trade once if its copies come within the allowed lateness. Ids are
+            kept in Spark's state store, so the cost of a batch does not depend on their number.
+            Which of several differing copies in one batch counts is left to chance; for a fixed
+            choice or a longer memory see :mod:`tickloom.streaming.sightings`.
     """
 
     width_ms: int = BAR_WIDTH_MS
     lateness_ms: int = LATENESS_MS
     slide_ms: int | None = None
+    drop_repeats: bool = False
 
     def aggregate(self, trades: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """The stream of bars with the given aggregates."""
         watermarked = trades.withWatermark("trade_time", duration(self.lateness_ms))
+        if self.drop_repeats:
+            # A trade without an id is known only by the message that carries it.
+            message = F.when(F.col("trade_id").isNull(), F.struct(*MESSAGE_KEY))
+            keyed = watermarked.withColumn("message", message)
+            watermarked = keyed.dropDuplicatesWithinWatermark([*TRADE_KEY, "message"])
         return windowed_bars(watermarked, aggregates, self.width_ms, self.slide_ms)
 
 
