@@ -14,6 +14,11 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.correlation import comoving_groups, return_correlations
 
 
+def returns_table(spark, returns: dict[str, dict[int, float]]):
+    rows = [(s, minute(m), value) for s, series in returns.items() for m, value in series.items()]
+    return frame(spark, "symbol string, timestamp_ms long, return double", rows)
+
+
 @pytest.mark.parametrize(("band_size", "period_ms"), [(256, 7 * DAY_MS), (2, 7 * MINUTE_MS)])
 def test_correlations_do_not_depend_on_the_tiling(spark, band_size, period_ms):
     chance = random.Random(8)
@@ -32,11 +37,20 @@ def test_correlations_do_not_depend_on_the_tiling(spark, band_size, period_ms):
             both = np.array([[returns[symbol][m] for m in common] for symbol in (a, b)])
             exact = np.corrcoef(both)[0, 1] if np.ptp(both, axis=1).all() else None
             expected.append((a, b, len(common), pytest.approx(exact, abs=1e-9)))
-    rows = [(s, minute(m), value) for s, series in returns.items() for m, value in series.items()]
-    table = frame(spark, "symbol string, timestamp_ms long, return double", rows)
+    table = returns_table(spark, returns)
     assert rows_of(return_correlations(table, 3, band_size, period_ms)) == expected
 
 
+def test_an_overflowing_return_affects_only_the_pairs_that_share_its_minute(spark):
+    rising = {0: 1.0, 1: 2.0, 2: 3.0}
+    returns = {"A": rising | {3: 1e200}, "B": rising, "C": rising | {3: 4.0}}
+    assert rows_of(return_correlations(returns_table(spark, returns))) == [
+        ("A", "B", 3, pytest.approx(1)),
+        ("A", "C", 4, None),
+        ("B", "C", 3, pytest.approx(1)),
+    ]
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = list(range(200))
     random.Random(9).shuffle(chain)

@@ -7,18 +7,21 @@ import pytest
 from tests.comparison import assert_same_table, run_sql
 from tickloom.plans.definitions import definition, definition_path
 from tickloom.plans.index import all_plans
+from tickloom.session import concurrently
 
 PLANS = all_plans()
 DEFINED = [name for name, plan in PLANS.items() if definition_path(plan).exists()]
 
 
-@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_plan_matches_its_definition(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    expected = run_sql(definition(PLANS[name]), data_dir)
-    assert_same_table(PLANS[name](spark, data_dir).toArrow(), expected)
-    assert expected.num_rows or dataset == "empty_dir"
+def test_plan_matches_its_definition(spark, sample_dir, odd_dir, empty_dir, name):
+    plan, data_dirs = PLANS[name], [sample_dir, odd_dir, empty_dir]
+    results = concurrently(spark, lambda data_dir: plan(spark, data_dir).toArrow(), data_dirs)
+    for data_dir, result in zip(data_dirs, results):
+        print(f"comparing on {data_dir}")
+        expected = run_sql(definition(plan), data_dir)
+        assert_same_table(result, expected)
+        assert expected.num_rows or data_dir == empty_dir
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in DEFINED])

@@ -17,6 +17,10 @@ from tickloom.operators.revisions import current_bars
 from tickloom.sources.dataset import Dataset
 
 KEY = list(BAR_KEY)
+WIDE_BARS = (
+    "symbol string, timestamp_ms long, trade_count long, total_trade_volume double, "
+    "rolling_avg_price double, price_momentum double"
+)
 
 
 @pytest.fixture(params=["large_sample_dir", "odd_dir"])
@@ -111,10 +115,11 @@ def test_regimes_are_tight_clusters(store):
 
 @pytest.mark.parametrize(("distinct", "expected"), [(1, 1), (2, 2), (120, 4)])
 def test_regimes_are_found_even_if_turnover_and_range_never_vary(spark, distinct, expected):
-    schema = (
-        "symbol string, timestamp_ms long, trade_count long, total_trade_volume double, "
-        "rolling_avg_price double, price_momentum double"
-    )
     rows = [("A", minute(n), 1 + n % distinct, 3, 7, 0) for n in range(120)]
-    regimes = find_regimes(frame(spark, schema, rows))
+    regimes = find_regimes(frame(spark, WIDE_BARS, rows))
     assert len(regimes.sizes) == expected and sum(regimes.sizes.values()) == 120
+
+
+def test_a_range_that_dwarfs_its_price_still_has_a_regime(spark):
+    bars = frame(spark, WIDE_BARS, [("A", 0, 1, 1, 1, 0), ("B", 0, 1, 1, 1e-300, 1e300)])
+    assert rows_of(find_regimes(bars).bars, "log_range") == [(0,), (pytest.approx(1390.7614),)]

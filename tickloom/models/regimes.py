@@ -8,13 +8,14 @@ and the result fits no worse than grouping by turnover alone.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.catalog import BAR_KEY
-from tickloom.functions.numbers import BASIS_POINTS
+from tickloom.functions.numbers import BASIS_POINTS, finite
 from tickloom.session import checkpointed
 
 FEATURES = ("log_trades", "log_turnover", "log_range")
@@ -42,11 +43,16 @@ def regime_features(bars: DataFrame) -> DataFrame:
     """The features of those wide bars that have trades, volume, a price and a range."""
     count, volume = F.col("trade_count"), F.col("total_trade_volume")
     price, spread = F.col("rolling_avg_price"), F.col("price_momentum")
+    # Where the ratio overflows, its logarithm can still be had from those of its parts.
+    log_range = F.coalesce(
+        finite(F.log1p(BASIS_POINTS * (spread / price))),
+        math.log(BASIS_POINTS) + F.log(spread) - F.log(price),
+    )
     return bars.where((count > 0) & (volume > 0) & (price > 0) & (spread >= 0)).select(
         *BAR_KEY,
         F.log(count).alias("log_trades"),
         (F.log(volume) + F.log(price)).alias("log_turnover"),
-        F.log1p(BASIS_POINTS * (spread / price)).alias("log_range"),
+        log_range.alias("log_range"),
     )
 
 
@@ -96,12 +102,12 @@ def _clusters(features: DataFrame, regime: Column, previous: Column) -> list[Row
 def _nearest(centres: dict[int, Point], scales: list[float]) -> Column:
     """A bar's nearest centre as ``(distance, regime)``, with the distance squared."""
 
-    def candidate(regime: int, centre: Point) -> str:
-        offsets = (f"(({f} - {c!r}D) * {s!r}D)" for f, c, s in zip(FEATURES, centre, scales))
-        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        return f"struct({distance} AS distance, {regime} AS regime)"
+    def candidate(regime: int, centre: Point) -> Column:
+        offsets = ((F.col(name) - at) * scale for name, at, scale in zip(FEATURES, centre, scales))
+        distance = sum(offset * offset for offset in offsets)
+        return F.struct(distance.alias("distance"), F.lit(regime).alias("regime"))
 
-    return F.array_min(F.array(*(F.expr(candidate(*item)) for item in centres.items())))
+    return F.array_min(F.array(*(candidate(*item) for item in centres.items())))
 
 
 def _with_empty_reseeded(

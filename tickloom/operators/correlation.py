@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import DAY_MS
-from tickloom.functions.numbers import denoised
+from tickloom.functions.numbers import denoised, finite
 from tickloom.functions.times import floor_to
 from tickloom.operators.components import connected_components
 from tickloom.session import checkpointed
@@ -46,7 +46,8 @@ def return_correlations(
     """The correlation of each pair of symbols over the minutes in which both have a return.
 
     Pairs with fewer than ``min_minutes`` such minutes get no row. The correlation is null where
-    either symbol's returns are all equal. ``band_size`` and ``period_ms`` only size the tasks.
+    either symbol's returns are all equal, or too large to square. ``band_size`` and ``period_ms``
+    only size the tasks.
     """
     series = checkpointed(
         returns.groupBy("symbol", floor_to("timestamp_ms", period_ms).alias("period_ms")).agg(
@@ -106,13 +107,13 @@ def _merge_periods(moments: DataFrame) -> DataFrame:
         centring = F.sum(minutes * x) * F.sum(minutes * y) / F.sum(minutes)
         return F.sum(within) + (F.sum(minutes * x * y) - centring)
 
-    spread_a = F.sqrt(pooled("squares_a", "mean_a", "mean_a"))
-    spread_b = F.sqrt(pooled("squares_b", "mean_b", "mean_b"))
+    spread_a = finite(F.sqrt(pooled("squares_a", "mean_a", "mean_a")))
+    spread_b = finite(F.sqrt(pooled("squares_b", "mean_b", "mean_b")))
     pairs = shifted.groupBy("symbol_a", "symbol_b").agg(
         F.sum(minutes).alias("common_minutes"),
         F.try_divide(pooled("products", "mean_a", "mean_b"), spread_a * spread_b).alias("ratio"),
     )
-    ratio = F.col("ratio")
+    ratio = finite(F.col("ratio"))
     return pairs.select(
         F.least("symbol_a", "symbol_b").alias("symbol_a"),
         F.greatest("symbol_a", "symbol_b").alias("symbol_b"),
@@ -137,7 +138,8 @@ def _tile_moments(tile):
 
     band = tile["band"].to_numpy()
     left, right = np.flatnonzero(band == band[0]), np.flatnonzero(band == band[-1])
-    minutes, moments = _pair_moments(values[left], present[left], values[right], present[right])
+    with np.errstate(over="ignore", invalid="ignore"):
+        minutes, moments = _pair_moments(values[left], present[left], values[right], present[right])
     whole = (band[0], band[-1]) == (tile["low_band"][0].as_py(), tile["high_band"][0].as_py())
     a, b = np.nonzero((minutes > 0) & (left[:, None] < right) & whole)
     return pa.table(
@@ -161,9 +163,11 @@ def _pair_moments(
     squares_x, squares_y = raw_x - count * mean_x**2, raw_y - count * mean_y**2
     moments = np.stack([mean_x, mean_y, squares_x, squares_y, x @ y.T - count * mean_x * mean_y])
 
-    # Returns that barely vary are centred first and then multiplied, which loses nothing.
+    # Returns that barely vary are centred first and then multiplied, which loses nothing. The same
+    # rescues pairs that were spoilt by an overflow in a minute which they do not even share.
     doubtful = (squares_x < _CANCELLATION * raw_x) | (squares_y < _CANCELLATION * raw_y)
-    for i, j in np.argwhere(doubtful & (minutes > 1)):
+    doubtful = (doubtful & (minutes > 1)) | ~np.isfinite(moments).all(axis=0)
+    for i, j in np.argwhere(doubtful & (minutes > 0)):
         both = np.stack([x[i], y[j]])[:, has_x[i] * has_y[j] > 0]
         offsets = both - both[:, :1]
         shift = offsets.mean(axis=1)

@@ -16,7 +16,7 @@ SELECT symbol, timestamp_ms, stored_count, coalesce(trades, 0) AS archive_count,
     END AS status
 FROM in_store
 FULL JOIN in_archive USING (symbol, timestamp_ms)
-WHERE timestamp_ms >= (SELECT min(timestamp_ms) FROM in_store)
-    AND timestamp_ms >= (SELECT min(timestamp_ms) FROM in_archive)
-    AND timestamp_ms <= (SELECT max(timestamp_ms) FROM in_store)
-    AND timestamp_ms <= (SELECT max(timestamp_ms) FROM in_archive)
+WHERE timestamp_ms // 60000 >= (SELECT min(timestamp_ms) // 60000 FROM in_store)
+    AND timestamp_ms // 60000 >= (SELECT min(timestamp_ms) // 60000 FROM in_archive)
+    AND timestamp_ms // 60000 <= (SELECT max(timestamp_ms) // 60000 FROM in_store)
+    AND timestamp_ms // 60000 <= (SELECT max(timestamp_ms) // 60000 FROM in_archive)
