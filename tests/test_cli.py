@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import T0, archive, feed, minute, rows_of
+from tests.builders import T0, archive, feed, minute
 from tickloom.catalog import MINUTE_MS
 from tickloom.cli import main
 from tickloom.cli.options import duration_ms, instant_ms
@@ -44,7 +44,7 @@ def collected(spark, folder, cli):
     cli("collect --source ~/feed --topics ~/topics --symbols AAA,BBB --checkpoint ~/collect --once")
 
 
-def test_from_the_feed_to_the_dashboard(spark, folder, cli, collected):
+def test_from_the_feed_to_the_dashboard(cli, collected):
     cli("resend --topics ~/topics --checkpoint ~/collect")
     cli(f"metrics {SUBSCRIPTION} --store ~/store --checkpoint ~/metrics --dedup exact")
     assert cli("symbols --store ~/store") == [{"symbol": "AAA"}, {"symbol": "BBB"}]
@@ -57,7 +57,7 @@ def test_from_the_feed_to_the_dashboard(spark, folder, cli, collected):
     assert cli("changes 5m --store ~/store --as-of now") == []
 
     cli("current-values --store ~/store --target ~/values --checkpoint ~/upsert --once")
-    assert spark.read.parquet(f"{folder}/values").count() == 4 * 3
+    assert len(cli("report current-values ~/values")) == 4 * 3
 
 
 @pytest.mark.parametrize(
@@ -83,7 +83,7 @@ def test_json_files_can_be_ingested_or_taken_through_all_stages(spark, folder, c
     assert {(row["symbol"], row["price_change"]) for row in changes} == {("AAA", 20)}
 
 
-def test_batch_maintenance(spark, folder, cli, collected):
+def test_batch_maintenance(spark, folder, cli, collected, capsys):
     trades = archive(spark, [("AAA", 0, 1, 2, 1), ("AAA", MINUTE_MS, 1, 3, 9)])
     trades.write.parquet(f"{folder}/archive")
     cli("backfill --source ~/archive --store ~/store --width 5m")
@@ -91,9 +91,12 @@ def test_batch_maintenance(spark, folder, cli, collected):
     cli("refresh-buckets --store ~/store --target ~/series")
     cli("merge-bars --source ~/archive --store ~/store --target ~/values")
     cli("merge-trades --topics ~/topics --seed ~/archive --target ~/trades --quarantine ~/bad")
-    assert rows_of(spark.read.parquet(f"{folder}/compact"), "total_trade_volume") == [(5,)]
-    counts = {"series/buckets": 4 * 3, "values": 4 * 2, "trades": 4}
-    assert {name: spark.read.parquet(f"{folder}/{name}").count() for name in counts} == counts
+    assert [bar["total_trade_volume"] for bar in cli("report compact ~/compact")] == [5]
+    assert len(cli("report refresh-buckets ~/series")) == 4 * 3
+    assert len(cli("report merge-bars ~/values")) == 4 * 2
+    assert spark.read.parquet(f"{folder}/trades").count() == 4
+    main(["superseded", "merge-bars", f"{folder}/values"])
+    assert capsys.readouterr().out.endswith("/values/bar_date=2024-01-01/version=1\n")
 
 
 def test_any_plan_can_be_run_into_a_table(spark, folder, cli, odd_dir):

@@ -17,8 +17,18 @@ from tickloom.functions.display import percent_text
 from tickloom.jobs.backfill import backfill_store
 from tickloom.operators.changes import change_board, symbol_changes
 from tickloom.operators.requests import answer_change_requests, answer_polls
-from tickloom.operators.series import BUCKET_VALUES, chart_points, metric_series
+from tickloom.operators.revisions import current_values
+from tickloom.operators.series import (
+    BUCKET_VALUES,
+    chart_points,
+    metric_series,
+    newest_points,
+    rebucket,
+    rebucket_revisions,
+    recent_revisions,
+)
 from tickloom.operators.series_history import answer_series_requests
+from tickloom.sources.dataset import Dataset
 from tickloom.sources.metric_store import MetricStore
 
 
@@ -93,6 +103,19 @@ def test_a_series_keeps_its_newest_hundred_buckets_even_if_they_are_null(spark):
     assert (points[0], points[-1]) == ((1, minute(30 * 50), 50), (100, minute(30 * 149), None))
 
 
+@pytest.mark.parametrize("all_revisions", [False, True])
+def test_skipping_old_history_does_not_change_a_series(spark, odd_dir, all_revisions):
+    log = Dataset(spark, odd_dir).store.revisions()
+    log = log.unionByName(revisions(spark, [("LONG_GONE", -9_000, 1), ("LONG_GONE", -8_000, 2)]))
+    assert recent_revisions(log, hours=3).count() < 0.6 * log.count()
+    if all_revisions:
+        buckets = rebucket_revisions(log, INTERVALS)
+    else:
+        buckets = rebucket(current_values(log), INTERVALS).drop("bars")
+    series = metric_series(log, INTERVALS, points=3, all_revisions=all_revisions)
+    assert rows_of(series) == rows_of(newest_points(buckets, points=3))
+
+
 def test_chart_points_have_a_title_and_a_utc_label(spark):
     series = metric_series(revisions(spark, [("AAA", 7, 1)], VOLUME), ["5m"])
     assert rows_of(chart_points(series), "title", "time_label") == [

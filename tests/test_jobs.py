@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-import pytest
-
-from tests.builders import archive, feed, messages, minute, payload, revisions, rows_of, symbols
+from datetime import date
+
+from tests.builders import (
+    archive,
+    feed,
+    frame,
+    messages,
+    minute,
+    payload,
+    revisions,
+    rows_of,
+    symbols,
+)
 from tickloom.catalog import DAY_MS, METRICS, VOLUME
 from tickloom.jobs.archive import checked_archive, merge_messages, seed_archive
 from tickloom.jobs.backfill import (
@@ -13,32 +23,42 @@ from tickloom.jobs.backfill import (
     store_current_values,
     value_table,
 )
-from tickloom.jobs.compaction import compact_logs
+from tickloom.jobs.compaction import compact_store, compact_table
 from tickloom.jobs.delivery import audit_delivery, resend_table
 from tickloom.jobs.quarantine import quarantine_table
 from tickloom.jobs.rebucket import BucketTable
+from tickloom.operators.revisions import current_bars
 from tickloom.sources.dataset import Dataset
+from tickloom.sources.day_table import DayTable
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.table import Table
 from tickloom.sources.topics import open_topics
 from tickloom.streaming.collector import collector_job
 
 
-def test_a_second_backfill_replaces_its_days_and_keeps_the_others(spark, folder):
+def test_a_second_backfill_replaces_changed_bars_and_adds_nothing_else(spark, folder):
     store = MetricStore(spark, folder)
     backfill_store(archive(spark, [("A", -DAY_MS, 1, 1), ("A", 0, 1, 2), ("B", 0, -1, 1)]), store)
-    backfill_store(archive(spark, [("A", 0, 1, 2), ("A", 1, 1, 3)]), store)
-    assert rows_of(store.log(VOLUME), "total_trade_volume") == [(1,), (5,)]
+    completed = archive(spark, [("A", 0, 1, 2), ("A", 1, 1, 3)])
+    backfill_store(completed, store)
+    assert rows_of(current_bars(store.logs())) == [
+        ("A", minute(-1440), 1, 1, 1, 1, 0, None, 0, 1),
+        ("A", minute(0), 2, 5, 2.5, 1, 0, 0, 0, 1),
+    ]
+    stored = rows_of(store.revisions())
+    backfill_store(completed, store)
+    assert rows_of(store.revisions()) == stored
     for metric in METRICS:
-        assert rows_of(store.log(metric), "symbol", "metric") == [("A", metric.tag)] * 2
+        assert set(rows_of(store.log(metric), "symbol", "metric")) == {("A", metric.tag)}
 
 
 def test_a_second_compaction_leaves_the_same_table(spark, folder, odd_dir):
-    logs = Dataset(spark, odd_dir).store.logs()
-    first = rows_of(compact_logs(logs, folder).read())
-    table = compact_logs(logs, folder).read()
-    assert rows_of(table) == first != []
-    assert all("/bar_date=" in path for path in table.inputFiles())
+    store, target = Dataset(spark, odd_dir).store, compact_table(spark, folder)
+    compact_store(store, target)
+    first = rows_of(target.read())
+    compact_store(store, target)
+    assert rows_of(target.read()) == first != []
+    assert all("/bar_date=" in path for path in target.read().inputFiles())
 
 
 def test_merging_bars_again_changes_no_value(spark, folder):
@@ -110,6 +130,23 @@ def test_the_trades_that_an_audit_finds_missing_can_be_sent_again(spark, folder)
     assert rows_of(counts, "missing") == [(0,)]
 
 
-def test_a_table_without_partitions_is_never_overwritten(spark, folder):
-    with pytest.raises(ValueError, match="no partitions"):
-        Table(spark, folder, "symbol string").replace_partitions(symbols(spark, "A"))
+def test_a_run_clears_only_the_versions_that_it_made_itself(spark, folder):
+    schema, day = "value int, day date", date(2024, 1, 1)
+    earlier_run, this_run = (DayTable(spark, folder, schema) for _ in range(2))
+    earlier_run.replace_days(frame(spark, schema, [(1, day), (0, None)]))
+    reader = earlier_run.read()
+    for value in range(2, 6):
+        this_run.replace_days(frame(spark, schema, [(value, day)]))
+
+    assert rows_of(this_run.read()) == [(0, None), (5, day)]
+    assert rows_of(this_run.days_of(frame(spark, schema, [(9, None)]))) == [(0, None)]
+    assert rows_of(reader) == [(0, None), (1, day)]
+    assert [path.rpartition("/")[2] for path in this_run.superseded()] == ["version=1", "version=4"]
+
+
+def test_a_batch_written_again_adds_only_the_folders_that_it_lacked(spark, folder):
+    schema = "value int, symbol string"
+    table = Table(spark, folder, f"{schema}, batch_id long", ("symbol", "batch_id"))
+    table.write_batch(frame(spark, schema, [(1, "A"), (1, None)]), 7)
+    table.write_batch(frame(spark, schema, [(2, "A"), (2, None), (2, "B")]), 7)
+    assert rows_of(table.read()) == [(1, None, 7), (1, "A", 7), (2, "B", 7)]

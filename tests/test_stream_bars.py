@@ -63,6 +63,16 @@ def test_a_restart_reads_only_new_deliveries_and_leaves_earlier_files_alone(spar
     assert rows_of(job.output.read(), "delivery_no", *TOTALS) == REVISIONS
 
 
+def test_on_a_cluster_the_state_is_kept_on_disk(spark, folder, monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.runner.on_one_machine", lambda spark: False)
+    replay, trades = replayed(spark, folder, *DELIVERIES)
+    job = revisions_job(trades, *places(folder))
+    (state,) = job.play(replay, portions=1).recentProgress[0].stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    play_with_a_crash(job, replay)
+    assert rows_of(job.output.read(), "delivery_no", *TOTALS) == REVISIONS
+
+
 def test_a_closed_bar_is_published_once_and_leaves_the_state(spark, folder):
     replay, trades = replayed(spark, folder, *DELIVERIES, [payload(ms=7 * MINUTE_MS)])
     job = closed_bars_job(trades, *places(folder))

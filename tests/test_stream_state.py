@@ -12,11 +12,11 @@ from tickloom.operators.membership import BloomFilter, IdBitmap
 from tickloom.operators.revisions import newest_rows
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.replay import Replay
-from tickloom.streaming.alerts import alerts_job, standing_alerts
+from tickloom.streaming.alerts import alerts_job, alerts_table, standing_alerts
 from tickloom.streaming.sightings import first_sightings_job
 from tickloom.streaming.stalls import activity_job, feed_stalls
 from tickloom.streaming.ticker import ticker_job
-from tickloom.streaming.upsert import current_values_job
+from tickloom.streaming.upsert import current_values_job, current_values_table
 
 
 def bar(number: int, price: float, symbol: str = "AAA") -> bytes:
@@ -64,9 +64,9 @@ def test_alerts_compare_with_earlier_batches_and_follow_revisions(spark, folder)
         [bar(60, 1)],
         [bar(61, 1)],
     )
-    job = alerts_job(trades, *places(folder))
-    play_with_a_crash(job, replay)
-    assert rows_of(standing_alerts(job.output.read())) == [
+    target, checkpoint = places(folder)
+    play_with_a_crash(alerts_job(trades, target, checkpoint), replay)
+    assert rows_of(standing_alerts(alerts_table(spark, target).read())) == [
         ("AAA", minute(10), minute(0), 1, "up"),
         ("REBASED", minute(9), minute(8), -20, "down"),
     ]
@@ -94,18 +94,20 @@ def test_stale_and_replayed_revisions_do_not_change_the_current_values(spark, fo
         schema = "symbol string, metric string, timestamp_ms long, vwap double"
         store.write(VWAP, frame(spark, schema, rows), batch_id)
 
-    job = current_values_job(store.follow(), *places(folder))
+    target, checkpoint = places(folder)
+    job = current_values_job(store.follow(), target, checkpoint)
+    current = current_values_table(spark, target)
     write(5, (-1, 1), (0, 2), (1, 3))
     job.catch_up()
-    other_day = job.output.read_partitions(["2023-12-31"]).inputFiles()
+    other_day = {path for path in current.read().inputFiles() if "2023-12-31" in path}
     write(4, (0, 99))
     write(6, (1, float("nan")), (2, 4))
     crash_after_writing(job)
     job.catch_up()
-    assert rows_of(job.output.read(), "timestamp_ms", "value", "batch_id") == [
+    assert rows_of(current.read(), "timestamp_ms", "value", "batch_id") == [
         (minute(-1), 1, 5),
         (minute(0), 2, 5),
         (minute(1), None, 6),
         (minute(2), 4, 6),
     ]
-    assert job.output.read_partitions(["2023-12-31"]).inputFiles() == other_day != []
+    assert set(current.read().inputFiles()) > other_day != set()

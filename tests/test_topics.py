@@ -35,6 +35,9 @@ class FlakyTopics:
             raise OSError("refused")
         self.working.publish(batch, delivery_no)
 
+    def next_delivery(self) -> int:
+        return self.working.next_delivery()
+
 
 @pytest.fixture
 def landing(spark, folder) -> Table:
@@ -68,6 +71,13 @@ def test_a_resumed_collector_publishes_no_feed_row_again(spark, folder, landing,
     assert {p.name for p in Path(topics.path).glob("t*")} == {"topic=trades_a", "topic=trades_b"}
 
 
+def test_a_collector_with_a_new_checkpoint_continues_the_deliveries(spark, folder, landing, topics):
+    landing.append(events(spark, ("A", 1)))
+    for run in ("first", "second"):
+        collector_job(landing.stream(), symbols(spark, "A"), topics, f"{folder}/{run}").catch_up()
+    assert rows_of(topics.read(), "delivery_no") == [(0,), (1,)]
+
+
 def test_a_failed_send_is_reported_and_kept_while_the_others_go_on(
     spark, folder, landing, topics, caplog
 ):

@@ -9,13 +9,12 @@ from pyspark.sql import SparkSession
 from tickloom.cli.options import SINCE, STORE, WIDTH, command, option, required
 from tickloom.jobs.archive import checked_archive, merge_messages, seed_archive
 from tickloom.jobs.backfill import (
-    BACKFILL_BATCH_ID,
     backfill_store,
     merge_archive_bars,
     store_current_values,
     value_table,
 )
-from tickloom.jobs.compaction import compact_logs
+from tickloom.jobs.compaction import compact_store, compact_table
 from tickloom.jobs.quarantine import quarantine_table
 from tickloom.jobs.rebucket import BucketTable
 from tickloom.sources.dataset import ARCHIVE_SCHEMA
@@ -27,22 +26,17 @@ _ARCHIVE = required("--source", "the Parquet table of archived trades")
 _TARGET = required("--target", "the table to keep up to date")
 
 
-@command(
-    _ARCHIVE,
-    STORE,
-    WIDTH,
-    option("--batch-id", "overrides bars of lower batches", type=int, default=BACKFILL_BATCH_ID),
-)
+@command(_ARCHIVE, STORE, WIDTH)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill the four metric tables from archived trades."""
     archive = Table(spark, args.source, ARCHIVE_SCHEMA).read()
-    backfill_store(archive, MetricStore(spark, args.store), args.width, args.batch_id)
+    backfill_store(archive, MetricStore(spark, args.store), args.width)
 
 
 @command(STORE, SINCE, _TARGET)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Compact the four logs into one wide table of current bars, split by day."""
-    compact_logs(MetricStore(spark, args.store, args.since).logs(), args.target)
+    compact_store(MetricStore(spark, args.store, args.since), compact_table(spark, args.target))
 
 
 @command(STORE, SINCE, _TARGET)

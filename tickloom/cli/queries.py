@@ -18,12 +18,16 @@ from tickloom.cli.options import (
     required,
 )
 from tickloom.dashboard import Dashboard
+from tickloom.jobs.backfill import value_table
+from tickloom.jobs.compaction import compact_table
+from tickloom.jobs.rebucket import BucketTable
 from tickloom.operators.revisions import newest_rows
 from tickloom.plans.index import all_plans
 from tickloom.sources.metric_store import MetricStore
-from tickloom.streaming.alerts import standing_alerts
+from tickloom.streaming.alerts import alerts_table, standing_alerts
 from tickloom.streaming.lateness import lateness_totals
 from tickloom.streaming.stalls import feed_stalls
+from tickloom.streaming.upsert import current_values_table
 
 _DASHBOARD = (
     STORE,
@@ -35,14 +39,23 @@ _METRIC = option("metric", ", ".join(metric.name for metric in METRICS))
 _INTERVAL = option("interval", ", ".join(INTERVALS))
 _ALL_REVISIONS = option("--all-revisions", "let superseded revisions count", action="store_true")
 
-# How the table of each streaming command is read.
-_REPORTS = {
+# The commands whose target has versioned days. The other streaming commands write plain logs.
+_DAY_TABLES = {
+    "alerts": alerts_table,
+    "current-values": current_values_table,
+    "compact": compact_table,
+    "refresh-buckets": BucketTable,
+    "merge-bars": value_table,
+}
+# How the current state follows from a command's table, where it is not simply all rows.
+_SUMMARIES = {
     "bars": lambda log: newest_rows(log, BAR_KEY),
     "ticker": lambda log: newest_rows(log, ["symbol"]),
-    "alerts": standing_alerts,
     "lateness": lateness_totals,
     "activity": feed_stalls,
+    "alerts": standing_alerts,
 }
+_TABLE = option("table", "that command's target")
 
 
 @command(*_DASHBOARD)
@@ -90,13 +103,24 @@ def changes(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("job", "the streaming command that wrote the table", choices=list(_REPORTS)),
-    option("table", "that command's target"),
+    option("job", "the command that wrote the table", choices=list(_SUMMARIES | _DAY_TABLES)),
+    _TABLE,
     OUTPUT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Give the current bars, tickers, alerts, late trades or stalls from a job's table."""
-    deliver(_REPORTS[args.job](spark.read.parquet(args.table)), args.output)
+    """Give the current state of a job's table: its bars, tickers, alerts, stalls and so on."""
+    if args.job in _DAY_TABLES:
+        rows = _DAY_TABLES[args.job](spark, args.table).read()
+    else:
+        rows = spark.read.parquet(args.table)
+    deliver(_SUMMARIES[args.job](rows) if args.job in _SUMMARIES else rows, args.output)
+
+
+@command(option("job", "the command that wrote the table", choices=list(_DAY_TABLES)), _TABLE)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a table that newer versions have replaced."""
+    for path in _DAY_TABLES[args.job](spark, args.table).superseded():
+        print(path)
 
 
 @command(
@@ -113,7 +137,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
-COMMANDS = (symbols, series, latest, changes, report, run)
+COMMANDS = (symbols, series, latest, changes, report, superseded, run)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> Dashboard:

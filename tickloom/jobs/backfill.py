@@ -5,52 +5,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, METRICS
+from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, METRICS, Metric
 from tickloom.operators.bars import metric_rows, trade_bars
-from tickloom.operators.revisions import VALUE_KEY, current_values, with_bar_date
+from tickloom.operators.revisions import (
+    VALUE_KEY,
+    current_bars,
+    current_values,
+    in_period,
+    with_bar_date,
+)
 from tickloom.operators.trades import archive_trades
 from tickloom.session import cached, checkpointed, concurrently
+from tickloom.sources.day_table import DayTable
+from tickloom.sources.files import Folder
 from tickloom.sources.metric_store import MetricStore
-from tickloom.sources.table import Table
 
-# Streams number their batches from 0, so by default their revisions take precedence.
-BACKFILL_BATCH_ID = -1
+# Backfills count their batches up from here and streams from 0, so a stream's bars take precedence.
+_FIRST_BACKFILL = -1_000_000
 
 
 def backfill_store(
-    archive: DataFrame,
-    store: MetricStore,
-    width_ms: int = BAR_WIDTH_MS,
-    batch_id: int = BACKFILL_BATCH_ID,
+    archive: DataFrame, store: MetricStore, width_ms: int = BAR_WIDTH_MS
 ) -> DataFrame:
     """Write the bars of the archive's valid trades to all four metric tables, and return them.
 
-    They form one batch of the store, in which a later run replaces the days that it covers, so
-    the archive should hold whole days. A ``batch_id`` above the stream's overrides its bars.
+    A later run replaces the bars of an earlier one wherever it computes other values, by revising
+    them. For the same trades it adds no bars.
     """
     by_day = with_bar_date(trade_bars(archive_trades(archive), width_ms))
     bars = checkpointed(by_day.hint("rebalance", "bar_date")).drop("bar_date")
-    concurrently(store.spark, lambda m: store.write(m, metric_rows(bars, m), batch_id), METRICS)
+    concurrently(store.spark, lambda metric: _backfill_metric(bars, store, metric), METRICS)
     return bars
 
 
-def value_table(spark: SparkSession, path: str) -> Table:
+def _backfill_metric(bars: DataFrame, store: MetricStore, metric: Metric) -> None:
+    rows, table, batch_id = metric_rows(bars, metric), store.table(metric), _FIRST_BACKFILL
+    if earlier := Folder(store.spark, table.path).find("bar_date=*/batch_id=-*"):
+        period = rows.agg(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
+        stored = current_bars({metric: in_period(table.read_folders(earlier), *period)})
+        rows = rows.subtract(metric_rows(stored, metric))
+        batch_id = max(int(path.rpartition("=")[2]) for path in earlier) + 1
+    store.write(metric, rows, batch_id)
+
+
+def value_table(spark: SparkSession, path: str) -> DayTable:
     """One value per metric and bar, with what the last merge into its day did to it."""
     schema = (
         "metric string, symbol string, timestamp_ms long, metric_value double, "
         "previous_value double, outcome string, bar_date date"
     )
-    return Table(spark, path, schema, ("bar_date",))
+    return DayTable(spark, path, schema)
 
 
-def store_current_values(revisions: DataFrame, target: Table) -> None:
+def store_current_values(revisions: DataFrame, target: DayTable) -> None:
     """Fill a :func:`value_table` with the current bars of ``revisions``."""
     value = F.col("value")
     columns = {"metric_value": value, "previous_value": value, "outcome": F.lit("kept")}
-    target.replace_partitions(with_bar_date(current_values(revisions)).withColumns(columns))
+    target.replace_days(with_bar_date(current_values(revisions)).withColumns(columns))
 
 
-def merge_archive_bars(archive: DataFrame, target: Table) -> None:
+def merge_archive_bars(archive: DataFrame, target: DayTable) -> None:
     """Merge the archive's bars into a :func:`value_table` by key, rewriting only their days.
 
     A recomputed value always wins, even a null. Stored bars that the archive lacks are kept.
@@ -59,7 +73,7 @@ def merge_archive_bars(archive: DataFrame, target: Table) -> None:
     with cached(with_bar_date(bars)) as dated:
         by_metric = [F.col(metric.value).alias(metric.name) for metric in METRICS]
         source = dated.unpivot(list(BAR_KEY), by_metric, "metric", "new_value")
-        stored = target.partitions_of(dated).select(*VALUE_KEY, "metric_value")
+        stored = target.days_of(dated).select(*VALUE_KEY, "metric_value")
         paired = stored.withColumn("stored", F.lit(True)).join(
             source.withColumn("recomputed", F.lit(True)), list(VALUE_KEY), "full"
         )
@@ -71,4 +85,4 @@ def merge_archive_bars(archive: DataFrame, target: Table) -> None:
             old.alias("previous_value"),
             outcome.alias("outcome"),
         )
-        target.replace_partitions(with_bar_date(merged))
+        target.replace_days(with_bar_date(merged))

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from tickloom.operators.revisions import Logs, current_bars, with_bar_date
-from tickloom.sources.table import Table, ddl
+from pyspark.sql import SparkSession
 
+from tickloom.catalog import MEASURES
+from tickloom.operators.revisions import current_bars, with_bar_date
+from tickloom.sources.day_table import DayTable
+from tickloom.sources.metric_store import MetricStore, bar_schema
 
-def compact_logs(logs: Logs, target: str) -> Table:
-    """Write one wide row of current measures per bar, split by day. The logs stay as they are.
 
-    Only the days that ``logs`` cover are replaced, so a nightly run can pass just the last day.
+def compact_table(spark: SparkSession, path: str) -> DayTable:
+    """One wide row of current measures per bar."""
+    return DayTable(spark, path, f"{bar_schema(MEASURES)}, bar_date date")
+
+
+def compact_store(store: MetricStore, target: DayTable) -> None:
+    """Write the store's current bars to a :func:`compact_table`. The logs stay as they are.
+
+    Only the days that are read from the store are replaced, so a nightly run needs only the last.
     """
-    bars = with_bar_date(current_bars(logs))
-    table = Table(bars.sparkSession, target, ddl(bars), ("bar_date",))
-    table.replace_partitions(bars)
-    return table
+    target.replace_days(with_bar_date(current_bars(store.logs())))

@@ -13,8 +13,8 @@ from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.revisions import current_values, in_period
 from tickloom.operators.series import SERIES_KEY, rebucket
 from tickloom.session import checkpointed
+from tickloom.sources.day_table import DayTable
 from tickloom.sources.files import Folder
-from tickloom.sources.table import Table
 
 STORED_INTERVALS = ("5m", "30m", "1h")
 
@@ -24,20 +24,16 @@ _BUCKET_SCHEMA = (
 )
 
 
-class BucketTable:
+class BucketTable(DayTable):
     """Buckets of current bars, and a record of the newest revision that they take into account."""
 
     def __init__(
         self, spark: SparkSession, path: str, intervals: Sequence[str] = STORED_INTERVALS
     ) -> None:
-        self._buckets = Table(spark, f"{path}/buckets", _BUCKET_SCHEMA, ("bucket_date",)).create()
-        self._refreshes = Folder(spark, f"{path}/refreshes")
+        super().__init__(spark, path, _BUCKET_SCHEMA)
+        self._refreshes = Folder(spark, f"{path}/_refreshes")
         self._intervals = intervals
 
-    def read(self) -> DataFrame:
-        """All stored buckets."""
-        return self._buckets.read().drop("bucket_date")
-
     def refresh(self, revisions: DataFrame) -> None:
         """Recompute the hours that revisions written since the last refresh fall in.
 
@@ -51,10 +47,10 @@ class BucketTable:
         if written_ms is None:
             return
         if done_ms is None:
-            self._buckets.replace_partitions(self._buckets_of(revisions))
+            self.replace_days(self._buckets_of(revisions))
         else:
             buckets = self._buckets_of(_in_same_hours(revisions, new))
-            self._buckets.upsert(buckets, (*SERIES_KEY, "bucket_ms"))
+            self.upsert(buckets, (*SERIES_KEY, "bucket_ms"))
         self._refreshes.child(f"written_ms={written_ms}").create()
 
     def _buckets_of(self, revisions: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tickloom.catalog import CHART_INTERVALS, DAY_MS, MINUTE_MS, SERIES_POINTS
+from tickloom.catalog import CHART_INTERVALS, DAY_MS, HOUR_MS, MINUTE_MS, SERIES_POINTS
 from tickloom.functions.display import chart_title
 from tickloom.functions.times import each_interval, floor_to, utc_label
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.revisions import Logs, current_values, union_all, with_symbol
 from tickloom.operators.timeline import Totals, totalled
+from tickloom.session import checkpointed
 
 SERIES_KEY = ("symbol", "metric", "interval_name")
 BUCKET_VALUES = ("avg_value", "max_value", "min_value")
@@ -19,6 +21,9 @@ BUCKET_VALUES = ("avg_value", "max_value", "min_value")
 # Partial results from which a bucket's mean, maximum and minimum follow.
 VALUE_TOTALS: Totals = {"total": F.sum, "counted": F.sum, "max_value": F.max, "min_value": F.min}
 
+# A history is long if it spans this many times what a chart can show.
+_LONG_HISTORY = 3
+
 
 def listed_symbols(log: DataFrame) -> DataFrame:
     """The symbols that have a bar in a log."""
@@ -103,6 +108,24 @@ def newest_points(buckets: DataFrame, points: int = SERIES_POINTS) -> DataFrame:
     return aged.where(F.col("age") <= points).select(*SERIES_KEY, "bucket_ms", point_no, *others)
 
 
+def recent_revisions(revisions: DataFrame, hours: int) -> DataFrame:
+    """At least the revisions in the newest non-empty ``hours`` of each symbol and metric.
+
+    No interval is wider than an hour, so they hold as many of the newest buckets of any series.
+    Finding them takes a scan of symbols and times, which pays only for a much longer history.
+    """
+    (span_ms,) = revisions.agg(F.max("timestamp_ms") - F.min("timestamp_ms")).first()
+    if (span_ms or 0) < _LONG_HISTORY * hours * HOUR_MS:
+        return revisions
+    key, hour = ["symbol", "metric"], floor_to("timestamp_ms", HOUR_MS).alias("hour_ms")
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("hour_ms")))
+    aged = revisions.select(*key, hour).distinct().withColumn("age", age)
+    horizons = checkpointed(aged.where(F.col("age") == hours))
+    in_reach = F.col("hour_ms").isNull() | (F.col("timestamp_ms") >= F.col("hour_ms"))
+    bounded = revisions.join(broadcast_if_small(horizons), key, "left")
+    return bounded.where(in_reach).select(*revisions.columns)
+
+
 def metric_series(
     revisions: DataFrame,
     intervals: Iterable[str] = CHART_INTERVALS,
@@ -117,6 +140,8 @@ def metric_series(
     """
     if symbol is not None:
         revisions = revisions.where(F.col("symbol") == symbol)
+    else:
+        revisions = recent_revisions(revisions, points)
     if all_revisions:
         return newest_points(rebucket_revisions(revisions, intervals), points)
     return newest_points(rebucket(current_values(revisions), intervals).drop("bars"), points)

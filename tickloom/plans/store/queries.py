@@ -12,7 +12,7 @@ from tickloom.jobs.backfill import (
     store_current_values,
     value_table,
 )
-from tickloom.jobs.compaction import compact_logs
+from tickloom.jobs.compaction import compact_store, compact_table
 from tickloom.jobs.rebucket import BucketTable
 from tickloom.operators.bars import hourly_bars, trade_bars
 from tickloom.operators.revisions import current_bars
@@ -40,8 +40,9 @@ def trade_bars_60ms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the four logs into one wide table of current bars, split by day."""
-    logs = Dataset(spark, data_dir).store.logs()
-    return compact_logs(logs, scratch_folder(spark, "compact")).read()
+    target = compact_table(spark, scratch_folder(spark, "compact"))
+    compact_store(Dataset(spark, data_dir).store, target)
+    return target.read()
 
 
 def backfill_merge_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def metric_rebucket_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     buckets = BucketTable(spark, scratch_folder(spark, "buckets"))
     buckets.refresh(revisions.where(F.col("written_ms") < last_write_ms - HOUR_MS))
     buckets.refresh(revisions)
-    return buckets.read()
+    return buckets.read().drop("bucket_date")
 
 
 def hourly_bar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from tickloom.sources.dataset import Dataset
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.replay import Replay
 from tickloom.sources.topics import FolderTopics
-from tickloom.streaming.alerts import alerts_job, standing_alerts
+from tickloom.streaming.alerts import alerts_job, alerts_table, standing_alerts
 from tickloom.streaming.application import feed_to_changes, metrics_application
 from tickloom.streaming.bars import Windows, closed_bars_job, revisions_job
 from tickloom.streaming.lateness import lateness_job, lateness_totals
@@ -41,7 +41,7 @@ from tickloom.streaming.runner import run_live
 from tickloom.streaming.sightings import first_sightings_job
 from tickloom.streaming.stalls import activity_job, feed_stalls
 from tickloom.streaming.ticker import ticker_job
-from tickloom.streaming.upsert import current_values_job
+from tickloom.streaming.upsert import current_values_job, current_values_table
 
 _TOTALS = ("trade_count", "total_trade_volume", "rolling_avg_price", "vwap")
 _LOG_PORTIONS = 3
@@ -198,9 +198,10 @@ def stream_bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replays = concurrently(spark, replay_of, METRICS)
     logs = {metric: replay.inbox.stream() for metric, replay in zip(METRICS, replays)}
-    job = current_values_job(logs, *_target_and_checkpoint(spark, "current-values"))
-    job.play(*replays)
-    return job.output.read().select(*VALUE_KEY, F.col("value").alias("metric_value"), "batch_id")
+    target, checkpoint = _target_and_checkpoint(spark, "current-values")
+    current_values_job(logs, target, checkpoint).play(*replays)
+    current = current_values_table(spark, target).read()
+    return current.select(*VALUE_KEY, F.col("value").alias("metric_value"), "batch_id")
 
 
 def stream_last_trade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,9 +226,9 @@ def stream_sliding_price_trends(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars whose price has moved by at least 1% within ten minutes."""
-    job = alerts_job(_waiting_trades(spark, data_dir), *_target_and_checkpoint(spark, "alerts"))
-    job.catch_up()
-    return standing_alerts(job.output.read())
+    target, checkpoint = _target_and_checkpoint(spark, "alerts")
+    alerts_job(_waiting_trades(spark, data_dir), target, checkpoint).catch_up()
+    return standing_alerts(alerts_table(spark, target).read())
 
 
 def stream_feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:

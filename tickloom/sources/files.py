@@ -5,6 +5,7 @@ PySpark has no API for these, so this module alone talks to Hadoop's ``FileSyste
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,8 @@ class Folder:
 
     def size(self, max_files: int) -> int | None:
         """The bytes at and below this path, or ``None`` if they are in more than ``max_files``."""
+        if not self.exists():
+            return 0
         files, size = self._files.listFiles(self._path, True), 0
         for _ in range(max_files):
             if files.hasNext():
@@ -74,3 +77,21 @@ class Folder:
         """Give the folder a new path, which must be free."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+class OwnFolders:
+    """Keeps a long run from piling up versions. It knows only the folders that this run made."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: dict[str, list[Folder]] = defaultdict(list)
+
+    def add_version(self, name: str, path: str) -> None:
+        """Note a folder just made. Its predecessor stays for retries and readers; older ones go."""
+        versions = self._made[name]
+        versions.append(Folder(self._spark, path))
+        if len(versions) > 2:
+            versions.pop(0)._remove()

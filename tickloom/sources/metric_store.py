@@ -21,14 +21,17 @@ MetricWriter = Callable[[Metric, DataFrame, int], None]
 _EPOCH = date(1970, 1, 1)
 
 
+def bar_schema(measures: Iterable[str]) -> str:
+    """The columns of bars with the given measures."""
+    typed = (f"{name} {'long' if name == 'trade_count' else 'double'}" for name in measures)
+    return ", ".join(["symbol string", "timestamp_ms long", *typed])
+
+
 def log_schema(metric: Metric) -> str:
     """The columns of a metric's log. ``bar_date`` is null in logs that are not split by day."""
-    measures = ", ".join(
-        f"{name} {'long' if name == 'trade_count' else 'double'}" for name in metric.measures
-    )
     return (
-        f"record_id long, symbol string, timestamp_ms long, {measures}, metric string, "
-        "written_ms long, bar_date date, batch_id long"
+        f"record_id long, {bar_schema(metric.measures)}, metric string, written_ms long, "
+        "bar_date date, batch_id long"
     )
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables with a declared schema, and writes that are safe to repeat."""
+"""Parquet tables with a declared schema, to which files are only ever added."""
 
 from __future__ import annotations
 
@@ -8,20 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import cached
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.files import Folder
 
-# What Spark calls the folder of a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder.
 
-    New files become visible, and replaced partitions go, only when a write job commits, so a lost
-    executor never damages a table. The commit itself is not atomic across partitions: give each
-    table one writer at a time, and repeat a job that failed.
+    New files become visible only when a write job commits, so a lost executor never damages a
+    table. The commit itself is not atomic across partitions: give each table one writer at a time,
+    and repeat a job that failed.
 
     Attributes:
         schema: The columns in DDL form, all of simple types, with the partition columns last.
@@ -36,7 +33,7 @@ class Table:
     @property
     def columns(self) -> list[str]:
         """The names of the table's columns."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return column_names(self.schema)
 
     def create(self) -> Table:
         """Make the table readable, as an empty one if nothing has been written yet."""
@@ -57,8 +54,7 @@ class Table:
 
     def partition(self, value: object) -> Folder:
         """Where the rows with ``value`` in the first partition column lie."""
-        name = _NULL_PARTITION if value is None else value
-        return Folder(self.spark, f"{self.path}/{self.partition_by[0]}={name}")
+        return Folder(self.spark, f"{self.path}/{self.partition_by[0]}={value}")
 
     def stream(self) -> DataFrame:
         """The table's rows as a stream, followed by those of files that are added later."""
@@ -77,33 +73,24 @@ class Table:
         """Add the rows whose key the table does not hold yet."""
         self.append(rows.join(self.create().read(), list(key), "left_anti"), regroup=True)
 
-    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Make ``rows`` the content of the partitions they fall in; the others stay.
+    def write_batch(self, rows: DataFrame, number: int, regroup: bool = False) -> None:
+        """Store ``rows`` with ``number`` in the last partition column.
 
-        ``regroup=False`` saves a shuffle where each task holds only a few partitions anyway.
+        Folders that an earlier attempt with this number completed are left as they are. So a
+        retry adds no rows twice, neither to the table nor to a stream that follows it.
         """
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
+        *outer, last = self.partition_by
+        rows = rows.withColumn(last, F.lit(number))
+        pattern = "".join(f"{name}=*/" for name in outer) + f"{last}={number}"
+        if done := Folder(self.spark, self.path).find(pattern):
+            place = F.struct(*self.partition_by)
+            stored = self.read_folders(done).select(place.alias("done")).distinct()
+            is_done = place == F.col("done")
+            rows = rows.join(broadcast_if_small(stored, len(done)), is_done, "left_anti")
+        # No folder is overwritten. This mode has Spark move each new one into place in one step.
         writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` fall in; no other day is scanned."""
-        (day,) = self.partition_by
-        days = rows.select(F.col(day).cast("string")).distinct().collect()
-        return self.create().read_partitions(value for (value,) in days)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the rows with the same key and add the rest, rewriting only their days."""
-        with cached(rows.select(*self.columns)) as rows:
-            untouched = self.partitions_of(rows).join(rows, list(key), "left_anti")
-            self.replace_partitions(untouched.unionByName(rows))
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch in its own ``batch_id`` partition, so a replay adds no rows."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.replace_partitions(numbered, regroup=False)
-
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if regroup:
@@ -112,6 +99,11 @@ class Table:
         return rows.write.partitionBy(*self.partition_by)
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in the schema of a :class:`Table`."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def ddl(rows: DataFrame) -> str:
     """The columns of ``rows`` as a schema for a :class:`Table`."""
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

@@ -39,6 +39,9 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame, delivery_no: int) -> None:
         """Send one batch of ``(topic, payload)`` rows."""
 
+    def next_delivery(self) -> int:
+        """The number after that of the newest delivery; 0 if there is none."""
+
     def subscribe(self, symbols: DataFrame, checkpoint: str, start: Start = "latest") -> DataFrame:
         """The topics of ``symbols`` as one stream.
 
@@ -69,9 +72,6 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, delivery_no: int) -> None:
         """Add a delivery to the topics that do not hold it yet, so a retry repeats nothing."""
-        if done := Folder(self.spark, self.path).find(f"topic=*/delivery_no={delivery_no}"):
-            served = self.table.read_folders(done).select("topic").distinct()
-            messages = messages.join(served, "topic", "left_anti")
         place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         # Each task is one partition of its topics; a busy topic is split over several tasks.
         logged = messages.hint("rebalance", "topic").withColumns(
@@ -79,17 +79,25 @@ class FolderTopics:
                 "partition_no": F.spark_partition_id(),
                 "offset_no": place + (delivery_no << _ROW_BITS),
                 "broker_time": F.current_timestamp(),
-                "delivery_no": F.lit(delivery_no),
             }
         )
-        self.table.replace_partitions(logged, regroup=False)
+        self.table.write_batch(logged, delivery_no)
+
+    def next_delivery(self, if_empty: int = 0) -> int:
+        """See :meth:`Topics.next_delivery`."""
+        if Folder(self.spark, self.path).size(_FEW_FILES) == 0:
+            return if_empty
+        (newest,) = self.table.read().agg(F.max("delivery_no")).first()
+        return if_empty if newest is None else newest + 1
 
     def subscribe(self, symbols: DataFrame, checkpoint: str, start: Start = "latest") -> DataFrame:
         """See :meth:`Topics.subscribe`."""
         messages = subscribed(self.stream(), symbols)
         if _checked(start) == "earliest":
             return messages
-        first = Folder(self.spark, checkpoint).settled_number("first_delivery", self._next_delivery)
+        first = Folder(self.spark, checkpoint).settled_number(
+            "first_delivery", lambda: self.next_delivery(if_empty=_LOWEST_DELIVERY)
+        )
         return messages.where(F.col("delivery_no") >= first)
 
     def _on_enough_tasks(self, messages: DataFrame) -> DataFrame:
@@ -103,10 +111,6 @@ class FolderTopics:
         scan_tasks = size // _SCAN_TASK_BYTES + 1
         return messages.repartition(tasks) if tasks > 2 * scan_tasks else messages
 
-    def _next_delivery(self) -> int:
-        (newest,) = self.table.read().agg(F.max("delivery_no")).first()
-        return _LOWEST_DELIVERY if newest is None else newest + 1
-
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -126,6 +130,10 @@ class KafkaTopics:
         records = messages.select("topic", F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._connection()).mode("append").save()
 
+    def next_delivery(self) -> int:
+        """Kafka does not keep the numbers of deliveries."""
+        return 0
+
     def subscribe(self, symbols: DataFrame, checkpoint: str, start: Start = "latest") -> DataFrame:
         """See :meth:`Topics.subscribe`. Spark keeps the first offsets in the checkpoint itself."""
         # The connector takes its subscription, one name per tracked symbol, as text.

@@ -6,7 +6,7 @@ of the two, so an alert can be raised, changed or withdrawn for as long as they
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.catalog import BAR_KEY, MINUTE_MS
@@ -15,7 +15,7 @@ from tickloom.functions.numbers import denoised, percent_change
 from tickloom.operators.revisions import with_bar_date
 from tickloom.operators.timeline import over_nearby_bars
 from tickloom.session import cached
-from tickloom.sources.table import Table
+from tickloom.sources.day_table import DayTable
 from tickloom.streaming.bars import MINUTE_BARS, Windows
 from tickloom.streaming.carried import CarriedTable
 from tickloom.streaming.runner import StreamJob
@@ -27,6 +27,11 @@ _ALERT_SCHEMA = (
 )
 
 
+def alerts_table(spark: SparkSession, path: str) -> DayTable:
+    """At most one alert per bar; read it with :func:`standing_alerts`."""
+    return DayTable(spark, path, _ALERT_SCHEMA)
+
+
 def alerts_job(
     trades: DataFrame,
     target: str,
@@ -35,12 +40,12 @@ def alerts_job(
     reach_ms: int = 10 * MINUTE_MS,
     windows: Windows = MINUTE_BARS,
 ) -> StreamJob:
-    """Keep a table with at most one alert per bar; read it with :func:`standing_alerts`.
+    """Keep the :func:`alerts_table` at ``target`` up to date.
 
     Only open bars and their possible bases are carried from batch to batch.
     """
     spark = trades.sparkSession
-    alerts = Table(spark, target, _ALERT_SCHEMA, ("bar_date",)).create()
+    alerts = alerts_table(spark, target)
     recent = CarriedTable(spark, f"{checkpoint}/recent_bars", _RECENT_SCHEMA)
     memory_ms = windows.lateness_ms + windows.width_ms + reach_ms
 
@@ -53,7 +58,7 @@ def alerts_job(
             recent.save(judged.where(F.col("timestamp_ms") >= newest_ms - memory_ms), batch_id)
 
     prices = windows.aggregate(trades, [F.avg("price").alias("price")])
-    return StreamJob(prices, judge, checkpoint, alerts)
+    return StreamJob(prices, judge, checkpoint)
 
 
 def standing_alerts(alerts: DataFrame) -> DataFrame:

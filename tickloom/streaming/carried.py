@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.sources.table import Table
+from tickloom.sources.files import OwnFolders
+from tickloom.sources.table import batch_log
 
 
 class CarriedTable:
     """Each batch reads what the batch before it saved, and saves a new version.
 
-    Batches take turns between two slots. A batch that is run again therefore finds its input
-    untouched, and the folder never holds more than two versions.
+    A batch that is run again therefore finds its input untouched.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._table = Table(spark, path, f"{schema}, saved_by long, slot int", ("slot",)).create()
+        self._versions = batch_log(spark, path, schema)
+        self._own = OwnFolders(spark)
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that ``batch_id`` starts from; empty for the first batch."""
-        previous = (F.col("slot") == (batch_id - 1) % 2) & (F.col("saved_by") == batch_id - 1)
-        return self._table.read().where(previous).drop("slot", "saved_by")
+        return self._versions.read_partitions([batch_id - 1]).drop("batch_id")
 
     def save(self, state: DataFrame, batch_id: int) -> None:
-        """Store the state that ``batch_id`` ends with."""
-        version = {"saved_by": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % 2)}
-        self._table.replace_partitions(state.withColumns(version), regroup=False)
+        """Store the state that ``batch_id`` ends with, unless an earlier attempt has done so."""
+        folder = self._versions.partition(batch_id)
+        if not folder.exists():
+            self._versions.write_batch(state, batch_id)
+            self._own.add_version("state", folder.path)

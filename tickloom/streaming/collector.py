@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.operators.messages import encode_trades
 from tickloom.operators.trades import tracked
 from tickloom.session import cached
-from tickloom.sources.table import Table, batch_log
+from tickloom.sources.files import Folder
+from tickloom.sources.table import Table
 from tickloom.sources.topics import Topics
 from tickloom.streaming.runner import StreamJob
 
@@ -22,7 +23,8 @@ _OUTAGE_GROUPS = 4
 
 def unsent_table(spark: SparkSession, checkpoint: str) -> Table:
     """The messages that the collector with this checkpoint could not publish."""
-    return batch_log(spark, f"{checkpoint}/unsent", "topic string, payload binary")
+    schema = "topic string, payload binary, delivery_no int"
+    return Table(spark, f"{checkpoint}/unsent", schema, ("delivery_no",)).create()
 
 
 def collector_job(
@@ -33,15 +35,19 @@ def collector_job(
     A failed send stops neither the job nor the other topics. It is logged, and its messages are
     kept in :func:`unsent_table` for :func:`resend_job`.
     """
-    unsent = unsent_table(feed.sparkSession, checkpoint)
+    spark = feed.sparkSession
+    unsent = unsent_table(spark, checkpoint)
+    # A new checkpoint counts batches from 0, but must not reuse the numbers of earlier deliveries.
+    first = Folder(spark, checkpoint).settled_number("first_delivery", topics.next_delivery)
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        if _sent(topics, messages, batch_id):
+        delivery_no = first + batch_id
+        if _sent(topics, messages, delivery_no):
             return
         with cached(messages):
-            if failed := _failing_topics(topics, messages, batch_id):
-                log.error("batch %d: kept the messages for %s in %s", batch_id, failed, unsent.path)
-                unsent.write_batch(messages.where(F.col("topic").isin(failed)), batch_id)
+            if failed := _failing_topics(topics, messages, delivery_no):
+                unsent.write_batch(messages.where(F.col("topic").isin(failed)), delivery_no)
+                log.error("delivery %d: kept the messages for %s", delivery_no, failed)
 
     return StreamJob(encode_trades(tracked(feed, symbols)), publish, checkpoint)
 
@@ -53,30 +59,30 @@ def resend_job(spark: SparkSession, topics: Topics, checkpoint: str) -> StreamJo
     """
 
     def publish(unsent: DataFrame, _: int) -> None:
-        for (delivery_no,) in sorted(unsent.select("batch_id").distinct().collect()):
-            delivery = unsent.where(F.col("batch_id") == delivery_no)
-            topics.publish(delivery.drop("batch_id"), delivery_no)
+        for (delivery_no,) in sorted(unsent.select("delivery_no").distinct().collect()):
+            delivery = unsent.where(F.col("delivery_no") == delivery_no)
+            topics.publish(delivery.drop("delivery_no"), delivery_no)
 
     return StreamJob(unsent_table(spark, checkpoint).stream(), publish, f"{checkpoint}/resent")
 
 
-def _sent(topics: Topics, messages: DataFrame, batch_id: int) -> bool:
+def _sent(topics: Topics, messages: DataFrame, delivery_no: int) -> bool:
     try:
-        topics.publish(messages, batch_id)
+        topics.publish(messages, delivery_no)
     except Exception as error:
-        log.warning("batch %d: a send failed: %.500s", batch_id, error)
+        log.warning("delivery %d: a send failed: %.500s", delivery_no, error)
         return False
     return True
 
 
-def _failing_topics(topics: Topics, messages: DataFrame, batch_id: int) -> list[str]:
+def _failing_topics(topics: Topics, messages: DataFrame, delivery_no: int) -> list[str]:
     """Send to ever smaller groups of topics, and return the topics that still fail.
 
     There is at most one topic per tracked symbol, so their names can be listed.
     """
 
     def fails(group: list[str]) -> bool:
-        return not _sent(topics, messages.where(F.col("topic").isin(group)), batch_id)
+        return not _sent(topics, messages.where(F.col("topic").isin(group)), delivery_no)
 
     groups = [sorted(topic for (topic,) in messages.select("topic").distinct().collect())]
     while True:

@@ -26,6 +26,8 @@ OutputMode = Literal["update", "append"]
 _CHAINED_AGGREGATIONS = "spark.sql.streaming.statefulOperator.allowMultiple"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -44,7 +46,7 @@ class StreamJob:
             again, with the same id and rows.
         checkpoint: A shared folder for progress and state. Started again on the same folder, the
             job goes on where it stopped.
-        output: The table that the job writes, if it has a single one.
+        output: The table to which the job adds its batches, if it has a single one.
         mode: With ``update`` an aggregate is handed over whenever it changes, with ``append``
             only once, when the watermark has passed it.
     """
@@ -61,15 +63,7 @@ class StreamJob:
     ) -> StreamJob:
         """A job that appends each batch to a log at ``target`` and never changes what is there."""
         log = batch_log(rows.sparkSession, target, ddl(rows))
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            if log.partition(batch_id).exists():
-                # The rows are stored already, but the job's state has yet to take them in.
-                batch.count()
-            else:
-                log.write_batch(batch, batch_id)
-
-        return cls(rows, append, checkpoint, log, mode)
+        return cls(rows, log.write_batch, checkpoint, log, mode)
 
     def start(self, trigger_ms: int = TRIGGER_MS) -> StreamingQuery:
         """Run a batch every ``trigger_ms`` in the background, until the query is stopped."""
@@ -117,7 +111,7 @@ class StreamJob:
         spark = self.rows.sparkSession
         if self.output is None or Folder(spark, f"{self.checkpoint}/offsets").exists():
             return
-        if "batch_id" in self.output.partition_by and Folder(spark, self.output.path).find("*=*"):
+        if Folder(spark, self.output.path).find("*=*"):
             raise ValueError(f"{self.output.path} holds batches of a job with another checkpoint")
 
     def _settings(self) -> dict[str, str]:
@@ -129,6 +123,9 @@ class StreamJob:
             cores = spark.sparkContext.defaultParallelism
             settings[_STATE_PARTITIONS] = str(min(int(spark.conf.get(_STATE_PARTITIONS)), cores))
             settings[_CHECKPOINT_FILES] = spark.conf.get(_CHECKPOINT_FILES, _PLAIN_RENAMES)
+        else:
+            # Catching up on a long backlog opens more bars at once than would fit on the heap.
+            settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ON_DISK_STATE)
         return settings
 
 

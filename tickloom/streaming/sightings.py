@@ -38,11 +38,9 @@ def first_sightings_job(
 
     def sift(batch: DataFrame, batch_id: int) -> None:
         known = memory.holding(summaries.before(batch_id))
-        # Files written a second time would reach the table's followers a second time.
-        if not passed.partition(batch_id).exists():
-            with cached(batch):
-                new = unseen(first_copies(batch, order), known).drop("copies")
-                passed.write_batch(new.unionByName(unidentified(batch)), batch_id)
+        with cached(batch):
+            new = unseen(first_copies(batch, order), known).drop("copies")
+            passed.write_batch(new.unionByName(unidentified(batch)), batch_id)
         summaries.save(known.add(identified(passed.read_partitions([batch_id]))), batch_id)
 
     return StreamJob(trades, sift, checkpoint, passed)

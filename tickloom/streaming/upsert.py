@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.revisions import Logs, current_revisions, metric_values, with_bar_date
-from tickloom.sources.table import Table
+from tickloom.sources.day_table import DayTable
 from tickloom.streaming.runner import StreamJob
 
 _CURRENT_SCHEMA = (
@@ -14,6 +14,11 @@ _CURRENT_SCHEMA = (
 )
 
 
+def current_values_table(spark: SparkSession, path: str) -> DayTable:
+    """The current value of each metric's bars, with the ids of the revision that gave it."""
+    return DayTable(spark, path, _CURRENT_SCHEMA)
+
+
 def current_values_job(logs: Logs, target: str, checkpoint: str) -> StreamJob:
     """Upsert streams of the logs, rewriting only the days that a batch touches.
 
@@ -21,10 +26,10 @@ def current_values_job(logs: Logs, target: str, checkpoint: str) -> StreamJob:
     changes nothing, and the order in which revisions arrive does not matter.
     """
     revisions = with_bar_date(metric_values(logs)).drop("written_ms")
-    current = Table(revisions.sparkSession, target, _CURRENT_SCHEMA, ("bar_date",)).create()
+    current = current_values_table(revisions.sparkSession, target)
 
     def upsert(incoming: DataFrame, _: int) -> None:
-        contenders = current.partitions_of(incoming).unionByName(incoming)
-        current.replace_partitions(with_bar_date(current_revisions(contenders)))
+        contenders = current.days_of(incoming).unionByName(incoming)
+        current.replace_days(with_bar_date(current_revisions(contenders)))
 
-    return StreamJob(revisions, upsert, checkpoint, current)
+    return StreamJob(revisions, upsert, checkpoint)
