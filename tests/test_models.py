@@ -95,6 +95,14 @@ def test_a_prediction_does_not_change_with_what_comes_after_it(
     assert early_predictions(other_future) == pytest.approx(early_predictions(log), abs=1e-9)
 
 
+def test_with_too_little_to_learn_from_a_model_is_its_baseline(spark):
+    chance = random.Random(1)
+    log = revisions(spark, [("A", m, chance.uniform(1, 2)) for m in [0, 1, *range(2_000, 2_050)]])
+    for backtest in (backtest_direction(log), backtest_volume(log)):
+        assert backtest.model_result == pytest.approx(backtest.baseline_result)
+        assert backtest.predictions.count() >= 49
+
+
 def test_regimes_are_tight_clusters(store):
     regimes = find_regimes(current_bars(store.logs([VOLUME, PRICE])))
     bars = regimes.bars.toPandas()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +21,7 @@ FEATURES = ("last_return", "return_before", "above_recent_mean")
 # Returns well below this size enter the model linearly, and wild ones only logarithmically.
 _TYPICAL_RETURN = 1e-3
 _RECENT_MS = 5 * MINUTE_MS
+_MIN_PER_OUTCOME = 10 * len(FEATURES)
 
 
 def direction_examples(prices: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def direction_examples(prices: DataFrame) -> DataFrame:
 def backtest_direction(revisions: DataFrame, holdout_ms: int = DAY_MS) -> Backtest:
     """Fit on the price log's earlier examples and give each held-out one a ``probability``.
 
-    The baseline scores an example by its last return alone.
+    The baseline scores an example by its last return alone, and so does a model that has too
+    little to learn from.
     """
     split_ms = split_time_ms(revisions, holdout_ms)
     examples = checkpointed(direction_examples(current_values(revisions)))
@@ -74,9 +74,8 @@ def _outcomes(examples: DataFrame) -> tuple[int, int]:
 
 
 def _fit(examples: DataFrame) -> LinearScore:
-    rises, others = _outcomes(examples)
-    if not (rises and others):
-        return LinearScore(math.log((rises + 1) / (others + 1)), {})
+    if min(_outcomes(examples.where(F.col("last_return") != 0))) < _MIN_PER_OUTCOME:
+        return LinearScore(0.0, {"last_return": 1.0})
     training = examples.select(
         F.col("rose").cast("double").alias("label"),
         array_to_vector(F.array(*FEATURES)).alias("features"),
