@@ -93,6 +93,14 @@ def test_a_failed_send_is_reported_and_kept_while_the_others_go_on(
     assert published(topics) == [("trades_a", 1), ("trades_b", 2), ("trades_c", 3)]
 
 
+def test_a_topic_that_cannot_have_a_folder_holds_up_no_other(spark, folder, landing, topics):
+    overlong, checkpoint = "X" * 300, f"{folder}/checkpoint"
+    landing.append(events(spark, ("A", 1), (overlong, 2)))
+    collector_job(landing.stream(), symbols(spark, "A", overlong), topics, checkpoint).catch_up()
+    assert published(topics) == [("trades_a", 1)]
+    assert rows_of(decode_trades(unsent_table(spark, checkpoint).read()), "trade_id") == [(2,)]
+
+
 def test_an_outage_is_recognised_after_a_few_sends(spark, folder, landing, topics):
     names, checkpoint = [f"s{number}" for number in range(64)], f"{folder}/checkpoint"
     landing.append(events(spark, *((name, 1) for name in names)))

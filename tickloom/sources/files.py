@@ -37,14 +37,12 @@ class Folder:
         return self._files.getUri().getScheme() == "file"
 
     def size(self, max_files: int) -> int | None:
-        """The bytes at and below this path, or ``None`` if they are in more than ``max_files``."""
-        if not self.exists():
-            return 0
-        files, size = self._files.listFiles(self._path, True), 0
-        for _ in range(max_files):
-            if files.hasNext():
-                size += files.next().getLen()
-        return None if files.hasNext() else size
+        """The bytes of data at this path; ``None`` if it has subfolders or over ``max_files``."""
+        data = self if self.is_file() else self.child("[^._]*")
+        files = self._files.globStatus(data._path) or ()
+        if len(files) > max_files or any(file.isDirectory() for file in files):
+            return None
+        return sum(file.getLen() for file in files)
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""

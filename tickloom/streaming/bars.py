@@ -39,8 +39,8 @@ class Windows:
         slide_ms: The distance between the starts of overlapping bars; ``None`` for no overlap.
         drop_repeats: Count a trade once if its copies come within the allowed lateness. Ids are
             kept in Spark's state store, so the cost of a batch does not depend on their number.
-            Which of several differing copies in one batch counts is left to chance; for a fixed
-            choice or a longer memory see :mod:`tickloom.streaming.sightings`.
+            But all copies of a trade meet in one task, and chance picks among those of one batch;
+            :mod:`tickloom.streaming.sightings` avoids both and remembers for longer.
     """
 
     width_ms: int = BAR_WIDTH_MS
