@@ -27,6 +27,8 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _CONFIGURING = threading.RLock()
 
 
@@ -70,6 +72,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and free their shuffles.
+
+    Unlike a checkpoint the table is compressed, and later steps read only the columns they need.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    with configured(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions. Blocks lost with an executor are recomputed."""

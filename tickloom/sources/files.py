@@ -10,6 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_WRITE_BYTES = 1 << 22
+
 
 class Folder:
     """A path on a local disk, HDFS or an object store."""
@@ -56,6 +58,15 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def write_file(self, content: bytes) -> None:
+        """Make a file at this path, which must be free."""
+        stream = self._files.create(self._path, False)
+        try:
+            for start in range(0, len(content), _WRITE_BYTES):
+                stream.write(content[start : start + _WRITE_BYTES])
+        finally:
+            stream.close()
+
     def find(self, pattern: str) -> list[str]:
         """The paths inside this folder that match a glob pattern."""
         matches = self._files.globStatus(self.child(pattern)._path)
