@@ -68,6 +68,18 @@ def tally(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return values[firsts], np.diff(firsts, append=len(values)), np.searchsorted(firsts, offsets)
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number, the first of them lowest."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of bytes as an Arrow array."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into runs of about ``block_bytes``. No text is split."""
     starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
@@ -84,6 +96,20 @@ def in_blocks(
             yield batch[rows]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key``, so that none of its values is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_group = np.searchsorted(keys, keys[-1])
+        if last_group:
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class TextBlock:
     """Texts without nulls, end to end as UTF-8 with a line feed after each, and their words."""
 
@@ -98,10 +124,14 @@ class TextBlock:
         self.word_offsets = np.searchsorted(changes, self.byte_offsets) // 2
         self.word_counts = np.diff(self.word_offsets)
 
+    def words(self) -> pa.Array:
+        """All words as binary values."""
+        lengths = self.word_ends - self.word_starts
+        return binary_array(self.bytes[~self.is_space], offsets_of(lengths))
+
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken over all of its bytes, eight at a time."""
-        padded = np.concatenate([self.bytes, np.zeros(8, np.uint8)])
-        eight_from = np.ndarray(len(self.bytes), "<u8", padded, strides=(1,))
+        eight_from = eight_bytes(self.bytes)
 
         def read(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return eight_from[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
@@ -125,9 +155,3 @@ class TextBlock:
         offsets = offsets_of(counts)
         firsts = np.arange(offsets[-1]) + np.repeat((self.word_offsets - offsets)[:-1], counts)
         return scramble(rolled[firsts]), offsets
-
-
-def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Lists of bytes as an Arrow array."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)

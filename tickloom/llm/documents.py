@@ -43,6 +43,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def words() -> Column:
+    """The words of the ``text`` column, which white space separates."""
+    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
+
+
 def word_count() -> Column:
     """The number of words in the ``text`` column."""
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
