@@ -7,20 +7,27 @@ returns a row for each of its rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.boosting import Forest
 from tickloom.llm.decontamination import mark_contamination
 from tickloom.llm.digest_index import DigestIndex
-from tickloom.llm.documents import word_count
+from tickloom.llm.documents import whole_text, word_count, words
+from tickloom.llm.language_model import score_texts
 from tickloom.llm.line_chunks import remove_repeated_chunks
 from tickloom.llm.mixing import cycling_weights, mix_sources, mixing_plan, source_sizes, with_plan
+from tickloom.llm.near_duplicates import duplicate_classes
 from tickloom.llm.quality import fit_quality_model, score_quality
+from tickloom.llm.repeated_spans import remove_repeated_spans
+from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA, UrlFilter
 from tickloom.session import stored
 
-QUALITY_FOLDS = 3
+LANGUAGE_MODEL_FOLDS, QUALITY_FOLDS = 5, 3
+TOKENIZER_FILE, TOKEN_LIMIT = "word_bpe_49k.json", 2048
 
 # The standard mix: weights dealt to the sources in turn, its size relative to the corpus, and how
 # often a source may be repeated.
@@ -58,6 +65,28 @@ def standard_mixing_plan(docs: DataFrame, size: Column) -> DataFrame:
     return mixing_plan(weighted, MIX_VOLUME, MIX_MAX_RATE)
 
 
+def context_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each text is under a model of the corpus that never saw the held-out fifth."""
+    docs, unseen = read_table(spark, folder, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    measures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    return score_texts(docs, training=~unseen).select("doc_id", unseen, *measures)
+
+
+def token_budgets(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each text's bytes and tokens, whether they exceed 2,048, and how many characters would fit.
+
+    The tokenizer lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer, TOKEN_LIMIT).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        "fit_chars",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words, its source's size and target, and what the standard mix takes."""
     docs = read_table(spark, folder, "documents")
@@ -71,6 +100,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of texts linked by a similarity of 0.8 on five-word shingles."""
+    return duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -105,6 +139,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out(QUALITY_FOLDS), "score", "predicted")
 
 
+def repeated_span_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document repeats from earlier ones, and a digest of those it keeps."""
+    cleaned = remove_repeated_spans(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_removed", words().alias("kept")).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the one that stays of those that differ from it only in white space."""
     return DigestIndex.temporary(spark).admit(read_table(spark, folder, "documents"))
