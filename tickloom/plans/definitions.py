@@ -19,6 +19,10 @@ def definition_path(plan: Callable) -> Path:
 
 
 def definition(plan: Callable) -> str:
-    """A plan's SQL as one statement that needs nothing but the input tables."""
-    views, query = (path.read_text(encoding="utf-8") for path in (_VIEWS, definition_path(plan)))
-    return f"{views}SELECT * FROM (\n{query})"
+    """A plan's SQL as one statement that needs nothing but the input tables.
+
+    The SQL of this package's plans builds on shared views, which are put in front of it.
+    """
+    path = definition_path(plan)
+    views, query = (file.read_text(encoding="utf-8") for file in (_VIEWS, path))
+    return f"{views}SELECT * FROM (\n{query})" if _VIEWS.parent in path.parents else query
