@@ -14,6 +14,7 @@ from tickloom.models.direction import backtest_direction
 from tickloom.models.regimes import FEATURES, find_regimes
 from tickloom.models.volume import backtest_volume
 from tickloom.operators.revisions import current_bars
+from tickloom.plans.learning import queries
 from tickloom.sources.dataset import Dataset
 
 KEY = list(BAR_KEY)
@@ -101,6 +102,30 @@ def test_with_too_little_to_learn_from_a_model_is_its_baseline(spark):
     for backtest in (backtest_direction(log), backtest_volume(log)):
         assert backtest.model_result == pytest.approx(backtest.baseline_result)
         assert backtest.predictions.count() >= 49
+        assert rows_of(backtest.report(), "fitted", "training_examples") == [(False, 1)]
+
+
+def test_even_a_few_examples_are_fitted(spark):
+    earlier = [("A", start, 1 + start % 2) for start in range(6)]
+    log = revisions(spark, [*earlier, ("A", 2_000, 1), ("A", 2_001, 2)])
+    for backtest in (backtest_direction(log), backtest_volume(log)):
+        assert rows_of(backtest.report(), "fitted", "training_examples") == [(True, 5)]
+        assert np.count_nonzero(list(backtest.model.weights.values())) > 1
+
+
+@pytest.mark.parametrize("plan", [queries.price_direction_forecast, queries.volume_forecast])
+def test_a_forecast_stores_its_report(spark, odd_dir, folder, plan):
+    plan(spark, odd_dir, report_path=f"{folder}/report")
+    (report,) = spark.read.parquet(f"{folder}/report").collect()
+    assert report.fitted and report.model_result > 0 and report.baseline_result > 0
+    assert spark.table(f"{plan.__name__}_report").collect() == [report]
+
+
+def test_the_regimes_report_their_sizes_and_centres(spark, odd_dir):
+    bars = queries.market_regime_clusters(spark, odd_dir).toPandas().groupby("regime")
+    report = spark.table("market_regime_clusters_report").toPandas().sort_values("regime")
+    assert list(report.bars) == list(bars.size())
+    np.testing.assert_allclose(report[list(FEATURES)], bars[list(FEATURES)].mean())
 
 
 def test_regimes_are_tight_clusters(store):

@@ -21,7 +21,10 @@ FEATURES = ("last_return", "return_before", "above_recent_mean")
 # Returns well below this size enter the model linearly, and wild ones only logarithmically.
 _TYPICAL_RETURN = 1e-3
 _RECENT_MS = 5 * MINUTE_MS
-_MIN_PER_OUTCOME = 10 * len(FEATURES)
+
+# The fit starts as if it had seen this many examples of each outcome that agree with the baseline.
+_PRIOR_EXAMPLES = 10.0
+_BASELINE = LinearScore(0.0, {"last_return": 1.0})
 
 
 def direction_examples(prices: DataFrame) -> DataFrame:
@@ -56,17 +59,20 @@ def direction_examples(prices: DataFrame) -> DataFrame:
 def backtest_direction(revisions: DataFrame, holdout_ms: int = DAY_MS) -> Backtest:
     """Fit on the price log's earlier examples and give each held-out one a ``probability``.
 
-    The baseline scores an example by its last return alone, and so does a model that has too
-    little to learn from.
+    The baseline scores an example by its last return alone. The model leans towards that, the
+    less the more it has to learn from. Unless both outcomes occurred earlier there is no fit.
     """
     split_ms = split_time_ms(revisions, holdout_ms)
     examples = checkpointed(direction_examples(current_values(revisions)))
-    model = _fit(examples.where(F.col("timestamp_ms") < split_ms))
+    earlier = examples.where(F.col("timestamp_ms") < split_ms)
+    outcomes = _outcomes(earlier)
+    model = _fit(earlier) if all(outcomes) else _BASELINE
     scored = examples.where(F.col("timestamp_ms") > split_ms).withColumn(
         "probability", 1 / (1 + F.exp(-model.column()))
     )
     predictions = scored.select(*BAR_KEY, "rose", "probability")
-    return Backtest(model, predictions, "area under the ROC curve", *_areas(scored))
+    measure = "area under the ROC curve"
+    return Backtest(model, all(outcomes), sum(outcomes), predictions, measure, *_areas(scored))
 
 
 def _outcomes(examples: DataFrame) -> tuple[int, int]:
@@ -74,13 +80,15 @@ def _outcomes(examples: DataFrame) -> tuple[int, int]:
 
 
 def _fit(examples: DataFrame) -> LinearScore:
-    if min(_outcomes(examples.where(F.col("last_return") != 0))) < _MIN_PER_OUTCOME:
-        return LinearScore(0.0, {"last_return": 1.0})
-    training = examples.select(
-        F.col("rose").cast("double").alias("label"),
-        array_to_vector(F.array(*FEATURES)).alias("features"),
-    )
-    fitted = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+    def labelled(rows: DataFrame, rose: Column, features: list[Column], weight: float) -> DataFrame:
+        vector = array_to_vector(F.array(*features)).alias("features")
+        return rows.select(rose.cast("double").alias("label"), vector, F.lit(weight).alias("weight"))
+
+    seen = labelled(examples, F.col("rose"), list(map(F.col, FEATURES)), 1.0)
+    move = [(2 * F.col("id") - 1) * _BASELINE.weights.get(name, 0.0) for name in FEATURES]
+    prior = labelled(examples.sparkSession.range(0, 2, 1, 1), F.col("id"), move, _PRIOR_EXAMPLES)
+    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, weightCol="weight")
+    fitted = regression.fit(seen.union(prior))
     return LinearScore(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
 
 

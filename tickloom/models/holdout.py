@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 from tickloom.catalog import DAY_MS
 from tickloom.operators.revisions import newest_bar_ms
 
+_REPORT = {
+    "measure": "string",
+    "fitted": "boolean",
+    "training_examples": "long",
+    "model_result": "double",
+    "baseline_result": "double",
+}
+
 
 def split_time_ms(revisions: DataFrame, holdout_ms: int = DAY_MS) -> int:
     """The time that divides the period to learn from and the period to test on."""
@@ -34,15 +42,20 @@ class LinearScore:
 class Backtest:
     """A model's predictions for the held-out period, and how it did against the baseline.
 
-    The two results are ``None`` where the period is too poor to measure them.
+    Attributes:
+        fitted: False if the earlier period allowed no fit, so that the baseline stands in.
+        model_result: ``None``, like the baseline's, if the held-out period is too poor to tell.
     """
 
     model: LinearScore
+    fitted: bool
+    training_examples: int
     predictions: DataFrame
     measure: str
     model_result: float | None
     baseline_result: float | None
 
-    def report(self) -> str:
-        """The outcome in one line."""
-        return f"{self.measure}: model {self.model_result}, baseline {self.baseline_result}"
+    def report(self) -> DataFrame:
+        """The outcome as one row."""
+        values = (F.lit(getattr(self, name)).cast(kind).alias(name) for name, kind in _REPORT.items())
+        return self.predictions.sparkSession.range(0, 1, 1, 1).select(*values)

@@ -8,6 +8,7 @@ and the result fits no worse than grouping by turnover alone.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -31,12 +32,11 @@ class Regimes:
     centres: dict[int, Point]
     sizes: dict[int, int]
 
-    def report(self) -> str:
-        """One line per regime."""
-        return "\n".join(
-            f"regime {regime}: {self.sizes[regime]} bars around {dict(zip(FEATURES, centre))}"
-            for regime, centre in sorted(self.centres.items())
-        )
+    def report(self) -> DataFrame:
+        """One row per regime, with its size and centre."""
+        rows = [(regime, self.sizes[regime], *self.centres[regime]) for regime in sorted(self.sizes)]
+        schema = ", ".join(["regime int", "bars long", *(f"{name} double" for name in FEATURES)])
+        return self.bars.sparkSession.createDataFrame(rows, schema).coalesce(1)
 
 
 def regime_features(bars: DataFrame) -> DataFrame:
@@ -56,12 +56,11 @@ def regime_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def find_regimes(
-    bars: DataFrame, count: int = 4, tolerance: float = 0.02, max_passes: int = 100
-) -> Regimes:
+def find_regimes(bars: DataFrame, count: int = 4, tolerance: float = 0.02) -> Regimes:
     """Cluster wide bars, with each feature scaled to a standard deviation of 1.
 
-    Passes end when no more than the share ``tolerance`` of the bars changes its regime.
+    Passes end when no more than the share ``tolerance`` of the bars changes its regime. That
+    always happens, as every pass that moves a bar tightens the clusters.
     """
     features = checkpointed(regime_features(bars))
     cuts = F.percentile_approx("log_turnover", [i / count for i in range(1, count)])
@@ -69,7 +68,7 @@ def find_regimes(
     above = ((F.col("log_turnover") > bound).cast("int") for bound in bounds or ())
     regime = previous = sum(above, F.lit(0))
 
-    for passes in range(max_passes):
+    for passes in itertools.count():
         clusters = _clusters(features, regime, previous)
         centres = {c.regime: tuple(c[name] for name in FEATURES) for c in clusters}
         sizes = {c.regime: c.size for c in clusters}

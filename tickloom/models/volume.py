@@ -19,7 +19,8 @@ BASELINE_BARS = 10
 _MEANS = {"last_bar": 1, "last_few_bars": 3, "long_run": 50}
 FEATURES = (*_MEANS, "log_gap")
 
-_MIN_EXAMPLES = 10 * len(FEATURES)
+# The baseline has as much say in the forecast as this many examples have.
+_PRIOR_EXAMPLES = 10 * len(FEATURES)
 
 
 def volume_examples(volumes: DataFrame) -> DataFrame:
@@ -45,11 +46,14 @@ def volume_examples(volumes: DataFrame) -> DataFrame:
 def backtest_volume(revisions: DataFrame, holdout_ms: int = DAY_MS) -> Backtest:
     """Fit on the volume log's earlier examples and give each held-out one a ``forecast``.
 
-    The model predicts the baseline's error, so with little to learn from it is the baseline.
+    The model predicts the baseline's error, and is shrunk towards none the less it has to learn
+    from. With fewer than two earlier examples there is no fit.
     """
     held_out = F.col("timestamp_ms") > split_time_ms(revisions, holdout_ms)
     examples = checkpointed(volume_examples(current_values(revisions)))
-    model = _fit(examples.where(~held_out))
+    earlier = examples.where(~held_out)
+    count = earlier.count()
+    model = _fit(earlier, count) if count > 1 else LinearScore(0.0, {})
     forecast = (F.col("baseline") + model.column()).alias("forecast")
     predictions = examples.where(held_out).select(*BAR_KEY, "log_volume", "baseline", forecast)
 
@@ -57,15 +61,15 @@ def backtest_volume(revisions: DataFrame, holdout_ms: int = DAY_MS) -> Backtest:
         return F.sqrt(F.avg(F.pow(F.col(estimate) - F.col("log_volume"), 2)))
 
     errors = predictions.agg(error_of("forecast"), error_of("baseline")).first()
-    return Backtest(model, predictions, "root mean squared error", *errors)
+    return Backtest(model, count > 1, count, predictions, "root mean squared error", *errors)
 
 
-def _fit(examples: DataFrame) -> LinearScore:
-    if examples.count() < _MIN_EXAMPLES:
-        return LinearScore(0.0, {})
+def _fit(examples: DataFrame, count: int) -> LinearScore:
     training = examples.select(
         (F.col("log_volume") - F.col("baseline")).alias("label"),
         array_to_vector(F.array(*FEATURES)).alias("features"),
     )
     fitted = LinearRegression(regParam=0.01, solver="normal").fit(training)
-    return LinearScore(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
+    trust = count / (count + _PRIOR_EXAMPLES)
+    weights = {name: trust * float(weight) for name, weight in zip(FEATURES, fitted.coefficients)}
+    return LinearScore(trust * fitted.intercept, weights)

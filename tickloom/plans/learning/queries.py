@@ -1,4 +1,8 @@
-"""Plans that fit a model, log its report and return what it says about each bar."""
+"""Plans that fit a model and return what it says about each bar.
+
+Each stores a report of the model as a small Parquet table: at ``report_path`` if given, and else
+in the shared folder until the application ends. It can be queried as the view ``<plan>_report``.
+"""
 
 from __future__ import annotations
 
@@ -11,27 +15,41 @@ from tickloom.models.direction import backtest_direction
 from tickloom.models.regimes import find_regimes
 from tickloom.models.volume import backtest_volume
 from tickloom.operators.revisions import current_bars
+from tickloom.session import scratch_folder
 from tickloom.sources.dataset import Dataset
+from tickloom.sources.table import write_new
 
 log = logging.getLogger(__name__)
 
 
-def price_direction_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_direction_forecast(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> DataFrame:
     """The chance that each bar of the last day is followed by a rise, learnt from earlier days."""
     backtest = backtest_direction(Dataset(spark, data_dir).store.revisions(PRICE))
-    log.info("price direction, %s", backtest.report())
+    _store_report(backtest.report(), "price_direction_forecast", report_path)
     return backtest.predictions
 
 
-def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> DataFrame:
     """A forecast of the volume of each bar of the last day, learnt from earlier days."""
     backtest = backtest_volume(Dataset(spark, data_dir).store.revisions(VOLUME))
-    log.info("volume, %s", backtest.report())
+    _store_report(backtest.report(), "volume_forecast", report_path)
     return backtest.predictions
 
 
-def market_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regime_clusters(
+    spark: SparkSession, data_dir: str, report_path: str | None = None
+) -> DataFrame:
     """Every minute bar in one of four regimes by activity, turnover and price range."""
     regimes = find_regimes(current_bars(Dataset(spark, data_dir).store.logs([VOLUME, PRICE])))
-    log.info("market regimes\n%s", regimes.report())
+    _store_report(regimes.report(), "market_regime_clusters", report_path)
     return regimes.bars
+
+
+def _store_report(report: DataFrame, plan: str, path: str | None) -> None:
+    table = write_new(report, path or f"{scratch_folder(report.sparkSession, plan)}/report")
+    table.read().createOrReplaceTempView(f"{plan}_report")
+    log.info("the report of %s is in %s", plan, table.path)
