@@ -1,40 +1,40 @@
 """Pearson correlations between the returns of symbols, as a tiled matrix product.
 
 Joining returns with themselves by minute would emit a row for every pair of symbols in every
-minute. Instead symbols are dealt into *bands* and time is cut into *periods*. One task takes two
-bands over one period, which is a bounded amount of data, and gets the moments of all their pairs
-from a few matrix products. Spark then merges each pair's periods.
+minute. Instead symbols are dealt into *bands* and time is cut into *periods*. A *tile* is two bands
+over one period, which is a bounded amount of data, and a few matrix products give the moments of
+all its pairs. One task pools the tiles of two bands in turn, so pairs are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import DAY_MS
-from tickloom.functions.numbers import denoised, finite
-from tickloom.functions.times import floor_to
+from tickloom.functions.batches import whole_groups
+from tickloom.functions.numbers import denoised
+from tickloom.functions.times import floor_div
 from tickloom.operators.components import connected_components
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.session import checkpointed
 
 # Tasks get the functions below by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TILE = ("period_ms", "low_band", "high_band")
-_TILES_PER_TASK = 8
-
-# Per pair and period: means, and sums of squares and products of the deviations from them.
-_MOMENTS = ("mean_a", "mean_b", "squares_a", "squares_b", "products")
-_PAIR_SCHEMA = "symbol_a string, symbol_b string, minutes long, " + ", ".join(
-    f"{name} double" for name in _MOMENTS
-)
+_PAIR_SCHEMA = "symbol_a string, symbol_b string, common_minutes long, correlation double"
+_BAND_PAIRS_PER_TASK = 4
+_VALUES_AT_ONCE = 1 << 20
 
 # Where less than this share of a sum of squares survives centring, too many digits are lost.
 _CANCELLATION = 1e-4
@@ -50,26 +50,37 @@ def return_correlations(
     only size the tasks.
     """
     series = checkpointed(
-        returns.groupBy("symbol", floor_to("timestamp_ms", period_ms).alias("period_ms")).agg(
+        returns.groupBy("symbol", floor_div("timestamp_ms", period_ms).alias("period")).agg(
             F.collect_list(F.struct("timestamp_ms", "return")).alias("returns")
         )
     )
+    lengths = series.groupBy("symbol").agg(
+        F.sum(F.size("returns")).alias("minutes"),
+        F.min("period").alias("first"),
+        F.max("period").alias("last"),
+    )
+    eligible = lengths.where(F.col("minutes") >= min_minutes)
+    symbols, first, last = eligible.agg(F.count("*"), F.min("first"), F.max("last")).first()
+    periods = last - first + 1 if symbols else 1
     cores = returns.sparkSession.sparkContext.defaultParallelism
-    symbols, periods = series.agg(F.count_distinct("symbol"), F.count_distinct("period_ms")).first()
-    # Where full bands would leave cores without a tile, the bands are made thinner.
-    bands = max(math.ceil(symbols / band_size), math.ceil(math.sqrt(2 * cores / max(periods, 1))))
-    tiles = max(periods, 1) * bands * (bands + 1) // 2
+    # Where full bands would leave cores without a pair of them, the bands are made thinner.
+    bands = max(math.ceil(symbols / band_size), math.ceil(math.sqrt(2 * cores)))
 
     band, other = F.col("band"), F.col("other_band")
-    moments = (
-        series.withColumn("band", F.pmod(F.xxhash64("symbol"), F.lit(bands)))
+    slot = F.row_number().over(Window.partitionBy(band).orderBy("symbol")) - 1
+    dealt = eligible.select("symbol", F.pmod(F.xxhash64("symbol"), F.lit(bands)).alias("band"))
+    places = dealt.withColumns({"slot": slot, "slots": F.count("*").over(Window.partitionBy(band))})
+    pairs = (
+        series.join(broadcast_if_small(places, symbols), "symbol")
         .withColumn("other_band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumns({"low_band": F.least(band, other), "high_band": F.greatest(band, other)})
-        .repartition(max(cores, tiles // _TILES_PER_TASK), *_TILE)
-        .groupBy(*_TILE)
-        .applyInArrow(_tile_moments, _PAIR_SCHEMA)
+        .withColumn("bands", F.least(band, other) * bands + F.greatest(band, other))
+        .withColumn("tile", F.col("bands") * periods + F.col("period") - (first or 0))
+        .repartition(max(cores, bands * (bands + 1) // (2 * _BAND_PAIRS_PER_TASK)), "bands")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(_correlate, min_minutes=min_minutes), _PAIR_SCHEMA)
     )
-    return _merge_periods(moments).where(F.col("common_minutes") >= min_minutes)
+    ends = "symbol_a", "symbol_b"
+    return pairs.withColumns({"symbol_a": F.least(*ends), "symbol_b": F.greatest(*ends)})
 
 
 def comoving_groups(
@@ -93,69 +104,81 @@ def comoving_groups(
     )
 
 
-def _merge_periods(moments: DataFrame) -> DataFrame:
-    """Pool each pair's periods, adding the spread between their means to the spread within."""
-    pair = Window.partitionBy("symbol_a", "symbol_b")
-    minutes = F.col("minutes")
-    # Means are measured from that of the longest period, so equal means give exactly zero.
-    shifted = moments.withColumns(
-        {mean: F.col(mean) - F.max_by(mean, minutes).over(pair) for mean in ("mean_a", "mean_b")}
-    )
+def _correlate(batches: Iterator[pa.RecordBatch], min_minutes: int) -> Iterator[pa.RecordBatch]:
+    for _, tiles in groupby(_tiles(batches), lambda tile: tile["bands"][0]):
+        with np.errstate(all="ignore"):
+            pairs = _correlate_bands(tiles, min_minutes)
+        yield pairs
 
-    def pooled(within: str, first: str, second: str) -> Column:
-        x, y = F.col(first), F.col(second)
-        centring = F.sum(minutes * x) * F.sum(minutes * y) / F.sum(minutes)
-        return F.sum(within) + (F.sum(minutes * x * y) - centring)
 
-    spread_a = finite(F.sqrt(pooled("squares_a", "mean_a", "mean_a")))
-    spread_b = finite(F.sqrt(pooled("squares_b", "mean_b", "mean_b")))
-    pairs = shifted.groupBy("symbol_a", "symbol_b").agg(
-        F.sum(minutes).alias("common_minutes"),
-        F.try_divide(pooled("products", "mean_a", "mean_b"), spread_a * spread_b).alias("ratio"),
-    )
-    ratio = finite(F.col("ratio"))
-    return pairs.select(
-        F.least("symbol_a", "symbol_b").alias("symbol_a"),
-        F.greatest("symbol_a", "symbol_b").alias("symbol_b"),
-        "common_minutes",
-        F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
-    )
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for rows in whole_groups(batches, "tile"):
+        starts = np.unique(rows["tile"].to_numpy(), return_index=True)[1]
+        yield from (rows[start:end] for start, end in pairwise([*starts, len(rows)]))
 
 
-def _tile_moments(tile):
-    """An Arrow table of two bands' series in, one of the moments of their overlapping pairs out.
+def _correlate_bands(tiles: Iterable[pa.Table], min_minutes: int) -> pa.RecordBatch:
+    """Pool the tiles of two bands in matrices with a row or column for each symbol's ``slot``."""
+    names, minutes, moments = np.empty((2, 0), object), np.zeros((0, 0)), np.zeros((5, 0, 0))
+    for tile in tiles:
+        more = (0, max(pc.max(tile["slots"]).as_py() - len(minutes), 0))
+        names, minutes = np.pad(names, [(0, 0), more]), np.pad(minutes, more)
+        moments = np.pad(moments, [(0, 0), more, more])
 
-    Symbols are ordered by band and name, so a pair faces the same way in every period.
-    """
-    tile = tile.sort_by([("band", "ascending"), ("symbol", "ascending")])
-    listed = tile["returns"].combine_chunks()
-    points = listed.flatten()
-    rows = pc.list_parent_indices(listed).to_numpy()
-    times, columns = np.unique(points.field("timestamp_ms").to_numpy(), return_inverse=True)
-    values, present = np.zeros((2, tile.num_rows, len(times)))
-    values[rows, columns] = points.field("return").to_numpy()
-    present[rows, columns] = 1.0
-
-    band = tile["band"].to_numpy()
-    left, right = np.flatnonzero(band == band[0]), np.flatnonzero(band == band[-1])
-    with np.errstate(over="ignore", invalid="ignore"):
-        minutes, moments = _pair_moments(values[left], present[left], values[right], present[right])
-    whole = (band[0], band[-1]) == (tile["low_band"][0].as_py(), tile["high_band"][0].as_py())
-    a, b = np.nonzero((minutes > 0) & (left[:, None] < right) & whole)
-    return pa.table(
+        band, other, slots, symbols = (
+            tile[name].to_numpy() for name in ("band", "other_band", "slot", "symbol")
+        )
+        left, right = band <= other, band >= other
+        names[0, slots[left]], names[1, slots[right]] = symbols[left], symbols[right]
+        values, present = _by_minute(tile["returns"].combine_chunks())
+        common, found = _pair_moments(values[left], present[left], values[right], present[right])
+        rows, columns = np.ix_(slots[left], slots[right])
+        # Within one band every pair occurs twice, and every symbol meets itself.
+        common *= (band[0] != other[0]) | (rows < columns)
+        so_far = minutes[rows, columns], moments[:, rows, columns]
+        minutes[rows, columns], moments[:, rows, columns] = _pooled(*so_far, common, found)
+
+    a, b = np.nonzero(minutes >= max(min_minutes, 1))
+    squares_a, squares_b, products = moments[2:, a, b]
+    spread = np.sqrt(squares_a) * np.sqrt(squares_b)
+    undefined = ~np.isfinite([spread, products / spread]).all(axis=0)
+    return pa.record_batch(
         {
-            "symbol_a": tile["symbol"].take(left[a]),
-            "symbol_b": tile["symbol"].take(right[b]),
-            "minutes": minutes[a, b].astype(np.int64),
-            **dict(zip(_MOMENTS, moments[:, a, b])),
+            "symbol_a": pa.array(names[0, a], pa.string()),
+            "symbol_b": pa.array(names[1, b], pa.string()),
+            "common_minutes": minutes[a, b].astype(np.int64),
+            "correlation": pa.array(np.clip(products / spread, -1, 1), mask=undefined),
         }
     )
 
 
+def _by_minute(returns: pa.ListArray) -> np.ndarray:
+    """Two matrices of symbols by minutes: the returns, and where there is one."""
+    points, rows = returns.flatten(), pc.list_parent_indices(returns).to_numpy()
+    times, columns = np.unique(points.field("timestamp_ms").to_numpy(), return_inverse=True)
+    matrices = np.zeros((2, len(returns), len(times)))
+    matrices[0, rows, columns], matrices[1, rows, columns] = points.field("return").to_numpy(), 1.0
+    return matrices
+
+
+def _pooled(
+    minutes: np.ndarray, moments: np.ndarray, more_minutes: np.ndarray, more: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join two periods, adding the spread between their means to the spread within."""
+    total = minutes + more_minutes
+    share, step = more_minutes / total, more[:2] - moments[:2]
+    between = minutes * share * step[[0, 1, 0]] * step[[0, 1, 1]]
+    pooled = np.concatenate([moments[:2] + share * step, moments[2:] + more[2:] + between])
+    return total, np.where(more_minutes > 0, pooled, moments)
+
+
 def _pair_moments(
     x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Counts and moments of each row of ``x`` with each of ``y``, over the columns both have."""
+    """Counts and moments of each row of ``x`` with each of ``y``, over the columns both have.
+
+    The moments are both means, both sums of squared deviations, and the sum of their products.
+    """
     minutes = has_x @ has_y.T
     count = np.maximum(minutes, 1)
     mean_x, mean_y = x @ has_y.T / count, has_x @ y.T / count
@@ -167,10 +190,18 @@ def _pair_moments(
     # rescues pairs that were spoilt by an overflow in a minute which they do not even share.
     doubtful = (squares_x < _CANCELLATION * raw_x) | (squares_y < _CANCELLATION * raw_y)
     doubtful = (doubtful & (minutes > 1)) | ~np.isfinite(moments).all(axis=0)
-    for i, j in np.argwhere(doubtful & (minutes > 0)):
-        both = np.stack([x[i], y[j]])[:, has_x[i] * has_y[j] > 0]
-        offsets = both - both[:, :1]
-        shift = offsets.mean(axis=1)
-        dx, dy = offsets - shift[:, None]
-        moments[:, i, j] = (*(both[:, 0] + shift), dx @ dx, dy @ dy, dx @ dy)
+    pairs = np.argwhere(doubtful & (minutes > 0))
+    at_once = math.ceil(_VALUES_AT_ONCE / x.shape[1])
+    for start in range(0, len(pairs), at_once):
+        i, j = pairs[start : start + at_once].T
+        moments[:, i, j] = _centred_moments(np.stack([x[i], y[j]]), has_x[i] * has_y[j] > 0)
     return minutes, moments
+
+
+def _centred_moments(both: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The moments of each row of ``both[0]`` with that of ``both[1]``, over its ``shared`` columns."""
+    origin = both[:, np.arange(len(shared)), shared.argmax(axis=1), None]
+    shift = (both - origin).mean(axis=2, where=shared, keepdims=True)
+    deviations = np.where(shared, both - origin - shift, 0)
+    sums = (deviations[[0, 1, 0]] * deviations[[0, 1, 1]]).sum(axis=2)
+    return np.concatenate([(origin + shift)[..., 0], sums])
