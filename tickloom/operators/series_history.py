@@ -4,9 +4,10 @@ A request sees the revisions written by its ``requested_ms`` and gets the newest
 them. Pairing requests with their symbol's revisions would cost the product of the two, so the work
 is arranged to grow only with the logs plus the answers:
 
-1. Each series is cut into *pages* of neighbouring buckets. A bucket knows its final totals, when it
-   was *opened* by its first write and when it was *settled* by its last.
-2. A timeline of the pages tells each request which few pages can hold its answer.
+1. Each requested series is cut into *pages* of neighbouring buckets. A bucket knows its final
+   totals, when it was *opened* by its first write and when it was *settled* by its last.
+2. A timeline of the pages tells each question which few pages can hold its answer. A popular
+   series has several copies of its pages, among which its questions are dealt.
 3. Settled buckets are answered from their totals. Only those that were still being written are
    added up again as of the request.
 
@@ -34,7 +35,9 @@ from tickloom.operators.series import (
 from tickloom.operators.timeline import totalled, totals_as_of
 from tickloom.session import checkpointed
 
-_REQUEST = ("request_id", "requested_ms", *SERIES_KEY)
+_REQUEST = ("request_ids", "requested_ms", *SERIES_KEY)
+_IDS_PER_QUESTION = 1_024
+_QUESTIONS_PER_COPY = 10_000
 _BUCKET_TOTALS = {"opened_ms": F.min, "settled_ms": F.max, **VALUE_TOTALS}
 
 
@@ -42,21 +45,33 @@ def answer_series_requests(
     requests: DataFrame, revisions: DataFrame, points: int = SERIES_POINTS
 ) -> DataFrame:
     """The newest ``points`` buckets for each ``data`` request, over all revisions it could see."""
-    asked = with_symbol(served_requests(requests, "data")).select(*_REQUEST)
-    writes = as_totals(with_symbol(revisions)).withColumn(
+    asked = _questions(requests)
+    copies = F.ceil(F.count("*") / _QUESTIONS_PER_COPY).alias("copies")
+    series = broadcast_if_small(checkpointed(asked.groupBy(*SERIES_KEY).agg(copies)))
+    writes = as_totals(revisions.join(series, ["symbol", "metric"], "left_semi")).withColumn(
         "timestamp_ms", floor_to("timestamp_ms", MINUTE_MS)
     )
-    pages = checkpointed(_pages(writes, points))
-    shown = _shown_buckets(_pages_to_read(asked, pages, points), pages, points)
+    pages = checkpointed(_pages(writes, series, points))
+    copy = F.pmod(F.xxhash64("request_ids"), "copies")
+    dealt = asked.join(series, list(SERIES_KEY)).select(*_REQUEST, copy.alias("copy"))
+    shown = _shown_buckets(_pages_to_read(dealt, pages, points), pages, points)
 
     settled = F.col("settled_ms") <= F.col("requested_ms")
-    final = shown.where(settled).select("request_id", "bucket_ms", *VALUE_TOTALS)
-    totals = final.unionByName(_totals_so_far(shown.where(~settled), writes))
-    return with_average(totals).select("request_id", "bucket_ms", *BUCKET_VALUES)
+    final = shown.where(settled).select("request_ids", "bucket_ms", *VALUE_TOTALS)
+    unsettled = checkpointed(shown.where(~settled).select(*_REQUEST, "bucket_ms"))
+    totals = with_average(final.unionByName(_totals_so_far(unsettled, writes)))
+    return totals.select(F.explode("request_ids").alias("request_id"), "bucket_ms", *BUCKET_VALUES)
 
 
-def _pages(writes: DataFrame, page_size: int) -> DataFrame:
-    """Every series as pages of at most ``page_size`` buckets of one day, newest bucket first."""
+def _questions(requests: DataFrame) -> DataFrame:
+    """Requests for the same series at the same moment as one row, with a bounded list of ids."""
+    asked = with_symbol(served_requests(requests, "data"))
+    equal = asked.groupBy(*SERIES_KEY, "requested_ms", floor_div("request_id", _IDS_PER_QUESTION))
+    return equal.agg(F.sort_array(F.collect_list("request_id")).alias("request_ids")).select(*_REQUEST)
+
+
+def _pages(writes: DataFrame, series: DataFrame, page_size: int) -> DataFrame:
+    """The ``series`` as pages of at most ``page_size`` buckets of one day, newest bucket first."""
     written = F.col("written_ms")
     timed = writes.withColumns({"opened_ms": written, "settled_ms": written})
     minutes = timed.groupBy(*VALUE_KEY).agg(*totalled(_BUCKET_TOTALS))
@@ -64,8 +79,9 @@ def _pages(writes: DataFrame, page_size: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*SERIES_KEY, "day_ms").orderBy("bucket_ms"))
     listed = F.collect_list(F.struct("bucket_ms", *_BUCKET_TOTALS))
     return (
-        buckets.withColumn("page_of_day", floor_div(place - 1, page_size))
-        .groupBy(*SERIES_KEY, "day_ms", "page_of_day")
+        buckets.join(series, list(SERIES_KEY))
+        .withColumn("page_of_day", floor_div(place - 1, page_size))
+        .groupBy(*SERIES_KEY, "copies", "day_ms", "page_of_day")
         .agg(
             F.min("bucket_ms").alias("page_ms"),
             F.count("*").alias("size"),
@@ -78,19 +94,18 @@ def _pages(writes: DataFrame, page_size: int) -> DataFrame:
 
 
 def _pages_to_read(asked: DataFrame, pages: DataFrame, points: int) -> DataFrame:
-    """One row per request and page that may hold part of its answer.
+    """One row per question and page that may hold part of its answer.
 
     The range ends at the newest page with an open bucket. It starts at the newest page that,
     together with its successors, had ``points`` open buckets by then.
     """
     series = Window.partitionBy(*SERIES_KEY)
     in_order = series.orderBy("page_ms")
-    index = pages.drop("buckets").withColumns(
-        {
-            "page_no": F.row_number().over(in_order),
-            "buckets_before": F.sum("size").over(in_order) - F.col("size"),
-        }
-    )
+    places = {
+        "page_no": F.row_number().over(in_order),
+        "buckets_before": F.sum("size").over(in_order) - F.col("size"),
+    }
+    index = pages.drop("buckets").withColumns(places)
     one_answer = series.orderBy("buckets_before").rangeBetween(0, points - 1)
     sufficient_ms = F.when(
         F.sum("size").over(one_answer) >= points, F.max("last_opened_ms").over(one_answer)
@@ -107,12 +122,17 @@ def _pages_to_read(asked: DataFrame, pages: DataFrame, points: int) -> DataFrame
         asked, events, SERIES_KEY, "requested_ms", {"first_page": F.max, "last_page": F.max}
     )
     page_numbers = F.sequence(F.coalesce("first_page", F.lit(1)), "last_page")
-    wanted = ranges.select(*_REQUEST, F.explode(page_numbers).alias("page_no"))
-    return wanted.join(index, [*SERIES_KEY, "page_no"]).select(*_REQUEST, "page_ms")
+    wanted = ranges.select(*_REQUEST, "copy", F.explode(page_numbers).alias("page_no"))
+    named = wanted.join(_each_copy(index), [*SERIES_KEY, "copy", "page_no"])
+    return checkpointed(named.select(*_REQUEST, "copy", "page_ms"))
+
+
+def _each_copy(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
 def _shown_buckets(wanted: DataFrame, pages: DataFrame, points: int) -> DataFrame:
-    """One row per request and each of the newest ``points`` buckets that were open by then."""
+    """One row per question and each of the newest ``points`` buckets that were open by then."""
     opened = F.filter("buckets", lambda bucket: bucket["opened_ms"] <= F.col("requested_ms"))
     newer_pages = (
         Window.partitionBy(*_REQUEST)
@@ -120,14 +140,13 @@ def _shown_buckets(wanted: DataFrame, pages: DataFrame, points: int) -> DataFram
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     taken = F.coalesce(F.sum(F.size("buckets")).over(newer_pages), F.lit(0))
-    slices = checkpointed(
-        wanted.join(pages, [*SERIES_KEY, "page_ms"])
+    return (
+        wanted.join(_each_copy(pages), [*SERIES_KEY, "copy", "page_ms"])
         .select(*_REQUEST, "page_ms", opened.alias("buckets"))
         .withColumn("room", (points - taken).cast("int"))
         .where(F.col("room") > 0)
-        .select(*_REQUEST, F.slice("buckets", 1, F.col("room")).alias("buckets"))
+        .select(*_REQUEST, F.inline(F.slice("buckets", 1, F.col("room"))))
     )
-    return slices.select(*_REQUEST, F.inline("buckets"))
 
 
 def _totals_so_far(unsettled: DataFrame, writes: DataFrame) -> DataFrame:
@@ -140,4 +159,4 @@ def _totals_so_far(unsettled: DataFrame, writes: DataFrame) -> DataFrame:
         "written_ms", "requested_ms"
     )
     so_far = totals_as_of(minutes, events, VALUE_KEY, "requested_ms", VALUE_TOTALS)
-    return so_far.groupBy("request_id", "bucket_ms").agg(*totalled(VALUE_TOTALS))
+    return so_far.groupBy("request_ids", "bucket_ms").agg(*totalled(VALUE_TOTALS))
