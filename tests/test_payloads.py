@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import T0, feed, frame, messages, payload, rows_of, symbols
 from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.times import YEAR_10000_MS
+from tickloom.jobs.quarantine import quarantine_table, set_aside
 from tickloom.operators.messages import decode_trades, encode_trades, inspect_messages, subscribed
 from tickloom.operators.trades import TRADE_COLUMNS, feed_trades
 from tickloom.sources.dataset import Dataset
@@ -135,3 +136,16 @@ def test_decoding_the_encoded_feed_gives_its_valid_trades(spark, odd_dir):
 def test_only_the_exact_topic_of_a_symbol_is_subscribed_and_only_once(spark):
     topics = frame(spark, "topic string", [("trades_aaa",), ("trades_AAA",), ("trades_b",)])
     assert rows_of(subscribed(topics, symbols(spark, "AAA", "aaa"))) == [("trades_aaa",)]
+
+
+def test_trades_beyond_the_limits_of_the_json_parser_reach_the_quarantine(spark, folder):
+    def with_extras(depth: int, digits: int, key_length: int) -> list[bytes]:
+        nested, number = b"[" * depth + b"]" * depth, b"1" * digits
+        extras = [b'"x":' + nested, b'"x":' + number, b'"%s":1' % (b"k" * key_length)]
+        return [GOOD[:-1] + b"," + extra + b"}" for extra in extras]
+
+    within, beyond = with_extras(400, 900, 40_000), with_extras(1_100, 1_200, 60_000)
+    quarantine = quarantine_table(spark, folder)
+    set_aside(inspect_messages(messages(spark, within + beyond)), quarantine)
+    kept = rows_of(quarantine.read(), "payload", "reason")
+    assert kept == [(body, "malformed") for body in sorted(beyond)]

@@ -29,7 +29,8 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     """Every message with its trade's columns, and the ``reason`` why it is invalid or else null.
 
     The reason is the first of ``empty``, ``malformed``, ``bad_symbol``, ``bad_time``,
-    ``bad_price`` and ``bad_quantity`` that applies. No payload makes the job fail.
+    ``bad_price`` and ``bad_quantity`` that applies. No payload makes the job fail. One beyond the
+    limits of Spark's JSON parser, such as 1,000 levels of nesting, counts as ``malformed``.
     """
     text, plain = F.col("payload").cast("string"), F.col("plain")
     trade = F.struct(*trade_fields(F.col("parsed"), plain), "reason")
