@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.catalog import MINUTE_MS, PRICE, Metric
 from tickloom.sources.dataset import FEED_SCHEMA, REQUEST_SCHEMA
+from tickloom.sources.metric_store import Store
 
 # 2024-01-01 00:00:00 UTC.
 T0 = 1_704_067_200_000
@@ -91,6 +92,14 @@ def revisions(spark: SparkSession, rows: Iterable[Sequence], metric: Metric = PR
     return filled.withColumn("metric", F.lit(metric.name))
 
 
+def write_batch(store: Store, metric: Metric, batch_id: int, rows: Iterable[Sequence]) -> None:
+    """Store ``(symbol, minutes after T0, value)``, with that value for each of the measures."""
+    bars = frame(store.spark, "symbol string, start long, value double", rows).coalesce(1)
+    measures = dict.fromkeys(metric.measures, F.col("value")) | {"trade_count": F.lit(1).cast("long")}
+    keys = {"timestamp_ms": T0 + F.col("start") * MINUTE_MS, "metric": F.lit(metric.tag)}
+    store.write(metric, bars.withColumns(measures | keys), batch_id)
+
+
 def requests(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """From ``(requested_ms, route[, symbol[, metric[, interval[, last_seen_ms]]]])``."""
     return frame(spark, REQUEST_SCHEMA, [(number, *row) for number, row in enumerate(rows)])

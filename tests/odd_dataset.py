@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from tests.builders import T0
 from tickloom.catalog import DAY_MS, INTERVALS, METRICS, MINUTE_MS, Metric
 from tickloom.sources.dataset import ARCHIVE_SCHEMA, FEED_SCHEMA, REQUEST_SCHEMA, SYMBOLS_SCHEMA
-from tickloom.sources.metric_store import log_schema
+from tickloom.sources.metric_log import log_schema
 from tickloom.sources.topics import MESSAGE_SCHEMA
 
 TRACKED = ["HOT", "AAA", "BBB", "bbb", "ÄÖ/Ü=%", "SILENT"]

@@ -55,11 +55,29 @@ def test_from_the_feed_to_the_dashboard(cli, collected):
     board = cli("changes 5m --store ~/store --ascending --as-of 2024-01-01T00:10")
     assert [row["price_text"] for row in board] == ["0.00%", "20.00%"]
     assert cli("changes 5m --store ~/store --as-of now") == []
+    (point,) = cli("chart BBB price 5m --store ~/store")
+    assert (point["title"], point["last_updated"]) == ("BBB - Price (5m)", "2024-01-01 00:01:00")
 
     cli("current-values --store ~/store --target ~/values --checkpoint ~/upsert --once")
     assert len(cli("report current-values ~/values")) == 4 * 3
 
 
+def test_a_connector_store_is_written_and_asked(cli, collected):
+    store = "--store connector:json --connector-option path=~/documents/{table}"
+    cli(f"metrics {SUBSCRIPTION} {store} --checkpoint ~/metrics")
+    assert [point["avg_value"] for point in cli(f"series AAA volume 1m {store}")] == [8, 1]
+
+
+def test_an_archive_is_handed_over_and_its_old_days_retired(spark, folder, cli, collected, capsys):
+    trades = archive(spark, [("AAA", -9 * 1440 * MINUTE_MS, 1, 7, 0), ("AAA", 0, 1, 2, 1)])
+    trades.write.parquet(f"{folder}/archive")
+    cli(f"handover --source ~/archive {SUBSCRIPTION} --store ~/store --checkpoint ~/handover")
+    cli("retire --store ~/store --keep-days 3")
+    assert [row["avg_value"] for row in cli("series AAA volume 1m --store ~/store")] == [7, 2, 1]
+    main(["superseded", "store", f"{folder}/store"])
+    assert capsys.readouterr().out.count("_log.parquet/bar_date=2023-12-23/part=-1\n") == 4
+
+
 @pytest.mark.parametrize(
     ("job", "options", "column", "values"),
     [
@@ -67,7 +85,7 @@ def test_from_the_feed_to_the_dashboard(cli, collected):
         ("ticker", "", "last_price", [5, 12]),
         ("alerts", "--percent 15", "price_change", [20]),
         ("lateness", "--lateness 1m", "dropped_count", [0, 0, 0]),
-        ("activity", "", "stall_ms", []),
+        ("stalls", "", "stall_ms", []),
     ],
 )
 def test_a_streaming_job_and_its_report(cli, collected, job, options, column, values):

@@ -15,6 +15,7 @@ from tickloom.catalog import DAY_MS, INTERVALS, MINUTE_MS, VOLUME
 from tickloom.dashboard import Dashboard
 from tickloom.functions.display import percent_text
 from tickloom.jobs.backfill import backfill_store
+from tickloom.operators import series_history
 from tickloom.operators.changes import change_board, symbol_changes
 from tickloom.operators.requests import answer_change_requests, answer_polls
 from tickloom.operators.revisions import current_values
@@ -26,6 +27,7 @@ from tickloom.operators.series import (
     rebucket,
     rebucket_revisions,
     recent_revisions,
+    series_horizons,
 )
 from tickloom.operators.series_history import answer_series_requests
 from tickloom.sources.dataset import Dataset
@@ -107,12 +109,13 @@ def test_a_series_keeps_its_newest_hundred_buckets_even_if_they_are_null(spark):
 def test_skipping_old_history_does_not_change_a_series(spark, odd_dir, all_revisions):
     log = Dataset(spark, odd_dir).store.revisions()
     log = log.unionByName(revisions(spark, [("LONG_GONE", -9_000, 1), ("LONG_GONE", -8_000, 2)]))
-    assert recent_revisions(log, hours=3).count() < 0.6 * log.count()
+    recent = recent_revisions(log, series_horizons(log, INTERVALS, points=3))
+    assert recent.count() < 0.6 * log.count()
     if all_revisions:
         buckets = rebucket_revisions(log, INTERVALS)
     else:
         buckets = rebucket(current_values(log), INTERVALS).drop("bars")
-    series = metric_series(log, INTERVALS, points=3, all_revisions=all_revisions)
+    series = metric_series(recent, INTERVALS, points=3, all_revisions=all_revisions)
     assert rows_of(series) == rows_of(newest_points(buckets, points=3))
 
 
@@ -169,7 +172,8 @@ def test_a_poll_sees_what_was_written_by_its_time(spark):
 
 
 @pytest.mark.parametrize("disorder_ms", [2 * MINUTE_MS, 3 * DAY_MS])
-def test_series_requests_match_answering_each_by_itself(spark, disorder_ms):
+def test_series_requests_match_answering_each_by_itself(spark, monkeypatch, disorder_ms):
+    monkeypatch.setattr(series_history, "_QUESTIONS_PER_COPY", 7)
     chance, points = random.Random(disorder_ms), 4
     starts = [chance.randrange(3) * 1440 + chance.randint(-70, 70) for _ in range(900)]
     log = [
@@ -182,6 +186,7 @@ def test_series_requests_match_answering_each_by_itself(spark, disorder_ms):
         for row in log[:60]
         for interval in INTERVALS
     ]
+    asked += asked[:20]
 
     expected = []
     for request_id, (requested_ms, _, symbol, _, interval) in enumerate(asked):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
+import pytest
+
 from tests.builders import (
     archive,
     feed,
@@ -14,8 +17,10 @@ from tests.builders import (
     revisions,
     rows_of,
     symbols,
+    write_batch,
 )
-from tickloom.catalog import DAY_MS, METRICS, VOLUME
+from tests.comparison import assert_same_table
+from tickloom.catalog import DAY_MS, METRICS, MINUTE_MS, PRICE, VOLUME
 from tickloom.jobs.archive import checked_archive, merge_messages, seed_archive
 from tickloom.jobs.backfill import (
     backfill_store,
@@ -27,7 +32,9 @@ from tickloom.jobs.compaction import compact_store, compact_table
 from tickloom.jobs.delivery import audit_delivery, resend_table
 from tickloom.jobs.quarantine import quarantine_table
 from tickloom.jobs.rebucket import BucketTable
+from tickloom.operators.bars import trade_bars
 from tickloom.operators.revisions import current_bars
+from tickloom.operators.trades import archive_trades
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.metric_store import MetricStore
@@ -45,13 +52,40 @@ def test_a_second_backfill_replaces_changed_bars_and_adds_nothing_else(spark, fo
         ("A", minute(-1440), 1, 1, 1, 1, 0, None, 0, 1),
         ("A", minute(0), 2, 5, 2.5, 1, 0, 0, 0, 1),
     ]
-    stored = rows_of(store.revisions())
+    stored = rows_of(store.revisions().drop("record_id", "written_ms"))
     backfill_store(completed, store)
-    assert rows_of(store.revisions()) == stored
+    assert rows_of(store.revisions().drop("record_id", "written_ms")) == stored
     for metric in METRICS:
         assert set(rows_of(store.log(metric), "symbol", "metric")) == {("A", metric.tag)}
 
 
+def test_after_any_rerun_the_tables_hold_what_a_fresh_backfill_gives(spark, folder):
+    chance, store = random.Random(2), MetricStore(spark, folder)
+    times = [day * DAY_MS + chance.randrange(20 * MINUTE_MS) for day in (0, 2) for _ in range(150)]
+    trades = [(chance.choice("AB"), ms, chance.random(), chance.random()) for ms in times]
+    alone = [("C", 0, 1, 1), ("A", DAY_MS, 1, 1)]
+    for rows, partitions, width_ms in [
+        (trades + alone, 1, MINUTE_MS),
+        (trades + alone, 7, MINUTE_MS),
+        (trades + alone, 2, 5 * MINUTE_MS),
+        (trades, 2, 5 * MINUTE_MS),
+    ]:
+        stored = backfill_store(archive(spark, rows).repartition(partitions), store, width_ms)
+        fresh = trade_bars(archive_trades(archive(spark, rows)), width_ms).toArrow()
+        assert_same_table(stored.toArrow(), fresh)
+        assert store.revisions().count() == 4 * len(fresh)
+        assert sum(count for (count,) in rows_of(store.log(VOLUME), "trade_count")) == len(rows)
+
+
+def test_a_backfill_supersedes_stored_revisions_and_yields_to_later_ones(spark, folder):
+    store = MetricStore(spark, folder)
+    write_batch(store, VOLUME, 0, [("A", 0, 1), ("B", 0, 1), ("ONLY_STREAMED", 0, 1)])
+    stored = backfill_store(archive(spark, [("A", 0, 1, 3), ("B", 0, 1, 3)]), store)
+    assert rows_of(stored, "symbol", VOLUME.value) == [("A", 3), ("B", 3), ("ONLY_STREAMED", 1)]
+    write_batch(store, VOLUME, 1, [("B", 0, 5)])
+    assert rows_of(current_bars(store.logs()), "symbol", VOLUME.value)[:2] == [("A", 3), ("B", 5)]
+
+
 def test_a_second_compaction_leaves_the_same_table(spark, folder, odd_dir):
     store, target = Dataset(spark, odd_dir).store, compact_table(spark, folder)
     compact_store(store, target)
@@ -116,6 +150,29 @@ def test_a_refresh_rewrites_only_the_days_that_new_revisions_touch(spark, folder
     assert set(table.read().inputFiles()) == files
 
 
+@pytest.mark.parametrize("stamp_ms", [5, 10])
+def test_a_refresh_takes_in_a_revision_that_commits_late(spark, folder, stamp_ms):
+    table, early = BucketTable(spark, folder, ["1h"]), [("A", 0, 2, 7, 10)]
+    table.refresh(revisions(spark, early))
+    table.refresh(revisions(spark, [*early, ("B", 0, 4, 6, stamp_ms)]))
+    assert rows_of(table.read(), "symbol", "avg_value") == [("A", 2), ("B", 4)]
+
+
+def test_buckets_follow_a_store_by_reading_only_its_changed_days(spark, folder, monkeypatch):
+    store, table = MetricStore(spark, folder), BucketTable(spark, f"{folder}/buckets", ["1h"])
+    backfill_store(archive(spark, [("A", -1, 1, 1), ("A", 0, 2, 1), ("GONE", 0, 3, 1)]), store)
+    table.catch_up(store)
+    backfill_store(archive(spark, [("A", 0, 4, 1)]), store)
+    write_batch(store, PRICE, 0, [("B", 0, 5)])
+    read, refresh = [], table.refresh
+    monkeypatch.setattr(table, "refresh", lambda rows: read.append(rows) or refresh(rows))
+    for _ in range(2):
+        table.catch_up(store)
+    prices = table.read().where("metric = 'price'")
+    assert rows_of(prices, "symbol", "avg_value") == [("A", 1), ("A", 4), ("B", 5)]
+    assert all("2024-01-01" in path for path in read[0].inputFiles()) and not read[1].inputFiles()
+
+
 def test_the_trades_that_an_audit_finds_missing_can_be_sent_again(spark, folder):
     sent = feed(spark, [("AAA", number, 0, "0.000001", "1") for number in (1, 2, 2)])
     tracked, received = symbols(spark, "AAA"), messages(spark, [payload(trade_id=1)])

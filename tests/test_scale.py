@@ -18,7 +18,6 @@ from tickloom.operators.trades import tracked
 from tickloom.plans.index import all_plans
 from tickloom.session import configured
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.topics import FolderTopics
 
 PLANS = all_plans()
 ANALYSES = [
@@ -82,13 +81,8 @@ def test_a_payload_is_parsed_once_and_checked_at_most_once_more(spark, odd_dir):
     assert physical_plan(trades).count("from_json(") == 2
 
 
-def test_messages_are_shuffled_for_decoding_only_if_the_scan_would_leave_cores_idle(
-    spark, large_sample_dir, folder
-):
-    one_file = Dataset(spark, large_sample_dir).topics.read()
-    assert ("Exchange" in operators(one_file)) == (spark.sparkContext.defaultParallelism > 2)
-    one_file.repartition(8).write.parquet(f"{folder}/many")
-    assert "Exchange" not in operators(FolderTopics(spark, f"{folder}/many").read())
+def test_messages_are_decoded_where_they_are_read(spark, large_sample_dir):
+    assert "Exchange" not in operators(PLANS["trade_decode"](spark, large_sample_dir))
 
 
 def test_the_filters_of_dashboard_requests_reach_the_scan(spark, odd_dir):

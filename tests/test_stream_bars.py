@@ -6,19 +6,22 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import minute, payload, rows_of, symbols
-from tests.streams import places, play_with_a_crash, replayed
+from tests.builders import archive, minute, payload, rows_of, symbols
+from tests.comparison import run_sql
+from tests.streams import crash_after_writing, places, play_with_a_crash, replayed
 from tickloom.catalog import METRICS, MINUTE_MS, VOLUME, VWAP
 from tickloom.operators.membership import IdBitmap
-from tickloom.operators.messages import decode_trades, subscribed
 from tickloom.operators.revisions import current_bars
+from tickloom.plans.definitions import with_views
 from tickloom.plans.streams.queries import stream_live_revisions
-from tickloom.sources.dataset import Dataset
-from tickloom.sources.metric_store import MetricStore, connector_writer
+from tickloom.session import configured
+from tickloom.sources.metric_store import ConnectorStore, MetricStore
 from tickloom.sources.topics import FolderTopics
 from tickloom.streaming.application import metrics_application
 from tickloom.streaming.bars import Windows, closed_bars_job, metrics_job, revisions_job
+from tickloom.streaming.handover import handover_job
 from tickloom.streaming.lateness import lateness_job, lateness_totals
 from tickloom.streaming.runner import run_live
 
@@ -63,8 +66,20 @@ def test_a_restart_reads_only_new_deliveries_and_leaves_earlier_files_alone(spar
     assert rows_of(job.output.read(), "delivery_no", *TOTALS) == REVISIONS
 
 
-def test_on_a_cluster_the_state_is_kept_on_disk(spark, folder, monkeypatch):
-    monkeypatch.setattr("tickloom.streaming.runner.on_one_machine", lambda spark: False)
+def test_files_follow_the_size_of_a_batch_and_not_its_state_partitions(spark, folder):
+    bodies = [payload(f"S{number}", ms) for number in range(300) for ms in (-1, 0)]
+    replay, trades = replayed(spark, folder, bodies)
+    store, checkpoint = MetricStore(spark, f"{folder}/store"), f"{folder}/metrics"
+    with configured(spark, {"spark.sql.shuffle.partitions": "64"}):
+        query = metrics_job(trades, store.writer(checkpoint), checkpoint).play(replay)
+        log = revisions_job(trades, *places(folder))
+        log.catch_up()
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 64
+    assert (store.revisions().count(), len(store.revisions().inputFiles())) == (4 * 600, 4 * 2)
+    assert (log.output.read().count(), len(log.output.read().inputFiles())) == (600, 1)
+
+
+def test_the_state_is_kept_on_disk(spark, folder):
     replay, trades = replayed(spark, folder, *DELIVERIES)
     job = revisions_job(trades, *places(folder))
     (state,) = job.play(replay, portions=1).recentProgress[0].stateOperators
@@ -118,7 +133,7 @@ def test_a_failing_table_ends_all_live_jobs(spark, folder):
 
 def test_bars_can_go_to_any_connector(spark, folder):
     replay, trades = replayed(spark, folder, DELIVERIES[0])
-    write = connector_writer("json", {"path": folder + "/{table}"})
+    write = ConnectorStore(spark, "json", {"path": folder + "/{table}"}).writer(folder)
     metrics_job(trades, write, f"{folder}/checkpoint").play(replay)
     for metric in METRICS:
         (document,) = spark.read.json(f"{folder}/{metric.table}").collect()
@@ -147,7 +162,7 @@ def test_the_application_can_count_a_repeated_trade_once(spark, folder):
     first, resent = payload(quantity=1), payload(quantity=50)
     replay, _ = replayed(spark, folder, [first, resent], [resent, payload(quantity=2, trade_id=2)])
     target, checkpoint = places(folder)
-    store, topics = MetricStore(spark, target), FolderTopics(spark, replay.inbox.path)
+    store, topics = MetricStore(spark, target), FolderTopics.of(replay.inbox)
     tracked, write = symbols(spark, "AAA"), store.writer(checkpoint)
     jobs = metrics_application(topics, tracked, write, checkpoint, memory=IdBitmap())
     while replay.waiting:
@@ -165,11 +180,60 @@ def test_recent_repeats_are_dropped_in_the_state_store_across_a_crash(spark, fol
     assert rows_of(job.output.read(), *TOTALS) == [(minute(0), 2, 11), (minute(0), 3, 21)]
 
 
-def test_the_live_application_takes_in_all_that_arrives_after_its_start(spark, odd_dir):
-    data = Dataset(spark, odd_dir)
-    trades = decode_trades(subscribed(data.topics.read(), data.symbols.read()))
-    sizes = rows_of(trades, "delivery_no", "quantity")
-    revisions = stream_live_revisions(spark, odd_dir)
-    totals = dict(revisions.groupBy("metric").sum("metric_value").collect())
-    assert totals.keys() == {metric.name for metric in METRICS}
-    assert totals["volume"] == sum(size for delivery_no, size in sizes if delivery_no > sizes[0][0])
+def test_the_stream_carries_on_the_archives_bars_across_a_crash(spark, folder):
+    archived = [("AAA", 0, 10, 1, 1), ("AAA", 0, 14, 1, None), ("AAA", 0, -1, 1, 2)]
+    archived += [("BBB", 999 * MINUTE_MS, 5, 1, 3)]
+    known, new = payload(ms=MINUTE_MS, price=99), payload(price=18, quantity=2, trade_id=2)
+    later = [payload(price=6, quantity=0, trade_id=None), *[payload(ms=MINUTE_MS, trade_id=3)] * 2]
+    replay, trades = replayed(spark, folder, [known, new], later)
+    store, checkpoint = MetricStore(spark, f"{folder}/store"), f"{folder}/checkpoint"
+
+    def restarted():
+        return handover_job(archive(spark, archived), trades, store, checkpoint)
+
+    job = restarted()
+    assert rows_of(store.log(VOLUME), "symbol", "trade_count") == [("AAA", 2), ("BBB", 1)]
+    job.play(replay, portions=1)
+    replay.release()
+    crash_after_writing(restarted())
+    restarted().catch_up()
+    assert rows_of(current_bars(store.logs())) == [
+        ("AAA", minute(0), 4, 4, 1, 12, 12, pytest.approx((80 / 3) ** 0.5), 12, 15),
+        ("AAA", minute(1), 2, 2, 1, 10, 0, 0, 0, 10),
+        ("BBB", minute(999), 1, 1, 1, 5, 0, None, 0, 5),
+    ]
+
+
+# The first delivery is skipped, and the others come in three lots.
+LIVE_VOLUMES = """
+WITH deliveries AS (
+    SELECT delivery_no, (row_number() OVER (ORDER BY delivery_no) - 2)
+        // ceil((count(*) OVER () - 1) / 3)::BIGINT AS lot
+    FROM (SELECT DISTINCT delivery_no FROM trade_messages)
+    QUALIFY delivery_no > min(delivery_no) OVER ()
+),
+in_time AS (
+    FROM subscribed_trades JOIN deliveries USING (delivery_no)
+    WINDOW earlier AS (ORDER BY lot RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY (minute_ms + 60000 <= max(trade_time_ms) OVER earlier - 300000) IS NOT TRUE
+)
+SELECT symbol, minute_ms, sum(quantity) AS volume FROM in_time GROUP BY ALL
+"""
+
+
+def test_the_live_application_revises_bars_as_deliveries_arrive(spark, odd_dir, monkeypatch):
+    triggers, trigger = [], DataStreamWriter.trigger
+
+    def hurried(writer, **given):
+        triggers.append(given)
+        return trigger(writer, processingTime="100 milliseconds")
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", hurried)
+    revisions = rows_of(stream_live_revisions(spark, odd_dir))
+    assert triggers == [{"processingTime": "10000 milliseconds"}]
+    assert {row[0] for row in revisions} == {metric.name for metric in METRICS}
+    volumes = [row[1:] for row in revisions if row[0] == "volume"]
+    newest = {(symbol, start): value for symbol, start, _, value in volumes}
+    expected = run_sql(with_views(LIVE_VOLUMES), odd_dir).to_pylist()
+    assert newest == {(bar["symbol"], bar["minute_ms"]): bar["volume"] for bar in expected}
+    assert len(volumes) > len(newest) and len({batch_id for *_, batch_id, _ in volumes}) > 1

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import T0, frame, minute, payload, rows_of
+from tests.builders import T0, frame, minute, payload, rows_of, write_batch
 from tests.streams import crash_after_writing, places, play_with_a_crash, replayed
 from tickloom.catalog import DAY_MS, MINUTE_MS, VWAP
 from tickloom.operators.membership import BloomFilter, IdBitmap
 from tickloom.operators.revisions import newest_rows
+from tickloom.sources.change_log import ChangeLog
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.replay import Replay
 from tickloom.streaming.alerts import alerts_job, alerts_table, standing_alerts
 from tickloom.streaming.sightings import first_sightings_job
-from tickloom.streaming.stalls import activity_job, feed_stalls
+from tickloom.streaming.stalls import feed_stalls, stalls_job, stalls_table
 from tickloom.streaming.ticker import ticker_job
 from tickloom.streaming.upsert import current_values_job, current_values_table
 
@@ -41,6 +44,33 @@ def test_only_the_first_sighting_of_a_trade_passes(spark, folder, memory):
     assert passed == [(5, 0), (6, 0), (7, 1), (8, 1), (8, 1), (9, 3)]
 
 
+@pytest.mark.parametrize("memory", [IdBitmap(), BloomFilter()], ids=["exact", "bloom"])
+def test_a_small_batch_writes_only_its_own_words_of_a_large_memory(spark, folder, memory):
+    history = [payload(trade_id=64 * number) for number in range(2_000)]
+    replay, trades = replayed(spark, folder, history, [payload(trade_id=64), payload(trade_id=65)])
+    first_sightings_job(trades, memory, *places(folder)).play(replay)
+    written = dict(spark.read.parquet(f"{folder}/checkpoint/seen").groupBy("part").count().collect())
+    assert written[0] > 1_500 and written[1] == 1
+
+
+def test_a_change_log_merges_its_batches_and_clears_only_its_own(spark, folder):
+    def open_log() -> ChangeLog:
+        return ChangeLog(spark, folder, "key long, n long", lambda rows: rows.groupBy("key").agg(total))
+
+    total, log = F.sum("n").alias("n"), open_log()
+    for batch_id in [*range(3), *range(2, 17)]:
+        log = open_log() if batch_id == 2 else log
+        changes = [] if batch_id in (5, 7) else [(batch_id % 2, 1)]
+        log.append(frame(spark, "key long, n long", changes), batch_id)
+    assert rows_of(log.read()) == [(0, 9), (1, 6)]
+    assert {Path(path).parent.name for path in log.read().inputFiles()} == {
+        "part=7",
+        "part=15",
+        "part=16",
+    }
+    assert [int(path.rpartition("=")[2]) for path in log.superseded()] == [0, 1, 2, *range(8, 15)]
+
+
 def test_a_late_trade_adds_to_the_ticker_without_becoming_its_last(spark, folder):
     replay, trades = replayed(
         spark,
@@ -70,38 +100,39 @@ def test_alerts_compare_with_earlier_batches_and_follow_revisions(spark, folder)
         ("AAA", minute(10), minute(0), 1, "up"),
         ("REBASED", minute(9), minute(8), -20, "down"),
     ]
+    assert rows_of(spark.read.parquet(f"{target}/part=2"), "symbol") == [("CALMED",), ("REBASED",)]
 
 
 def test_stalls_span_batches_and_are_split_by_stragglers(spark, folder):
-    portions = [[0, 300_000], [600_001, 9 * DAY_MS], [DAY_MS]]
+    portions = [[0, 300_000], [600_001, 9 * DAY_MS], [DAY_MS], [-DAY_MS, 5, 9 * DAY_MS - 1]]
     rows = [("t", ms, number) for number, instants in enumerate(portions) for ms in instants]
-    logged = frame(spark, "topic string, ms long, portion int", rows)
+    logged = frame(spark, "topic string, ms long, portion int", [*rows, ("u", 0, 0), ("u", 7, 3)])
     replay = Replay(logged.withColumn("broker_time", F.timestamp_millis("ms")), "portion", folder)
-    job = activity_job(replay.inbox.stream(), *places(folder))
-    play_with_a_crash(job, replay)
-    assert rows_of(feed_stalls(job.output.read()), "last_ms", "resumed_ms") == [
+    target, checkpoint = places(folder)
+    play_with_a_crash(stalls_job(replay.inbox.stream(), target, checkpoint), replay)
+    assert rows_of(feed_stalls(stalls_table(spark, target).read()), "last_ms", "resumed_ms") == [
+        (-DAY_MS, 0),
         (300_000, 600_001),
         (600_001, DAY_MS),
-        (DAY_MS, 9 * DAY_MS),
+        (DAY_MS, 9 * DAY_MS - 1),
+    ]
+    assert rows_of(spark.read.parquet(f"{target}/part=2").drop("topic")) == [
+        (600_001, DAY_MS, False),
+        (600_001, 9 * DAY_MS, True),
+        (DAY_MS, 9 * DAY_MS, False),
     ]
 
 
 def test_stale_and_replayed_revisions_do_not_change_the_current_values(spark, folder):
     store = MetricStore(spark, f"{folder}/store").create()
-
-    def write(batch_id: int, *bars: tuple[int, float]) -> None:
-        rows = [("AAA", VWAP.tag, minute(start), value) for start, value in bars]
-        schema = "symbol string, metric string, timestamp_ms long, vwap double"
-        store.write(VWAP, frame(spark, schema, rows), batch_id)
-
     target, checkpoint = places(folder)
     job = current_values_job(store.follow(), target, checkpoint)
     current = current_values_table(spark, target)
-    write(5, (-1, 1), (0, 2), (1, 3))
+    write_batch(store, VWAP, 5, [("AAA", -1, 1), ("AAA", 0, 2), ("AAA", 1, 3), ("AAA", 9, 9)])
     job.catch_up()
-    other_day = {path for path in current.read().inputFiles() if "2023-12-31" in path}
-    write(4, (0, 99))
-    write(6, (1, float("nan")), (2, 4))
+    earlier_files = set(current.read().inputFiles())
+    write_batch(store, VWAP, 4, [("AAA", 0, 99)])
+    write_batch(store, VWAP, 6, [("AAA", 1, float("nan")), ("AAA", 2, 4)])
     crash_after_writing(job)
     job.catch_up()
     assert rows_of(current.read(), "timestamp_ms", "value", "batch_id") == [
@@ -109,5 +140,7 @@ def test_stale_and_replayed_revisions_do_not_change_the_current_values(spark, fo
         (minute(0), 2, 5),
         (minute(1), None, 6),
         (minute(2), 4, 6),
+        (minute(9), 9, 5),
     ]
-    assert set(current.read().inputFiles()) > other_day != set()
+    assert set(current.read().inputFiles()) > earlier_files != set()
+    assert spark.read.parquet(f"{target}/part=1").count() == 3

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -16,17 +17,18 @@ from tickloom.operators.messages import decode_trades, encode_trades
 from tickloom.sources.dataset import FEED_SCHEMA
 from tickloom.sources.table import Table
 from tickloom.sources.topics import FolderTopics, open_topics
-from tickloom.streaming.collector import collector_job, resend_job, unsent_table
+from tickloom.streaming.collector import Unsent, collector_job, resend
 from tickloom.streaming.ingest import feed_quarantine, ingest_job
 from tickloom.streaming.runner import StreamJob
 
 
 @dataclass
 class FlakyTopics:
-    """Topics of which some refuse every message."""
+    """Topics of which some refuse every message, and give no sign of it unless ``candid``."""
 
     working: FolderTopics
     refusing: set[str]
+    candid: bool = False
     attempts: list[int] = field(default_factory=list)
 
     def publish(self, batch: DataFrame, delivery_no: int) -> None:
@@ -35,6 +37,9 @@ class FlakyTopics:
             raise OSError("refused")
         self.working.publish(batch, delivery_no)
 
+    def refused(self, names: list[str]) -> list[str]:
+        return [name for name in names if self.candid and name in self.refusing]
+
     def next_delivery(self) -> int:
         return self.working.next_delivery()
 
@@ -69,6 +74,7 @@ def test_a_resumed_collector_publishes_no_feed_row_again(spark, folder, landing,
     assert sorted(topics.read().inputFiles()) == sorted(files)
     assert len(set(rows_of(topics.read(), *MESSAGE_KEY))) == 4
     assert {p.name for p in Path(topics.path).glob("t*")} == {"topic=trades_a", "topic=trades_b"}
+    assert not any(path.is_dir() for path in Path(topics.path).glob("topic=*/*"))
 
 
 def test_a_collector_with_a_new_checkpoint_continues_the_deliveries(spark, folder, landing, topics):
@@ -89,25 +95,50 @@ def test_a_failed_send_is_reported_and_kept_while_the_others_go_on(
     assert "kept the messages for ['trades_b']" in caplog.text
 
     for _ in range(2):
-        resend_job(spark, topics, checkpoint).catch_up()
+        assert resend(spark, topics, checkpoint) == []
     assert published(topics) == [("trades_a", 1), ("trades_b", 2), ("trades_c", 3)]
 
 
-def test_a_topic_that_cannot_have_a_folder_holds_up_no_other(spark, folder, landing, topics):
-    overlong, checkpoint = "X" * 300, f"{folder}/checkpoint"
-    landing.append(events(spark, ("A", 1), (overlong, 2)))
-    collector_job(landing.stream(), symbols(spark, "A", overlong), topics, checkpoint).catch_up()
-    assert published(topics) == [("trades_a", 1)]
-    assert rows_of(decode_trades(unsent_table(spark, checkpoint).read()), "trade_id") == [(2,)]
+@pytest.mark.parametrize("failing", [1, 4, 16])
+def test_topics_that_cannot_have_a_folder_hold_up_no_other(spark, folder, landing, topics, failing):
+    good = [(f"s{number:02}", number) for number in range(40)]
+    overlong = [(f"s{2 * number:02}".ljust(300, "x"), 100 + number) for number in range(failing)]
+    landing.append(events(spark, *good, *overlong))
+    tracked, checkpoint = symbols(spark, *dict(good + overlong)), f"{folder}/checkpoint"
+    collector_job(landing.stream(), tracked, topics, checkpoint).catch_up()
+    assert published(topics) == [(f"trades_{name}", trade_id) for name, trade_id in good]
+    assert rows_of(decode_trades(Unsent(spark, checkpoint).read()), "symbol", "trade_id") == overlong
+
+
+def test_resending_gets_past_topics_that_still_fail(spark, folder, landing, topics):
+    names, checkpoint = "abcdefgh", f"{folder}/checkpoint"
+    flaky = FlakyTopics(topics, {f"trades_{name}" for name in "abcde"})
+    for trade_id in (1, 2):
+        landing.append(events(spark, *((name, trade_id) for name in names)))
+        collector_job(landing.stream(), symbols(spark, *names), flaky, checkpoint).catch_up()
+        flaky.candid = True
+    assert published(topics) == [(f"trades_{name}", n) for name in "fgh" for n in (1, 2)]
+
+    assert resend(spark, FlakyTopics(topics, {"trades_c"}, True), checkpoint) == ["trades_c"]
+    assert published(topics) == [(f"trades_{name}", n) for name in "abdefgh" for n in (1, 2)]
+    assert len(set(rows_of(topics.read(), *MESSAGE_KEY))) == 14
+    waiting = Unsent(spark, checkpoint).read()
+    assert rows_of(waiting, "topic", "delivery_no") == [("trades_c", 0), ("trades_c", 1)]
+
+
+def test_publishing_refuses_to_hide_files_that_it_did_not_write(spark, topics):
+    messages(spark, [payload()]).write.mode("append").parquet(topics.path)
+    with pytest.raises(ValueError, match="would hide"):
+        topics.publish(encode_trades(events(spark, ("A", 1))), 1)
 
 
-def test_an_outage_is_recognised_after_a_few_sends(spark, folder, landing, topics):
+def test_an_outage_is_recognised_by_asking_the_target(spark, folder, landing, topics):
     names, checkpoint = [f"s{number}" for number in range(64)], f"{folder}/checkpoint"
     landing.append(events(spark, *((name, 1) for name in names)))
-    down = FlakyTopics(topics, {f"trades_{name}" for name in names})
+    down = FlakyTopics(topics, {f"trades_{name}" for name in names}, candid=True)
     collector_job(landing.stream(), symbols(spark, *names), down, checkpoint).catch_up()
-    assert len(down.attempts) < 10
-    assert unsent_table(spark, checkpoint).read().count() == len(names)
+    assert len(down.attempts) == 1
+    assert Unsent(spark, checkpoint).read().count() == len(names)
 
 
 @pytest.mark.parametrize(("start", "read"), [("latest", [2, 4]), ("earliest", [1, 2, 4])])
@@ -159,6 +190,22 @@ def test_kafka_is_given_records_with_a_topic_and_a_value(spark, monkeypatch):
     assert [record.asDict() for record in sent] == [{"topic": "trades_aaa", "value": payload()}]
 
 
+def test_kafka_refuses_illegal_names_and_everything_if_no_broker_answers(spark, monkeypatch):
+    connect = MagicMock(side_effect=[OSError, MagicMock(), OSError, OSError])
+    monkeypatch.setattr("tickloom.sources.topics.socket", MagicMock(create_connection=connect))
+    kafka = open_topics(spark, "kafka://one.invalid:9092,two.invalid:9092")
+    names = ["trades_a", "trades_a b", "x" * 250]
+    assert [kafka.refused(names) for _ in range(2)] == [names[1:], names]
+
+
+def test_a_backlog_can_be_read_in_batches_of_a_given_size(spark, folder, topics):
+    for delivery_no in range(2):
+        topics.publish(encode_trades(events(spark, ("A", 1))), delivery_no)
+    job = StreamJob.to_log(FolderTopics(spark, topics.path, batch_bytes=1).stream(), *places(folder))
+    job.catch_up()
+    assert rows_of(job.output.read(), "batch_id", "delivery_no") == [(0, 0), (1, 1)]
+
+
 def test_every_landed_line_is_loaded_or_set_aside_exactly_once(spark, tmp_path):
     # Made-up feed lines, two of them damaged on purpose.
     good = f'{{"symbol":"A","trade_time_ms":{T0},"price":" 1e1 ","quantity":"0"}}'

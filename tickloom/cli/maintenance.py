@@ -17,6 +17,7 @@ from tickloom.jobs.backfill import (
 from tickloom.jobs.compaction import compact_store, compact_table
 from tickloom.jobs.quarantine import quarantine_table
 from tickloom.jobs.rebucket import BucketTable
+from tickloom.jobs.retention import KEEP_DAYS, retire_old_days
 from tickloom.sources.dataset import ARCHIVE_SCHEMA
 from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.table import Table
@@ -33,6 +34,12 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_store(archive, MetricStore(spark, args.store), args.width)
 
 
+@command(STORE, option("--keep-days", "the days that stay in the logs", type=int, default=KEEP_DAYS))
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Reduce the older days of the four logs to a history of current bars."""
+    retire_old_days(MetricStore(spark, args.store), args.keep_days)
+
+
 @command(STORE, SINCE, _TARGET)
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Compact the four logs into one wide table of current bars, split by day."""
@@ -42,8 +49,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command(STORE, SINCE, _TARGET)
 def refresh_buckets(spark: SparkSession, args: Namespace) -> None:
     """Bring a table of 5-minute, 30-minute and hourly series up to date with the store."""
-    revisions = MetricStore(spark, args.store, args.since).revisions()
-    BucketTable(spark, args.target).refresh(revisions)
+    BucketTable(spark, args.target).catch_up(MetricStore(spark, args.store, args.since))
 
 
 @command(_ARCHIVE, _TARGET, option("--store", "first fill the table from this metric store"))
@@ -70,4 +76,4 @@ def merge_trades(spark: SparkSession, args: Namespace) -> None:
     merge_messages(messages, target, quarantine_table(spark, args.quarantine))
 
 
-COMMANDS = (backfill, compact, refresh_buckets, merge_bars, merge_trades)
+COMMANDS = (backfill, retire, compact, refresh_buckets, merge_bars, merge_trades)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from tickloom.sources.dataset import SYMBOLS_SCHEMA
+from tickloom.sources.metric_store import Store, open_store
 from tickloom.sources.table import Table, write_new
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -87,6 +88,10 @@ def settings(name: str, help: str) -> Option:
 
 SYMBOLS = required("--symbols", "the tracked symbols, as AAA,BBB or as @PATH of a Parquet table")
 STORE = required("--store", "the folder of the metric store")
+ANY_STORE = (
+    required("--store", "the folder of the metric store, or connector:NAME for a Spark connector"),
+    settings("--connector-option", "an option of the connector; {table} is the metric's table"),
+)
 SINCE = option("--since", "read only bars from this UTC day on", type=date.fromisoformat)
 WIDTH = option("--width", "the length of a bar", type=duration_ms, default="1m")
 OUTPUT = option("--output", "write the result to this new Parquet table instead of printing it")
@@ -99,6 +104,11 @@ def read_symbols(spark: SparkSession, text: str) -> DataFrame:
     return spark.tvf.explode(F.lit(text.split(","))).toDF("symbol")
 
 
+def named_store(spark: SparkSession, args: Namespace, since: date | None = None) -> Store:
+    """The store that :data:`ANY_STORE` names."""
+    return open_store(spark, args.store, dict(args.connector_option or ()), since)
+
+
 def deliver(result: DataFrame, output: str | None) -> None:
     """Write a result to ``output``, or print it as JSON lines, one partition at a time."""
     if output:

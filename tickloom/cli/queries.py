@@ -8,12 +8,13 @@ from pyspark.sql import SparkSession
 
 from tickloom.catalog import BAR_KEY, INTERVALS, METRICS, SERIES_POINTS
 from tickloom.cli.options import (
+    ANY_STORE,
     OUTPUT,
     SINCE,
-    STORE,
     command,
     deliver,
     instant_ms,
+    named_store,
     option,
     required,
 )
@@ -26,21 +27,28 @@ from tickloom.plans.index import all_plans
 from tickloom.sources.metric_store import MetricStore
 from tickloom.streaming.alerts import alerts_table, standing_alerts
 from tickloom.streaming.lateness import lateness_totals
-from tickloom.streaming.stalls import feed_stalls
+from tickloom.streaming.stalls import feed_stalls, stalls_table
 from tickloom.streaming.upsert import current_values_table
 
 _DASHBOARD = (
-    STORE,
+    *ANY_STORE,
     SINCE,
     OUTPUT,
     option("--lenient", "serve unknown names as volume and 1m", action="store_true"),
 )
 _METRIC = option("metric", ", ".join(metric.name for metric in METRICS))
 _INTERVAL = option("interval", ", ".join(INTERVALS))
+_CHART = (
+    option("symbol", "matched exactly"),
+    _METRIC,
+    _INTERVAL,
+    option("--points", "the number of buckets", type=int, default=SERIES_POINTS),
+)
 _ALL_REVISIONS = option("--all-revisions", "let superseded revisions count", action="store_true")
 
-# The commands whose target has versioned days. The other streaming commands write plain logs.
-_DAY_TABLES = {
+# The commands in whose target some folders supersede others. The rest write plain logs.
+_TABLES = {
+    "stalls": stalls_table,
     "alerts": alerts_table,
     "current-values": current_values_table,
     "compact": compact_table,
@@ -52,7 +60,7 @@ _SUMMARIES = {
     "bars": lambda log: newest_rows(log, BAR_KEY),
     "ticker": lambda log: newest_rows(log, ["symbol"]),
     "lateness": lateness_totals,
-    "activity": feed_stalls,
+    "stalls": feed_stalls,
     "alerts": standing_alerts,
 }
 _TABLE = option("table", "that command's target")
@@ -64,14 +72,7 @@ def symbols(spark: SparkSession, args: Namespace) -> None:
     deliver(_dashboard(spark, args).symbols(), args.output)
 
 
-@command(
-    option("symbol", "matched exactly"),
-    _METRIC,
-    _INTERVAL,
-    option("--points", "the number of buckets", type=int, default=SERIES_POINTS),
-    _ALL_REVISIONS,
-    *_DASHBOARD,
-)
+@command(*_CHART, _ALL_REVISIONS, *_DASHBOARD)
 def series(spark: SparkSession, args: Namespace) -> None:
     """Give the newest buckets of one symbol's metric, oldest first."""
     points = _dashboard(spark, args).series(
@@ -80,6 +81,13 @@ def series(spark: SparkSession, args: Namespace) -> None:
     deliver(points, args.output)
 
 
+@command(*_CHART, *_DASHBOARD)
+def chart(spark: SparkSession, args: Namespace) -> None:
+    """Give a series with its title, time labels and the time of the last update."""
+    points = _dashboard(spark, args).chart(args.symbol, args.metric, args.interval, args.points)
+    deliver(points, args.output)
+
+
 @command(_METRIC, option("--last-seen", "the newest bar time known", type=instant_ms), *_DASHBOARD)
 def latest(spark: SparkSession, args: Namespace) -> None:
     """Give a metric's newest bar time, and whether that is news."""
@@ -103,42 +111,44 @@ def changes(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("job", "the command that wrote the table", choices=list(_SUMMARIES | _DAY_TABLES)),
+    option("job", "the command that wrote the table", choices=list(_SUMMARIES | _TABLES)),
     _TABLE,
     OUTPUT,
 )
 def report(spark: SparkSession, args: Namespace) -> None:
     """Give the current state of a job's table: its bars, tickers, alerts, stalls and so on."""
-    if args.job in _DAY_TABLES:
-        rows = _DAY_TABLES[args.job](spark, args.table).read()
+    if args.job in _TABLES:
+        rows = _TABLES[args.job](spark, args.table).read()
     else:
         rows = spark.read.parquet(args.table)
     deliver(_SUMMARIES[args.job](rows) if args.job in _SUMMARIES else rows, args.output)
 
 
-@command(option("job", "the command that wrote the table", choices=list(_DAY_TABLES)), _TABLE)
+@command(option("job", "the command that wrote it, or store", choices=["store", *_TABLES]), _TABLE)
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a table that newer versions have replaced."""
-    for path in _DAY_TABLES[args.job](spark, args.table).superseded():
+    """List the folders of a table or metric store that no longer count."""
+    for path in _TABLES.get(args.job, MetricStore)(spark, args.table).superseded():
         print(path)
 
 
 @command(
     option("plan", ", ".join(all_plans()), choices=list(all_plans()), metavar="PLAN"),
     required("--data", "the folder with the input tables"),
+    option("--report", "the new Parquet table for the report of a query that fits a model"),
     OUTPUT,
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables. Without --output, show a preview."""
-    result = all_plans()[args.plan](spark, args.data)
+    options = {"report_path": args.report} if args.report else {}
+    result = all_plans()[args.plan](spark, args.data, **options)
     if args.output:
         deliver(result, args.output)
     else:
         result.show(truncate=False)
 
 
-COMMANDS = (symbols, series, latest, changes, report, superseded, run)
+COMMANDS = (symbols, series, chart, latest, changes, report, superseded, run)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> Dashboard:
-    return Dashboard(MetricStore(spark, args.store, args.since), strict=not args.lenient)
+    return Dashboard(named_store(spark, args, args.since), strict=not args.lenient)

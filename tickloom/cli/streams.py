@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.catalog import METRICS, resolve_metric
 from tickloom.cli.options import (
+    ANY_STORE,
     OUTPUT,
     STORE,
     SYMBOLS,
@@ -17,6 +18,7 @@ from tickloom.cli.options import (
     command,
     deliver,
     duration_ms,
+    named_store,
     option,
     read_symbols,
     required,
@@ -24,18 +26,19 @@ from tickloom.cli.options import (
 )
 from tickloom.operators.membership import BloomFilter, IdBitmap
 from tickloom.operators.messages import decode_trades
-from tickloom.sources.dataset import FEED_SCHEMA
-from tickloom.sources.metric_store import MetricStore, connector_writer
+from tickloom.sources.dataset import ARCHIVE_SCHEMA, FEED_SCHEMA
+from tickloom.sources.metric_store import MetricStore
 from tickloom.sources.table import Table
 from tickloom.sources.topics import Topics, open_topics
+from tickloom.streaming import collector
 from tickloom.streaming.alerts import alerts_job
 from tickloom.streaming.application import feed_to_changes, metrics_application
 from tickloom.streaming.bars import Windows, closed_bars_job, revisions_job
-from tickloom.streaming.collector import collector_job, resend_job
+from tickloom.streaming.handover import handover_job
 from tickloom.streaming.ingest import ingest_job, landed_feed
 from tickloom.streaming.lateness import lateness_job
 from tickloom.streaming.runner import StreamJob, run_live
-from tickloom.streaming.stalls import activity_job
+from tickloom.streaming.stalls import stalls_job
 from tickloom.streaming.ticker import ticker_job
 from tickloom.streaming.upsert import current_values_job
 
@@ -51,6 +54,7 @@ _SUBSCRIPTION = (
     *_TOPICS,
     SYMBOLS,
     option("--start", "where a first run starts", choices=("latest", "earliest"), default="latest"),
+    option("--batch-bytes", "read a folder's backlog in batches of this size", type=int),
 )
 _RUN = (
     required("--checkpoint", "a shared folder for progress and state; reuse it to resume"),
@@ -65,13 +69,14 @@ _LATENESS = option("--lateness", "how long a bar stays open", type=duration_ms,
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Publish the feed of the tracked symbols as JSON messages, one topic per symbol."""
     feed, symbols = _feed(spark, args), read_symbols(spark, args.symbols)
-    _run(args, collector_job(feed, symbols, _topics(spark, args), args.checkpoint))
+    _run(args, collector.collector_job(feed, symbols, _topics(spark, args), args.checkpoint))
 
 
 @command(*_TOPICS, required("--checkpoint", "the checkpoint of the collector"))
 def resend(spark: SparkSession, args: Namespace) -> None:
-    """Publish the messages that a collector failed to send."""
-    resend_job(spark, _topics(spark, args), args.checkpoint).catch_up()
+    """Publish the messages that a collector failed to send; end in error if some remain."""
+    if failed := collector.resend(spark, _topics(spark, args), args.checkpoint):
+        raise SystemExit(f"{len(failed)} topics still fail")
 
 
 @command(
@@ -87,8 +92,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     *_SUBSCRIPTION,
-    required("--store", "the folder of the metric store, or connector:NAME for a Spark connector"),
-    settings("--connector-option", "an option of the connector; {table} is the metric's table"),
+    *ANY_STORE,
     option("--metrics", "keep only these metrics", nargs="+", choices=[m.name for m in METRICS]),
     WIDTH,
     _LATENESS,
@@ -97,20 +101,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         "count a repeated trade once: within the lateness, by an id bitmap or by a Bloom filter",
         choices=("recent", "exact", "approximate"),
     ),
-    option("--remember", "how long --dedup exact knows an id", type=duration_ms, default="1d"),
+    option("--remember", "how long --dedup exact must know an id", type=duration_ms, default="1d"),
     *_RUN,
 )
 def metrics(spark: SparkSession, args: Namespace) -> None:
     """Keep the volume, price, volatility and VWAP tables up to date; end if one fails."""
-    if args.store.startswith("connector:"):
-        connector = args.store.removeprefix("connector:")
-        write = connector_writer(connector, dict(args.connector_option or ()))
-    else:
-        write = MetricStore(spark, args.store).writer(args.checkpoint)
     jobs = metrics_application(
         _topics(spark, args),
         read_symbols(spark, args.symbols),
-        write,
+        named_store(spark, args).writer(args.checkpoint),
         args.checkpoint,
         args.start,
         [resolve_metric(name) for name in args.metrics] if args.metrics else METRICS,
@@ -120,6 +119,21 @@ def metrics(spark: SparkSession, args: Namespace) -> None:
     _run(args, *jobs)
 
 
+@command(
+    required("--source", "the Parquet table of archived trades"),
+    *_SUBSCRIPTION,
+    STORE,
+    WIDTH,
+    _LATENESS,
+    *_RUN,
+)
+def handover(spark: SparkSession, args: Namespace) -> None:
+    """Start the four metric tables from archived trades, and carry them on from the topics."""
+    archive, store = Table(spark, args.source, ARCHIVE_SCHEMA).read(), MetricStore(spark, args.store)
+    windows = Windows(args.width, args.lateness)
+    _run(args, handover_job(archive, _trades(spark, args), store, args.checkpoint, windows))
+
+
 @command(
     *_SUBSCRIPTION,
     _TARGET,
@@ -163,9 +177,9 @@ def lateness(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(*_SUBSCRIPTION, _TARGET, *_RUN)
-def activity(spark: SparkSession, args: Namespace) -> None:
-    """Log when each topic gets messages, from which its stalls are found."""
-    _run(args, activity_job(_messages(spark, args), args.target, args.checkpoint))
+def stalls(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the stretches of over five minutes in which a topic got no message."""
+    _run(args, stalls_job(_messages(spark, args), args.target, args.checkpoint))
 
 
 @command(STORE, _TARGET, *_RUN)
@@ -187,11 +201,12 @@ COMMANDS = (
     resend,
     ingest,
     metrics,
+    handover,
     bars,
     ticker,
     alerts,
     lateness,
-    activity,
+    stalls,
     current_values,
     end_to_end,
 )
@@ -203,13 +218,13 @@ def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return Table(spark, args.source, FEED_SCHEMA).stream()
 
 
-def _topics(spark: SparkSession, args: Namespace) -> Topics:
-    return open_topics(spark, args.topics, dict(args.kafka_option or ()))
+def _topics(spark: SparkSession, args: Namespace, batch_bytes: int | None = None) -> Topics:
+    return open_topics(spark, args.topics, dict(args.kafka_option or ()), batch_bytes)
 
 
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     symbols = read_symbols(spark, args.symbols)
-    return _topics(spark, args).subscribe(symbols, args.checkpoint, args.start)
+    return _topics(spark, args, args.batch_bytes).subscribe(symbols, args.checkpoint, args.start)
 
 
 def _trades(spark: SparkSession, args: Namespace) -> DataFrame:

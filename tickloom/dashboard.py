@@ -1,29 +1,58 @@
-"""The four questions that a dashboard asks of the metric store, one request at a time."""
+"""The questions that a dashboard asks of a metric store, singly or in bulk.
+
+The operators behind them work on any revisions. Here they are given only the days that they need.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.catalog import PRICE, SERIES_POINTS, VOLUME, resolve_interval, resolve_metric
-from tickloom.operators.changes import change_board, symbol_changes
-from tickloom.operators.series import has_news, latest_timestamps, listed_symbols, metric_series
-from tickloom.sources.metric_store import MetricStore
+from tickloom.catalog import (
+    BOARD_INTERVALS,
+    CHART_INTERVALS,
+    DAY_MS,
+    METRICS,
+    PRICE,
+    SERIES_POINTS,
+    VOLUME,
+    Metric,
+    resolve_interval,
+    resolve_metric,
+)
+from tickloom.functions.times import utc_label
+from tickloom.operators.changes import change_board, look_back_ms, symbol_changes
+from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.series import (
+    SERIES_KEY,
+    chart_points,
+    filled_buckets,
+    has_news,
+    latest_timestamps,
+    listed_symbols,
+    metric_series,
+    recent_revisions,
+    series_horizons,
+)
+from tickloom.session import checkpointed
+from tickloom.sources.metric_store import Store
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """Answers in display order. The operators behind them also answer in bulk.
+    """Answers from a store. Those to single requests come in display order.
 
     Attributes:
         strict: Whether an unknown metric or interval is an error. If not, it is served as
             ``volume`` or ``1m``.
     """
 
-    store: MetricStore
+    store: Store
     strict: bool = True
 
     def symbols(self) -> DataFrame:
@@ -39,15 +68,23 @@ class Dashboard:
         all_revisions: bool = False,
     ) -> DataFrame:
         """The newest buckets of one chart, oldest first."""
-        revisions = self.store.revisions(resolve_metric(metric, self.strict))
+        metrics = [resolve_metric(metric, self.strict)]
         intervals = [resolve_interval(interval, self.strict)]
-        series = metric_series(revisions, intervals, symbol, points, all_revisions)
+        series = self.series_of(symbol, metrics, intervals, points, all_revisions)
         # The limit drops nothing. It lets Spark order the points without sampling them first.
         return series.orderBy("bucket_ms").limit(points)
 
+    def chart(
+        self, symbol: str, metric: str, interval: str, points: int = SERIES_POINTS
+    ) -> DataFrame:
+        """:meth:`series` with the chart's title, time labels and ``last_updated``."""
+        series = self.series(symbol, metric, interval, points)
+        labelled = self._labelled(series, [resolve_metric(metric, self.strict)])
+        return labelled.orderBy("point_no").limit(points)
+
     def latest(self, metric: str, last_seen_ms: int | None = None) -> DataFrame:
         """A metric's newest bar time, and whether a page that has ``last_seen_ms`` is behind."""
-        newest = latest_timestamps(self.store.logs([resolve_metric(metric, self.strict)]))
+        newest = self.all_latest([resolve_metric(metric, self.strict)])
         behind = has_news(F.col("timestamp_ms"), F.lit(last_seen_ms))
         return newest.withColumn("should_reload", behind)
 
@@ -60,7 +97,88 @@ class Dashboard:
         all_revisions: bool = False,
     ) -> DataFrame:
         """The change board of one interval, by default as of the newest price bar."""
-        prices, volumes = self.store.revisions(PRICE), self.store.revisions(VOLUME)
         intervals = [resolve_interval(interval, self.strict)]
-        changes = symbol_changes(prices, volumes, intervals, as_of_ms, all_revisions)
+        changes = self.all_changes(intervals, as_of_ms, all_revisions)
         return change_board(changes, f"{sort_by}_change", descending).orderBy("place")
+
+    def all_latest(self, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+        """Each metric's newest bar time, from its newest day."""
+        return latest_timestamps({metric: self._newest_day(metric) for metric in metrics})
+
+    def all_changes(
+        self,
+        intervals: Sequence[str] = BOARD_INTERVALS,
+        as_of_ms: int | None = None,
+        all_revisions: bool = False,
+    ) -> DataFrame:
+        """The changes for several intervals, from the days of their look-back."""
+        if as_of_ms is None:
+            as_of_ms = self.all_latest([PRICE]).first().timestamp_ms or 0
+        first_ms = as_of_ms - max(map(look_back_ms, intervals))
+        recent = self.store.on_days(range(first_ms // DAY_MS, as_of_ms // DAY_MS + 1))
+        prices, volumes = recent.revisions(PRICE), recent.revisions(VOLUME)
+        return symbol_changes(prices, volumes, intervals, as_of_ms, all_revisions)
+
+    def series_of(
+        self,
+        symbol: str | None,
+        metrics: Sequence[Metric] = METRICS,
+        intervals: Sequence[str] = CHART_INTERVALS,
+        points: int = SERIES_POINTS,
+        all_revisions: bool = False,
+    ) -> DataFrame:
+        """One symbol's series. Days are taken, newest first, until they hold enough buckets."""
+
+        def revisions_on(days: list[int]) -> DataFrame:
+            return self.store.on_days(days).revisions(*metrics).where(F.col("symbol") == symbol)
+
+        days, taken, step, found = self.store.days(*metrics), 0, 2, Counter()
+        while taken < len(days) and any(found[metric.name] < points for metric in metrics):
+            if taken + step < len(days):
+                buckets = filled_buckets(revisions_on(days[taken : taken + step]), intervals)
+                found.update(dict(buckets.groupBy("metric").count().collect()))
+            taken, step = taken + step, 2 * step
+        return metric_series(revisions_on(days[:taken]), intervals, points, all_revisions)
+
+    def all_series(
+        self,
+        intervals: Sequence[str] = CHART_INTERVALS,
+        points: int = SERIES_POINTS,
+        all_revisions: bool = False,
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        """The series of every symbol and metric, or of the pairs of them in ``wanted``.
+
+        A scan of symbols and times finds the days on which any series has a point. Values are read
+        only from those, and only from where their own series begins.
+        """
+        times = self.store.revisions()
+        if wanted is not None:
+            times = times.join(wanted, ["symbol", "metric"], "left_semi")
+        horizons = checkpointed(series_horizons(times, intervals, points))
+        each_day = horizons.select(F.posexplode("days").alias("number", "day"))
+        days, count = each_day.agg(F.collect_set("day"), F.count_if(F.col("number") == 0)).first()
+        revisions = self.store.on_days(set(days)).revisions()
+        revisions = revisions.where(F.col("timestamp_ms") >= min(days, default=0) * DAY_MS)
+        recent = recent_revisions(revisions, broadcast_if_small(horizons.drop("days"), count))
+        return metric_series(recent, intervals, points, all_revisions)
+
+    def charts(self, choices: DataFrame) -> DataFrame:
+        """:meth:`chart` for each distinct ``(symbol, metric, interval_name)`` that a page offers."""
+        distinct = broadcast_if_small(checkpointed(choices.select(*SERIES_KEY).distinct()))
+        series = self.all_series(wanted=distinct).join(distinct, list(SERIES_KEY), "left_semi")
+        return self._labelled(series, METRICS)
+
+    def _labelled(self, series: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+        updated = utc_label("timestamp_ms").alias("last_updated")
+        per_metric = F.broadcast(self.all_latest(metrics).select("metric", updated))
+        points = chart_points(series)
+        return points.join(per_metric, "metric").select(*points.columns, "last_updated")
+
+    def _newest_day(self, metric: Metric) -> DataFrame:
+        for day in self.store.days(metric):
+            log = self.store.on_days([day]).log(metric)
+            # Retiring leaves nothing of a day that had only rows without a symbol.
+            if not log.isEmpty():
+                return log
+        return self.store.log(metric)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +43,11 @@ def utc_date(time_ms: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(time_ms, DAY_MS).try_cast("int"))
 
 
+def day_number(day: str) -> int:
+    """The days from 1970 to a date in ISO form, of any year."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def utc_label(time_ms: Column | str) -> Column:
     """A time as UTC text to the second, such as ``2024-02-28 23:05:00``."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -5,47 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, METRICS, Metric
-from tickloom.operators.bars import metric_rows, trade_bars
-from tickloom.operators.revisions import (
-    VALUE_KEY,
-    current_bars,
-    current_values,
-    in_period,
-    with_bar_date,
-)
+from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, METRICS
+from tickloom.operators.bars import trade_bars
+from tickloom.operators.revisions import VALUE_KEY, current_bars, current_values, with_bar_date
 from tickloom.operators.trades import archive_trades
-from tickloom.session import cached, checkpointed, concurrently
+from tickloom.session import cached
 from tickloom.sources.day_table import DayTable
-from tickloom.sources.files import Folder
 from tickloom.sources.metric_store import MetricStore
-
-# Backfills count their batches up from here and streams from 0, so a stream's bars take precedence.
-_FIRST_BACKFILL = -1_000_000
+from tickloom.sources.table import well_sized
 
 
 def backfill_store(
     archive: DataFrame, store: MetricStore, width_ms: int = BAR_WIDTH_MS
 ) -> DataFrame:
-    """Write the bars of the archive's valid trades to all four metric tables, and return them.
+    """Write the bars of the archive's valid trades to all four metric tables.
 
-    A later run replaces the bars of an earlier one wherever it computes other values, by revising
-    them. For the same trades it adds no bars.
+    On every day from the first trade to the last they take the place of all bars of earlier
+    backfills, whatever their width. They also supersede what streams have stored for the same
+    bars so far. Returns the current bars of those days, read back from the store.
     """
-    by_day = with_bar_date(trade_bars(archive_trades(archive), width_ms))
-    bars = checkpointed(by_day.hint("rebalance", "bar_date")).drop("bar_date")
-    concurrently(store.spark, lambda metric: _backfill_metric(bars, store, metric), METRICS)
-    return bars
-
-
-def _backfill_metric(bars: DataFrame, store: MetricStore, metric: Metric) -> None:
-    rows, table, batch_id = metric_rows(bars, metric), store.table(metric), _FIRST_BACKFILL
-    if earlier := Folder(store.spark, table.path).find("bar_date=*/batch_id=-*"):
-        period = rows.agg(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
-        stored = current_bars({metric: in_period(table.read_folders(earlier), *period)})
-        rows = rows.subtract(metric_rows(stored, metric))
-        batch_id = max(int(path.rpartition("=")[2]) for path in earlier) + 1
-    store.write(metric, rows, batch_id)
+    with well_sized(trade_bars(archive_trades(archive), width_ms), "timestamp_ms", "symbol") as bars:
+        days = range(0) if bars is None else store.backfill(bars)
+    return current_bars(store.create().on_days(days).logs())
 
 
 def value_table(spark: SparkSession, path: str) -> DayTable:

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from tickloom.catalog import MEASURES
 from tickloom.operators.revisions import current_bars, with_bar_date
 from tickloom.sources.day_table import DayTable
-from tickloom.sources.metric_store import MetricStore, bar_schema
+from tickloom.sources.metric_log import bar_schema
+from tickloom.sources.metric_store import Store
 
 
 def compact_table(spark: SparkSession, path: str) -> DayTable:
@@ -15,7 +16,7 @@ def compact_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, f"{bar_schema(MEASURES)}, bar_date date")
 
 
-def compact_store(store: MetricStore, target: DayTable) -> None:
+def compact_store(store: Store, target: DayTable) -> None:
     """Write the store's current bars to a :func:`compact_table`. The logs stay as they are.
 
     Only the days that are read from the store are replaced, so a nightly run needs only the last.

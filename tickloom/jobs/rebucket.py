@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import HOUR_MS
+from tickloom.catalog import HOUR_MS, METRICS
 from tickloom.functions.times import floor_to, utc_date
 from tickloom.operators.joins import broadcast_if_small
-from tickloom.operators.revisions import current_values, in_period
-from tickloom.operators.series import SERIES_KEY, rebucket
+from tickloom.operators.revisions import VALUE_KEY, current_values, in_period
+from tickloom.operators.series import rebucket
 from tickloom.session import checkpointed
 from tickloom.sources.day_table import DayTable
 from tickloom.sources.files import Folder
+from tickloom.sources.metric_store import MetricStore
 
 STORED_INTERVALS = ("5m", "30m", "1h")
 
@@ -22,46 +25,59 @@ _BUCKET_SCHEMA = (
     "metric string, interval_name string, symbol string, bucket_ms long, bars long, "
     "avg_value double, max_value double, min_value double, bucket_date date"
 )
+_HOUR_KEY = ["metric", "symbol", "hour_ms"]
+_HOUR_SCHEMA = "metric string, symbol string, hour_ms long, fingerprint long, bucket_date date"
 
 
 class BucketTable(DayTable):
-    """Buckets of current bars, and a record of the newest revision that they take into account."""
+    """Buckets of current bars, and a fingerprint of the revisions behind each symbol's hours.
+
+    Nothing relies on clocks, so a write that commits late is taken in by the next refresh.
+    Progress is recorded last, so the same holds for the work of a refresh that failed.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, intervals: Sequence[str] = STORED_INTERVALS
     ) -> None:
         super().__init__(spark, path, _BUCKET_SCHEMA)
-        self._refreshes = Folder(spark, f"{path}/_refreshes")
+        self._hours = DayTable(spark, f"{path}/progress/hours", _HOUR_SCHEMA)
+        self._days = Folder(spark, f"{path}/progress/days")
         self._intervals = intervals
 
-    def refresh(self, revisions: DataFrame) -> None:
-        """Recompute the hours that revisions written since the last refresh fall in.
+    def catch_up(self, store: MetricStore) -> None:
+        """Refresh from a store, reading only the days to which it has committed anything since."""
+        folders = defaultdict(list)
+        for metric in METRICS:
+            for day, paths in store.files(metric).folders().items():
+                folders[day] += paths
+        states = {hashlib.sha256(repr(folders[day]).encode()).hexdigest(): day for day in folders}
+        new = states.keys() - self._days.values("state")
+        self.refresh(store.on_days({states[state] for state in new}).revisions())
+        for state in new:
+            self._days.child(f"state={state}").create()
 
-        The first refresh builds the table. Progress is recorded last, so a refresh that fails is
-        made up for by the next. While the store is being written to, leave the last moments out
-        of ``revisions``: a write that appears after a newer one was recorded would be missed.
-        """
-        done_ms = max(map(int, self._refreshes.values("written_ms")), default=None)
-        new = revisions if done_ms is None else revisions.where(F.col("written_ms") > done_ms)
-        (written_ms,) = new.agg(F.max("written_ms")).first()
-        if written_ms is None:
+    def refresh(self, revisions: DataFrame) -> None:
+        """Recompute the hours whose revisions have changed, on the days that ``revisions`` cover."""
+        by_hour = revisions.withColumn("hour_ms", floor_to("timestamp_ms", HOUR_MS))
+        hours = checkpointed(_fingerprints(by_hour))
+        versions = hours.unionByName(self._hours.days_of(hours)).groupBy(*hours.columns).count()
+        changed = checkpointed(versions.where(F.col("count") == 1))
+        first_ms, last_ms, count = changed.agg(
+            F.min("hour_ms"), F.max("hour_ms") + HOUR_MS - 1, F.count("*")
+        ).first()
+        if not count:
             return
-        if done_ms is None:
-            self.replace_days(self._buckets_of(revisions))
-        else:
-            buckets = self._buckets_of(_in_same_hours(revisions, new))
-            self.upsert(buckets, (*SERIES_KEY, "bucket_ms"))
-        self._refreshes.child(f"written_ms={written_ms}").create()
-
-    def _buckets_of(self, revisions: DataFrame) -> DataFrame:
-        buckets = rebucket(current_values(revisions), self._intervals)
-        return buckets.withColumn("bucket_date", utc_date("bucket_ms"))
+        keys = broadcast_if_small(changed.select(*_HOUR_KEY), count)
+        touched = in_period(by_hour, first_ms, last_ms).join(keys, _HOUR_KEY, "left_semi")
+        fresh = rebucket(current_values(touched), self._intervals)
+        stored = self.days_of(changed).withColumn("hour_ms", floor_to("bucket_ms", HOUR_MS))
+        kept = stored.join(keys, _HOUR_KEY, "left_anti").drop("hour_ms")
+        self.replace_days(kept.unionByName(fresh.withColumn("bucket_date", utc_date("bucket_ms"))))
+        days = changed.select("bucket_date").distinct()
+        self._hours.replace_days(hours.join(broadcast_if_small(days), "bucket_date"))
 
 
-def _in_same_hours(revisions: DataFrame, new: DataFrame) -> DataFrame:
-    """The revisions that share their metric, symbol and hour with a new one."""
-    key, hour = ["metric", "symbol", "hour_ms"], floor_to("timestamp_ms", HOUR_MS)
-    touched = checkpointed(new.withColumn("hour_ms", hour).select(*key).distinct())
-    first_ms, last_ms, count = touched.agg(F.min("hour_ms"), F.max("hour_ms"), F.count("*")).first()
-    nearby = in_period(revisions, first_ms, last_ms + HOUR_MS - 1).withColumn("hour_ms", hour)
-    return nearby.join(broadcast_if_small(touched, count), key, "left_semi")
+def _fingerprints(by_hour: DataFrame) -> DataFrame:
+    identities = F.bit_xor(F.xxhash64(*VALUE_KEY, "batch_id", "record_id"))
+    fingerprint = F.xxhash64(F.count("*"), identities).alias("fingerprint")
+    return by_hour.groupBy(_HOUR_KEY).agg(fingerprint).withColumn("bucket_date", utc_date("hour_ms"))

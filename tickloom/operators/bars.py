@@ -8,13 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import BAR_KEY, BAR_WIDTH_MS, HOUR_MS, MEASURES, Metric
 from tickloom.functions.numbers import weighted_mean
 from tickloom.functions.times import duration, floor_to
 
+MOMENTS_SCHEMA = (
+    "symbol string, timestamp_ms long, trades long, volume double, turnover double, mean double, "
+    "squares double, low double, high double"
+)
+
 
 def bar_measures(names: Iterable[str] = MEASURES) -> list[Column]:
     """The named measures as aggregates over trades.
@@ -42,10 +47,62 @@ def trade_bars(
     trades: DataFrame, width_ms: int = BAR_WIDTH_MS, measures: Iterable[str] = MEASURES
 ) -> DataFrame:
     """One bar per symbol and epoch-aligned window with trades; ``timestamp_ms`` is its start."""
+    return by_bar(trades, width_ms).agg(*bar_measures(measures))
+
+
+def by_bar(trades: DataFrame, width_ms: int = BAR_WIDTH_MS) -> GroupedData:
+    """Group trades by symbol and window."""
     if width_ms <= 0:
         raise ValueError("the bar width must be positive")
-    start = floor_to("trade_time_ms", width_ms).alias("timestamp_ms")
-    return trades.groupBy("symbol", start).agg(*bar_measures(measures))
+    return trades.groupBy("symbol", floor_to("trade_time_ms", width_ms).alias("timestamp_ms"))
+
+
+def bar_moments() -> list[Column]:
+    """Aggregates over trades that can be pooled, and from which all measures follow."""
+    return [
+        F.count("*").alias("trades"),
+        F.sum("quantity").alias("volume"),
+        F.sum(F.col("price") * F.col("quantity")).alias("turnover"),
+        F.avg("price").alias("mean"),
+        (F.var_pop("price") * F.count("*")).alias("squares"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    ]
+
+
+def pooled_moments(bars: DataFrame, more: DataFrame) -> DataFrame:
+    """The moments of ``bars``, with the trades added that ``more`` has for the same bars."""
+    both = bars.join(more.select(*BAR_KEY, F.struct("*").alias("more")), list(BAR_KEY), "left")
+    trades = F.col("trades") + F.zeroifnull("more.trades")
+    share = F.zeroifnull("more.trades") / trades
+    step = F.zeroifnull(F.col("more.mean") - F.col("mean"))
+    between = step * step * F.col("trades") * share
+    return both.select(
+        *BAR_KEY,
+        trades.alias("trades"),
+        *((F.col(name) + F.zeroifnull(f"more.{name}")).alias(name) for name in ("volume", "turnover")),
+        (F.col("mean") + step * share).alias("mean"),
+        (F.col("squares") + F.zeroifnull("more.squares") + between).alias("squares"),
+        F.least("low", "more.low").alias("low"),
+        F.greatest("high", "more.high").alias("high"),
+    )
+
+
+def measures_of(moments: DataFrame) -> DataFrame:
+    """Wide bars from their :func:`bar_moments`."""
+    trades, spread = F.col("trades"), F.col("high") - F.col("low")
+    squares = F.when(spread == 0, 0.0).otherwise(F.col("squares"))
+    return moments.select(
+        *BAR_KEY,
+        trades.alias("trade_count"),
+        F.col("volume").alias("total_trade_volume"),
+        (F.col("volume") / trades).alias("avg_trade_size"),
+        F.col("mean").alias("rolling_avg_price"),
+        spread.alias("price_momentum"),
+        F.sqrt(F.try_divide(squares, trades - 1)).alias("price_volatility"),
+        spread.alias("price_range"),
+        F.try_divide("turnover", "volume").alias("vwap"),
+    )
 
 
 def windowed_bars(

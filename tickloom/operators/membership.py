@@ -7,47 +7,70 @@ looking them up is an equality join, so a summary may be far larger than any one
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
-from typing import ClassVar, NamedTuple, Protocol
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.catalog import TRADE_KEY
 from tickloom.functions.bits import WORD_BITS, WORD_SHIFT, has_bit, word_bit, word_start
+from tickloom.operators.joins import broadcast_if_small
 
+_WORD_KEY = ["symbol", "first_id"]
 _BLOCK_WORDS = tuple(f"word_{number}" for number in range(8))
 _LAYER_GROWTH = 4
 
 
-class TradeMemory(Protocol):
-    """What is remembered of the trades, all with an id, that were added to a summary."""
+@dataclass(frozen=True, kw_only=True)
+class TradeMemory(ABC):
+    """What is remembered of the trades, all with an id, that were added to a summary.
+
+    Attributes:
+        summary: The stored words; ``None`` for an empty memory.
+        in_pieces: Whether the summary is a pile of :meth:`changes` that are not merged yet.
+    """
+
+    summary: DataFrame | None = None
+    in_pieces: bool = False
 
     schema: ClassVar[str]
 
-    def holding(self, summary: DataFrame) -> TradeMemory:
-        """The same kind of memory with the contents of a stored summary."""
+    @abstractmethod
+    def changes(self, trades: DataFrame) -> DataFrame:
+        """The words in which ``trades`` set bits, with just those bits."""
 
-    def add(self, trades: DataFrame) -> DataFrame:
-        """A summary, for storing, of ``trades`` and of everything that is held."""
+    @abstractmethod
+    def merged(self, pieces: DataFrame) -> DataFrame:
+        """A summary, for storing, of summaries and changes."""
 
+    @abstractmethod
     def mark(self, trades: DataFrame) -> DataFrame:
         """``trades`` with a column ``seen``, which is true for each that is held."""
 
+    def holding(self, summary: DataFrame, in_pieces: bool = False) -> TradeMemory:
+        """The same kind of memory with the contents of a stored summary."""
+        return replace(self, summary=summary, in_pieces=in_pieces)
+
+    def add(self, trades: DataFrame) -> DataFrame:
+        """A summary, for storing, of ``trades`` and of everything that is held."""
+        changes = self.changes(trades)
+        return self.merged(changes if self.summary is None else changes.unionByName(self.summary))
+
 
 @dataclass(frozen=True)
-class IdBitmap:
+class IdBitmap(TradeMemory):
     """An exact memory with one bit per id. Ids count up, so a row stands for up to 64 trades.
 
     Attributes:
-        retention_ms: How long before the newest trade a word's last trade may lie until the word
-            is forgotten. ``None`` remembers for ever.
+        retention_ms: How long before the newest trade a word's last trade may lie until a merge
+            forgets the word. ``None`` remembers for ever.
     """
 
     retention_ms: int | None = None
-    summary: DataFrame | None = None
 
     schema: ClassVar[str] = "symbol string, first_id long, ids long, newest_ms long"
 
@@ -56,36 +79,41 @@ class IdBitmap:
         """A memory of exactly these trades."""
         return cls(summary=cls().add(trades))
 
-    def holding(self, summary: DataFrame) -> IdBitmap:
-        """See :meth:`TradeMemory.holding`."""
-        return replace(self, summary=summary)
-
-    def add(self, trades: DataFrame) -> DataFrame:
-        """See :meth:`TradeMemory.add`."""
+    def changes(self, trades: DataFrame) -> DataFrame:
         words = trades.select(
             "symbol",
             word_start(F.col("trade_id")).alias("first_id"),
             word_bit(F.col("trade_id")).alias("ids"),
             F.col("trade_time_ms").alias("newest_ms"),
         )
-        if self.summary is not None:
-            words = words.unionByName(self.summary)
-        merged = words.groupBy("symbol", "first_id").agg(
-            F.bit_or("ids").alias("ids"), F.max("newest_ms").alias("newest_ms")
-        )
+        return _combined_ids(words)
+
+    def merged(self, pieces: DataFrame) -> DataFrame:
+        words = _combined_ids(pieces)
         if self.retention_ms is None:
-            return merged
-        newest_ms = words.agg(F.max("newest_ms")).scalar()
-        return merged.where(F.col("newest_ms") >= newest_ms - self.retention_ms)
+            return words
+        newest_ms = pieces.agg(F.max("newest_ms")).scalar()
+        return words.where(F.col("newest_ms") >= newest_ms - self.retention_ms)
 
     def mark(self, trades: DataFrame) -> DataFrame:
-        """See :meth:`TradeMemory.mark`."""
         if self.summary is None:
             return trades.withColumn("seen", F.lit(False))
         addressed = trades.withColumn("first_id", word_start(F.col("trade_id")))
+        words = self.summary
+        if self.in_pieces:
+            words = _combined_ids(_addressed_by(addressed, words, _WORD_KEY))
         seen = has_bit(F.col("ids"), F.col("trade_id")).eqNullSafe(True).alias("seen")
-        looked_up = addressed.join(self.summary, ["symbol", "first_id"], "left")
-        return looked_up.select(*trades.columns, seen)
+        return addressed.join(words, _WORD_KEY, "left").select(*trades.columns, seen)
+
+
+def _combined_ids(words: DataFrame) -> DataFrame:
+    by_word = words.groupBy(_WORD_KEY)
+    return by_word.agg(F.bit_or("ids").alias("ids"), F.max("newest_ms").alias("newest_ms"))
+
+
+def _addressed_by(trades: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of a summary that ``trades`` need. A small batch has no others shuffled."""
+    return summary.join(broadcast_if_small(trades.select(key)), key, "left_semi")
 
 
 def unseen(trades: DataFrame, memory: TradeMemory) -> DataFrame:
@@ -110,7 +138,7 @@ class _Layer(NamedTuple):
 
 
 @dataclass(frozen=True)
-class BloomFilter:
+class BloomFilter(TradeMemory):
     """An approximate memory of about 12 bits per trade that does not hold the ids themselves.
 
     It never misses a known trade, and takes at most ``error_rate`` of the new ones for known.
@@ -122,7 +150,6 @@ class BloomFilter:
 
     capacity: int = 1_000_000
     error_rate: float = 0.01
-    summary: DataFrame | None = None
 
     schema: ClassVar[str] = "layer int, capacity long, blocks long, block long, ids long, " + (
         ", ".join(f"{word} long" for word in _BLOCK_WORDS)
@@ -132,12 +159,8 @@ class BloomFilter:
         if self.capacity < 1 or not 0 < self.error_rate < 1:
             raise ValueError("the capacity must be positive and the error rate between 0 and 1")
 
-    def holding(self, summary: DataFrame) -> BloomFilter:
-        """See :meth:`TradeMemory.holding`."""
-        return replace(self, summary=summary)
-
-    def add(self, trades: DataFrame) -> DataFrame:
-        """See :meth:`TradeMemory.add`. The trades are counted first, to size the filter."""
+    def changes(self, trades: DataFrame) -> DataFrame:
+        """The trades are counted first, to size the filter."""
         layer = self._layer_for(trades.count())
         rows = trades.select(
             F.lit(layer.layer).alias("layer"),
@@ -147,17 +170,20 @@ class BloomFilter:
             F.lit(1).alias("ids"),
             *(word_bit(position).alias(word) for word, position in layer.positions().items()),
         )
-        if self.summary is not None:
-            rows = rows.unionByName(self.summary)
-        return rows.groupBy("layer", "capacity", "blocks", "block").agg(
+        return self.merged(rows)
+
+    def merged(self, pieces: DataFrame) -> DataFrame:
+        return pieces.groupBy("layer", "capacity", "blocks", "block").agg(
             F.sum("ids").alias("ids"), *(F.bit_or(word).alias(word) for word in _BLOCK_WORDS)
         )
 
     def mark(self, trades: DataFrame) -> DataFrame:
-        """See :meth:`TradeMemory.mark`."""
         marked = trades.withColumn("seen", F.lit(False))
         for layer in self._layers:
             blocks = self.summary.where(F.col("layer") == layer.layer)
+            if self.in_pieces:
+                addressed = trades.withColumn("block", layer.block())
+                blocks = self.merged(_addressed_by(addressed, blocks, ["block"]))
             hits = (has_bit(F.col(word), position) for word, position in layer.positions().items())
             seen = F.col("seen") | reduce(and_, hits).eqNullSafe(True)
             marked = (

@@ -7,13 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tickloom.catalog import CHART_INTERVALS, DAY_MS, HOUR_MS, MINUTE_MS, SERIES_POINTS
+from tickloom.catalog import CHART_INTERVALS, DAY_MS, INTERVALS, MINUTE_MS, SERIES_POINTS
 from tickloom.functions.display import chart_title
-from tickloom.functions.times import each_interval, floor_to, utc_label
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.functions.times import each_interval, floor_div, floor_to, utc_label
 from tickloom.operators.revisions import Logs, current_values, union_all, with_symbol
 from tickloom.operators.timeline import Totals, totalled
-from tickloom.session import checkpointed
 
 SERIES_KEY = ("symbol", "metric", "interval_name")
 BUCKET_VALUES = ("avg_value", "max_value", "min_value")
@@ -21,9 +19,6 @@ BUCKET_VALUES = ("avg_value", "max_value", "min_value")
 # Partial results from which a bucket's mean, maximum and minimum follow.
 VALUE_TOTALS: Totals = {"total": F.sum, "counted": F.sum, "max_value": F.max, "min_value": F.min}
 
-# A history is long if it spans this many times what a chart can show.
-_LONG_HISTORY = 3
-
 
 def listed_symbols(log: DataFrame) -> DataFrame:
     """The symbols that have a bar in a log."""
@@ -108,40 +103,41 @@ def newest_points(buckets: DataFrame, points: int = SERIES_POINTS) -> DataFrame:
     return aged.where(F.col("age") <= points).select(*SERIES_KEY, "bucket_ms", point_no, *others)
 
 
-def recent_revisions(revisions: DataFrame, hours: int) -> DataFrame:
-    """At least the revisions in the newest non-empty ``hours`` of each symbol and metric.
+def filled_buckets(revisions: DataFrame, intervals: Iterable[str]) -> DataFrame:
+    """``(symbol, metric, bucket_ms)`` for the buckets of the widest interval that have a bar."""
+    bucket = floor_to("timestamp_ms", max(INTERVALS[name] for name in intervals))
+    return with_symbol(revisions).select("symbol", "metric", bucket.alias("bucket_ms")).distinct()
+
+
+def series_horizons(revisions: DataFrame, intervals: Iterable[str], points: int) -> DataFrame:
+    """Per symbol and metric, the ``first_ms`` and the ``days`` that its newest points can need.
 
-    No interval is wider than an hour, so they hold as many of the newest buckets of any series.
-    Finding them takes a scan of symbols and times, which pays only for a much longer history.
+    Wider buckets are made of narrower ones, so the widest interval reaches back the furthest.
     """
-    (span_ms,) = revisions.agg(F.max("timestamp_ms") - F.min("timestamp_ms")).first()
-    if (span_ms or 0) < _LONG_HISTORY * hours * HOUR_MS:
-        return revisions
-    key, hour = ["symbol", "metric"], floor_to("timestamp_ms", HOUR_MS).alias("hour_ms")
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("hour_ms")))
-    aged = revisions.select(*key, hour).distinct().withColumn("age", age)
-    horizons = checkpointed(aged.where(F.col("age") == hours))
-    in_reach = F.col("hour_ms").isNull() | (F.col("timestamp_ms") >= F.col("hour_ms"))
-    bounded = revisions.join(broadcast_if_small(horizons), key, "left")
-    return bounded.where(in_reach).select(*revisions.columns)
+    newest_first = Window.partitionBy("symbol", "metric").orderBy(F.desc("bucket_ms"))
+    aged = filled_buckets(revisions, intervals).withColumn("age", F.row_number().over(newest_first))
+    days = F.collect_set(floor_div("bucket_ms", DAY_MS)).alias("days")
+    shown = aged.where(F.col("age") <= points).groupBy("symbol", "metric")
+    return shown.agg(F.min("bucket_ms").alias("first_ms"), days)
+
+
+def recent_revisions(revisions: DataFrame, horizons: DataFrame) -> DataFrame:
+    """The revisions from their symbol's and metric's :func:`series_horizons` on."""
+    bounded = revisions.join(horizons, ["symbol", "metric"])
+    return bounded.where(F.col("timestamp_ms") >= F.col("first_ms")).select(*revisions.columns)
 
 
 def metric_series(
     revisions: DataFrame,
     intervals: Iterable[str] = CHART_INTERVALS,
-    symbol: str | None = None,
     points: int = SERIES_POINTS,
     all_revisions: bool = False,
 ) -> DataFrame:
-    """The newest points of every metric in ``revisions``, for one symbol or for all.
+    """The newest points of every symbol and metric in ``revisions``.
 
     Current bars are charted unless ``all_revisions`` is set. That adds a ``revisions`` count, and
     lets the partial totals of superseded revisions pull on the averages.
     """
-    if symbol is not None:
-        revisions = revisions.where(F.col("symbol") == symbol)
-    else:
-        revisions = recent_revisions(revisions, points)
     if all_revisions:
         return newest_points(rebucket_revisions(revisions, intervals), points)
     return newest_points(rebucket(current_values(revisions), intervals).drop("bars"), points)
@@ -150,8 +146,7 @@ def metric_series(
 def chart_points(series: DataFrame) -> DataFrame:
     """Series points with the title of their chart and a UTC time label."""
     return series.select(
-        "metric",
-        "interval_name",
+        *SERIES_KEY,
         "point_no",
         chart_title(*map(F.col, SERIES_KEY)).alias("title"),
         utc_label("bucket_ms").alias("time_label"),

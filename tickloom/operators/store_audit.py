@@ -15,8 +15,10 @@ from tickloom.operators.revisions import (
     VALUE_KEY,
     Logs,
     current_bars,
+    current_values,
     in_period,
     union_all,
+    with_bar_date,
     with_symbol,
 )
 from tickloom.operators.series import latest_timestamps
@@ -127,6 +129,22 @@ def _common_period(*times: DataFrame) -> tuple[int, int]:
     return (0, -BAR_WIDTH_MS) if None in firsts else (max(firsts), min(lasts))
 
 
+def retention_summary(before: DataFrame, history: DataFrame, recent: DataFrame) -> DataFrame:
+    """Where each symbol's and day's revisions went when old days were retired, and its bars now."""
+    counted = {"rows_before": before, "history_rows": history, "log_rows": recent}
+    parts = [rows.select(*VALUE_KEY, F.lit(1).alias(name)) for name, rows in counted.items()]
+    parts.append(current_values(history.unionByName(recent)).withColumn("bars", F.lit(1)))
+    deleted = F.count("rows_before") - F.count("history_rows") - F.count("log_rows")
+    days = with_bar_date(union_all(parts)).groupBy("metric", "symbol", "bar_date")
+    return days.agg(
+        F.count("history_rows").alias("history_rows"),
+        F.count("log_rows").alias("log_rows"),
+        deleted.alias("deleted_rows"),
+        F.count("bars").alias("bars"),
+        F.avg("value").alias("avg_value"),
+    )
+
+
 def revision_bias(revisions: DataFrame) -> DataFrame:
     """How many revisions each symbol has, and how far the superseded ones pull its average."""
     sums = totalled({"log_rows": F.sum, "total": F.sum, "counted": F.sum})

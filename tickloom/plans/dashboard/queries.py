@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import BAR_KEY, BOARD_INTERVALS, INTERVALS, PRICE, VOLUME, VWAP
+from tickloom.catalog import BAR_KEY, INTERVALS, PRICE, VOLUME, VWAP
+from tickloom.dashboard import Dashboard
 from tickloom.operators import changes, series
 from tickloom.operators.bars import trade_bars
 from tickloom.operators.messages import decode_trades, subscribed
@@ -16,6 +15,10 @@ from tickloom.operators.series_history import answer_series_requests
 from tickloom.sources.dataset import Dataset
 
 
+def _dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+    return Dashboard(Dataset(spark, data_dir).store)
+
+
 def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that can be charted."""
     return series.listed_symbols(Dataset(spark, data_dir).store.log(VOLUME))
@@ -23,25 +26,30 @@ def list_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored bar time of each metric."""
-    return series.latest_timestamps(Dataset(spark, data_dir).store.logs())
+    return _dashboard(spark, data_dir).all_latest()
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 buckets of current bars for every symbol, metric and chart interval."""
-    return series.metric_series(Dataset(spark, data_dir).store.revisions())
+    return _dashboard(spark, data_dir).all_series()
 
 
 def metric_series_all_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 100 buckets of every series, averaged over all stored revisions."""
-    return series.metric_series(Dataset(spark, data_dir).store.revisions(), all_revisions=True)
+    return _dashboard(spark, data_dir).all_series(all_revisions=True)
 
 
 def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titled, labelled points of every chart of the first listed symbol."""
-    store = Dataset(spark, data_dir).store
-    first_symbol = store.log(VOLUME).agg(F.min("symbol")).first()[0]
-    revisions = store.revisions().where(F.col("symbol") == first_symbol)
-    return series.chart_points(series.metric_series(revisions))
+    dashboard = _dashboard(spark, data_dir)
+    first_symbol = dashboard.store.log(VOLUME).agg(F.min("symbol")).first()[0]
+    return series.chart_points(dashboard.series_of(first_symbol)).drop("symbol")
+
+
+def chosen_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titled, labelled points and the last-updated time of every chart that was asked for."""
+    asked = Dataset(spark, data_dir).requests.read().where(F.col("route") == "data")
+    return _dashboard(spark, data_dir).charts(asked)
 
 
 def messages_to_vwap_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,31 +63,24 @@ def messages_to_vwap_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select("symbol", "bucket_ms", "point_no", *series.BUCKET_VALUES)
 
 
-def _changes(spark: SparkSession, data_dir: str, intervals: Sequence[str]) -> DataFrame:
-    store = Dataset(spark, data_dir).store
-    return changes.symbol_changes(store.revisions(PRICE), store.revisions(VOLUME), intervals)
-
-
 def symbol_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's change in price and volume for every interval, as of the newest bar."""
-    return _changes(spark, data_dir, list(INTERVALS))
+    return _dashboard(spark, data_dir).all_changes(list(INTERVALS))
 
 
 def symbol_changes_all_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes between each symbol's first and last stored row, superseded or not."""
-    store = Dataset(spark, data_dir).store
-    prices, volumes = store.revisions(PRICE), store.revisions(VOLUME)
-    return changes.symbol_changes(prices, volumes, list(INTERVALS), all_revisions=True)
+    return _dashboard(spark, data_dir).all_changes(list(INTERVALS), all_revisions=True)
 
 
 def change_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols ordered by price change, with formatted percentages and directions."""
-    return changes.change_board(_changes(spark, data_dir, BOARD_INTERVALS))
+    return changes.change_board(_dashboard(spark, data_dir).all_changes())
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's place among gainers and losers, by price and by volume."""
-    return changes.rank_movers(_changes(spark, data_dir, BOARD_INTERVALS))
+    return changes.rank_movers(_dashboard(spark, data_dir).all_changes())
 
 
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:

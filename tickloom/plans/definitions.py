@@ -24,5 +24,10 @@ def definition(plan: Callable) -> str:
     The SQL of this package's plans builds on shared views, which are put in front of it.
     """
     path = definition_path(plan)
-    views, query = (file.read_text(encoding="utf-8") for file in (_VIEWS, path))
-    return f"{views}SELECT * FROM (\n{query})" if _VIEWS.parent in path.parents else query
+    query = path.read_text(encoding="utf-8")
+    return with_views(query) if _VIEWS.parent in path.parents else query
+
+
+def with_views(query: str) -> str:
+    """``query`` with the shared views in front of it."""
+    return f"{_VIEWS.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"

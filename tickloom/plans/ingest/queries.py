@@ -33,10 +33,10 @@ def collect_feed_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe once the first delivery is in the topics, and account for what is then read."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "subscriber")
-    replay = Replay(data.topics.table.read(), "delivery_no", folder)
+    replay = Replay(data.topics.read(), "delivery_no", folder)
     replay.release(1)
     checkpoint = f"{folder}/progress"
-    messages = FolderTopics(spark, replay.inbox.path).subscribe(data.symbols.read(), checkpoint)
+    messages = FolderTopics.of(replay.inbox).subscribe(data.symbols.read(), checkpoint)
     job = StreamJob.to_log(partition_totals(messages), f"{folder}/totals", checkpoint)
     replay.release()
     job.catch_up()

@@ -79,7 +79,7 @@ def misrouted_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly load and its busiest ten seconds."""
-    return topic_audit.topic_throughput(Dataset(spark, data_dir).topics.table.read())
+    return topic_audit.topic_throughput(Dataset(spark, data_dir).topics.read())
 
 
 def store_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

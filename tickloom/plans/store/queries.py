@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.catalog import HOUR_MS
+from tickloom.catalog import HOUR_MS, METRICS
 from tickloom.jobs.backfill import (
     backfill_store,
     merge_archive_bars,
@@ -14,8 +14,10 @@ from tickloom.jobs.backfill import (
 )
 from tickloom.jobs.compaction import compact_store, compact_table
 from tickloom.jobs.rebucket import BucketTable
+from tickloom.jobs.retention import retire_old_days
 from tickloom.operators.bars import hourly_bars, trade_bars
-from tickloom.operators.revisions import current_bars
+from tickloom.operators.revisions import current_bars, metric_values
+from tickloom.operators.store_audit import retention_summary
 from tickloom.operators.trades import archive_trades
 from tickloom.session import scratch_folder
 from tickloom.sources.dataset import Dataset
@@ -23,7 +25,7 @@ from tickloom.sources.metric_store import MetricStore
 
 
 def trade_bars_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill all four metric tables with the archive's one-minute bars."""
+    """Fill all four metric tables with the archive's one-minute bars, and read them back."""
     store = MetricStore(spark, scratch_folder(spark, "backfill"))
     return backfill_store(Dataset(spark, data_dir).archive.read(), store)
 
@@ -45,6 +47,17 @@ def compact_bar_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def metric_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire all but the last two days of a copy of the logs, and account for every row."""
+    source = Dataset(spark, data_dir).store
+    store = MetricStore(spark, scratch_folder(spark, "retention"))
+    store.copy_from(source)
+    retire_old_days(store)
+    history = metric_values({metric: store.files(metric).history() for metric in METRICS})
+    recent = metric_values({metric: store.files(metric).recent() for metric in METRICS})
+    return retention_summary(source.revisions(), history, recent)
+
+
 def backfill_merge_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's bars into the stored current bars, noting what happened to each."""
     data, target = Dataset(spark, data_dir), value_table(spark, scratch_folder(spark, "merge"))

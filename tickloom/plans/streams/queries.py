@@ -22,29 +22,32 @@ from tickloom.catalog import (
     VWAP,
     Metric,
 )
+from tickloom.dashboard import Dashboard
 from tickloom.operators.bars import metric_rows
 from tickloom.operators.changes import CHANGE_COLUMNS
 from tickloom.operators.dedup import identified
 from tickloom.operators.membership import BloomFilter, IdBitmap
 from tickloom.operators.messages import decode_trades
-from tickloom.operators.revisions import VALUE_KEY, current_bars, newest_rows
+from tickloom.operators.revisions import VALUE_KEY, current_bars, newest_rows, union_all
+from tickloom.operators.series import BUCKET_VALUES, SERIES_KEY
 from tickloom.session import concurrently, scratch_folder
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.metric_store import MetricStore
+from tickloom.sources.metric_store import ConnectorStore, MetricStore
 from tickloom.sources.replay import Replay
 from tickloom.sources.topics import FolderTopics
 from tickloom.streaming.alerts import alerts_job, alerts_table, standing_alerts
 from tickloom.streaming.application import feed_to_changes, metrics_application
-from tickloom.streaming.bars import Windows, closed_bars_job, revisions_job
+from tickloom.streaming.bars import Windows, closed_bars_job, metrics_job, revisions_job
+from tickloom.streaming.handover import handover_job
 from tickloom.streaming.lateness import lateness_job, lateness_totals
-from tickloom.streaming.runner import run_live
 from tickloom.streaming.sightings import first_sightings_job
-from tickloom.streaming.stalls import activity_job, feed_stalls
+from tickloom.streaming.stalls import feed_stalls, stalls_job, stalls_table
 from tickloom.streaming.ticker import ticker_job
 from tickloom.streaming.upsert import current_values_job, current_values_table
 
 _TOTALS = ("trade_count", "total_trade_volume", "rolling_avg_price", "vwap")
 _LOG_PORTIONS = 3
+_LIVE_ARRIVALS = 3
 
 
 def _waiting_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +109,7 @@ def stream_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     replay = _replay(data)
     target, checkpoint = _target_and_checkpoint(spark, "restart")
-    store, topics = MetricStore(spark, target), FolderTopics(spark, replay.inbox.path)
+    store, topics = MetricStore(spark, target), FolderTopics.of(replay.inbox)
     for portions in (len(replay.waiting) // 2, None):
         (job,) = metrics_application(
             topics, data.symbols.read(), store.writer(checkpoint), checkpoint, "earliest"
@@ -119,19 +122,55 @@ def stream_live_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application with its live defaults, and list every revision that it appended.
 
     It subscribes after the first delivery, which it therefore skips, and runs on its 10-second
-    trigger. Live it would never end; here it is stopped once it has taken in the recording.
+    trigger. The other deliveries arrive while it runs, in three lots. Live it would never end;
+    here it is stopped once the last lot is committed.
     """
     data = Dataset(spark, data_dir)
     replay = _replay(data)
     target, checkpoint = _target_and_checkpoint(spark, "live")
-    store, topics = MetricStore(spark, target), FolderTopics(spark, replay.inbox.path)
+    store, topics = MetricStore(spark, target), FolderTopics.of(replay.inbox)
     replay.release(1)
     (job,) = metrics_application(topics, data.symbols.read(), store.writer(checkpoint), checkpoint)
-    replay.release()
-    run_live([job], until=lambda query: query.lastProgress is not None)
+    job.play_live(replay, _LIVE_ARRIVALS)
     return store.revisions().select(*VALUE_KEY, "batch_id", F.col("value").alias("metric_value"))
 
 
+def archive_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that the archive starts and the tracked topics carry on, with no trade counted in both."""
+    data = Dataset(spark, data_dir)
+    target, checkpoint = _target_and_checkpoint(spark, "handover")
+    store = MetricStore(spark, target)
+    trades = decode_trades(data.topics.subscribe(data.symbols.read(), checkpoint, "earliest"))
+    handover_job(data.archive.read(), trades, store, checkpoint).catch_up()
+    measures = ("rolling_avg_price", "price_range", "price_volatility", "vwap")
+    return current_bars(store.logs()).select(*BAR_KEY, "trade_count", VOLUME.value, *measures)
+
+
+def connector_store_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboard answers from a store of JSON files that two independent runs have written.
+
+    The first run gets only the earliest delivery. The second starts afresh and gets them all.
+    """
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "connector")
+    store = ConnectorStore(spark, "json", {"path": folder + "/{table}"})
+    (first_delivery,) = data.topics.read().agg(F.min("delivery_no")).first()
+    messages = data.topics.subscribe(data.symbols.read(), folder, "earliest")
+    for run, part in enumerate([messages.where(F.col("delivery_no") == first_delivery), messages]):
+        checkpoint = f"{folder}/run-{run}"
+        metrics_job(decode_trades(part), store.writer(checkpoint), checkpoint).catch_up()
+
+    dashboard = Dashboard(store)
+    answers = {
+        "symbols": dashboard.symbols(),
+        "latest": dashboard.all_latest().withColumnRenamed("timestamp_ms", "time_ms"),
+        "data": dashboard.all_series().withColumnRenamed("bucket_ms", "time_ms"),
+        "changes": dashboard.all_changes(),
+    }
+    routes = union_all(rows.withColumn("route", F.lit(route)) for route, rows in answers.items())
+    changes = ("price_change", "volume_change")
+    return routes.select("route", *SERIES_KEY, "time_ms", *BUCKET_VALUES, *changes)
+
+
 def feed_to_symbol_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage: from the feed through topics and stored bars to each symbol's changes."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "end-to-end")
@@ -233,7 +272,6 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than five minutes in which a topic got no message."""
-    messages = Dataset(spark, data_dir).topics.table.stream()
-    job = activity_job(messages, *_target_and_checkpoint(spark, "activity"))
-    job.catch_up()
-    return feed_stalls(job.output.read())
+    target, checkpoint = _target_and_checkpoint(spark, "stalls")
+    stalls_job(Dataset(spark, data_dir).topics.stream(), target, checkpoint).catch_up()
+    return feed_stalls(stalls_table(spark, target).read())

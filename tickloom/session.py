@@ -25,6 +25,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch can need more than the usual 100 classes, and would recompile them each time.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Payloads shrink so much in Parquet that a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import cached
 from tickloom.sources.files import Folder, OwnFolders
 from tickloom.sources.table import Table, column_names
 
@@ -35,15 +34,18 @@ class DayTable:
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._table.read_folders(self._current().values()).drop("version")
+        return self.read_days(["*"])
+
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of the days with these names; no other day is looked into."""
+        return self._table.read_folders(self.current_folders(days).values()).drop("version")
 
     def days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` fall in; no other day is scanned."""
-        current, wanted = self._current(), []
-        if current:
-            days = rows.select(F.col(self._day).cast("string")).fillna(_NO_DAY).distinct()
-            wanted = [current[day] for (day,) in days.collect() if day in current]
-        return self._table.read_folders(wanted).drop("version")
+        """The stored rows of the days that ``rows`` fall in."""
+        if not self._folder.values(self._day):
+            return self.read()
+        days = rows.select(F.col(self._day).cast("string")).fillna(_NO_DAY).distinct()
+        return self.read_days([day for (day,) in days.collect()])
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the days that they fall in; the others stay."""
@@ -53,24 +55,19 @@ class DayTable:
             if version == number:
                 self._own.add_version(day, path)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the rows with the same key and add the rest, rewriting only their days."""
-        with cached(rows.select(*self._columns)) as rows:
-            untouched = self.days_of(rows).join(rows, list(key), "left_anti")
-            self.replace_days(untouched.unionByName(rows))
-
     def superseded(self) -> list[str]:
         """The folders that no longer count, for whoever manages the storage to clear."""
-        current = self._current()
+        current = self.current_folders(["*"])
         return [path for _, day, path in self._versions() if path != current[day]]
 
-    def _current(self) -> dict[str, str]:
-        return {day: path for _, day, path in self._versions()}
+    def current_folders(self, days: Collection[str]) -> dict[str, str]:
+        """The folder that counts for each of the named days that has one."""
+        return {day: path for _, day, path in self._versions(days)}
 
-    def _versions(self) -> list[tuple[int, str, str]]:
-        """``(version, day, path)`` of every folder, oldest first."""
+    def _versions(self, days: Collection[str] = ("*",)) -> list[tuple[int, str, str]]:
+        """``(version, day, path)`` of every folder of those days, oldest first."""
         found = []
-        for path in self._folder.find(f"{self._day}=*/version=*"):
+        for path in self._folder.find(f"{self._day}={{{','.join(days)}}}/version=*"):
             day, version = (name.partition("=")[2] for name in path.split("/")[-2:])
             found.append((int(version), day, path))
         return sorted(found)

@@ -1,14 +1,14 @@
 """Folder operations on any file system that Spark can reach.
 
-PySpark has no API for these, so this module alone talks to Hadoop's ``FileSystem`` directly.
+PySpark has no API for these, so this module alone talks to the JVM directly.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 _WRITE_BYTES = 1 << 22
 
@@ -19,7 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = _java(spark, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
@@ -38,13 +38,20 @@ class Folder:
         """Whether the path lies in this machine's own file system."""
         return self._files.getUri().getScheme() == "file"
 
-    def size(self, max_files: int) -> int | None:
-        """The bytes of data at this path; ``None`` if it has subfolders or over ``max_files``."""
-        data = self if self.is_file() else self.child("[^._]*")
-        files = self._files.globStatus(data._path) or ()
-        if len(files) > max_files or any(file.isDirectory() for file in files):
-            return None
-        return sum(file.getLen() for file in files)
+    def partition(self, column: str, value: str) -> Folder:
+        """The folder in which Spark puts the rows that have this value in a partition column."""
+        names = _java(self._spark, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return self.child(names.getPartitionPathString(column, value))
+
+    def takes_files(self) -> bool:
+        """Whether this is a folder that may be written to, or can be made one."""
+        action = _java(self._spark, "org.apache.hadoop.fs.permission.FsAction").WRITE_EXECUTE
+        try:
+            self.create()
+            self._files.access(self._path, action)
+            return not self.is_file()
+        except Py4JJavaError:
+            return False
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -67,10 +74,23 @@ class Folder:
         finally:
             stream.close()
 
+    def read_file(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def find(self, pattern: str) -> list[str]:
         """The paths inside this folder that match a glob pattern."""
         matches = self._files.globStatus(self.child(pattern)._path)
-        return [status.getPath().toString() for status in matches or ()]
+        if not matches:
+            return []
+        # Joined in the JVM, as fetching the paths one by one takes a round trip each.
+        paths = _java(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = _java(self._spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return joined.split("\n")
 
     def values(self, name: str) -> list[str]:
         """The values of the children that are called ``name=value``."""
@@ -92,15 +112,51 @@ class Folder:
 
 
 class OwnFolders:
-    """Keeps a long run from piling up versions. It knows only the folders that this run made."""
+    """Keeps a long run from piling up folders. It can clear only those that this run made."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._made: dict[str, list[Folder]] = defaultdict(list)
+        self._made: set[str] = set()
+        self._versions: dict[str, list[str]] = {}
+
+    def add(self, path: str) -> None:
+        """Note a folder just made."""
+        self._made.add(path)
 
     def add_version(self, name: str, path: str) -> None:
         """Note a folder just made. Its predecessor stays for retries and readers; older ones go."""
-        versions = self._made[name]
-        versions.append(Folder(self._spark, path))
-        if len(versions) > 2:
-            versions.pop(0)._remove()
+        self.add(path)
+        versions = [*self._versions.get(name, ()), path]
+        self.clear(versions[:-2])
+        self._versions[name] = versions[-2:]
+
+    def clear(self, paths: Iterable[str]) -> None:
+        """Remove those of ``paths`` that were noted."""
+        for path in self._made.intersection(paths):
+            Folder(self._spark, path)._remove()
+            self._made.remove(path)
+
+
+def commit_files(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add Parquet files to a folder through Spark's streaming file sink, all or nothing.
+
+    Tasks write straight into the partitions' folders, and one entry in the sink's commit log makes
+    their files visible. Nothing is renamed, and Spark's readers consult the log instead of listing
+    the folders. ``writeStream`` would tie the folder to a single checkpoint, and could not go on
+    after a failed batch. The folder must have one writer at a time.
+    """
+    spark = rows.sparkSession
+    commits = Folder(spark, f"{path}/_spark_metadata")
+    if not commits.exists() and Folder(spark, path).find("[!._]*"):
+        raise ValueError(f"{path} holds files that a commit log would hide")
+    numbers = (int(name.rpartition("/")[2].partition(".")[0]) for name in commits.find("[0-9]*"))
+    scala = _java(spark, "org.apache.spark.api.python.PythonUtils")
+    parquet = _java(spark, "org.apache.spark.sql.execution.datasources.parquet.ParquetFileFormat")
+    sink = _java(spark, "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink")(
+        spark._jsparkSession, path, parquet(), scala.toSeq(list(partition_by)), scala.toScalaMap({})
+    )
+    sink.addBatch(max(numbers, default=-1) + 1, rows._jdf)
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

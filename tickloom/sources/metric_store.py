@@ -1,122 +1,228 @@
-"""The metric store: one append-only log of bar revisions per metric."""
+"""Metric stores: one append-only log of bar revisions per metric, in Parquet or elsewhere."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Container, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.catalog import BAR_KEY, DAY_MS, METRICS, Metric
+from tickloom.functions.times import day_number
+from tickloom.operators.bars import metric_rows
 from tickloom.operators.revisions import metric_values, with_bar_date
+from tickloom.session import concurrently
 from tickloom.sources.files import Folder
-from tickloom.sources.table import Table
+from tickloom.sources.metric_log import BACKFILL_RECORDS, MetricLog, log_schema
+from tickloom.sources.table import column_names
 
 MetricWriter = Callable[[Metric, DataFrame, int], None]
 """Stores one batch of one metric's bars. It may be called again with the same batch id."""
 
-_EPOCH = date(1970, 1, 1)
 
+class Store(ABC):
+    """The four logs. Every batch that touches a bar adds a revision of it."""
 
-def bar_schema(measures: Iterable[str]) -> str:
-    """The columns of bars with the given measures."""
-    typed = (f"{name} {'long' if name == 'trade_count' else 'double'}" for name in measures)
-    return ", ".join(["symbol string", "timestamp_ms long", *typed])
+    spark: SparkSession
+    since: date | None
+
+    @abstractmethod
+    def create(self) -> Store:
+        """Make all logs readable, as empty ones where nothing has been written yet."""
+
+    @abstractmethod
+    def log(self, metric: Metric) -> DataFrame:
+        """Every revision of one metric that the store holds."""
+
+    @abstractmethod
+    def write(self, metric: Metric, bars: DataFrame, batch_id: int) -> None:
+        """Store one batch of one metric's bars. Writing it again changes no current bar."""
+
+    @abstractmethod
+    def next_batch_id(self) -> int:
+        """The number after those of all stored batches; 0 if there is none."""
+
+    def days(self, *metrics: Metric) -> list[int]:
+        """The days that can be read on their own, newest first and counted from 1970."""
+        return []
+
+    def on_days(self, days: Container[int]) -> Store:
+        """The store for a reader who needs only ``days``. If it has none, all is still read."""
+        return self
+
+    def logs(self, metrics: Iterable[Metric] = METRICS) -> dict[Metric, DataFrame]:
+        """The logs of several metrics."""
+        return {metric: self.log(metric) for metric in metrics}
+
+    def revisions(self, *metrics: Metric) -> DataFrame:
+        """The charted value of every revision of the given metrics, by default of all four."""
+        return metric_values(self.logs(metrics or METRICS))
 
+    def writer(self, checkpoint: str) -> MetricWriter:
+        """The :data:`MetricWriter` for the stream with this checkpoint.
 
-def log_schema(metric: Metric) -> str:
-    """The columns of a metric's log. ``bar_date`` is null in logs that are not split by day."""
-    return (
-        f"record_id long, {bar_schema(metric.measures)}, metric string, written_ms long, "
-        "bar_date date, batch_id long"
-    )
+        Every new checkpoint counts batches from 0. They are stored under the numbers after those
+        that the store had when the stream first started, so its revisions are the newer ones.
+        """
+        self.create()
+        first = Folder(self.spark, checkpoint).settled_number("first_batch", self.next_batch_id)
+        return lambda metric, bars, batch_id: self.write(metric, bars, first + batch_id)
+
+    def _from_first_day(self, log: DataFrame) -> DataFrame:
+        if self.since is None:
+            return log
+        return log.where(F.col("timestamp_ms") >= day_number(self.since.isoformat()) * DAY_MS)
 
 
 @dataclass(frozen=True)
-class MetricStore:
-    """The four logs under one folder. Every batch that touches a bar adds a revision of it.
+class MetricStore(Store):
+    """Parquet logs under one folder, laid out as :mod:`tickloom.sources.metric_log` describes.
 
     Attributes:
-        since: The first UTC day whose bars are read. A live stream adds thousands of folders a
-            day, and those of earlier days are then not even listed.
+        since: The first UTC day whose bars are read.
+        only: If given, the only days that are read. Other days' folders are not even listed.
     """
 
     spark: SparkSession
     root: str
     since: date | None = None
+    only: Container[int] | None = None
 
-    def table(self, metric: Metric) -> Table:
-        """The table that holds a metric's log."""
-        path = f"{self.root}/{metric.table}_log.parquet"
-        return Table(self.spark, path, log_schema(metric), ("bar_date", "batch_id"))
+    def files(self, metric: Metric) -> MetricLog:
+        """A metric's log and history, on the days that are read."""
+        return MetricLog(self.spark, self.root, metric, self._reads)
 
     def create(self) -> MetricStore:
-        """Make all logs readable, as empty ones where nothing has been written yet."""
         for metric in METRICS:
-            self.table(metric).create()
+            self.files(metric).table.create()
         return self
 
     def log(self, metric: Metric) -> DataFrame:
-        """Every stored revision of one metric."""
-        table = self.table(metric)
-        if self.since is None:
-            return table.read()
-        if days := Folder(self.spark, table.path).values("bar_date"):
-            return table.read_partitions(day for day in days if day >= self.since.isoformat())
-        return table.read().where(F.col("timestamp_ms") >= (self.since - _EPOCH).days * DAY_MS)
+        files = self.files(metric)
+        if files.is_split():
+            return files.read()
+        return self._from_first_day(files.table.read().drop("part"))
 
-    def logs(self, metrics: Iterable[Metric] = METRICS) -> dict[Metric, DataFrame]:
-        """The logs of several metrics."""
-        return {metric: self.log(metric) for metric in metrics}
+    def write(self, metric: Metric, bars: DataFrame, batch_id: int) -> None:
+        self.files(metric).table.write_batch(_as_revisions(metric, bars, batch_id), batch_id)
 
-    def revisions(self, *metrics: Metric) -> DataFrame:
-        """The charted value of every revision of the given metrics, by default of all four."""
-        return metric_values(self.logs(metrics or METRICS))
+    def next_batch_id(self) -> int:
+        return max(MetricLog(self.spark, self.root, m).newest_batch() for m in METRICS) + 1
 
-    def follow(self) -> dict[Metric, DataFrame]:
-        """All logs as streams."""
-        return {metric: self.table(metric).stream() for metric in METRICS}
+    def days(self, *metrics: Metric) -> list[int]:
+        return sorted({d for m in metrics or METRICS for d in self.files(m).days()}, reverse=True)
 
-    def write(self, metric: Metric, bars: DataFrame, batch_id: int) -> None:
-        """Store one batch of one metric's bars. A batch written again adds no rows."""
-        revisions = with_bar_date(bars).withColumns(
-            {
-                "record_id": F.xxhash64(*BAR_KEY, F.lit(batch_id)),
-                "written_ms": F.lit(time.time_ns() // 1_000_000),
-            }
-        )
-        self.table(metric).write_batch(revisions, batch_id)
+    def on_days(self, days: Container[int]) -> MetricStore:
+        return replace(self, only=days)
 
-    def writer(self, checkpoint: str) -> MetricWriter:
-        """The :data:`MetricWriter` for the stream with this checkpoint.
+    def follow(self) -> dict[Metric, DataFrame]:
+        """Everything that is appended to the logs, as streams."""
+        return {metric: self.files(metric).table.stream().drop("part") for metric in METRICS}
 
-        Every new checkpoint counts batches from 0. They are stored under the numbers after those
-        that the store had when the stream first started, so no earlier batch is overwritten.
+    def backfill(self, bars: DataFrame) -> range:
+        """Store wide bars in place of earlier backfills of their period, and return its days.
+
+        They outrank all revisions stored so far, and yield to those of later batches.
         """
-        self.create()
-        first = Folder(self.spark, checkpoint).settled_number("first_batch", self._next_batch_id)
-        return lambda metric, bars, batch_id: self.write(metric, bars, first + batch_id)
+        batch_id = self.create().next_batch_id() - 1
 
-    def _next_batch_id(self) -> int:
-        if not Folder(self.spark, self.root).find("*_log.parquet/*"):
-            return 0
-        everything = MetricStore(self.spark, self.root).revisions()
-        return max(0, everything.agg(F.max("batch_id") + 1).first()[0] or 0)
+        def add(metric: Metric) -> range:
+            revisions = _as_revisions(metric, metric_rows(bars, metric), batch_id)
+            return MetricLog(self.spark, self.root, metric).add_backfill(revisions)
+
+        return concurrently(self.spark, add, METRICS)[0]
+
+    def copy_from(self, source: Store) -> None:
+        """Fill an empty store with all revisions of another one, unchanged."""
+
+        def copy(metric: Metric) -> None:
+            log = source.log(metric)
+            part = max(log.agg(F.max("batch_id")).first()[0] or 0, 0)
+            self.files(metric).table.create().write_batch(with_bar_date(log), part, regroup=True)
+
+        concurrently(self.spark, copy, METRICS)
 
+    def superseded(self) -> list[str]:
+        """The folders that no longer count, for whoever manages the storage to clear."""
+        return [path for metric in METRICS for path in self.files(metric).superseded()]
+
+    def _reads(self, day: int) -> bool:
+        from_since = self.since is None or day >= day_number(self.since.isoformat())
+        return from_since and (self.only is None or day in self.only)
+
+
+@dataclass(frozen=True)
+class ConnectorStore(Store):
+    """Logs behind any Spark connector that can append and read, such as a database's.
 
-def connector_writer(data_source: str, options: Mapping[str, str]) -> MetricWriter:
-    """A :data:`MetricWriter` that appends through any Spark connector, such as a database's.
+    A replayed batch is appended again. Its rows repeat the ids of the first attempt, so only
+    readers of all revisions notice.
 
-    ``{table}`` in an option value stands for the metric's table. A replayed batch is appended
-    again; its rows carry the same ``batch_id``, so readers of current bars are not affected.
+    Attributes:
+        options: The connector's options, in whose values ``{table}`` stands for a metric's table.
+        since: The first UTC day whose bars are read.
     """
 
-    def write(metric: Metric, bars: DataFrame, batch_id: int) -> None:
-        resolved = {key: value.replace("{table}", metric.table) for key, value in options.items()}
-        revisions = bars.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        revisions.write.format(data_source).options(**resolved).mode("append").save()
+    spark: SparkSession
+    data_source: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    since: date | None = None
+
+    def __post_init__(self) -> None:
+        if not any("{table}" in value for value in self.options.values()):
+            raise ValueError("one of the connector's options must name the table as {table}")
+
+    def create(self) -> ConnectorStore:
+        def append_nothing(metric: Metric) -> None:
+            self._append(metric, self.spark.createDataFrame([], log_schema(metric)).limit(0))
+
+        concurrently(self.spark, append_nothing, METRICS)
+        return self
+
+    def log(self, metric: Metric) -> DataFrame:
+        schema = StructType.fromDDL(log_schema(metric))
+        reader = self.spark.read.format(self.data_source).options(**self._options(metric))
+        # Files are told their schema. Databases know theirs, and some refuse to be told.
+        rows = (reader.schema(schema) if "path" in self.options else reader).load()
+        found = {name: F.col(name) for name in rows.columns}
+        typed = (found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+        return self._from_first_day(rows.select(*typed))
+
+    def write(self, metric: Metric, bars: DataFrame, batch_id: int) -> None:
+        self._append(metric, _as_revisions(metric, bars, batch_id))
+
+    def next_batch_id(self) -> int:
+        everything = replace(self, since=None).revisions()
+        return max(0, everything.agg(F.max("batch_id") + 1).first()[0] or 0)
+
+    def _append(self, metric: Metric, rows: DataFrame) -> None:
+        rows.write.format(self.data_source).options(**self._options(metric)).mode("append").save()
+
+    def _options(self, metric: Metric) -> dict[str, str]:
+        return {key: value.replace("{table}", metric.table) for key, value in self.options.items()}
+
+
+def open_store(
+    spark: SparkSession,
+    address: str,
+    options: Mapping[str, str] | None = None,
+    since: date | None = None,
+) -> Store:
+    """That connector's store for ``connector:NAME``, otherwise the Parquet store in that folder."""
+    if address.startswith("connector:"):
+        return ConnectorStore(spark, address.removeprefix("connector:"), options or {}, since)
+    return MetricStore(spark, address, since)
+
 
-    return write
+def _as_revisions(metric: Metric, bars: DataFrame, batch_id: int) -> DataFrame:
+    stamps = {
+        "batch_id": F.lit(batch_id).cast("long"),
+        "record_id": F.pmod(F.xxhash64(*BAR_KEY, F.lit(batch_id)), F.lit(BACKFILL_RECORDS)),
+        "written_ms": F.lit(time.time_ns() // 1_000_000),
+    }
+    return with_bar_date(bars).withColumns(stamps).select(*column_names(log_schema(metric)))

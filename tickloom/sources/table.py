@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import broadcast_if_small
+from tickloom.session import cached
 from tickloom.sources.files import Folder
 
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,14 +61,18 @@ class Table:
         """Where the rows with ``value`` in the first partition column lie."""
         return Folder(self.spark, f"{self.path}/{self.partition_by[0]}={value}")
 
-    def stream(self) -> DataFrame:
-        """The table's rows as a stream, followed by those of files that are added later."""
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The table's rows as a stream, followed by those of files that are added later.
+
+        A batch takes all files that are waiting, or the oldest of them up to ``batch_bytes``.
+        """
         path = self.path
         if Folder(self.spark, path).is_file():
             # File streams take folders and patterns only; this pattern matches just the file.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return self.spark.readStream.schema(self.schema).parquet(path)
+        limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+        return self.spark.readStream.schema(self.schema).options(**limit).parquet(path)
 
     def append(self, rows: DataFrame, regroup: bool = False) -> None:
         """Add rows. ``regroup`` shuffles them first, for input that is not in partition order."""
@@ -91,6 +100,12 @@ class Table:
         writer = self._writer(rows, regroup).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
+    def write_sized(self, rows: DataFrame, number: int) -> None:
+        """:meth:`write_batch`, in as few files as the rows need."""
+        with well_sized(rows, *self.partition_by[:-1]) as sized:
+            if sized is not None:
+                self.write_batch(sized, number)
+
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         rows = rows.select(*self.columns)
         if regroup:
@@ -99,6 +114,21 @@ class Table:
         return rows.write.partitionBy(*self.partition_by)
 
 
+@contextmanager
+def well_sized(rows: DataFrame, *order: str) -> Iterator[DataFrame | None]:
+    """``rows``, computed once, in a partition for each file that they fill; ``None`` for no rows.
+
+    A micro-batch has as many partitions as its stream's state, however few rows it holds, and
+    adaptive execution is off there. With ``order``, each partition holds one range of it.
+    """
+    with cached(rows):
+        files = math.ceil(rows.count() / ROWS_PER_FILE)
+        if not files:
+            yield None
+        else:
+            yield rows.repartitionByRange(files, *order) if order else rows.coalesce(files)
+
+
 def column_names(schema: str) -> list[str]:
     """The names in the schema of a :class:`Table`."""
     return [field.split()[0] for field in schema.split(",")]

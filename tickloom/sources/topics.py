@@ -5,20 +5,24 @@ Both kinds deliver the columns of ``MESSAGE_SCHEMA``, so jobs do not care which
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+import socket
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.messages import subscribed, topics_of
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, commit_files
 from tickloom.sources.table import Table
 
 MESSAGE_SCHEMA = (
     "partition_no int, offset_no long, broker_time timestamp, payload binary, "
-    "topic string, delivery_no int"
+    "delivery_no int, topic string"
 )
 
 Start = Literal["latest", "earliest"]
@@ -27,17 +31,23 @@ Start = Literal["latest", "earliest"]
 _ROW_BITS = 33
 _LOWEST_DELIVERY = -(1 << 31)
 
-# Spark does not cut files finer than the first size; the second is worth a task of decoding.
-_SCAN_TASK_BYTES = 4 << 20
-_DECODE_TASK_BYTES = 256 << 10
-_FEW_FILES = 3
+# The names that Kafka allows for a topic.
+_KAFKA_TOPIC = re.compile(r"[A-Za-z0-9._-]{1,249}")
+_CONNECT_SECONDS = 5
 
 
 class Topics(Protocol):
     """A set of topics to publish to and subscribe to."""
 
-    def publish(self, messages: DataFrame, delivery_no: int) -> None:
-        """Send one batch of ``(topic, payload)`` rows."""
+    def publish(self, messages: DataFrame, delivery_no: int | None) -> None:
+        """Send one delivery of ``(topic, payload)`` rows.
+
+        Without a number the rows are left over from earlier deliveries, which a ``delivery_no``
+        column names.
+        """
+
+    def refused(self, topics: Sequence[str]) -> list[str]:
+        """Those of ``topics`` that evidently cannot take messages now; all in an outage."""
 
     def next_delivery(self) -> int:
         """The number after that of the newest delivery; 0 if there is none."""
@@ -52,42 +62,68 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics as Parquet files, in one folder per topic and within it one per delivery."""
+    """Topics as Parquet files, in one folder per topic. Give them one publisher at a time.
+
+    Attributes:
+        batch_bytes: How much a subscriber reads in one batch; ``None`` for all that is waiting.
+        schema: The messages' columns, ending in the one that the folders are named by.
+    """
 
     spark: SparkSession
     path: str
+    batch_bytes: int | None = None
+    schema: str = MESSAGE_SCHEMA
+
+    @classmethod
+    def of(cls, table: Table) -> FolderTopics:
+        """The topics in a table of messages that is laid out otherwise, for reading."""
+        return cls(table.spark, table.path, schema=table.schema)
 
     @property
     def table(self) -> Table:
         """All messages of all topics."""
-        return Table(self.spark, self.path, MESSAGE_SCHEMA, ("topic", "delivery_no"))
+        return Table(self.spark, self.path, self.schema)
 
     def read(self) -> DataFrame:
-        """All messages, for decoding."""
-        return self._on_enough_tasks(self.table.read())
+        """All messages."""
+        return self.table.read()
 
     def stream(self) -> DataFrame:
-        """All messages and those that are added later as one stream, for decoding."""
-        return self._on_enough_tasks(self.table.stream())
+        """All messages and those that are added later as one stream."""
+        return self.table.stream(self.batch_bytes)
 
-    def publish(self, messages: DataFrame, delivery_no: int) -> None:
+    def publish(self, messages: DataFrame, delivery_no: int | None) -> None:
         """Add a delivery to the topics that do not hold it yet, so a retry repeats nothing."""
+        if delivery_no is not None:
+            messages = messages.withColumn("delivery_no", F.lit(delivery_no))
+        if delivery_no is None or not self._first_attempt(delivery_no):
+            messages = self._not_held(messages)
         place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
         # Each task is one partition of its topics; a busy topic is split over several tasks.
         logged = messages.hint("rebalance", "topic").withColumns(
             {
                 "partition_no": F.spark_partition_id(),
-                "offset_no": place + (delivery_no << _ROW_BITS),
+                "offset_no": place + F.shiftleft(F.col("delivery_no").cast("long"), _ROW_BITS),
                 "broker_time": F.current_timestamp(),
             }
         )
-        self.table.write_batch(logged, delivery_no)
+        commit_files(logged.select(*self.table.columns), self.path, ["topic"])
+
+    def refused(self, topics: Sequence[str]) -> list[str]:
+        """The topics whose folder cannot be made or written to."""
+        root = Folder(self.spark, self.path)
+        if not root.takes_files():
+            return list(topics)
+        return [topic for topic in topics if not root.partition("topic", topic).takes_files()]
 
     def next_delivery(self, if_empty: int = 0) -> int:
-        """See :meth:`Topics.next_delivery`."""
-        if Folder(self.spark, self.path).size(_FEW_FILES) == 0:
+        """See :meth:`Topics.next_delivery`. Only a recording has to be scanned for it."""
+        if begun := self._attempts.values("delivery"):
+            return max(map(int, begun)) + 1
+        root = Folder(self.spark, self.path)
+        if not root.is_file() and not root.find("[!._]*"):
             return if_empty
-        (newest,) = self.table.read().agg(F.max("delivery_no")).first()
+        (newest,) = self.read().agg(F.max("delivery_no")).first()
         return if_empty if newest is None else newest + 1
 
     def subscribe(self, symbols: DataFrame, checkpoint: str, start: Start = "latest") -> DataFrame:
@@ -100,16 +136,25 @@ class FolderTopics:
         )
         return messages.where(F.col("delivery_no") >= first)
 
-    def _on_enough_tasks(self, messages: DataFrame) -> DataFrame:
-        """Deal out a recording in so few small files that most cores would get none of it.
-
-        Payloads shrink so much in Parquet that a few megabytes take seconds to decode. Anything
-        larger is split well enough by the scan, and is not shuffled.
-        """
-        size = Folder(self.spark, self.path).size(_FEW_FILES) or 0
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _DECODE_TASK_BYTES)
-        scan_tasks = size // _SCAN_TASK_BYTES + 1
-        return messages.repartition(tasks) if tasks > 2 * scan_tasks else messages
+    @property
+    def _attempts(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/_attempts")
+
+    def _first_attempt(self, delivery_no: int) -> bool:
+        """Note that a delivery is being sent, and tell whether that is news."""
+        note = self._attempts.child(f"delivery={delivery_no}")
+        known = note.exists()
+        note.create()
+        return not known
+
+    def _not_held(self, messages: DataFrame) -> DataFrame:
+        """The messages whose topic lacks their delivery. Only their own topics are looked into."""
+        topics, first, last = messages.agg(
+            F.collect_set("topic"), F.min("delivery_no"), F.max("delivery_no")
+        ).first()
+        suspect = F.col("topic").isin(topics) & F.col("delivery_no").between(F.lit(first), F.lit(last))
+        held = self.table.create().read().where(suspect).select("topic", "delivery_no").distinct()
+        return messages.join(broadcast_if_small(held), held.columns, "left_anti")
 
 
 @dataclass(frozen=True)
@@ -125,11 +170,19 @@ class KafkaTopics:
     servers: str
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame, delivery_no: int) -> None:
+    def publish(self, messages: DataFrame, delivery_no: int | None) -> None:
         """Send a batch; Kafka assigns partitions and offsets itself."""
         records = messages.select("topic", F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._connection()).mode("append").save()
 
+    def refused(self, topics: Sequence[str]) -> list[str]:
+        """The topics whose names Kafka does not allow, or all if no broker answers."""
+        for server in self.servers.split(","):
+            host, _, port = server.strip().rpartition(":")
+            with suppress(OSError), socket.create_connection((host, port), _CONNECT_SECONDS):
+                return [topic for topic in topics if not _KAFKA_TOPIC.fullmatch(topic)]
+        return list(topics)
+
     def next_delivery(self) -> int:
         """Kafka does not keep the numbers of deliveries."""
         return 0
@@ -152,13 +205,16 @@ class KafkaTopics:
 
 
 def open_topics(
-    spark: SparkSession, address: str, settings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    address: str,
+    settings: Mapping[str, str] | None = None,
+    batch_bytes: int | None = None,
 ) -> Topics:
     """Kafka for ``kafka://host:port[,host:port]``, otherwise the topics in that folder."""
     if address.startswith("kafka://"):
         return KafkaTopics(spark, address.removeprefix("kafka://"), settings or {})
     Folder(spark, address).create()
-    return FolderTopics(spark, address)
+    return FolderTopics(spark, address, batch_bytes)
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tickloom.catalog import BAR_KEY, MINUTE_MS
 from tickloom.functions.display import direction
 from tickloom.functions.numbers import denoised, percent_change
-from tickloom.operators.revisions import with_bar_date
 from tickloom.operators.timeline import over_nearby_bars
 from tickloom.session import cached
-from tickloom.sources.day_table import DayTable
+from tickloom.sources.change_log import ChangeLog
+from tickloom.sources.files import Folder
 from tickloom.streaming.bars import MINUTE_BARS, Windows
 from tickloom.streaming.carried import CarriedTable
 from tickloom.streaming.runner import StreamJob
@@ -23,13 +23,13 @@ from tickloom.streaming.runner import StreamJob
 _RECENT_SCHEMA = "symbol string, timestamp_ms long, price double, raised boolean"
 _ALERT_SCHEMA = (
     "symbol string, timestamp_ms long, base_ms long, price_change double, raised boolean, "
-    "bar_date date"
+    "batch_id long"
 )
 
 
-def alerts_table(spark: SparkSession, path: str) -> DayTable:
+def alerts_table(spark: SparkSession, path: str) -> ChangeLog:
     """At most one alert per bar; read it with :func:`standing_alerts`."""
-    return DayTable(spark, path, _ALERT_SCHEMA)
+    return ChangeLog(spark, path, _ALERT_SCHEMA, _newest_verdicts)
 
 
 def alerts_job(
@@ -42,19 +42,22 @@ def alerts_job(
 ) -> StreamJob:
     """Keep the :func:`alerts_table` at ``target`` up to date.
 
-    Only open bars and their possible bases are carried from batch to batch.
+    A batch writes only the alerts that it changes, and carries only open bars and their possible
+    bases on to the next.
     """
     spark = trades.sparkSession
     alerts = alerts_table(spark, target)
+    first_batch = Folder(spark, checkpoint).settled_number("first_batch", alerts.next_batch)
     recent = CarriedTable(spark, f"{checkpoint}/recent_bars", _RECENT_SCHEMA)
     memory_ms = windows.lateness_ms + windows.width_ms + reach_ms
 
     def judge(revised: DataFrame, batch_id: int) -> None:
-        bars = _merged(recent.before(batch_id), revised)
+        number, bars = first_batch + batch_id, _merged(recent.before(batch_id), revised)
         with cached(_judged(bars, threshold_percent, reach_ms)) as judged:
+            # This reads the whole batch even in a retry, as the stream's state requires.
+            newest_ms = judged.agg(F.max("timestamp_ms")).first()[0] or 0
             changed = judged.where(F.col("affected") & (F.col("raised") | F.col("was_raised")))
-            alerts.upsert(with_bar_date(changed), BAR_KEY)
-            newest_ms = judged.agg(F.max("timestamp_ms")).scalar()
+            alerts.append(changed.withColumn("batch_id", F.lit(number).cast("long")), number)
             recent.save(judged.where(F.col("timestamp_ms") >= newest_ms - memory_ms), batch_id)
 
     prices = windows.aggregate(trades, [F.avg("price").alias("price")])
@@ -67,6 +70,11 @@ def standing_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.where("raised").select(*BAR_KEY, "base_ms", "price_change", move)
 
 
+def _newest_verdicts(changes: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*changes.columns), "batch_id").alias("newest")
+    return changes.groupBy(*BAR_KEY).agg(newest).select("newest.*")
+
+
 def _merged(carried: DataFrame, revised: DataFrame) -> DataFrame:
     both = revised.withColumns({"raised": F.lit(False), "revised": F.lit(True)}).unionByName(
         carried.withColumn("revised", F.lit(False))

@@ -24,8 +24,9 @@ from tickloom.catalog import (
 )
 from tickloom.functions.times import duration
 from tickloom.operators.bars import bar_measures, metric_rows, windowed_bars
-from tickloom.session import cached, concurrently
+from tickloom.session import concurrently
 from tickloom.sources.metric_store import MetricWriter
+from tickloom.sources.table import well_sized
 from tickloom.streaming.runner import StreamJob
 
 
@@ -77,19 +78,25 @@ def metrics_job(
     """
 
     def write_tables(bars: DataFrame, batch_id: int) -> None:
-        with cached(bars):
-            # Counting fills the cache, so the state is updated once and not once per table.
-            if bars.count():
-                concurrently(
-                    bars.sparkSession,
-                    lambda metric: write(metric, metric_rows(bars, metric), batch_id),
-                    metrics,
-                )
+        write_metrics(bars, write, batch_id, metrics)
 
     measures = bar_measures(name for metric in metrics for name in metric.measures)
     return StreamJob(windows.aggregate(trades, measures), write_tables, checkpoint)
 
 
+def write_metrics(
+    bars: DataFrame, write: MetricWriter, batch_id: int, metrics: Sequence[Metric] = METRICS
+) -> None:
+    """Write one batch of wide bars to the tables of ``metrics``, in as few files as they need."""
+    with well_sized(bars, "timestamp_ms", "symbol") as sized:
+        if sized is not None:
+            concurrently(
+                bars.sparkSession,
+                lambda metric: write(metric, metric_rows(sized, metric), batch_id),
+                metrics,
+            )
+
+
 def revisions_job(
     trades: DataFrame,
     target: str,

@@ -1,4 +1,4 @@
-"""State that a job carries from batch to batch as a table, where it can be joined with."""
+"""Small state that a job carries from batch to batch as a table, where it can be joined with."""
 
 from __future__ import annotations
 
@@ -26,5 +26,5 @@ class CarriedTable:
         """Store the state that ``batch_id`` ends with, unless an earlier attempt has done so."""
         folder = self._versions.partition(batch_id)
         if not folder.exists():
-            self._versions.write_batch(state, batch_id)
+            self._versions.write_sized(state, batch_id)
             self._own.add_version("state", folder.path)

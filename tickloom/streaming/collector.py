@@ -17,14 +17,29 @@ from tickloom.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
-# When this many separate groups of topics fail, the fault is taken for an outage of them all.
-_OUTAGE_GROUPS = 4
 
-
-def unsent_table(spark: SparkSession, checkpoint: str) -> Table:
+class Unsent:
     """The messages that the collector with this checkpoint could not publish."""
-    schema = "topic string, payload binary, delivery_no int"
-    return Table(spark, f"{checkpoint}/unsent", schema, ("delivery_no",)).create()
+
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        kept = "topic string, payload binary, delivery_no int"
+        self._kept = Table(spark, f"{checkpoint}/unsent", kept, ("delivery_no",)).create()
+        self._resent = Table(spark, f"{checkpoint}/resent", "topic string, through int").create()
+
+    def read(self) -> DataFrame:
+        """The messages that are still waiting."""
+        resent = self._resent.read().groupBy("topic").agg(F.max("through").alias("through"))
+        waiting = F.isnull("through") | (F.col("delivery_no") > F.col("through"))
+        return self._kept.read().join(resent, "topic", "left").where(waiting).drop("through")
+
+    def keep(self, messages: DataFrame, delivery_no: int) -> None:
+        """Add the part of a delivery that failed."""
+        self._kept.write_sized(messages, delivery_no)
+
+    def mark_sent(self, messages: DataFrame) -> None:
+        """Note that these topics have got all their waiting messages up to the given ones."""
+        newest = messages.groupBy("topic").agg(F.max("delivery_no").alias("through"))
+        self._resent.append(newest, regroup=True)
 
 
 def collector_job(
@@ -32,61 +47,70 @@ def collector_job(
 ) -> StreamJob:
     """Publish every feed row of a tracked symbol, unchecked and unchanged.
 
-    A failed send stops neither the job nor the other topics. It is logged, and its messages are
-    kept in :func:`unsent_table` for :func:`resend_job`.
+    A failed send stops neither the job nor any other topic, however many topics fail. It is
+    logged, and its messages are kept as :class:`Unsent` for :func:`resend`.
     """
     spark = feed.sparkSession
-    unsent = unsent_table(spark, checkpoint)
+    unsent = Unsent(spark, checkpoint)
     # A new checkpoint counts batches from 0, but must not reuse the numbers of earlier deliveries.
     first = Folder(spark, checkpoint).settled_number("first_delivery", topics.next_delivery)
+    failed: list[str] = []
 
     def publish(messages: DataFrame, batch_id: int) -> None:
         delivery_no = first + batch_id
-        if _sent(topics, messages, delivery_no):
-            return
-        with cached(messages):
-            if failed := _failing_topics(topics, messages, delivery_no):
-                unsent.write_batch(messages.where(F.col("topic").isin(failed)), delivery_no)
-                log.error("delivery %d: kept the messages for %s", delivery_no, failed)
+        failed[:] = _send(topics, messages, delivery_no, suspects=failed)
+        if failed:
+            unsent.keep(messages.where(F.col("topic").isin(failed)), delivery_no)
+            log.error("delivery %d: kept the messages for %s", delivery_no, failed)
 
     return StreamJob(encode_trades(tracked(feed, symbols)), publish, checkpoint)
 
 
-def resend_job(spark: SparkSession, topics: Topics, checkpoint: str) -> StreamJob:
-    """Publish what the collector with this checkpoint kept, under its original delivery numbers.
+def resend(spark: SparkSession, topics: Topics, checkpoint: str) -> list[str]:
+    """Publish what the collector with this checkpoint kept, and return the topics that still fail.
 
-    Here a failed send ends the job, and the next run tries it again.
+    All messages go out together under their original delivery numbers, and those of failing
+    topics wait for the next run.
     """
-
-    def publish(unsent: DataFrame, _: int) -> None:
-        for (delivery_no,) in sorted(unsent.select("delivery_no").distinct().collect()):
-            delivery = unsent.where(F.col("delivery_no") == delivery_no)
-            topics.publish(delivery.drop("delivery_no"), delivery_no)
-
-    return StreamJob(unsent_table(spark, checkpoint).stream(), publish, f"{checkpoint}/resent")
-
-
-def _sent(topics: Topics, messages: DataFrame, delivery_no: int) -> bool:
-    try:
-        topics.publish(messages, delivery_no)
-    except Exception as error:
-        log.warning("delivery %d: a send failed: %.500s", delivery_no, error)
-        return False
-    return True
-
-
-def _failing_topics(topics: Topics, messages: DataFrame, delivery_no: int) -> list[str]:
-    """Send to ever smaller groups of topics, and return the topics that still fail.
-
-    There is at most one topic per tracked symbol, so their names can be listed.
+    unsent = Unsent(spark, checkpoint)
+    waiting = unsent.read()
+    failed = _send(topics, waiting, None, suspects=[])
+    unsent.mark_sent(waiting.where(~F.col("topic").isin(failed)))
+    if failed:
+        log.error("still keeping the messages for %s", failed)
+    return failed
+
+
+def _send(
+    topics: Topics, messages: DataFrame, delivery_no: int | None, suspects: list[str]
+) -> list[str]:
+    """Publish to every topic that takes its messages, and return the others.
+
+    After a failure the target is asked which topics it refuses, which in an outage is all of them.
+    Faults that it does not reveal are found by sending to ever smaller groups. There is at most
+    one topic per tracked symbol, so their names can be listed.
     """
 
-    def fails(group: list[str]) -> bool:
-        return not _sent(topics, messages.where(F.col("topic").isin(group)), delivery_no)
-
-    groups = [sorted(topic for (topic,) in messages.select("topic").distinct().collect())]
-    while True:
-        halves = (half for group in groups for half in (group[::2], group[1::2]) if half)
-        groups = list(filter(fails, halves))
-        if len(groups) >= _OUTAGE_GROUPS or all(len(group) == 1 for group in groups):
-            return sorted(topic for group in groups for topic in group)
+    def sent(rows: DataFrame) -> bool:
+        try:
+            topics.publish(rows, delivery_no)
+        except Exception as error:
+            log.warning("a send failed: %.500s", error)
+            return False
+        return True
+
+    def failing_among(group: list[str]) -> list[str]:
+        refused = topics.refused(group) if len(group) > 1 else group
+        rest = sorted(set(group) - set(refused))
+        for part in [rest] if refused else [rest[::2], rest[1::2]]:
+            if part and not sent(messages.where(F.col("topic").isin(part))):
+                refused = refused + failing_among(part)
+        return refused
+
+    withheld = topics.refused(suspects) if suspects else []
+    others = ~F.col("topic").isin(withheld)
+    if sent(messages.where(others)):
+        return withheld
+    with cached(messages):
+        names = [topic for (topic,) in messages.where(others).select("topic").distinct().collect()]
+        return sorted(withheld + failing_among(names))

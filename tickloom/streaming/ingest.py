@@ -44,7 +44,7 @@ def ingest_job(
             trades.write_batch(with_trade_date(accepted(rows)), batch_id)
             as_sent = {"price": F.col("price_text"), "quantity": F.col("quantity_text")}
             rejected = rows.where(F.col("reason").isNotNull()).withColumns(as_sent)
-            rejects.write_batch(rejected, batch_id)
+            rejects.write_sized(rejected, batch_id)
 
     reason = F.when(F.col("bad_line").isNotNull(), "malformed").otherwise(F.col("reason"))
     inspected = inspect_feed(landed_feed(spark, source)).withColumn("reason", reason)

@@ -40,7 +40,7 @@ class _Ledger:
             F.max("trade_time_ms").alias("newest_ms"),
         )
         too_late = F.col("timestamp_ms") + self._width_ms <= cutoff_ms
-        self._shares.write_batch(shares.withColumn("too_late", too_late), batch_id)
+        self._shares.write_sized(shares.withColumn("too_late", too_late), batch_id)
 
     def _newest_trade_before(self, batch_id: int) -> int:
         """Go on from the last batch; only after a restart is the whole log read."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.catalog import TRIGGER_MS
 from tickloom.functions.times import duration
-from tickloom.session import configured, on_one_machine
+from tickloom.session import configured
 from tickloom.sources.files import Folder
 from tickloom.sources.replay import Replay
 from tickloom.sources.table import Table, batch_log, ddl
@@ -25,9 +26,9 @@ OutputMode = Literal["update", "append"]
 # aggregations can be chained. Without that, a new watermark applies from the very next batch.
 _CHAINED_AGGREGATIONS = "spark.sql.streaming.statefulOperator.allowMultiple"
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LOG_STATE_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _CHECKPOINT_FILES = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -63,7 +64,7 @@ class StreamJob:
     ) -> StreamJob:
         """A job that appends each batch to a log at ``target`` and never changes what is there."""
         log = batch_log(rows.sparkSession, target, ddl(rows))
-        return cls(rows, log.write_batch, checkpoint, log, mode)
+        return cls(rows, log.write_sized, checkpoint, log, mode)
 
     def start(self, trigger_ms: int = TRIGGER_MS) -> StreamingQuery:
         """Run a batch every ``trigger_ms`` in the background, until the query is stopped."""
@@ -99,6 +100,29 @@ class StreamJob:
             query.processAllAvailable()
         return query
 
+    def play_live(self, replay: Replay, arrivals: int, trigger_ms: int = TRIGGER_MS) -> None:
+        """Run on the live trigger while the rest of a replay comes in ``arrivals`` lots.
+
+        Something must be waiting at the start. A lot then arrives after each batch, and the job is
+        stopped once the batch with the last of them is committed.
+        """
+        portions = math.ceil(len(replay.waiting) / arrivals)
+        last_batch = math.inf
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            nonlocal last_batch
+            self.handle(batch, batch_id)
+            if not replay.waiting:
+                last_batch = batch_id
+            replay.release(portions)
+
+        def finished(query: StreamingQuery) -> bool:
+            return last_batch < math.inf and commits.child(str(last_batch)).exists()
+
+        commits = Folder(self.rows.sparkSession, f"{self.checkpoint}/commits")
+        if portions:
+            run_live([replace(self, handle=handle)], trigger_ms, until=finished)
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         self._check_output_is_ours()
         writer = self.rows.writeStream.outputMode(self.mode).foreachBatch(self.handle)
@@ -116,16 +140,16 @@ class StreamJob:
 
     def _settings(self) -> dict[str, str]:
         spark = self.rows.sparkSession
-        settings = {_CHAINED_AGGREGATIONS: "false", _IDLE_BATCHES: str(self.mode == "append")}
-        if on_one_machine(spark) and Folder(spark, self.checkpoint).is_local():
-            # Every state partition writes files in every batch, so more than one per core only
-            # costs time. So do Spark's usual renames, which start processes on a local disk.
-            cores = spark.sparkContext.defaultParallelism
-            settings[_STATE_PARTITIONS] = str(min(int(spark.conf.get(_STATE_PARTITIONS)), cores))
-            settings[_CHECKPOINT_FILES] = spark.conf.get(_CHECKPOINT_FILES, _PLAIN_RENAMES)
-        else:
+        settings = {
+            _CHAINED_AGGREGATIONS: "false",
+            _IDLE_BATCHES: str(self.mode == "append"),
             # Catching up on a long backlog opens more bars at once than would fit on the heap.
-            settings[_STATE_STORE] = spark.conf.get(_STATE_STORE, _ON_DISK_STATE)
+            _STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK_STATE),
+            _LOG_STATE_CHANGES: spark.conf.get(_LOG_STATE_CHANGES, "true"),
+        }
+        if Folder(spark, self.checkpoint).is_local():
+            # On a mounted disk Spark's usual renames start a process for every file.
+            settings[_CHECKPOINT_FILES] = spark.conf.get(_CHECKPOINT_FILES, _PLAIN_RENAMES)
         return settings
 
 

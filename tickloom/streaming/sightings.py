@@ -15,8 +15,8 @@ from tickloom.catalog import ARRIVAL_ORDER
 from tickloom.operators.dedup import first_copies, identified, unidentified
 from tickloom.operators.membership import TradeMemory, unseen
 from tickloom.session import cached
+from tickloom.sources.change_log import ChangeLog
 from tickloom.sources.table import batch_log, ddl
-from tickloom.streaming.carried import CarriedTable
 from tickloom.streaming.runner import StreamJob
 
 
@@ -30,17 +30,17 @@ def first_sightings_job(
     """Append the first copy of each trade to a table, which other jobs can follow as a stream.
 
     Trades without an id all pass. Repeats are recognised across batches and restarts, exactly or
-    approximately as ``memory`` provides.
+    approximately as ``memory`` provides. A batch writes only the words of it that it changes.
     """
     spark = trades.sparkSession
     passed = batch_log(spark, target, ddl(trades))
-    summaries = CarriedTable(spark, f"{checkpoint}/seen", memory.schema)
+    summary = ChangeLog(spark, f"{checkpoint}/seen", memory.schema, memory.merged)
 
     def sift(batch: DataFrame, batch_id: int) -> None:
-        known = memory.holding(summaries.before(batch_id))
+        known = memory.holding(summary.changes_before(batch_id), in_pieces=True)
         with cached(batch):
             new = unseen(first_copies(batch, order), known).drop("copies")
-            passed.write_batch(new.unionByName(unidentified(batch)), batch_id)
-        summaries.save(known.add(identified(passed.read_partitions([batch_id]))), batch_id)
+            passed.write_sized(new.unionByName(unidentified(batch)), batch_id)
+        summary.append(known.changes(identified(passed.read_partitions([batch_id]))), batch_id)
 
     return StreamJob(trades, sift, checkpoint, passed)

@@ -1,50 +1,92 @@
 """Watch topics for stalls: stretches in which they got no message.
 
-Each batch logs when every topic's first and last message arrived within each slot of time. A slot
-is as long as the longest tolerated silence, so stalls can lie only between slots. They are derived
-from the whole log, which finds those that span batches and lets a straggler split one.
+A batch is reduced to the first and last message in each slot of time. A slot is as long as the
+longest tolerated silence, so stalls can lie only between slots. The slots are laid over what is
+known of their topics: when each began and last spoke, and the stalls that end after the batch's
+oldest message. That finds stalls that span batches, and lets a straggler split one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.catalog import DAY_MS, MINUTE_MS
+from tickloom.catalog import MINUTE_MS
 from tickloom.functions.times import floor_to
-from tickloom.operators.gaps import gaps_between
-from tickloom.sources.table import batch_log
+from tickloom.session import cached
+from tickloom.sources.change_log import ChangeLog
+from tickloom.sources.files import Folder
+from tickloom.streaming.carried import CarriedTable
 from tickloom.streaming.runner import StreamJob
 
 STALL_MS = 5 * MINUTE_MS
 
+_STALL_KEY = ("topic", "last_ms", "resumed_ms")
 
-def activity_job(
+
+def stalls_table(spark: SparkSession, path: str) -> ChangeLog:
+    """Every stall that was found; read it with :func:`feed_stalls`."""
+    schema = "topic string, last_ms long, resumed_ms long, withdrawn boolean"
+    return ChangeLog(spark, path, schema, _merged)
+
+
+def stalls_job(
     messages: DataFrame, target: str, checkpoint: str, stall_ms: int = STALL_MS
 ) -> StreamJob:
-    """Log each topic's activity finely enough to find silences longer than ``stall_ms``."""
-    activity = batch_log(messages.sparkSession, target, "topic string, first long, last long")
+    """Add each silence longer than ``stall_ms`` to a :func:`stalls_table` as soon as it ends."""
+    spark = messages.sparkSession
+    stalls = stalls_table(spark, target)
+    first_batch = Folder(spark, checkpoint).settled_number("first_batch", stalls.next_batch)
+    extents = CarriedTable(spark, f"{checkpoint}/extents", "topic string, first long, last long")
 
-    def record(instants: DataFrame, batch_id: int) -> None:
-        activity.write_batch(_slots(instants, stall_ms), batch_id)
+    def watch(instants: DataFrame, batch_id: int) -> None:
+        number, before = first_batch + batch_id, extents.before(batch_id)
+        with cached(_spans(instants.groupBy("topic", floor_to("first", stall_ms)))) as slots:
+            (oldest_ms,) = slots.agg(F.min("first")).first()
+            in_reach = stalls.changes_before(number).where(F.col("resumed_ms") > F.lit(oldest_ms))
+            known = feed_stalls(_merged(in_reach)).select(*_STALL_KEY)
+            found = _silences(_active_spans(before, known).unionByName(slots), stall_ms)
+            stalls.append(_differences(known, found), number)
+            extents.save(_spans(before.unionByName(slots).groupBy("topic")), batch_id)
 
     logged_ms = F.unix_millis("broker_time")
     instants = messages.select("topic", logged_ms.alias("first"), logged_ms.alias("last"))
-    return StreamJob(instants, record, checkpoint, activity)
+    return StreamJob(instants, watch, checkpoint)
+
+
+def feed_stalls(stalls: DataFrame) -> DataFrame:
+    """The stalls in the job's table that no straggler has split since."""
+    length = (F.col("resumed_ms") - F.col("last_ms")).alias("stall_ms")
+    return stalls.where(~F.col("withdrawn")).select(*_STALL_KEY, length)
+
+
+def _merged(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_STALL_KEY).agg(F.bool_or("withdrawn").alias("withdrawn"))
+
+
+def _spans(groups: GroupedData) -> DataFrame:
+    spans = groups.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return spans.select("topic", "first", "last")
+
+
+def _active_spans(extents: DataFrame, stalls: DataFrame) -> DataFrame:
+    """Each topic's extent with the stalls cut out of it."""
+    never = F.lit(None)
+    outside = F.stack(F.lit(2), never, "first", "last", never).alias("last_ms", "resumed_ms")
+    silences = stalls.unionByName(extents.select("topic", outside))
+    until = F.lead("last_ms").over(Window.partitionBy("topic").orderBy("last_ms"))
+    return silences.select("topic", F.col("resumed_ms").alias("first"), until.alias("last")).dropna()
 
 
-def feed_stalls(activity: DataFrame, stall_ms: int = STALL_MS) -> DataFrame:
-    """The silences longer than ``stall_ms``, which must be what the log was written with."""
-    gaps = gaps_between(_slots(activity, stall_ms), "topic", [DAY_MS.bit_length()])
-    stalls = gaps.select(
-        "topic",
-        F.col("before").alias("last_ms"),
-        F.col("after").alias("resumed_ms"),
-        (F.col("after") - F.col("before")).alias("stall_ms"),
-    )
-    return stalls.where(F.col("stall_ms") > stall_ms)
+def _silences(spans: DataFrame, stall_ms: int) -> DataFrame:
+    """The long gaps between spans that may overlap. However busy, a topic has few per slot."""
+    earlier = Window.partitionBy("topic").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = spans.select("topic", F.max("last").over(earlier), "first").toDF(*_STALL_KEY)
+    return gaps.where(F.col("resumed_ms") - F.col("last_ms") > stall_ms)
 
 
-def _slots(spans: DataFrame, slot_ms: int) -> DataFrame:
-    slots = spans.groupBy("topic", floor_to("first", slot_ms).alias("slot_ms"))
-    return slots.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("slot_ms")
+def _differences(known: DataFrame, found: DataFrame) -> DataFrame:
+    """The stalls that are new, and as ``withdrawn`` those that were not found again."""
+    both = known.withColumn("old", F.lit(True)).union(found.withColumn("old", F.lit(False)))
+    sides = both.groupBy(*_STALL_KEY).agg(F.max("old").alias("withdrawn"), F.count("*").alias("n"))
+    return sides.where(F.col("n") == 1)

@@ -4,32 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.revisions import Logs, current_revisions, metric_values, with_bar_date
-from tickloom.sources.day_table import DayTable
+from tickloom.operators.revisions import Logs, current_revisions, metric_values
+from tickloom.sources.change_log import ChangeLog
+from tickloom.sources.files import Folder
 from tickloom.streaming.runner import StreamJob
 
 _CURRENT_SCHEMA = (
-    "metric string, symbol string, timestamp_ms long, value double, batch_id long, "
-    "record_id long, bar_date date"
+    "metric string, symbol string, timestamp_ms long, value double, batch_id long, record_id long"
 )
 
 
-def current_values_table(spark: SparkSession, path: str) -> DayTable:
+def current_values_table(spark: SparkSession, path: str) -> ChangeLog:
     """The current value of each metric's bars, with the ids of the revision that gave it."""
-    return DayTable(spark, path, _CURRENT_SCHEMA)
+    return ChangeLog(spark, path, _CURRENT_SCHEMA, current_revisions)
 
 
 def current_values_job(logs: Logs, target: str, checkpoint: str) -> StreamJob:
-    """Upsert streams of the logs, rewriting only the days that a batch touches.
+    """Upsert streams of the logs. A batch writes only the bars that it touches.
 
     Stored and incoming rows compete by their revision ids. A stale or replayed revision therefore
     changes nothing, and the order in which revisions arrive does not matter.
     """
-    revisions = with_bar_date(metric_values(logs)).drop("written_ms")
-    current = current_values_table(revisions.sparkSession, target)
+    revisions = metric_values(logs)
+    spark = revisions.sparkSession
+    current = current_values_table(spark, target)
+    first_batch = Folder(spark, checkpoint).settled_number("first_batch", current.next_batch)
 
-    def upsert(incoming: DataFrame, _: int) -> None:
-        contenders = current.days_of(incoming).unionByName(incoming)
-        current.replace_days(with_bar_date(current_revisions(contenders)))
+    def upsert(incoming: DataFrame, batch_id: int) -> None:
+        current.append(current_revisions(incoming), first_batch + batch_id)
 
     return StreamJob(revisions, upsert, checkpoint)
