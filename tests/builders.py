@@ -95,7 +95,8 @@ def revisions(spark: SparkSession, rows: Iterable[Sequence], metric: Metric = PR
 def write_batch(store: Store, metric: Metric, batch_id: int, rows: Iterable[Sequence]) -> None:
     """Store ``(symbol, minutes after T0, value)``, with that value for each of the measures."""
     bars = frame(store.spark, "symbol string, start long, value double", rows).coalesce(1)
-    measures = dict.fromkeys(metric.measures, F.col("value")) | {"trade_count": F.lit(1).cast("long")}
+    measures = dict.fromkeys(metric.measures, F.col("value"))
+    measures["trade_count"] = F.lit(1).cast("long")
     keys = {"timestamp_ms": T0 + F.col("start") * MINUTE_MS, "metric": F.lit(metric.tag)}
     store.write(metric, bars.withColumns(measures | keys), batch_id)
 

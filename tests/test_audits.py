@@ -105,7 +105,10 @@ def test_counts_are_reconciled_over_the_minutes_that_both_sides_cover(spark):
 def test_revision_bias_counts_repeated_writes_and_lets_a_null_revision_win(spark):
     log = [("A", 0, 1, 0), ("A", 0, 8, 1), ("A", 0, 5, 1), ("A", 1, 2, 0), ("A", 1, None, 1)]
     bias = store_audit.revision_bias(revisions(spark, [*log, ("B", 0, None), (None, 0, 1)]))
-    assert rows_of(bias) == [("price", "A", 5, 2, 1, 3, 4, 5), ("price", "B", 1, 1, 0, 1, None, None)]
+    assert rows_of(bias) == [
+        ("price", "A", 5, 2, 1, 3, 4, 5),
+        ("price", "B", 1, 1, 0, 1, None, None),
+    ]
 
 
 def test_each_rule_for_contradictions_catches_its_own_case(spark):

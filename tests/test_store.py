@@ -64,7 +64,8 @@ def test_a_series_reads_back_only_as_far_as_its_symbol_needs(long_store):
 def test_all_series_read_values_only_from_the_days_that_they_show(long_store):
     series = Dashboard(long_store).all_series()
     assert rows_of(series) == rows_of(metric_series(long_store.revisions()))
-    assert days_read(series) == [f"01-0{n}" for n in range(2, 7)] + [f"02-{n}" for n in range(25, 30)]
+    january = [f"01-0{day}" for day in range(2, 7)]
+    assert days_read(series) == january + [f"02-{day}" for day in range(25, 30)]
 
 
 def test_chosen_charts_are_labelled_like_a_single_one(spark, long_store):
@@ -104,7 +105,8 @@ def test_only_a_newer_revision_wins_against_a_retired_bar(spark, folder):
     retire_old_days(store)
     write_batch(store, PRICE, 6, [("A", 0, 2)])
     write_batch(store, PRICE, 4, [("B", 0, 3), ("C", 0, 4)])
-    expected = [("A", minute(0), 2), ("A", minute(9 * DAY), 1), ("B", minute(0), 1), ("C", minute(0), 4)]
+    expected = [("A", minute(0), 2), ("A", minute(9 * DAY), 1)]
+    expected += [("B", minute(0), 1), ("C", minute(0), 4)]
     assert prices(store) == expected
     retire_old_days(store)
     assert prices(store) == expected and store.log(PRICE).count() == 4
@@ -120,7 +122,8 @@ def test_a_backfill_replaces_an_earlier_one_that_has_been_retired(spark, folder)
 
 
 def test_a_connector_gives_the_same_answers_as_parquet_across_runs(spark, folder):
-    stores = MetricStore(spark, folder), ConnectorStore(spark, "json", {"path": folder + "/{table}"})
+    documents = ConnectorStore(spark, "json", {"path": folder + "/{table}"})
+    stores = MetricStore(spark, folder), documents
     first = [payload(price=1), payload("BBB", -DAY_MS, 4)]
     second = [payload(price=2), payload(ms=MINUTE_MS, price=3)]
     for run, bodies in enumerate([first, second]):

@@ -49,15 +49,19 @@ def test_a_small_batch_writes_only_its_own_words_of_a_large_memory(spark, folder
     history = [payload(trade_id=64 * number) for number in range(2_000)]
     replay, trades = replayed(spark, folder, history, [payload(trade_id=64), payload(trade_id=65)])
     first_sightings_job(trades, memory, *places(folder)).play(replay)
-    written = dict(spark.read.parquet(f"{folder}/checkpoint/seen").groupBy("part").count().collect())
+    words = spark.read.parquet(f"{folder}/checkpoint/seen")
+    written = dict(words.groupBy("part").count().collect())
     assert written[0] > 1_500 and written[1] == 1
 
 
 def test_a_change_log_merges_its_batches_and_clears_only_its_own(spark, folder):
+    def totals(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
     def open_log() -> ChangeLog:
-        return ChangeLog(spark, folder, "key long, n long", lambda rows: rows.groupBy("key").agg(total))
+        return ChangeLog(spark, folder, "key long, n long", totals)
 
-    total, log = F.sum("n").alias("n"), open_log()
+    log = open_log()
     for batch_id in [*range(3), *range(2, 17)]:
         log = open_log() if batch_id == 2 else log
         changes = [] if batch_id in (5, 7) else [(batch_id % 2, 1)]

@@ -107,7 +107,8 @@ def test_topics_that_cannot_have_a_folder_hold_up_no_other(spark, folder, landin
     tracked, checkpoint = symbols(spark, *dict(good + overlong)), f"{folder}/checkpoint"
     collector_job(landing.stream(), tracked, topics, checkpoint).catch_up()
     assert published(topics) == [(f"trades_{name}", trade_id) for name, trade_id in good]
-    assert rows_of(decode_trades(Unsent(spark, checkpoint).read()), "symbol", "trade_id") == overlong
+    kept = decode_trades(Unsent(spark, checkpoint).read())
+    assert rows_of(kept, "symbol", "trade_id") == overlong
 
 
 def test_resending_gets_past_topics_that_still_fail(spark, folder, landing, topics):
@@ -201,7 +202,8 @@ def test_kafka_refuses_illegal_names_and_everything_if_no_broker_answers(spark,
 def test_a_backlog_can_be_read_in_batches_of_a_given_size(spark, folder, topics):
     for delivery_no in range(2):
         topics.publish(encode_trades(events(spark, ("A", 1))), delivery_no)
-    job = StreamJob.to_log(FolderTopics(spark, topics.path, batch_bytes=1).stream(), *places(folder))
+    backlog = FolderTopics(spark, topics.path, batch_bytes=1).stream()
+    job = StreamJob.to_log(backlog, *places(folder))
     job.catch_up()
     assert rows_of(job.output.read(), "batch_id", "delivery_no") == [(0, 0), (1, 1)]
 

@@ -34,7 +34,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_store(archive, MetricStore(spark, args.store), args.width)
 
 
-@command(STORE, option("--keep-days", "the days that stay in the logs", type=int, default=KEEP_DAYS))
+@command(STORE, option("--keep-days", "the days left in the logs", type=int, default=KEEP_DAYS))
 def retire(spark: SparkSession, args: Namespace) -> None:
     """Reduce the older days of the four logs to a history of current bars."""
     retire_old_days(MetricStore(spark, args.store), args.keep_days)

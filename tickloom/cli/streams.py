@@ -129,8 +129,8 @@ def metrics(spark: SparkSession, args: Namespace) -> None:
 )
 def handover(spark: SparkSession, args: Namespace) -> None:
     """Start the four metric tables from archived trades, and carry them on from the topics."""
-    archive, store = Table(spark, args.source, ARCHIVE_SCHEMA).read(), MetricStore(spark, args.store)
-    windows = Windows(args.width, args.lateness)
+    archive = Table(spark, args.source, ARCHIVE_SCHEMA).read()
+    store, windows = MetricStore(spark, args.store), Windows(args.width, args.lateness)
     _run(args, handover_job(archive, _trades(spark, args), store, args.checkpoint, windows))
 
 

@@ -164,7 +164,7 @@ class Dashboard:
         return metric_series(recent, intervals, points, all_revisions)
 
     def charts(self, choices: DataFrame) -> DataFrame:
-        """:meth:`chart` for each distinct ``(symbol, metric, interval_name)`` that a page offers."""
+        """:meth:`chart` for each distinct ``(symbol, metric, interval_name)`` that is offered."""
         distinct = broadcast_if_small(checkpointed(choices.select(*SERIES_KEY).distinct()))
         series = self.all_series(wanted=distinct).join(distinct, list(SERIES_KEY), "left_semi")
         return self._labelled(series, METRICS)

@@ -24,8 +24,9 @@ def backfill_store(
     backfills, whatever their width. They also supersede what streams have stored for the same
     bars so far. Returns the current bars of those days, read back from the store.
     """
-    with well_sized(trade_bars(archive_trades(archive), width_ms), "timestamp_ms", "symbol") as bars:
-        days = range(0) if bars is None else store.backfill(bars)
+    bars = trade_bars(archive_trades(archive), width_ms)
+    with well_sized(bars, "timestamp_ms", "symbol") as sized:
+        days = range(0) if sized is None else store.backfill(sized)
     return current_bars(store.create().on_days(days).logs())
 
 

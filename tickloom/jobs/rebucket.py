@@ -57,7 +57,7 @@ class BucketTable(DayTable):
             self._days.child(f"state={state}").create()
 
     def refresh(self, revisions: DataFrame) -> None:
-        """Recompute the hours whose revisions have changed, on the days that ``revisions`` cover."""
+        """Recompute the hours whose revisions have changed, on the days of ``revisions``."""
         by_hour = revisions.withColumn("hour_ms", floor_to("timestamp_ms", HOUR_MS))
         hours = checkpointed(_fingerprints(by_hour))
         versions = hours.unionByName(self._hours.days_of(hours)).groupBy(*hours.columns).count()
@@ -80,4 +80,5 @@ class BucketTable(DayTable):
 def _fingerprints(by_hour: DataFrame) -> DataFrame:
     identities = F.bit_xor(F.xxhash64(*VALUE_KEY, "batch_id", "record_id"))
     fingerprint = F.xxhash64(F.count("*"), identities).alias("fingerprint")
-    return by_hour.groupBy(_HOUR_KEY).agg(fingerprint).withColumn("bucket_date", utc_date("hour_ms"))
+    hours = by_hour.groupBy(_HOUR_KEY).agg(fingerprint)
+    return hours.withColumn("bucket_date", utc_date("hour_ms"))

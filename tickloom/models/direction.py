@@ -81,8 +81,8 @@ def _outcomes(examples: DataFrame) -> tuple[int, int]:
 
 def _fit(examples: DataFrame) -> LinearScore:
     def labelled(rows: DataFrame, rose: Column, features: list[Column], weight: float) -> DataFrame:
-        vector = array_to_vector(F.array(*features)).alias("features")
-        return rows.select(rose.cast("double").alias("label"), vector, F.lit(weight).alias("weight"))
+        columns = rose.cast("double"), array_to_vector(F.array(*features)), F.lit(weight)
+        return rows.select(*columns).toDF("label", "features", "weight")
 
     seen = labelled(examples, F.col("rose"), list(map(F.col, FEATURES)), 1.0)
     move = [(2 * F.col("id") - 1) * _BASELINE.weights.get(name, 0.0) for name in FEATURES]

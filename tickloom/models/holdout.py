@@ -57,5 +57,5 @@ class Backtest:
 
     def report(self) -> DataFrame:
         """The outcome as one row."""
-        values = (F.lit(getattr(self, name)).cast(kind).alias(name) for name, kind in _REPORT.items())
-        return self.predictions.sparkSession.range(0, 1, 1, 1).select(*values)
+        values = (F.lit(getattr(self, name)).cast(kind) for name, kind in _REPORT.items())
+        return self.predictions.sparkSession.range(0, 1, 1, 1).select(*values).toDF(*_REPORT)

@@ -34,7 +34,7 @@ class Regimes:
 
     def report(self) -> DataFrame:
         """One row per regime, with its size and centre."""
-        rows = [(regime, self.sizes[regime], *self.centres[regime]) for regime in sorted(self.sizes)]
+        rows = sorted((regime, size, *self.centres[regime]) for regime, size in self.sizes.items())
         schema = ", ".join(["regime int", "bars long", *(f"{name} double" for name in FEATURES)])
         return self.bars.sparkSession.createDataFrame(rows, schema).coalesce(1)
 

@@ -80,7 +80,8 @@ def pooled_moments(bars: DataFrame, more: DataFrame) -> DataFrame:
     return both.select(
         *BAR_KEY,
         trades.alias("trades"),
-        *((F.col(name) + F.zeroifnull(f"more.{name}")).alias(name) for name in ("volume", "turnover")),
+        (F.col("volume") + F.zeroifnull("more.volume")).alias("volume"),
+        (F.col("turnover") + F.zeroifnull("more.turnover")).alias("turnover"),
         (F.col("mean") + step * share).alias("mean"),
         (F.col("squares") + F.zeroifnull("more.squares") + between).alias("squares"),
         F.least("low", "more.low").alias("low"),

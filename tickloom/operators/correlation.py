@@ -199,7 +199,7 @@ def _pair_moments(
 
 
 def _centred_moments(both: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """The moments of each row of ``both[0]`` with that of ``both[1]``, over its ``shared`` columns."""
+    """The moments of each row of ``both[0]`` with that of ``both[1]``, where ``shared``."""
     origin = both[:, np.arange(len(shared)), shared.argmax(axis=1), None]
     shift = (both - origin).mean(axis=2, where=shared, keepdims=True)
     deviations = np.where(shared, both - origin - shift, 0)

@@ -67,7 +67,8 @@ def _questions(requests: DataFrame) -> DataFrame:
     """Requests for the same series at the same moment as one row, with a bounded list of ids."""
     asked = with_symbol(served_requests(requests, "data"))
     equal = asked.groupBy(*SERIES_KEY, "requested_ms", floor_div("request_id", _IDS_PER_QUESTION))
-    return equal.agg(F.sort_array(F.collect_list("request_id")).alias("request_ids")).select(*_REQUEST)
+    ids = F.sort_array(F.collect_list("request_id")).alias("request_ids")
+    return equal.agg(ids).select(*_REQUEST)
 
 
 def _pages(writes: DataFrame, series: DataFrame, page_size: int) -> DataFrame:

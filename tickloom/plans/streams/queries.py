@@ -136,7 +136,7 @@ def stream_live_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars that the archive starts and the tracked topics carry on, with no trade counted in both."""
+    """Bars that the archive starts and the tracked topics carry on; no trade counts in both."""
     data = Dataset(spark, data_dir)
     target, checkpoint = _target_and_checkpoint(spark, "handover")
     store = MetricStore(spark, target)

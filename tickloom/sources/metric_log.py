@@ -189,7 +189,7 @@ class MetricLog:
 
     def _paths(self, parts: Parts) -> list[str]:
         log = self._path("log")
-        return [f"{log}/bar_date={day}/part={n}" for day in sorted(parts) for n in sorted(parts[day])]
+        return sorted(f"{log}/bar_date={day}/part={part}" for day in parts for part in parts[day])
 
     def _path(self, kind: str) -> str:
         return f"{self.root}/{self.metric.table}_{kind}.parquet"

@@ -152,8 +152,9 @@ class FolderTopics:
         topics, first, last = messages.agg(
             F.collect_set("topic"), F.min("delivery_no"), F.max("delivery_no")
         ).first()
-        suspect = F.col("topic").isin(topics) & F.col("delivery_no").between(F.lit(first), F.lit(last))
-        held = self.table.create().read().where(suspect).select("topic", "delivery_no").distinct()
+        own = self.table.create().read().where(F.col("topic").isin(topics))
+        in_question = own.where(F.col("delivery_no").between(F.lit(first), F.lit(last)))
+        held = in_question.select("topic", "delivery_no").distinct()
         return messages.join(broadcast_if_small(held), held.columns, "left_anti")
 
 

@@ -75,12 +75,13 @@ def _active_spans(extents: DataFrame, stalls: DataFrame) -> DataFrame:
     outside = F.stack(F.lit(2), never, "first", "last", never).alias("last_ms", "resumed_ms")
     silences = stalls.unionByName(extents.select("topic", outside))
     until = F.lead("last_ms").over(Window.partitionBy("topic").orderBy("last_ms"))
-    return silences.select("topic", F.col("resumed_ms").alias("first"), until.alias("last")).dropna()
+    return silences.select("topic", "resumed_ms", until).toDF(*extents.columns).dropna()
 
 
 def _silences(spans: DataFrame, stall_ms: int) -> DataFrame:
     """The long gaps between spans that may overlap. However busy, a topic has few per slot."""
-    earlier = Window.partitionBy("topic").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("topic").orderBy("first")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     gaps = spans.select("topic", F.max("last").over(earlier), "first").toDF(*_STALL_KEY)
     return gaps.where(F.col("resumed_ms") - F.col("last_ms") > stall_ms)
 
