@@ -22,7 +22,8 @@ INNER_NAMES = "doc key words start length hash node label count rate row_no a.b"
 def prose(seed: int, n_words: int) -> str:
     """Words that share no run of five with those of another seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def odd_rows(long_words: int = 30_000) -> Rows:

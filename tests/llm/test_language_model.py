@@ -28,7 +28,8 @@ class SequentialTrees:
         self.log_odds = defaultdict(float)
 
     def read(self, text: str | None, learn: bool) -> float:
-        stream = ("\n" * self.depth + "".join(f"{w} " for w in words_of(lowered(text))) + "\n").encode()
+        spaced = "".join(f"{word} " for word in words_of(lowered(text)))
+        stream = b"\n" * self.depth + spaced.encode() + b"\n"
         total = 0.0
         for place in range(self.depth, len(stream)):
             bits = f"{stream[place]:08b}"
