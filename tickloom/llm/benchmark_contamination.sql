@@ -1,17 +1,20 @@
 WITH texts AS (
     SELECT kind, id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT 'document' AS kind, doc_id AS id, text FROM documents
           UNION ALL SELECT 'item', item_id, text FROM benchmark)
 ), item_windows AS (
     SELECT id AS item_id, least(len(words), 10) AS width,
-           unnest([array_to_string(words[i + 1:i + 10], ' ') FOR i IN range(greatest(len(words) - 9, 1))]) AS phrase
+           unnest([array_to_string(words[i + 1:i + 10], ' ')
+                   FOR i IN range(greatest(len(words) - 9, 1))]) AS phrase
     FROM texts WHERE kind = 'item' AND len(words) > 0
 ), document_windows AS (
     SELECT id AS doc_id, unnest(range(len(words) - width + 1)) AS start,
-           unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]) AS phrase
+           unnest([array_to_string(words[i + 1:i + width], ' ')
+                   FOR i IN range(len(words) - width + 1)]) AS phrase
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM item_windows)) AS width
           FROM texts WHERE kind = 'document')
 ), hits AS (
@@ -21,7 +24,8 @@ WITH texts AS (
           FROM document_windows JOIN item_windows USING (phrase))
     GROUP BY doc_id
 )
-SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-       sha256(coalesce(items, '')) AS items_sha256, hits.doc_id IS NOT NULL AS contaminated
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+       hits.doc_id IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits ON hits.doc_id = texts.id
 WHERE kind = 'document'

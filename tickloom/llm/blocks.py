@@ -96,20 +96,6 @@ def in_blocks(
             yield batch[rows]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by ``key``, so that none of its values is split."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        last_group = np.searchsorted(keys, keys[-1])
-        if last_group:
-            yield pa.Table.from_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 class TextBlock:
     """Texts without nulls, end to end as UTF-8 with a line feed after each, and their words."""
 

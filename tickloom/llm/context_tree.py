@@ -69,7 +69,7 @@ def climb(level: Level, steps: int) -> list[Level]:
 
 
 def predictions(levels: list[Level]) -> np.ndarray:
-    """For each leaf the probabilities of a zero and a one, mixed over all ``levels`` to the root."""
+    """For each leaf the probabilities of a zero and a one, mixed over the ``levels`` above it."""
     mixed = np.zeros_like(levels[0].counts)
     for height, level in enumerate(levels):
         nodes = np.searchsorted(level.keys, levels[0].keys >> 8 * height)

@@ -10,7 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import WHITE_SPACE, document_key, kept_once, smallest_first, whole_text
+from tickloom.llm.documents import (
+    DOC_TYPE,
+    WHITE_SPACE,
+    document_key,
+    kept_once,
+    smallest_first,
+    whole_text,
+)
 from tickloom.session import scratch_folder, stored
 from tickloom.sources.files import Folder
 
@@ -92,8 +99,8 @@ class DigestIndex:
         location = folder.find("digests")[0].replace("\\", "\\\\").replace("'", "\\'")
         table = f"digest_index_{uuid.uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE {table} (text_sha256 string, keeper struct<doc_id: long, text_hash: long>)"
-            " USING parquet CLUSTERED BY (text_sha256) SORTED BY (text_sha256)"
+            f"CREATE TABLE {table} (text_sha256 string, keeper {DOC_TYPE}) USING parquet"
+            " CLUSTERED BY (text_sha256) SORTED BY (text_sha256)"
             f" INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         try:

@@ -18,7 +18,8 @@ from tickloom.operators.joins import broadcast_if_small
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-DOC_FIELD = "doc struct<doc_id: long, text_hash: long>"
+DOC_TYPE = "struct<doc_id: long, text_hash: long>"
+DOC_FIELD = f"doc {DOC_TYPE}"
 SPANS_TYPE = "array<struct<start: int, length: int>>"
 
 

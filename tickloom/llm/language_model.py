@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.blocks import TextBlock, binary_array, eight_bytes, offsets_of, whole_groups
+from tickloom.functions.batches import whole_groups
+from tickloom.llm.blocks import TextBlock, binary_array, eight_bytes, offsets_of
 from tickloom.llm.context_tree import Level, climb, gather, leaves, predictions, weigh
 from tickloom.llm.documents import attach, document_key, whole_text
 from tickloom.llm.key_counts import BROADCAST_BYTES, count_keys, sum_values

@@ -36,7 +36,7 @@ def check_supported(definition: str) -> None:
         suffix
         and tokenizer.normalizer
         and not any(map(model.get, other_options))
-        and all(byte + end in model["vocab"] for byte in ByteLevel.alphabet() for end in ("", suffix))
+        and all({byte, byte + suffix} <= model["vocab"].keys() for byte in ByteLevel.alphabet())
         and not tokenizer.encode(" \n", add_special_tokens=False).ids
     )
     if not supported:
@@ -66,7 +66,8 @@ class Vocabulary:
         self.advance = lru_cache(_CACHED_ANSWERS)(self._advance)
 
     def _occurs(self, token: str, suffix: str) -> bool:
-        return token.removesuffix(suffix) in (self._final if token.endswith(suffix) else self._inner)
+        tokens = self._final if token.endswith(suffix) else self._inner
+        return token.removesuffix(suffix) in tokens
 
     def _advance(self, recent: str) -> tuple[str, Endings, Endings]:
         """The longest end of ``recent`` that begins a token, and its inner and final endings."""

@@ -1,8 +1,10 @@
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
 ), places AS (
     SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word,
-           unnest([array_to_string(words[i + 1:i + 13], ' ') FOR i IN range(len(words) - 12)]) AS phrase
+           unnest([array_to_string(words[i + 1:i + 13], ' ')
+                   FOR i IN range(len(words) - 12)]) AS phrase
     FROM texts
 ), judged AS (
     SELECT *, phrase IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats
@@ -13,6 +15,7 @@ WITH texts AS (
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id

@@ -81,7 +81,7 @@ def tokens_in_prefix(n_chars: Column | int) -> Column:
 
 def truncated(budget: Column | int) -> Column:
     """From ``text`` and ``prefix_tokens``, the longest prefix of at most ``budget`` tokens."""
-    fitting = F.transform("prefix_tokens", lambda tokens, n_chars: F.when(tokens <= budget, n_chars))
+    fitting = F.transform("prefix_tokens", lambda tokens, length: F.when(tokens <= budget, length))
     return F.left("text", F.array_max(fitting))
 
 
@@ -111,7 +111,7 @@ def _word_tables(encoder: PrefixEncoder, words: pa.Array) -> tuple[pa.Array, np.
 
 
 def _chained(tables: pa.Array, word_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join words' tables into texts'. A word's entry for no characters stands for the gap before."""
+    """Join words' tables into texts'. A word's entry for no characters is the gap before it."""
     within, bounds = tables.values.to_numpy(), tables.offsets.to_numpy()
     earlier = offsets_of(within[bounds[1:] - 1])[:-1].astype(np.int32)
     for first, end in pairwise(word_offsets.tolist()):

@@ -129,7 +129,8 @@ def _winning_rows(index: pa.Table, max_labels: int, hosts: list[str], paths: lis
 def _entries(rules: DataFrame) -> DataFrame:
     """An entry for each rule with its verdict, and for each host with its rules' path lengths."""
     host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    usable = rules.where((host != "") & path.rlike(r"^(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK))
+    well_formed = (host != "") & ((path == "") | path.startswith("/"))
+    usable = rules.where(well_formed & F.col("verdict").isin(ALLOW, BLOCK))
     as_rule = F.concat(host, path), F.col("verdict"), F.lit(None)
     as_host = host, F.lit(None), F.length(path)
     both = usable.select(
