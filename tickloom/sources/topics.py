@@ -10,6 +10,7 @@ import socket
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.messages import subscribed, topics_of
-from tickloom.sources.files import Folder, commit_files
+from tickloom.sources.files import Folder, OwnFolders, commit_files
 from tickloom.sources.table import Table
 
 MESSAGE_SCHEMA = (
@@ -140,12 +141,18 @@ class FolderTopics:
     def _attempts(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_attempts")
 
+    @cached_property
+    def _own_notes(self) -> OwnFolders:
+        return OwnFolders(self.spark)
+
     def _first_attempt(self, delivery_no: int) -> bool:
-        """Note that a delivery is being sent, and tell whether that is news."""
+        """Whether a delivery is newer than all that were ever begun. If so, that is noted."""
+        if any(int(begun) >= delivery_no for begun in self._attempts.values("delivery")):
+            return False
         note = self._attempts.child(f"delivery={delivery_no}")
-        known = note.exists()
         note.create()
-        return not known
+        self._own_notes.add_version("delivery", note.path)
+        return True
 
     def _not_held(self, messages: DataFrame) -> DataFrame:
         """The messages whose topic lacks their delivery. Only their own topics are looked into."""
