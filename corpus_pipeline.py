@@ -8,6 +8,8 @@ and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.decontamination import drop_contaminated
@@ -17,7 +19,7 @@ from tickloom.llm.mixing import mix_sources
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.queries import read_table, standard_mixing_plan, standard_quality_model
-from tickloom.session import stored
+from tickloom.session import create_session, stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a script."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the input tables")
+    parser.add_argument("--output", required=True, help="the new Parquet table for the mix")
+    args = parser.parse_args()
+    run(create_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
