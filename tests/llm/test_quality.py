@@ -56,6 +56,12 @@ def test_trees_learn_an_interaction_and_flat_arrays_walk_like_single_trees():
         assert chance == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_a_feature_that_tells_nothing_does_not_sway_rows_outside_its_range():
+    rows = np.array([[0.0, 1], [0, 2], [1, 0], [1, 3]] * 20)
+    chances = fit_forest(rows, rows[:, 0]).probabilities(np.array([[0.0, -9], [0, 1], [0, 9]]))
+    assert len(set(chances)) == 1 and chances[0] < 0.01
+
+
 def test_a_bounded_sample_of_labels_separates_unseen_junk_from_prose(spark):
     docs = documents(spark, [(number, example(number)) for number in range(600)])
     known = labels(spark, [(number, number % 2) for number in range(400)])

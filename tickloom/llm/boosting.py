@@ -20,6 +20,7 @@ class Boosting:
     n_bins: int = 128
     learning_rate: float = 0.2
     l2_penalty: float = 1.0
+    min_gain: float = 1e-6
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,8 @@ def _grow_tree(
         gradient, hessian = (_left_sums(cells, of, n_nodes, n_bins) for of in (gradients, hessians))
         gains = gradient**2 / (hessian + penalty)
         gains += (gradient[..., -1:] - gradient) ** 2 / (hessian[..., -1:] - hessian + penalty)
-        # The last bin sends all rows left, and so wins where no split gains anything.
+        # The last bin sends all rows left. It must beat splits that merely leave one side empty.
+        gains[..., -1] += settings.min_gain
         best = gains.reshape(n_nodes, -1).argmax(axis=1)
         features[n_nodes : 2 * n_nodes], last_bins[n_nodes : 2 * n_nodes] = divmod(best, n_bins)
         nodes = n_nodes + place
