@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import symbols
 from tickloom.dashboard import Dashboard
-from tickloom.operators.joins import BROADCAST_ROWS
+from tickloom.operators.joins import BROADCAST_ROWS, join_groups
 from tickloom.operators.messages import decode_trades
 from tickloom.operators.trades import tracked
 from tickloom.plans.index import all_plans
-from tickloom.session import configured
+from tickloom.session import configured, stored
 from tickloom.sources.dataset import Dataset
 
 PLANS = all_plans()
@@ -100,3 +100,15 @@ def test_the_symbol_list_is_broadcast_only_while_it_is_small(spark):
             kept = tracked(rows, listed)
             assert ("BroadcastHashJoin" in operators(kept)) == broadcast
             assert kept.collect() == [("1",)]
+
+
+def test_a_hot_group_stays_spread_even_without_adaptive_execution(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(0, 9_000, 1, 6).withColumn("key", key)
+    groups = stored(rows.groupBy("key").count(), "groups")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, plain):
+        joined = join_groups(rows, groups, "key", "count")
+        found = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == list(range(9_000))
+    assert found[found["count"] == 3_000].task.value_counts().tolist() == [500] * 6

@@ -1,4 +1,4 @@
-"""Joins against look-up tables that are usually, but not certainly, small."""
+"""Joins against look-up tables that may be large, on keys that may be hot."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Look-up rows hold a key and a few numbers, so this many come to some tens of megabytes.
 BROADCAST_ROWS = 200_000
 
+# A group is hot if it has over this many rows and is among this many largest.
+HOT_GROUPS = 1_000
+
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Count ``rows``, unless ``count`` is known, and mark them for broadcast if they are few.
@@ -18,3 +21,14 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """
     count = rows.count() if count is None else count
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join ``rows`` to stored ``groups``, which have one narrow row per key with its ``size``.
+
+    The hot groups are broadcast, so their rows stay where they are. Each of the others is either
+    small or holds at most a thousandth of the rows.
+    """
+    largest = groups.where(F.col(size) > HOT_GROUPS).orderBy(F.desc(size), key)
+    hot = F.broadcast(largest.limit(HOT_GROUPS))
+    return rows.join(hot, key, "left_anti").join(groups, key).union(rows.join(hot, key))
