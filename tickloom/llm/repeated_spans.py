@@ -4,7 +4,8 @@ Every document is a walk in the De Bruijn graph of the corpus. ``edge_census`` f
 it shares with an earlier walk, its *source*. As long as neither walk branches off from the other,
 those edges form one *path*, and joins compact it to its two ends. A path is then verified as a
 whole against the words at its source coordinates, so the work after the census goes with the
-number of repeated passages and not with their length.
+number of repeated passages and not with their length. Their number still grows with the corpus,
+so they are never broadcast.
 """
 
 from __future__ import annotations
@@ -20,14 +21,12 @@ from tickloom.llm.blocks import STEP, TextBlock, binary_array, block_slices, off
 from tickloom.llm.documents import (
     SPANS_TYPE,
     attach,
-    broadcast_if_short,
     document_key,
     unused_name,
     whole_text,
     words,
 )
 from tickloom.llm.edge_census import FINGERPRINT_BITS, first_occurrences, repeated_edges
-from tickloom.operators.joins import broadcast_if_small
 from tickloom.session import stored
 
 WINDOW_WORDS = 13
@@ -55,7 +54,7 @@ def remove_repeated_spans(
     by_doc = _verified(paths, texts, k).groupBy("doc")
     repeats = stored(by_doc.agg(F.collect_set(F.struct("start", "length")).alias(runs)), "repeats")
 
-    marked = attach(docs, broadcast_if_short(repeats, runs))
+    marked = attach(docs, repeats.hint("shuffle_hash"))
     return (
         marked.withColumn(cut, _without_edges(F.col(runs), k))
         .withColumn("text", F.when(F.isnull(runs), F.col("text")).otherwise(F.col(cut).text))
@@ -123,7 +122,7 @@ def _verified(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
 
     # A false source may have hidden a true one, whose own match was then false as well. So the
     # edges at both ends of all false paths are matched again, by their words.
-    places = broadcast_if_small(_both_ends(checked.where(~F.col("same"))))
+    places = _both_ends(checked.where(~F.col("same"))).hint("shuffle_hash")
     doubtful = passages.join(places, ["doc_id", "start", "length"], "left_semi")
     return confirmed.select("doc", "start", "length").union(_match_by_words(doubtful, k))
 
@@ -136,7 +135,7 @@ def _both_ends(paths: DataFrame) -> DataFrame:
 def _passages(places: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """The words at each distinct place as ``passage``, with their SHA-256 as ``digest``."""
     wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
-    found = texts.join(broadcast_if_short(stored(wanted, "places"), "runs"), "doc_id")
+    found = texts.join(wanted.hint("shuffle_hash"), "doc_id")
     split = found.select("doc_id", "doc", "runs", words().alias("words"))
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length") + k - 1), " ")
     cut = split.select("*", F.inline("runs")).withColumn("passage", passage).drop("runs", "words")
