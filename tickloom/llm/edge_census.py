@@ -28,7 +28,7 @@ _SIGHTING = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("start", "<i4"
 _MATCH = np.dtype(
     [("doc_id", "<i8"), ("start", "<i4"), ("source_id", "<i8"), ("source_start", "<i4")]
 )
-_PACKET = pa.schema({"bucket": pa.int64(), "sightings": pa.binary(), "matches": pa.binary()})
+_PACKET = pa.schema({"bucket": pa.int32(), "sightings": pa.binary(), "matches": pa.binary()})
 
 
 def repeated_edges(texts: DataFrame, k: int, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
@@ -52,10 +52,11 @@ def repeated_edges(texts: DataFrame, k: int, fingerprint_bits: int = FINGERPRINT
         return pa.table({name: matches[name].copy() for name in _MATCH.names})
 
     sent = texts.select("doc_id", "text").mapInArrow(
-        send, "bucket long, sightings binary, matches binary"
+        send, "bucket int, sightings binary, matches binary"
     )
     schema = "doc_id long, start int, source_id long, source_start int"
-    return sent.groupBy("bucket").applyInArrow(match, schema)
+    # Hashing a few buckets to each partition would leave some with several times their share.
+    return sent.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(match, schema)
 
 
 def first_occurrences(values: np.ndarray) -> np.ndarray:
