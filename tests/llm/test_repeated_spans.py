@@ -14,6 +14,7 @@ from tests.llm.corpora import (
     with_clashes,
     words_of,
 )
+from tickloom.llm import edge_census
 from tickloom.llm.repeated_spans import compact_paths, remove_repeated_spans
 
 
@@ -34,8 +35,12 @@ def summary(result):
     return Counter((row.doc_id, row.n_removed, tuple(words_of(row.text))) for row in result)
 
 
-@pytest.mark.parametrize("fingerprint_bits", [32, 3])
-def test_a_branching_graph_matches_brute_force_even_with_false_matches(spark, fingerprint_bits):
+@pytest.mark.parametrize(("fingerprint_bits", "fan_out"), [(32, 2), (3, 100)])
+def test_a_branching_graph_matches_brute_force_despite_stages_and_false_matches(
+    spark, monkeypatch, fingerprint_bits, fan_out
+):
+    monkeypatch.setattr(edge_census, "_MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(edge_census, "_SIGHTINGS_AT_ONCE", 500)
     chance = random.Random(1)
     ids = chance.sample(range(-500, 500), 120)
     rows = [(n, " ".join(chance.choices("abcé", k=chance.randint(0, 150)))) for n in ids]
@@ -68,7 +73,11 @@ def test_long_passages_loops_and_odd_rows_match_brute_force(spark):
 
 def test_paths_are_compacted_across_tiles_and_end_where_the_walks_part(spark):
     paths = [(9, 3, 1, 0, 200), (9, 203, 1, 500, 53), (9, 256, 2, 253, 1), (9, 320, 1, 317, 64)]
-    edges = [(doc, at + n, source, to + n) for doc, at, source, to, size in paths for n in range(size)]
+    edges = [
+        (doc_id, start + step, source_id, source_start + step)
+        for doc_id, start, source_id, source_start, length in paths
+        for step in range(length)
+    ]
     schema = "doc_id long, start int, source_id long, source_start int"
     assert sorted(compact_paths(spark.createDataFrame(edges, schema)).collect()) == paths
 

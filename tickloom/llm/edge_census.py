@@ -2,12 +2,16 @@
 
 An *edge* is a run of ``k`` words; it leads from its first ``k - 1`` words to its last. There are
 about as many edges as words, so they travel as compressed packets of some seven bytes per edge.
-Edges are matched by a short fingerprint, and a few matches are false until they are verified.
+They meet in *buckets* of a fixed size, and a large corpus has so many of those that the packets are
+split in stages to stay well filled. Within a bucket edges are matched by a short fingerprint, so a
+few matches are false until they are verified.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,12 +27,18 @@ FINGERPRINT_BITS = 32
 
 _BLOCK_BYTES = 6 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_SIGHTINGS_AT_ONCE = 1_000_000
+_MAX_FAN_OUT = 2_048
 
-_SIGHTING = np.dtype([("fingerprint", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
+_SIGHTING = np.dtype(
+    [("fingerprint", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("bucket", "<i4")]
+)
 _MATCH = np.dtype(
     [("doc_id", "<i8"), ("start", "<i4"), ("source_id", "<i8"), ("source_start", "<i4")]
 )
 _PACKET = pa.schema({"bucket": pa.int32(), "sightings": pa.binary(), "matches": pa.binary()})
+_PACKET_SCHEMA = "bucket int, sightings binary, matches binary"
+_MATCH_SCHEMA = "doc_id long, start int, source_id long, source_start int"
 
 
 def repeated_edges(texts: DataFrame, k: int, fingerprint_bits: int = FINGERPRINT_BITS) -> DataFrame:
@@ -40,23 +50,22 @@ def repeated_edges(texts: DataFrame, k: int, fingerprint_bits: int = FINGERPRINT
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = partitions * (1 + n_bytes // (partitions * _TEXT_BYTES_PER_BUCKET))
+    n_stages = max(math.ceil(math.log(n_buckets, _MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(n_buckets ** (1 / n_stages))
+
+    # A packet is for ``span`` neighbouring buckets, and is addressed to the first of them.
+    span = fan_out ** (n_stages - 1)
+    send = partial(_send, k=k, n_buckets=n_buckets, span=span, fingerprint_bits=fingerprint_bits)
+    packets = texts.select("doc_id", "text").mapInArrow(send, _PACKET_SCHEMA)
+    while span > 1:
+        salt = F.pmod(F.xxhash64("sightings"), F.lit(math.ceil(partitions * span / n_buckets)))
+        gathered = packets.repartition(partitions, "bucket", salt).sortWithinPartitions("bucket")
+        span //= fan_out
+        packets = gathered.mapInArrow(partial(_send_on, span=span), _PACKET_SCHEMA)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_BYTES):
-            packets = _packets(block.sort_by("doc_id"), k, n_buckets, fingerprint_bits)
-            yield pa.RecordBatch.from_pylist(list(packets), _PACKET)
-
-    def match(packets: pa.Table) -> pa.Table:
-        between_blocks = _match_sightings(_unpack(packets["sightings"], _SIGHTING))
-        matches = np.concatenate([between_blocks, _unpack(packets["matches"], _MATCH)])
-        return pa.table({name: matches[name].copy() for name in _MATCH.names})
-
-    sent = texts.select("doc_id", "text").mapInArrow(
-        send, "bucket int, sightings binary, matches binary"
-    )
-    schema = "doc_id long, start int, source_id long, source_start int"
     # Hashing a few buckets to each partition would leave some with several times their share.
-    return sent.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(match, schema)
+    buckets = packets.repartitionById(partitions, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(_match_bucket, _MATCH_SCHEMA)
 
 
 def first_occurrences(values: np.ndarray) -> np.ndarray:
@@ -65,28 +74,63 @@ def first_occurrences(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(run_starts(np.maximum.accumulate(codes)))[codes]
 
 
-def _packets(rows: pa.RecordBatch, k: int, n_buckets: int, fingerprint_bits: int) -> Iterator[dict]:
-    """What a block of texts, sorted by id, has for each bucket."""
-    block = TextBlock(rows["text"])
-    hashes, offsets = block.windows(block.word_hashes(), k)
-    owners, starts = spread(np.diff(offsets))
-    ids, firsts = rows["doc_id"].to_numpy(), first_occurrences(hashes)
-
-    later = np.flatnonzero(owners != owners[firsts])
-    later = later[~pd.Index(owners[later] << 32 | firsts[later]).duplicated()]
-    if len(later):
-        earlier = firsts[later]
-        columns = ids[owners[later]], starts[later], ids[owners[earlier]], starts[earlier]
-        yield {"bucket": int(hashes.sum()) % n_buckets, "matches": _pack(columns, _MATCH)}
-
-    new = np.flatnonzero(firsts == np.arange(len(firsts)))
-    buckets = (hashes[new] >> np.uint64(32)).view(np.int64) * n_buckets >> 32
-    routed = np.sort(buckets << 32 | new)
-    for begin, end in pairwise([*np.flatnonzero(run_starts(routed >> 32)), len(routed)]):
-        edges = routed[begin:end] & 0xFFFFFFFF
-        fingerprints = hashes[edges] & np.uint64((1 << fingerprint_bits) - 1)
-        sightings = _pack((fingerprints, ids[owners[edges]], starts[edges]), _SIGHTING)
-        yield {"bucket": routed[begin] >> 32, "sightings": sightings}
+def _send(
+    batches: Iterator[pa.RecordBatch], k: int, n_buckets: int, span: int, fingerprint_bits: int
+) -> Iterator[pa.RecordBatch]:
+    """For each block of texts, the matches within it and the first sighting of each edge."""
+    for unsorted in in_blocks(batches, _BLOCK_BYTES):
+        rows = unsorted.sort_by("doc_id")
+        block = TextBlock(rows["text"])
+        hashes, offsets = block.windows(block.word_hashes(), k)
+        owners, starts = spread(np.diff(offsets))
+        ids, firsts = rows["doc_id"].to_numpy()[owners], first_occurrences(hashes)
+        buckets = (hashes >> np.uint64(32)).view(np.int64) * n_buckets >> 32
+
+        later = np.flatnonzero(owners != owners[firsts])
+        later = later[~pd.Index(owners[later] << 32 | firsts[later]).duplicated()]
+        if len(later):
+            columns = [ids[later], starts[later], ids[firsts[later]], starts[firsts[later]]]
+            matches = _pack(np.rec.fromarrays(columns, _MATCH))
+            packet = {"bucket": buckets.sum() % n_buckets, "matches": matches}
+            yield pa.RecordBatch.from_pylist([packet], _PACKET)
+
+        new = np.flatnonzero(firsts == np.arange(len(firsts)))
+        fingerprints = hashes[new] & np.uint64((1 << fingerprint_bits) - 1)
+        columns = [fingerprints, ids[new], starts[new], buckets[new]]
+        yield _packets(np.rec.fromarrays(columns, _SIGHTING), span)
+
+
+def _send_on(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """Repack the sightings for narrower spans of buckets. Matches pass through."""
+    held, n_held = [], 0
+    for batch in batches:
+        yield batch.filter(batch["matches"].is_valid())
+        for packet in batch["sightings"].drop_null():
+            held.append(_unpack([packet], _SIGHTING))
+            n_held += len(held[-1])
+            if n_held >= _SIGHTINGS_AT_ONCE:
+                yield _packets(np.concatenate(held), span)
+                held, n_held = [], 0
+    if held:
+        yield _packets(np.concatenate(held), span)
+
+
+def _packets(sightings: np.ndarray, span: int) -> pa.RecordBatch:
+    """A packet for each span of buckets, in which the sightings keep their order."""
+    addresses = (sightings["bucket"] // span * span).astype(np.int64)
+    routed = np.sort(addresses << 32 | np.arange(len(sightings)))
+    addresses, sightings = routed >> 32, sightings.take(routed & 0xFFFFFFFF)
+    packets = [
+        {"bucket": addresses[begin], "sightings": _pack(sightings[begin:end])}
+        for begin, end in pairwise([*np.flatnonzero(run_starts(addresses)), len(routed)])
+    ]
+    return pa.RecordBatch.from_pylist(packets, _PACKET)
+
+
+def _match_bucket(packets: pa.Table) -> pa.Table:
+    between_blocks = _match_sightings(_unpack(packets["sightings"].drop_null(), _SIGHTING))
+    matches = np.concatenate([between_blocks, _unpack(packets["matches"].drop_null(), _MATCH)])
+    return pa.table({name: matches[name].copy() for name in _MATCH.names})
 
 
 def _match_sightings(sightings: np.ndarray) -> np.ndarray:
@@ -106,17 +150,16 @@ def _match_sightings(sightings: np.ndarray) -> np.ndarray:
     return matches[(ids != source_ids) | (starts != source_starts)]
 
 
-def _pack(columns: tuple[np.ndarray, ...], record: np.dtype) -> bytes:
-    """Compress records, with ids as differences and like bytes side by side."""
-    records = np.rec.fromarrays(columns, record)
+def _pack(records: np.ndarray) -> bytes:
+    """Compress records with like bytes side by side. Their ids are turned into differences."""
     records["doc_id"] = np.diff(records["doc_id"], prepend=0)
-    by_byte = np.frombuffer(records, np.uint8).reshape(-1, record.itemsize).T
+    by_byte = np.frombuffer(records, np.uint8).reshape(-1, records.itemsize).T
     return zstandard.compress(by_byte.tobytes(), 1)
 
 
-def _unpack(packets: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+def _unpack(packets: Iterable[pa.Scalar], record: np.dtype) -> np.ndarray:
     parts = []
-    for packet in packets.drop_null():
+    for packet in packets:
         by_byte = np.frombuffer(zstandard.decompress(packet.as_py()), np.uint8)
         part = by_byte.reshape(record.itemsize, -1).T.flatten()
         ids = part.view(record)["doc_id"]

@@ -144,9 +144,9 @@ def _passages(places: DataFrame, texts: DataFrame, k: int) -> DataFrame:
 
 def _match_by_words(passages: DataFrame, k: int) -> DataFrame:
     """The single edges of ``passages`` that one with a smaller id also has."""
-    split = passages.select("doc_id", "doc", "start", "length", F.split("passage", " ").alias("all"))
+    split = passages.withColumn("words", F.split("passage", " "))
     steps = split.select("*", F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("step"))
-    edge = F.array_join(F.slice("all", F.col("step") + 1, k), " ").alias("edge")
+    edge = F.array_join(F.slice("words", F.col("step") + 1, k), " ").alias("edge")
     edges = steps.select("doc_id", "doc", (F.col("start") + F.col("step")).alias("start"), edge)
     edges = stored(edges, "doubtful-edges")
     firsts = edges.groupBy("edge").agg(F.min("doc_id").alias("doc_id"))
@@ -190,7 +190,7 @@ def _covered_spans(block: TextBlock, runs: pa.Array, k: int) -> tuple[np.ndarray
 
 
 def _cut_spans(block: TextBlock, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each text without the words from ``firsts`` up to ``ends``, with those spans and their sum."""
+    """Each text without the words from ``firsts`` up to ``ends``, those spans, and their sum."""
     span_offsets = np.searchsorted(firsts, block.word_offsets)
     owners = spread(np.diff(span_offsets))[0]
     text_ends = block.byte_offsets[1:] - 1
