@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.comparison import assert_same_table, run_sql
 from tickloom.llm import queries
+from tickloom.llm.__main__ import main
 from tickloom.plans.definitions import definition_path
 
 STATED = (
@@ -16,6 +21,12 @@ STATED = (
     queries.repeated_span_dedup,
     queries.url_verdicts,
 )
+WITHOUT_PYTHON = (
+    queries.benchmark_contamination,
+    queries.exact_duplicates,
+    queries.line_chunk_dedup,
+    queries.source_mix,
+)
 
 
 def joined(result, sample_dir: str, table: str) -> pd.DataFrame:
@@ -48,3 +59,37 @@ def test_the_mix_comes_near_its_targets(spark, large_sample_dir):
     assert sources.target.sum() == pytest.approx(1.5 * rows["size"].sum())
     assert list(sources.taken) == pytest.approx(list(sources.target), rel=0.15)
     assert (rows.taken <= 2 * rows["size"]).all() and (sources.target <= 2 * sources["size"]).all()
+
+
+def test_held_out_prose_costs_fewer_bits_than_the_same_text_reversed(spark, sample_dir, folder):
+    docs = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    garbled = queries.held_out(queries.LANGUAGE_MODEL_FOLDS) & (F.col("doc_id") % 2 == 0)
+    text = F.when(garbled, F.reverse("text")).otherwise(F.col("text"))
+    docs.withColumn("text", text).write.parquet(f"{folder}/documents.parquet")
+    rows = queries.context_tree_scores(spark, folder).toPandas().query("held_out")
+    backwards, forwards = rows.bits_per_byte.groupby(rows.doc_id % 2).median()
+    assert forwards < 3 and backwards > 2 * forwards
+
+
+def test_the_command_line_writes_a_querys_result(spark, sample_dir, folder):
+    main(["line_chunk_dedup", "--data", sample_dir, "--output", f"{folder}/result"])
+    rows = joined(spark.read.parquet(f"{folder}/result"), sample_dir, "documents")
+    rows = rows.sort_values("doc_id").rename(columns={"text_x": "cleaned", "text_y": "text"})
+    copies = rows[rows.text.duplicated() & (rows.n_lines > 1)]
+    assert len(copies) and not copies.cleaned.str.strip().any()
+    assert list(rows.cleaned != rows.text) == list(rows.n_removed > 0)
+
+
+@pytest.mark.parametrize("query", WITHOUT_PYTHON, ids=lambda query: query.__name__)
+def test_a_query_stays_in_the_jvm_and_joins_by_key(spark, sample_dir, monkeypatch, capsys, query):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    query(spark, sample_dir).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 1
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plans)
