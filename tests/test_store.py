@@ -121,6 +121,16 @@ def test_a_backfill_replaces_an_earlier_one_that_has_been_retired(spark, folder)
     assert prices(store)[:2] == [("A", minute(0), 2), ("STREAMED", minute(0), 9)]
 
 
+def test_logs_that_are_plain_files_can_only_be_read(spark, folder):
+    store = MetricStore(spark, folder)
+    frame(spark, "symbol string", [("A",)]).write.parquet(store.files(VOLUME).table.path)
+    assert rows_of(Dashboard(store).symbols()) == [("A",)]
+    with pytest.raises(ValueError, match="not split by day"):
+        retire_old_days(store)
+    with pytest.raises(ValueError, match="not split by day"):
+        store.writer(folder)
+
+
 def test_a_connector_gives_the_same_answers_as_parquet_across_runs(spark, folder):
     documents = ConnectorStore(spark, "json", {"path": folder + "/{table}"})
     stores = MetricStore(spark, folder), documents

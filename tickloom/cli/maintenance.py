@@ -34,10 +34,17 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_store(archive, MetricStore(spark, args.store), args.width)
 
 
-@command(STORE, option("--keep-days", "the days left in the logs", type=int, default=KEEP_DAYS))
+@command(
+    STORE,
+    option("--keep-days", "the days left in the logs", type=int, default=KEEP_DAYS),
+    option("--copy-from", "first fill the store from these logs, which need not be split by day"),
+)
 def retire(spark: SparkSession, args: Namespace) -> None:
     """Reduce the older days of the four logs to a history of current bars."""
-    retire_old_days(MetricStore(spark, args.store), args.keep_days)
+    store = MetricStore(spark, args.store)
+    if args.copy_from:
+        store.copy_from(MetricStore(spark, args.copy_from))
+    retire_old_days(store, args.keep_days)
 
 
 @command(STORE, SINCE, _TARGET)

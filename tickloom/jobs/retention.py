@@ -18,6 +18,6 @@ def retire_old_days(store: MetricStore, keep_days: int = KEEP_DAYS) -> None:
     """
     if keep_days < 1:
         raise ValueError("at least one day must be kept")
-    if days := store.days():
+    if days := store.create().days():
         old = store.on_days(range(days[-1], days[0] - keep_days + 1))
         concurrently(store.spark, lambda metric: old.files(metric).retire(), METRICS)

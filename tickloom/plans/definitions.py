@@ -19,13 +19,8 @@ def definition_path(plan: Callable) -> Path:
 
 
 def definition(plan: Callable) -> str:
-    """A plan's SQL as one statement that needs nothing but the input tables.
-
-    The SQL of this package's plans builds on shared views, which are put in front of it.
-    """
-    path = definition_path(plan)
-    query = path.read_text(encoding="utf-8")
-    return with_views(query) if _VIEWS.parent in path.parents else query
+    """A plan's SQL as one statement that needs nothing but the input tables."""
+    return with_views(definition_path(plan).read_text(encoding="utf-8"))
 
 
 def with_views(query: str) -> str:

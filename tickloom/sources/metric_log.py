@@ -59,6 +59,13 @@ class MetricLog:
         schema = f"{log_schema(self.metric)}, part long"
         return Table(self.spark, self._path("log"), schema, ("bar_date", "part"))
 
+    def create(self) -> None:
+        """Make the log readable and fit for writing, as an empty one if there is none."""
+        folder = Folder(self.spark, self._path("log"))
+        if folder.is_file() or (not self.is_split() and folder.find("[!._]*")):
+            raise ValueError(f"{folder.path} is not split by day; copy it to a new store first")
+        folder.create()
+
     def is_split(self) -> bool:
         """Whether there are days. A log can also be plain files, which can only be read."""
         return any(Folder(self.spark, self._path(kind)).find("*=*") for kind in ("log", "history"))

@@ -99,7 +99,7 @@ class MetricStore(Store):
 
     def create(self) -> MetricStore:
         for metric in METRICS:
-            self.files(metric).table.create()
+            self.files(metric).create()
         return self
 
     def log(self, metric: Metric) -> DataFrame:
@@ -143,8 +143,9 @@ class MetricStore(Store):
         def copy(metric: Metric) -> None:
             log = source.log(metric)
             part = max(log.agg(F.max("batch_id")).first()[0] or 0, 0)
-            self.files(metric).table.create().write_batch(with_bar_date(log), part, regroup=True)
+            self.files(metric).table.write_batch(with_bar_date(log), part, regroup=True)
 
+        self.create()
         concurrently(self.spark, copy, METRICS)
 
     def superseded(self) -> list[str]:
