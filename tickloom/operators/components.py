@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014).
 
-Each step is an aggregation and a join. The number of edges never grows, and the number of passes
-grows only with the logarithm of the longest chain.
+Each step is an aggregation and a salted join. The number of edges never grows, and the number of
+passes grows only with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tickloom.session import checkpointed
 
+_SALTS = 1_024
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node in a two-column frame of links between different nodes.
@@ -29,18 +31,26 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
+def _with_smallest(edges: DataFrame) -> DataFrame:
+    """Add its node's ``smallest`` neighbour to each edge. A hub's edges go to many tasks."""
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(_SALTS)))
+    smallest, salts = F.min("neighbour").alias("smallest"), F.collect_set("salt")
+    nodes = salted.groupBy("node").agg(smallest, F.explode(salts).alias("salt"))
+    return salted.join(nodes.hint("shuffle_hash"), ["node", "salt"])
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    moved = edges.join(smallest, "low", "left")
-    return moved.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    larger = _with_smallest(_both_ways(edges)).where(F.col("neighbour") > F.col("node"))
+    return larger.select("neighbour", F.least("node", "smallest")).toDF("high", "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved, "smallest").toDF("high", "low").distinct()
+    smaller = _with_smallest(edges.toDF("node", "neighbour"))
+    neighbour = F.col("neighbour")
+    moved = F.when(neighbour == F.col("smallest"), F.col("node")).otherwise(neighbour)
+    return smaller.select(moved, "smallest").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
