@@ -69,9 +69,25 @@ def tally(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one number, the first of them lowest."""
+    """The eight bytes from each position on, and from the end, as a number with the first lowest."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, taken over all of them, eight at a time."""
+    eight_from, lengths = eight_bytes(data), ends - starts
+
+    def read(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return eight_from[places] & _LOW_BYTES[np.minimum(limits - places, 8)]
+
+    hashes = scramble(read(starts, ends) + lengths.view(np.uint64) * STEP)
+    longer = np.flatnonzero(lengths > 8)
+    owners, parts = spread((lengths[longer] - 1) // 8)
+    spans, skipped = longer[owners], 8 * (parts + 1)
+    rest = scramble(read(starts[spans] + skipped, ends[spans]))
+    np.add.at(hashes, spans, scramble(rest + skipped.view(np.uint64) * STEP))
+    return hashes
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -116,20 +132,8 @@ class TextBlock:
         return binary_array(self.bytes[~self.is_space], offsets_of(lengths))
 
     def word_hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, taken over all of its bytes, eight at a time."""
-        eight_from = eight_bytes(self.bytes)
-
-        def read(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return eight_from[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
-
-        lengths = self.word_ends - self.word_starts
-        hashes = scramble(read(self.word_starts, self.word_ends) + lengths.view(np.uint64) * STEP)
-        long_words = np.flatnonzero(lengths > 8)
-        owners, parts = spread((lengths[long_words] - 1) // 8)
-        words, skipped = long_words[owners], 8 * (parts + 1)
-        rest = scramble(read(self.word_starts[words] + skipped, self.word_ends[words]))
-        np.add.at(hashes, words, scramble(rest + skipped.view(np.uint64) * STEP))
-        return hashes
+        """A 64-bit hash of every word."""
+        return span_hashes(self.bytes, self.word_starts, self.word_ends)
 
     def windows(self, word_hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every run of ``width`` words within one text, and the hashes' offsets."""

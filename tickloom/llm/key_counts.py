@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.blocks import in_blocks, reduce_lists
+from tickloom.llm.blocks import STEP, in_blocks, offsets_of, reduce_lists, span_hashes
 from tickloom.llm.documents import DOC_FIELD
 from tickloom.session import stored
 
@@ -24,19 +24,48 @@ KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 BROADCAST_BYTES = 16 << 20
 
-_BLOCK_BYTES = 3 << 20
+_COUNTING_BYTES = 2 << 20
 _KEYS_PER_TASK = 600_000
 
 
+class _KeyIndex:
+    """A table in the order of its keys' hashes, with a directory of their leading bits."""
+
+    def __init__(self, table: pa.Table) -> None:
+        hashes = _hashes(table["key"].combine_chunks())
+        order, bits = hashes.argsort(), len(hashes).bit_length() + 1
+        self.table = table.take(order)
+        self._hashes = np.append(hashes[order], ~np.uint64(0))
+        self._keys = pa.concat_arrays([*self.table["key"].chunks, pa.nulls(1, table["key"].type)])
+        self._shift = np.uint64(64 - bits)
+        per_slot = np.bincount(self._slots(hashes), minlength=1 << bits)
+        self._firsts = offsets_of(per_slot).astype(np.int32)
+
+    def find(self, keys: pa.Array) -> np.ndarray:
+        """The row of each key, or the number of rows if it is not the first with its hash."""
+        hashes = _hashes(keys)
+        rows = self._firsts[self._slots(hashes)].astype(np.intp)
+        behind = np.flatnonzero(self._hashes[rows] < hashes)
+        while len(behind):
+            rows[behind] += 1
+            behind = behind[self._hashes[rows[behind]] < hashes[behind]]
+        same = pc.equal(self._keys.take(rows), keys).fill_null(False)
+        rows[~same.to_numpy(zero_copy_only=False)] = len(self.table)
+        return rows
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)
+
+
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """``(key, trained, seen)``: occurrences in the texts marked ``training``, and in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for block in in_blocks(batches, _BLOCK_BYTES):
+        for block in in_blocks(batches, _COUNTING_BYTES):
             for training in block["training"].unique():
                 texts = block["text"].filter(pc.equal(block["training"], training))
-                keys, seen = pc.value_counts(keys_of(texts)[0]).flatten()
+                keys, seen = _counted(keys_of(texts)[0])
                 trained = pc.multiply(seen, int(training.as_py()))
                 held.append(pa.table({"key": keys, "trained": trained, "seen": seen}))
             if sum(map(len, held)) > 2 * _KEYS_PER_TASK:
@@ -62,13 +91,13 @@ def sum_values(
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, broadcast_bytes))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
-        values = {name: np.append(known[name].to_numpy(), 0) for name in names}
-        for block in in_blocks(batches, _BLOCK_BYTES):
+        index = _KeyIndex(frequent.value)
+        values = {name: np.append(index.table[name].to_numpy(), 0) for name in names}
+        for block in in_blocks(batches):
             keys, offsets = keys_of(block["text"])
-            rows = pc.index_in(keys, known["key"]).fill_null(len(known)).to_numpy()
+            rows = index.find(keys)
             sums = {name: reduce_lists(np.add, values[name][rows], offsets) for name in names}
-            missing = np.flatnonzero(rows == len(known))
+            missing = np.flatnonzero(rows == len(index.table))
             rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), keys.take(missing))
             columns = {"doc": block["doc"], "n_keys": np.diff(offsets), "rare": rare}
             yield pa.record_batch(columns | sums)
@@ -97,7 +126,33 @@ def _most_frequent(table: DataFrame, max_bytes: int) -> pa.Table:
     return table.where(frequency_class > too_rare).drop("seen").toArrow().combine_chunks()
 
 
+def _hashes(keys: pa.Array) -> np.ndarray:
+    if pa.types.is_integer(keys.type):
+        return keys.to_numpy().view(np.uint64) * STEP
+    offsets = offsets_of(pc.binary_length(keys).to_numpy())
+    return span_hashes(np.frombuffer(keys.buffers()[2], np.uint8), offsets[:-1], offsets[1:])
+
+
+def _counted(keys: pa.Array) -> list[pa.Array]:
+    """The distinct keys and their counts. Numbers are sorted several times faster than hashed."""
+    if pa.types.is_integer(keys.type):
+        return [pa.array(column) for column in np.unique(keys.to_numpy(), return_counts=True)]
+    return pc.value_counts(keys).flatten()
+
+
 def _merged(counts: list[pa.Table]) -> pa.Table:
-    by_key = pa.concat_tables(counts).group_by("key", use_threads=False)
-    sums = by_key.aggregate([("trained", "sum"), ("seen", "sum")])
-    return sums.select(["key", "trained_sum", "seen_sum"]).rename_columns(counts[0].column_names)
+    rows = pa.concat_tables(counts)
+    keys, codes = _encoded(rows["key"].combine_chunks())
+    sums = {name: np.bincount(codes, rows[name]).astype(np.int64) for name in ("trained", "seen")}
+    # Arrow would keep the memory of its hash tables, where NumPy cannot reuse it.
+    pa.default_memory_pool().release_unused()
+    return pa.table({"key": keys} | sums)
+
+
+def _encoded(keys: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct keys, and each key's place among them."""
+    if pa.types.is_integer(keys.type):
+        distinct = _counted(keys)[0]
+        return distinct, np.searchsorted(distinct, keys)
+    coded = keys.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()

@@ -131,6 +131,6 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     first_ends = bounds[1:] + depth * np.arange(len(texts))
     is_gram = np.ones(len(stream) - depth, bool)
     is_gram[first_ends[:, None] + np.arange(1, depth)] = False
-    grams = eight_bytes(stream)[:-depth][is_gram].view(np.int64)
+    grams = eight_bytes(stream)[: len(is_gram)][is_gram].view(np.int64)
     grams &= (1 << 8 * (depth + 1)) - 1
     return pa.array(grams), bounds + np.arange(len(bounds))
