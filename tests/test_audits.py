@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import (
     T0,
     archive,
+    feed,
     frame,
     messages,
     minute,
@@ -31,6 +32,16 @@ def test_gaps_count_from_five_minutes_and_run_to_the_end_of_the_log(spark):
     assert rows_of(bar_gaps(log)) == [("A", minute(6), 5, False), ("B", minute(11), 5, True)]
 
 
+def test_coverage_compares_symbols_exactly_and_ignores_impossible_times(spark):
+    microseconds = 999 * T0
+    fed = [("A", 1, 5, "1", "1"), ("A", 2, microseconds, None, None), ("a", 3, -T0 - 1, "1", "0")]
+    assert rows_of(topic_audit.symbol_coverage(feed(spark, fed), symbols(spark, "A", "B"))) == [
+        ("A", "active", 2, T0 + 5),
+        ("B", "silent", 0, None),
+        ("a", "untracked", 1, None),
+    ]
+
+
 def test_delays_are_ranked_without_interpolation_and_may_be_negative(spark):
     delays = [-5, 40, 300_000, 300_001]
     bodies = [payload(ms=1_000 * offset - delay) for offset, delay in enumerate(delays)]
