@@ -62,12 +62,14 @@ def connect_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     postings = _rare_shingles(_undecided(members, texts, links), likeness)
 
     # Each round takes some members of every divided shingle out of play, twice as many as the last.
-    quota = likeness.first_challengers
+    quota, roots = likeness.first_challengers, None
     while True:
         queue = _challengers(postings, quota + 1, likeness)
         challengers = queue.where(F.col("turn") <= quota)
-        links = links.union(_verified(_matches(challengers, postings, likeness), texts, likeness))
-        roots = connected_components(links)
+        found = _verified(_matches(challengers, postings, likeness), texts, likeness)
+        if roots is None or not found.isEmpty():
+            roots = connected_components(links.union(found))
+            links = roots.where(F.col("node") != F.col("root"))
         waiting = queue.where(F.col("turn") > quota).select("shingle")
         if waiting.isEmpty():
             return roots
