@@ -56,7 +56,8 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says(n_elements):
     np.testing.assert_array_equal(dart_signatures(sets.part(1), 4_096)[0], other)
 
 
-def test_classes_match_a_comparison_of_all_pairs(spark):
+def test_classes_match_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.joins.HOT_GROUPS", 10)
     variants = [edited(prose(1, 150), seed, seed % 7) for seed in range(120)]
     chain = [prose(2, 120)]
     for step in range(20):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.blocks import TextBlock, block_slices, in_blocks, spread
 from tickloom.llm.darts import WeightedSets, similarities
 from tickloom.operators.components import connected_components
+from tickloom.operators.joins import join_groups
 from tickloom.session import stored
 
 _ROUNDING = 1e-9
@@ -31,7 +32,7 @@ _ROUNDING = 1e-9
 class Likeness:
     """What counts as a near duplicate, and how it is searched for.
 
-    A pair of similarity ``s`` shares no bucket with probability ``(1 - s ** band_size) ** n_bands``:
+    A pair of similarity ``s`` shares no bucket with the chance ``(1 - s ** band_size) ** n_bands``:
     by default 6 in 100,000 at 0.8, and 3 in 10 million at 0.85. ``first_challengers`` only sets how
     much of the exact search is done in its first round.
     """
@@ -81,13 +82,13 @@ def connect_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
 def _pairs_with_centres(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pair each node with the centre it meets most, the most central one, and its sole partners."""
-    centre = F.max(F.struct("centrality", "node")).alias("centre")
-    centres = stored(members.join(nodes, "node").groupBy("bucket").agg(centre), "centres")
-    met = members.join(centres, "bucket").where(F.col("node") != F.col("centre.node"))
+    summary = F.max(F.struct("centrality", "node")).alias("centre"), F.count("*").alias("size")
+    centres = stored(members.join(nodes, "node").groupBy("bucket").agg(*summary), "centres")
+    met = join_groups(members.drop("size"), centres, "bucket", "size")
     sole = F.collect_set(F.when(F.col("size") == 2, F.col("centre.node")))
     chosen = F.array_union(F.array(F.mode("centre.node"), F.max("centre").node), sole)
-    by_node = met.groupBy("node").agg(chosen.alias("others"))
-    return by_node.select("node", F.explode("others").alias("other"))
+    by_node = met.where(F.col("node") != F.col("centre.node")).groupBy("node")
+    return by_node.agg(chosen.alias("others")).select("node", F.explode("others").alias("other"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -111,17 +112,18 @@ def _undecided(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFr
     partners = links.join(texts.select(F.col("node").alias("other"), "centrality"), "other")
     best = F.max(F.struct("centrality", "other")).other
     labels = partners.groupBy("node").agg(best.alias("label"))
-    larger = members.where(F.col("size") > 2).join(labels, "node", "left")
+    larger = members.where(F.col("size") > 2).join(labels.hint("shuffle_hash"), "node", "left")
     labelled = stored(larger.withColumn("label", F.coalesce("label", "node")), "labels")
     divided = stored(_divided(labelled, "bucket"), "divided")
-    nodes = labelled.join(divided, "bucket", "left_semi").select("node", "label")
+    nodes = join_groups(labelled, divided, "bucket", "n_rows").select("node", "label")
     return texts.join(nodes.dropDuplicates(["node"]), "node")
 
 
 def _divided(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
-    """The keys whose rows have more than one label, with ``measures`` of those rows."""
+    """The keys whose rows have more than one label, with ``n_rows`` and their ``measures``."""
     several = (F.min("label") != F.max("label")).alias("divided")
-    return rows.groupBy(key).agg(several, *measures).where("divided").drop("divided")
+    keys = rows.groupBy(key).agg(several, F.count("*").alias("n_rows"), *measures)
+    return keys.where("divided").drop("divided")
 
 
 def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -143,17 +145,18 @@ def _rare_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     shared = stored(shingles.groupBy("shingle").count().where(F.col("count") > 1), "frequencies")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     reach = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = shingles.join(shared, "shingle").withColumn("reach", reach).drop("weight", "count")
+    ranked = join_groups(shingles, shared, "shingle", "count").withColumn("reach", reach)
     hopeful = likeness.suffices(F.col("reach"), F.col("total"), F.col("reach"))
-    return stored(ranked.where(hopeful), "rare-shingles")
+    return stored(ranked.where(hopeful).drop("weight", "count"), "rare-shingles")
 
 
 def _challengers(postings: DataFrame, limit: int, likeness: Likeness) -> DataFrame:
-    """Per shingle, the first ``limit`` texts outside its main label that could still find a link."""
+    """Per shingle, the first ``limit`` texts outside its main label that could find a link."""
     measures = F.max_by("label", "centrality").alias("main"), F.min("total").alias("lightest")
     divided = stored(_divided(postings, "shingle", *measures), "divided")
     hopeful = likeness.suffices(F.col("reach"), F.col("total"), F.col("lightest"))
-    outside = postings.join(divided, "shingle").where((F.col("label") != F.col("main")) & hopeful)
+    contested = join_groups(postings, divided, "shingle", "n_rows")
+    outside = contested.where((F.col("label") != F.col("main")) & hopeful)
     turn = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("centrality"), "node"))
     return stored(outside.withColumn("turn", turn).where(F.col("turn") <= limit), "challengers")
 

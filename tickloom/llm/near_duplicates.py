@@ -20,7 +20,7 @@ from tickloom.llm.blocks import TextBlock, in_blocks, offsets_of
 from tickloom.llm.bucket_links import Likeness, connect_buckets
 from tickloom.llm.darts import WeightedSets, band_hashes, dart_signatures
 from tickloom.llm.documents import DOC_FIELD, document_key, kept_once, smallest_first, whole_text
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import broadcast_if_small, join_groups
 from tickloom.session import stored
 
 
@@ -60,8 +60,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     rooted = stored(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
     summary = F.min(smallest_first()).doc.alias("first"), F.sum("n_rows").alias("class_size")
     classes = stored(rooted.groupBy("root").agg(*summary), "classes")
-    by_digest = rooted.select("digest", "root").join(classes, "root")
-    return signed.join(by_digest, "digest").withColumn("kept", F.col("doc") == F.col("first"))
+    rows = join_groups(signed, rooted.select("digest", "root", "n_rows"), "digest", "n_rows")
+    classed = join_groups(rows, classes, "root", "class_size")
+    return classed.withColumn("kept", F.col("doc") == F.col("first"))
 
 
 def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -87,7 +88,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = stored(sizes.where(F.col("size") > 1), "buckets")
-    return stored(members.join(shared, "bucket"), "members")
+    return stored(join_groups(members, shared, "bucket", "size"), "members")
 
 
 def _member_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
