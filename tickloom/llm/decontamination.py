@@ -27,8 +27,9 @@ from tickloom.session import stored
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 << 20
 
-# The ASCII characters that are neither digits nor letters.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither digits nor letters. Java tests a list of single characters
+# with one look-up, and several ranges one after another.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 
 _OPENING_WORDS = 4
