@@ -49,8 +49,8 @@ def test_odd_rows_leave_one_row_per_text_with_all_its_columns(spark, folder):
 
 
 def test_one_of_many_repeated_rows_is_kept(spark, folder):
-    found = decisions(DigestIndex(spark, folder), [(1, "same")] * 300)
-    assert found == {(1, 1, 300, True): 1, (1, 1, 300, False): 299}
+    found = decisions(DigestIndex(spark, folder), [(1, "same")] * 3_000)
+    assert found == {(1, 1, 3_000, True): 1, (1, 1, 3_000, False): 2_999}
 
 
 def test_an_empty_table_gets_no_decisions(spark, folder):

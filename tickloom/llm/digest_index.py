@@ -18,6 +18,7 @@ from tickloom.llm.documents import (
     smallest_first,
     whole_text,
 )
+from tickloom.operators.joins import join_groups
 from tickloom.session import scratch_folder, stored
 from tickloom.sources.files import Folder
 
@@ -83,10 +84,9 @@ class DigestIndex:
             fresh = groups.join(self.spark.table(table).hint("merge"), "text_sha256", "left_anti")
             fresh.select("text_sha256", "best.doc").write.insertInto(table)
             known = groups.join(self.spark.table(table).hint("merge"), "text_sha256")
-            # Once stored, both sides of the last join are shuffled and a hot digest can be split.
             keepers = stored(known, "keepers")
         kept = (F.col("doc") == F.col("keeper")) & (F.col("row_no") == F.col("best.row_no"))
-        return rows.join(keepers, "text_sha256").withColumn("kept", kept)
+        return join_groups(rows, keepers, "text_sha256", "group_size").withColumn("kept", kept)
 
     @contextmanager
     def _table(self) -> Iterator[str]:
