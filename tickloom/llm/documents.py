@@ -17,7 +17,8 @@ from tickloom.functions.binding import let
 from tickloom.operators.joins import broadcast_if_small
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is exactly the six characters above.
+WORD = r"\S+"
 DOC_TYPE = "struct<doc_id: long, text_hash: long>"
 DOC_FIELD = f"doc {DOC_TYPE}"
 SPANS_TYPE = "array<struct<start: int, length: int>>"
