@@ -24,21 +24,21 @@ RULES = [
     ("ignored.test", "/", "maybe"),
     (None, "/", "block"),
 ]
-JUDGED = {
+EXPECTED = {
     "https://WWW.Shop.Test/cart/7?x=/y#z": ("www.shop.test", "/cart/7", "shop.test/cart", "block"),
     "https://shop.test/Cart": ("shop.test", "/Cart", "test/", "allow"),
     "https://workshop.test/cart": ("workshop.test", "/cart", "test/", "allow"),
-    "http://shop.test?next=/cart": ("shop.test", "", None, "review"),
+    "http://shop.test?next=/cart": ("shop.test", "", None, "unsure"),
     "http://ads.test": ("ads.test", "", "ads.test", "block"),
-    "http://ads.test:80/": ("ads.test:80", "/", None, "review"),
+    "http://ads.test:80/": ("ads.test:80", "/", None, "unsure"),
     "http://both.test/": ("both.test", "/", "both.test/", "block"),
     "http://a.test/bc": ("a.test", "/bc", "a.test/", "block"),
     "http://ignored.test/": ("ignored.test", "/", "test/", "allow"),
     "x://É.test/go/http://ads.test": ("É.test", "/go/http://ads.test", "test/", "allow"),
     f"x://{'a.' * 50_000}ads.test/": (f"{'a.' * 50_000}ads.test", "/", "ads.test", "block"),
-    "shop.test/cart": ("", "", None, "review"),
-    "": ("", "", None, "review"),
-    None: ("", "", None, "review"),
+    "shop.test/cart": ("", "", None, "unsure"),
+    "": ("", "", None, "unsure"),
+    None: ("", "", None, "unsure"),
 }
 
 
@@ -51,10 +51,10 @@ def pages(spark, urls):
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    twice = with_clashes(pages(spark, [*JUDGED] * 2), "host", "rule", "verdict")
-    rows = build(spark, RULES).judge(twice, default="review").collect()
-    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == JUDGED
-    assert len(rows) == 2 * len(JUDGED)
+    twice = with_clashes(pages(spark, [*EXPECTED] * 2), "host", "rule", "verdict")
+    rows = build(spark, RULES).apply(twice, default="unsure").collect()
+    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == EXPECTED
+    assert len(rows) == 2 * len(EXPECTED)
     assert_passed_through(rows)
 
 
@@ -68,7 +68,7 @@ def test_many_rules_match_trying_each_one(spark):
     rules = {place((1, 4), (1, 4)) for _ in range(600)}
     urls = {"x://" + "".join(place((1, 6), (0, 6))) for _ in range(600)}
     url_filter = build(spark, [(*rule, "block") for rule in rules])
-    for row in url_filter.judge(pages(spark, urls)).collect():
+    for row in url_filter.apply(pages(spark, urls)).collect():
         fitting = [
             (len(host + path), len(host), host + path)
             for host, path in rules
@@ -88,8 +88,8 @@ def test_stored_strings_tell_colliding_digests_apart():
 
 def test_without_rules_everything_gets_the_default(spark):
     url_filter = build(spark, [])
-    assert url_filter.judge(pages(spark, ["x://a.test/"])).first()[-2:] == (None, "allow")
-    assert url_filter.judge(pages(spark, [])).collect() == []
+    assert url_filter.apply(pages(spark, ["x://a.test/"])).first()[-2:] == (None, "allow")
+    assert url_filter.apply(pages(spark, [])).collect() == []
 
 
 def test_an_index_over_its_size_bound_is_refused(spark):

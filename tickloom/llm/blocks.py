@@ -69,7 +69,7 @@ def tally(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on, and from the end, as a number with the first lowest."""
+    """The eight bytes from each position on, and from the end, as a little-endian number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 

@@ -34,7 +34,7 @@ class Likeness:
 
     A pair of similarity ``s`` shares no bucket with the chance ``(1 - s ** band_size) ** n_bands``:
     by default 6 in 100,000 at 0.8, and 3 in 10 million at 0.85. ``first_challengers`` only sets how
-    much of the exact search is done in its first round.
+    much of the exact search is done in its first pass.
     """
 
     threshold: float = 0.8
@@ -62,7 +62,7 @@ def connect_buckets(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     links = _verified(_pairs_with_centres(members, nodes), texts, likeness)
     postings = _rare_shingles(_undecided(members, texts, links), likeness)
 
-    # Each round takes some members of every divided shingle out of play, twice as many as the last.
+    # Each pass takes some members of every divided shingle out of play, twice as many as the last.
     quota, roots = likeness.first_challengers, None
     while True:
         queue = _challengers(postings, quota + 1, likeness)

@@ -46,7 +46,9 @@ def mark_contamination(
     words of a shorter item. ``hit_spans`` are the ``(start, length)`` in words of every occurrence
     of a window, and ``n_hit`` counts the words inside them. ``item_ids`` lists the items found, as
     sorted strings. Null and empty texts have no words and no windows. Items that share an id are
-    listed once; one without an id causes hits but is not listed.
+    listed once; one without an id causes hits but is not listed. Long texts are scanned whole,
+    repeated rows get equal results, and columns with the new names are replaced. If either table
+    is empty there are no hits.
     """
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     hits = broadcast_if_short(_hits(docs, benchmark, width), "hit_spans", "item_ids")

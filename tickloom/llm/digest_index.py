@@ -58,7 +58,8 @@ class DigestIndex:
         """Add the new texts of ``docs`` and return a decision for each row.
 
         The columns are ``doc_id``, ``keep_id`` (the document that stays), ``group_size`` (the rows
-        of ``docs`` with this text), ``kept`` and ``text_sha256``. Other columns are not read.
+        of ``docs`` with this text), ``kept`` and ``text_sha256``, of the whole text. Other columns
+        are not read, and an empty table gets no decisions.
         """
         keep_id = F.col("keeper.doc_id").alias("keep_id")
         return self._decide(docs).select("doc.doc_id", keep_id, "group_size", "kept", "text_sha256")

@@ -1,7 +1,7 @@
 """Find the edges of a corpus's De Bruijn graph that more than one document walks.
 
 An *edge* is a run of ``k`` words; it leads from its first ``k - 1`` words to its last. There are
-about as many edges as words, so they travel as compressed packets of some seven bytes per edge.
+about as many edges as words, so they travel as compressed packets of some six bytes per edge.
 They meet in *buckets* of a fixed size, and a large corpus has so many of those that the packets are
 split in stages to stay well filled. Within a bucket edges are matched by a short fingerprint, so a
 few matches are false until they are verified.

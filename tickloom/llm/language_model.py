@@ -48,7 +48,8 @@ def score_texts(
       ``n_known`` those seen in training, and ``train_tokens`` all training tokens.
 
     A null, empty or blank text is just an end. Every repeated row counts in training. Without
-    training rows each byte costs eight bits. ``broadcast_bytes`` does not change the result.
+    training rows each byte costs eight bits. Columns named like the scores are replaced, and an
+    empty table stays empty. ``broadcast_bytes`` does not change the result.
     """
     if not _CROWN_DEPTH < depth < 7:
         raise ValueError("depth must be from 3 to 6 bytes")

@@ -34,7 +34,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     within a document go too. Adds ``n_lines``, ``n_removed`` (lines) and ``removed_chunks``, the
     ``(start, length)`` in lines of what was cut. Lines are separated by line feeds, and a null or
     empty text has none. A text that loses nothing stays exactly as it is, and one that loses
-    everything becomes empty. Repeated rows do not count as copies of each other.
+    everything becomes empty. Repeated rows do not count as copies of each other. Long texts are
+    chunked whole, columns with the new names are replaced, and an empty table stays empty.
     """
     chunks = line_chunks(docs, window, radius).withColumn("hash", F.xxhash64("chunk"))
     counts = chunks.groupBy("hash").count()

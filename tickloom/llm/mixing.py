@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
     ``copy_no`` numbers a row's copies from 0. The draw is a hash of ``seed``, source and id, so
     reruns and retries agree, and rows that share an id or lack one draw alike. Texts play no
-    part. Rows whose source is not in ``plan`` are left out.
+    part. Rows whose source is not in ``plan`` are left out; null matches null. A column named
+    ``copy_no`` is replaced, and an empty table stays empty.
     """
     held = unused_name()
     rate = F.coalesce(F.col(held), F.lit(0.0))

@@ -30,7 +30,8 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     A class is named by its smallest id, null last, and that document is ``kept``. ``class_size``
     counts rows. Words are separated by white space and have A to Z lower-cased. Texts with the
     same words are always in one class, so null, empty and blank texts form one. A text shorter
-    than a shingle is in a class only with such copies. Other columns are not read.
+    than a shingle is in a class only with such copies, and long texts are compared whole. Repeated
+    rows get equal results. Other columns are not read, and an empty table has no classes.
     """
     class_id = F.col("first.doc_id").alias("class_id")
     return _classes(docs, likeness).select("doc.doc_id", class_id, "class_size", "kept")

@@ -51,7 +51,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from 0.5 on.
 
-    Only the text is an input, and null and empty texts get a score like any other.
+    The whole text is the only input, so equal texts score alike, and null scores as empty.
+    Columns with these two names are replaced, and an empty table stays empty.
     """
     scored = docs.withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -121,8 +121,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the standard rule that fits it best, and its verdict."""
     rules = spark.createDataFrame(list(URL_RULES), RULES_SCHEMA)
-    judged = UrlFilter.build(rules).judge(read_table(spark, folder, "pages"))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    pages = UrlFilter.build(rules).apply(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "host", "path", "rule", "verdict")
 
 
 def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:

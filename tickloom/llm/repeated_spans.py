@@ -44,8 +44,9 @@ def remove_repeated_spans(
     the white space after it. Adds ``removed_spans``, the ``(start, length)`` in words of what was
     cut, and ``n_removed``. A text that loses nothing stays exactly as it is, as do null texts and
     those of fewer than ``k`` words. Rows with equal ids take nothing from each other, and a row
-    without an id neither loses nor takes anything. Fewer ``fingerprint_bits`` than 32 only cause
-    more false matches to be sorted out; the result is the same.
+    without an id neither loses nor takes anything. Long texts are searched whole, columns with the
+    new names are replaced, and an empty table stays empty. Fewer ``fingerprint_bits`` than 32 only
+    cause more false matches to be sorted out; the result is the same.
     """
     texts = docs.select(document_key(), whole_text()).select("doc.doc_id", "*")
     texts = texts.where(F.isnotnull("doc_id"))

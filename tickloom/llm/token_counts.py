@@ -34,7 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budget: int) -> DataFrame
     """Add ``n_tokens``, and ``fit_chars``: the length of the longest prefix within ``budget``.
 
     Both are read from the prefix tables, which are not kept. No begin or end token is added, so
-    null, empty and blank texts have no tokens. Rows are counted one by one.
+    null, empty and blank texts have no tokens. Each row is counted whole and on its own, repeated
+    or not. Columns with these two names are replaced, and an empty table stays empty.
     """
     if budget < 0:
         raise ValueError("the budget cannot be negative")

@@ -66,19 +66,20 @@ class UrlFilter:
         spark.sparkContext.addFile(file.path)
         return cls(name, max_labels or 1)
 
-    def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
+    def apply(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
         """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url`` column.
 
         The host follows the first ``://`` and has A to Z lower-cased; the path runs from there to
         a ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. A rule fits its host
         and all subdomains if the path starts with its own. The longest fitting rule wins, and of
         equally long ones that with the longer host. Without any, ``rule`` is null and the verdict
-        is ``default``. Rows are judged one by one, whatever their length or other columns.
+        is ``default``. Each row is decided on its own, however long or often repeated. Columns
+        with the new names are replaced, and an empty table stays empty.
         """
         parsed = pages.withColumns({"host": ascii_lower(_url_part(1)), "path": _url_part(2)})
         best = _best_rule(self.file_name, self.max_labels)
-        judged = with_fields(parsed, best, ["rule", "verdict"])
-        return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+        ruled = with_fields(parsed, best, ["rule", "verdict"])
+        return ruled.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
 def probe(index: pa.Table, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
