@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.blocks import STEP, in_blocks, offsets_of, reduce_lists, span_hashes
 from tickloom.llm.documents import DOC_FIELD
-from tickloom.session import stored
+from tickloom.session import configured, stored
 
 # Turns texts into their keys, which are longs or binary, and the keys' offsets.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -27,6 +27,9 @@ BROADCAST_BYTES = 16 << 20
 _COUNTING_BYTES = 2 << 20
 _KEYS_PER_TASK = 600_000
 
+# A batch is held several times over, in the JVM and in Python, beside these tasks' large tables.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 class _KeyIndex:
     """A table in the order of its keys' hashes, with a directory of their leading bits."""
@@ -77,7 +80,9 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
 
     schema = f"key {key_type}, trained long, seen long"
     by_key = docs.select("text", "training").mapInArrow(count, schema).groupBy("key")
-    return stored(by_key.agg(*(F.sum(name).alias(name) for name in ("trained", "seen"))), "counts")
+    counts = by_key.agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen"))
+    with configured(docs.sparkSession, _SMALL_BATCHES):
+        return stored(counts, "counts")
 
 
 def sum_values(
@@ -105,7 +110,8 @@ def sum_values(
     fields = [DOC_FIELD, "n_keys long", f"rare array<{dict(table.dtypes)['key']}>"]
     schema = ", ".join(fields + [f"{name} double" for name in names])
     looked_up = docs.select("doc", "text").mapInArrow(look_up, schema)
-    partial = stored(looked_up.withColumn("row_no", F.monotonically_increasing_id()), "sums")
+    with configured(docs.sparkSession, _SMALL_BATCHES):
+        partial = stored(looked_up.withColumn("row_no", F.monotonically_increasing_id()), "sums")
     frequent.unpersist()
 
     joined = partial.select("row_no", F.explode("rare").alias("key")).join(table, "key")
