@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import symbols
 from tickloom.dashboard import Dashboard
-from tickloom.operators.joins import BROADCAST_ROWS, join_groups
+from tickloom.operators.joins import BROADCAST_ROWS, Salts, join_groups
 from tickloom.operators.messages import decode_trades
 from tickloom.operators.trades import tracked
 from tickloom.plans.index import all_plans
@@ -25,6 +25,7 @@ ANALYSES = [
     for name, plan in PLANS.items()
     if plan.__module__.split(".")[-2] in ("dashboard", "market", "quality")
 ]
+PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -106,9 +107,22 @@ def test_a_hot_group_stays_spread_even_without_adaptive_execution(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(0, 9_000, 1, 6).withColumn("key", key)
     groups = stored(rows.groupBy("key").count(), "groups")
-    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, plain):
+    with configured(spark, PLAIN_JOINS):
         joined = join_groups(rows, groups, "key", "count")
         found = joined.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(found.id) == list(range(9_000))
     assert found[found["count"] == 3_000].task.value_counts().tolist() == [500] * 6
+
+
+def test_salts_spread_a_hot_key_and_leave_the_join_as_it_is(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 30 > 1, F.col("id"))
+    rows = spark.range(60_000).withColumn("key", key)
+    # The look-up keys have another type than the rows', and the hot one is listed twice.
+    listed = spark.range(-1, 30_000).union(spark.range(-1, 0))
+    lookup = listed.select(F.col("id").cast("int").alias("key"))
+    salts = Salts.of_rows(rows, "key")
+    with configured(spark, PLAIN_JOINS):
+        found = salts.join(rows, lookup, "id").withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found.id) == sorted(rows.join(lookup, "key").toPandas().id)
+    assert found[found.key == -1].task.value_counts(normalize=True).max() < 0.35
+    assert salts.repeat(lookup).count() == 30_000 + 2 * 20

@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import MAX_SALTS
 from tickloom.session import checkpointed
 
-_SALTS = 1_024
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node in a two-column frame of links between different nodes.
@@ -33,7 +32,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Add its node's ``smallest`` neighbour to each edge. A hub's edges go to many tasks."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(_SALTS)))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(MAX_SALTS)))
     smallest, salts = F.min("neighbour").alias("smallest"), F.collect_set("salt")
     nodes = salted.groupBy("node").agg(smallest, F.explode(salts).alias("salt"))
     return salted.join(nodes.hint("shuffle_hash"), ["node", "salt"])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Look-up rows hold a key and a few numbers, so this many come to some tens of megabytes.
 BROADCAST_ROWS = 200_000
@@ -11,6 +14,9 @@ BROADCAST_ROWS = 200_000
 # A group is hot if it has over this many rows and is among this many largest.
 HOT_GROUPS = 1_000
 
+# Even a key that has all rows is cut into parts of under a thousandth of them.
+MAX_SALTS = 1_024
+
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Count ``rows``, unless ``count`` is known, and mark them for broadcast if they are few.
@@ -32,3 +38,52 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     largest = groups.where(F.col(size) > HOT_GROUPS).orderBy(F.desc(size), key)
     hot = F.broadcast(largest.limit(HOT_GROUPS))
     return rows.join(hot, key, "left_anti").join(groups, key).union(rows.join(hot, key))
+
+
+@dataclass(frozen=True)
+class Salts:
+    """Splits the hot keys of a join whose look-up rows are too many or too wide to broadcast.
+
+    A hot key gets a ``salt`` for every thousand of its rows, up to ``MAX_SALTS``, and any other key
+    has only salt 0. Rows are dealt to their key's salts and look-up rows are repeated for each, so
+    a join on key and salt gives what a join on the key would. Only the hashes of the at most
+    ``HOT_GROUPS`` hot keys are broadcast.
+    """
+
+    key: StructType
+    hot: DataFrame
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, *key: str) -> Salts:
+        """The salts for the ``key`` columns of stored ``rows``."""
+        return cls.of_counts(rows.groupBy(*key).count())
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame) -> Salts:
+        """The salts for a stored table of key columns and their ``count``."""
+        key = counts.drop("count").schema
+        hashed = counts.select(F.xxhash64(*key.names).alias("key_hash"), "count")
+        largest = hashed.where(F.col("count") > HOT_GROUPS).orderBy(F.desc("count"), "key_hash")
+        n_salts = F.least(F.ceil(F.max("count") / HOT_GROUPS), F.lit(MAX_SALTS))
+        return cls(key, largest.limit(HOT_GROUPS).groupBy("key_hash").agg(n_salts.alias("n_salts")))
+
+    def deal(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Add to each row one ``salt`` of its key, chosen by a hash of the columns ``by``."""
+        salt = F.pmod(F.xxhash64(*by), F.col("n_salts"))
+        return self._with_number(rows).withColumn("salt", salt).drop("n_salts")
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every ``salt`` of its key."""
+        salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+        return self._with_number(lookup).withColumn("salt", salt).drop("n_salts")
+
+    def join(self, rows: DataFrame, lookup: DataFrame, *by: str) -> DataFrame:
+        """The inner join on the key. The columns ``by`` tell a hot key's ``rows`` apart."""
+        on = [*self.key.names, "salt"]
+        return self.deal(rows, *by).join(self.repeat(lookup), on).drop("salt")
+
+    def _with_number(self, rows: DataFrame) -> DataFrame:
+        # Equal values hash alike only if they have the same type.
+        key_hash = F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in self.key))
+        found = rows.join(F.broadcast(self.hot), key_hash == F.col("key_hash"), "left")
+        return found.withColumn("n_salts", F.coalesce("n_salts", F.lit(1))).drop("key_hash")
