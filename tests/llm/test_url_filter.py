@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import assert_passed_through, with_clashes
-from tickloom.llm.url_filter import RULES_SCHEMA, UrlFilter, probe
+from tickloom.llm.url_filter import RULES_SCHEMA, SHARD_BYTES, UrlFilter, probe
 
 RULES = [
     ("test", "/", "allow"),
@@ -50,7 +50,13 @@ def pages(spark, urls):
     return spark.createDataFrame([(url,) for url in urls], "url string")
 
 
-def test_the_longest_fitting_rule_decides(spark):
+@pytest.fixture(params=[SHARD_BYTES, 100], ids=["one shard", "many shards"])
+def shard_bytes(request, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.url_filter.SHARD_BYTES", request.param)
+    return request.param
+
+
+def test_the_longest_fitting_rule_decides(spark, shard_bytes):
     twice = with_clashes(pages(spark, [*EXPECTED] * 2), "host", "rule", "verdict")
     rows = build(spark, RULES).apply(twice, default="unsure").collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == EXPECTED
@@ -58,7 +64,7 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_passed_through(rows)
 
 
-def test_many_rules_match_trying_each_one(spark):
+def test_many_rules_match_trying_each_one(spark, shard_bytes):
     chance = random.Random(3)
 
     def place(labels, letters):
@@ -68,6 +74,7 @@ def test_many_rules_match_trying_each_one(spark):
     rules = {place((1, 4), (1, 4)) for _ in range(600)}
     urls = {"x://" + "".join(place((1, 6), (0, 6))) for _ in range(600)}
     url_filter = build(spark, [(*rule, "block") for rule in rules])
+    assert (len(url_filter.shard_files) > 100) == (shard_bytes < SHARD_BYTES)
     for row in url_filter.apply(pages(spark, urls)).collect():
         fitting = [
             (len(host + path), len(host), host + path)
@@ -81,9 +88,8 @@ def test_many_rules_match_trying_each_one(spark):
 def test_stored_strings_tell_colliding_digests_apart():
     digests = np.array([xxhash.xxh64_intdigest(key, 42) for key in (b"a", b"a", b"b")], np.uint64)
     index = pa.table({"digest": digests.view(np.int64), "entry": ["not a", "a", "not b"]})
-    index = index.sort_by("digest")
-    asked, rows = probe(index, ["b", "a", "c"])
-    assert (asked.tolist(), index["entry"].take(rows).to_pylist()) == ([1], ["a"])
+    found = probe([index.sort_by("digest")], ["b", "a", "c"])
+    assert {position: row["entry"] for position, row in found.items()} == {1: "a"}
 
 
 def test_without_rules_everything_gets_the_default(spark):

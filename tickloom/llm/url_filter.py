@@ -1,15 +1,15 @@
 """Allow or block URLs by host and path rules held in a sorted, memory-mapped array of digests.
 
-The rules become one Arrow file, sorted by the 64-bit xxHash of each entry. Every executor maps
-one copy that all of its workers share, and the pages are never shuffled. A URL is looked up in two
-steps: the entries for its host and parent domains tell which path lengths have rules, and only
-those beginnings of its path are tried.
+The rules are sorted by the 64-bit xxHash of each entry. Tasks write that array in *shards*, one
+Arrow file for each range of digests. Every executor maps one copy that all of its workers share,
+and the pages are never shuffled. A URL is looked up in two steps: the entries for its host and
+parent domains tell which path lengths have rules, and only those beginnings of its path are tried.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.blocks import spread
 from tickloom.llm.documents import ascii_lower, with_fields
-from tickloom.session import scratch_folder
+from tickloom.session import scratch_folder, stored
 from tickloom.sources.files import Folder
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "host string, path string, verdict string"
 
-# Enough for some ten million rules.
-MAX_INDEX_BYTES = 1 << 30
+# What an index may take of each executor's disk: enough for some hundred million rules.
+MAX_INDEX_BYTES = 16 << 30
+SHARD_BYTES = 64 << 20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SPARK_HASH_SEED = 42
@@ -39,7 +40,7 @@ _SPARK_HASH_SEED = 42
 class UrlFilter:
     """An index of rules that has been handed to the executors."""
 
-    file_name: str
+    shard_files: tuple[str, ...]
     max_labels: int
 
     @classmethod
@@ -50,21 +51,15 @@ class UrlFilter:
         without a host or with an unknown verdict are ignored. If a rule is listed with both
         verdicts, it blocks.
         """
-        entries = _entries(rules)
+        entries = stored(_entries(rules), "url-entries")
         row_bytes = F.octet_length("entry") + 4 * F.size("path_lengths") + 32
         n_bytes, max_labels = entries.agg(F.sum(row_bytes), F.max("labels")).first()
         if (n_bytes or 0) > max_bytes:
             raise ValueError(f"the rules need {n_bytes} bytes, but max_bytes is {max_bytes}")
-        table = entries.drop("labels").orderBy("digest").toArrow().combine_chunks()
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_file(content, table.schema) as writer:
-            writer.write_table(table)
-
-        spark, name = rules.sparkSession, f"url-rules-{uuid.uuid4().hex}.arrow"
-        file = Folder(spark, scratch_folder(spark, "url-rules")).child(name)
-        file.write_file(content.getvalue().to_pybytes())
-        spark.sparkContext.addFile(file.path)
-        return cls(name, max_labels or 1)
+        paths = _write_shards(entries.drop("labels"), 1 + (n_bytes or 0) // SHARD_BYTES)
+        for path in paths:
+            rules.sparkSession.sparkContext.addFile(path)
+        return cls(tuple(path.rpartition("/")[2] for path in paths), max_labels or 1)
 
     def apply(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
         """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url`` column.
@@ -77,54 +72,85 @@ class UrlFilter:
         with the new names are replaced, and an empty table stays empty.
         """
         parsed = pages.withColumns({"host": ascii_lower(_url_part(1)), "path": _url_part(2)})
-        best = _best_rule(self.file_name, self.max_labels)
+        best = _best_rule(self.shard_files, self.max_labels)
         ruled = with_fields(parsed, best, ["rule", "verdict"])
         return ruled.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
-def probe(index: pa.Table, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in ``wanted`` of the strings that the index holds, and their rows in it."""
+def probe(shards: Sequence[pa.Table], wanted: Sequence[str]) -> dict[int, dict]:
+    """The index's row for each string that it holds, by rising position in ``wanted``."""
     hashes = (xxhash.xxh64_intdigest(entry.encode(), _SPARK_HASH_SEED) for entry in wanted)
     digests = np.fromiter(hashes, np.uint64, len(wanted)).view(np.int64)
-    known = index["digest"].to_numpy()
-    first = np.searchsorted(known, digests, "left")
-    asked, step = spread(np.searchsorted(known, digests, "right") - first)
-    rows = first[asked] + step
-    same = pc.equal(index["entry"].take(rows), pa.array(wanted, pa.string()).take(asked)).to_numpy()
-    return asked[same], rows[same]
+    strings, found = pa.array(wanted, pa.string()), {}
+    for shard in shards:
+        known = shard["digest"].to_numpy()
+        inside = np.flatnonzero((digests >= known[0]) & (digests <= known[-1]))
+        first = np.searchsorted(known, digests[inside], "left")
+        owners, step = spread(np.searchsorted(known, digests[inside], "right") - first)
+        asked, rows = inside[owners], shard.take(first[owners] + step)
+        same = pc.equal(rows["entry"], strings.take(asked))
+        found.update(zip(asked[same.to_numpy()].tolist(), rows.filter(same).to_pylist()))
+    return {position: found[position] for position in sorted(found)}
+
+
+def _write_shards(entries: DataFrame, n_shards: int) -> list[str]:
+    """Have tasks write ``entries`` to the shared folder, and return the paths of the files."""
+
+    def serialised(shard: pa.Table) -> pa.Table:
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, shard.schema) as writer:
+            writer.write_table(shard.sort_by("digest").combine_chunks())
+        return pa.table({"content": [content.getvalue().to_pybytes()]})
+
+    spark = entries.sparkSession
+    shard_no = F.shiftright((F.shiftright("digest", 32) + (1 << 31)) * n_shards, 32)
+    contents = entries.groupBy(shard_no).applyInArrow(serialised, "content binary")
+    folder = Folder(spark, scratch_folder(spark, "url-rules")).child("shards")
+    # The text writer copies a row's bytes as they are. Arrow stops before the line feed it adds.
+    files = contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+    files.text(folder.path, compression="none")
+    return folder.find("part-*")
+
+
+@contextmanager
+def _mapped(shard_files: Sequence[str]) -> Iterator[list[pa.Table]]:
+    """This executor's copies of the shards that have entries. Only pages in use are read."""
+    with ExitStack() as held:
+        files = [held.enter_context(pa.memory_map(SparkFiles.get(name))) for name in shard_files]
+        yield [pa.ipc.open_stream(file).read_all() for file in files if file.size()]
 
 
-def _best_rule(file_name: str, max_labels: int) -> Column:
+def _best_rule(shard_files: Sequence[str], max_labels: int) -> Column:
     @F.arrow_udf("rule string, verdict string")
     def best_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        with pa.memory_map(SparkFiles.get(file_name)) as mapped:
-            index = pa.ipc.open_file(mapped).read_all()
-            rows = _winning_rows(index, max_labels, hosts.to_pylist(), paths.to_pylist())
-            fields = [index[name].take(rows).combine_chunks() for name in ("entry", "verdict")]
-        return pa.StructArray.from_arrays(fields, ["rule", "verdict"])
+        with _mapped(shard_files) as shards:
+            winners = _winners(shards, max_labels, hosts.to_pylist(), paths.to_pylist())
+        return pa.array(winners, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
 
     return best_rule("host", "path")
 
 
-def _winning_rows(index: pa.Table, max_labels: int, hosts: list[str], paths: list[str]) -> pa.Array:
-    """For each URL, the index row of the rule that wins, or null."""
+def _winners(
+    shards: Sequence[pa.Table], max_labels: int, hosts: list[str], paths: list[str]
+) -> list[tuple[str | None, str | None]]:
+    """For each URL, the rule that wins and its verdict."""
     domains = [
         (url, ".".join(labels[first:]))
         for url, labels in enumerate(host.rsplit(".", max_labels)[-max_labels:] for host in hosts)
         for first in range(len(labels))
     ]
-    found, rows = probe(index, [domain for _, domain in domains])
     candidates = []
-    for position, lengths in zip(found, index["path_lengths"].take(rows).to_pylist()):
+    for position, row in probe(shards, [domain for _, domain in domains]).items():
         url, domain = domains[position]
-        candidates += [(url, domain + paths[url][:n]) for n in lengths if n <= len(paths[url])]
+        lengths = (n for n in row["path_lengths"] if n <= len(paths[url]))
+        candidates += [(url, domain + paths[url][:n]) for n in lengths]
 
-    best, longest = [None] * len(hosts), [0] * len(hosts)
-    for position, row in zip(*probe(index, [rule for _, rule in candidates])):
+    winners = [(None, None)] * len(hosts)
+    for position, row in probe(shards, [rule for _, rule in candidates]).items():
         url, rule = candidates[position]
-        if len(rule) > longest[url]:
-            best[url], longest[url] = row, len(rule)
-    return pa.array(best, pa.int64())
+        if len(rule) > len(winners[url][0] or ""):
+            winners[url] = rule, row["verdict"]
+    return winners
 
 
 def _entries(rules: DataFrame) -> DataFrame:
