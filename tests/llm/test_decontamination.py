@@ -19,6 +19,7 @@ from tickloom.llm.decontamination import (
     drop_contaminated,
     mark_contamination,
     remove_contaminated_spans,
+    suspect_windows,
 )
 
 QUESTION = prose(1, 25)
@@ -65,9 +66,10 @@ def by_brute_force(doc_id, text):
     return doc_id, len(words), len(hit), tuple(sorted(map(str, found - {None})))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
-def test_hits_match_a_search_for_every_window(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
+@pytest.mark.parametrize("limits", [{}, {"BROADCAST_BYTES": 0}, {"HASH_SLOTS": 1}], ids=str)
+def test_hits_match_a_search_for_every_window(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(decontamination, name, limit)
     docs = with_clashes(documents(spark, ROWS), "n_hit", "hit_spans", "item_id")
     marked = mark_contamination(docs, with_clashes(benchmark(spark))).collect()
     found = Counter((row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in marked)
@@ -76,6 +78,22 @@ def test_hits_match_a_search_for_every_window(spark, monkeypatch, broadcast_byte
     assert_passed_through(marked)
 
 
+def test_a_one_word_item_or_a_common_opening_makes_no_more_suspects(spark):
+    window = QUESTION.split()[:10]
+    windows = spark.createDataFrame([(window,), (["yes"],)], "words array<string>")
+    rows = [(n, f"{' '.join(window[:5])} {prose(100 + n, 20)}") for n in range(200)]
+    docs = documents(spark, [*rows, (200, f"yes {QUESTION}")])
+    found = {(row.doc.doc_id, row.start) for row in suspect_windows(docs, windows).collect()}
+    assert found == {(200, 0), (200, 1)}
+
+
+def test_a_passage_in_very_many_documents_is_found_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    docs = documents(spark, [(n, f"{n} {QUESTION}" if n % 5 else "clean") for n in range(4_000)])
+    kept = drop_contaminated(docs, benchmark(spark)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 4_000, 5))
+
+
 def test_only_hit_words_are_cut(spark):
     rows = [ROWS[3], ROWS[4], ROWS[5], (8, None)]
     cleaned = remove_contaminated_spans(documents(spark, rows), benchmark(spark))

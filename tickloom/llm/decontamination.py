@@ -1,16 +1,20 @@
 """Find benchmark passages in training documents, and remove the passages or the documents.
 
 Texts are compared as words of digits, letters and non-ASCII characters, with A to Z lower-cased,
-so case, punctuation and layout do not hide a passage. The corpus is scanned where it lies: a
-broadcast set of hashes picks the few places where a benchmark window may start, and only those
-are cut out and compared word by word.
+so case, punctuation and layout do not hide a passage. The corpus is scanned where it lies, against
+two broadcast sets of hashes of bounded size. The first picks the places whose *opening* words may
+begin a benchmark window, and the second tests the whole windows there. Only the few that pass both
+are compared word by word.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.bits import word_bit
 from tickloom.llm.documents import (
     SPANS_TYPE,
     ascii_lower,
@@ -21,7 +25,7 @@ from tickloom.llm.documents import (
     whole_text,
     without_spans,
 )
-from tickloom.operators.joins import broadcast_if_small
+from tickloom.operators.joins import Salts, broadcast_if_small
 from tickloom.session import stored
 
 WINDOW_WORDS = 10
@@ -33,8 +37,13 @@ _SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).i
 _WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 
 _OPENING_WORDS = 4
-# Openings are hashed to this many slots, which bounds their broadcast for any benchmark.
-_OPENING_SLOTS = 1 << 21
+
+# Each set of hashes has at most this many slots, which bounds its broadcast for any benchmark.
+HASH_SLOTS = 1 << 21
+
+# A window sets four of its slot's 64 bits, which these places in its hash choose. With ten million
+# windows in the set, about one other window in a hundred passes.
+_BIT_CHOICES = (32, 40, 48, 56)
 
 
 def mark_contamination(
@@ -84,27 +93,53 @@ def drop_contaminated(
     return attach(docs, broadcast_if_small(contaminated), "left_anti")
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """``(doc, hit_spans, item_ids)`` for the documents in which a window occurs."""
-    windows = stored(_windows(benchmark, width), "benchmark-windows")
-    row_bytes = F.octet_length(F.concat_ws(" ", "words", "item_id")) + 16 * F.size("words") + 64
-    shortest, total_bytes = windows.agg(F.min(F.size("words")), F.sum(row_bytes)).first()
-    opening_words = min(shortest or width, _OPENING_WORDS)
+def suspect_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(doc, start, words)`` for all occurrences of the stored ``windows``' ``words``.
 
-    openings = windows.groupBy(_opening(F.lit(0), opening_words)).agg(
-        F.collect_set(F.size("words")).alias("lengths")
-    )
-    places = _word_places(docs, document_key()).select("*", _opening(F.col("start"), opening_words))
-    suspects = (
-        places.join(F.broadcast(openings), "opening")
+    A few other runs of words come too, and a row may be repeated. No document is shuffled.
+    """
+    window_hash = F.xxhash64("words")
+    slot = window_hash.bitwiseAND(HASH_SLOTS - 1).alias("slot")
+    each_bit = (word_bit(F.shiftrightunsigned(window_hash, place)) for place in _BIT_CHOICES)
+    bits = reduce(lambda chosen, bit: chosen.bitwiseOR(bit), each_bit)
+    hash_set = windows.groupBy(slot).agg(F.bit_or(bits).alias("set_bits"))
+    tested = _opened_windows(docs, windows).select("*", slot).join(F.broadcast(hash_set), "slot")
+    return tested.where(F.col("set_bits").bitwiseAND(bits) == bits).select("doc", "start", "words")
+
+
+def _opened_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The runs of words in ``docs`` that have the length and the opening slot of a window.
+
+    A very short item is its own opening, and does not shorten those of the other windows.
+    """
+    size = F.least(F.size("words"), F.lit(_OPENING_WORDS))
+    sizes = sorted(windows.agg(F.collect_set(size)).first()[0]) or [_OPENING_WORDS]
+    own = F.coalesce(*(F.when(size == n, _opening(F.lit(0), n)) for n in sizes)).alias("opening")
+    openings = windows.groupBy(own).agg(F.collect_set(F.size("words")).alias("lengths"))
+    each = F.explode_outer(F.array(*(_opening(F.col("start"), n) for n in sizes)))
+    return (
+        _word_places(docs, document_key())
+        .withColumn("opening", each)
+        .join(F.broadcast(openings), "opening")
         .withColumn("length", F.explode("lengths"))
         .select("doc", "start", F.slice("words", F.col("start") + 1, "length").alias("words"))
     )
-    known = F.broadcast(windows) if (total_bytes or 0) <= BROADCAST_BYTES else windows
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """``(doc, hit_spans, item_ids)`` for the documents in which a window occurs."""
+    windows = stored(_windows(benchmark, width), "benchmark-windows")
+    row_bytes = F.octet_length(F.concat_ws(" ", "words", "item_id")) + 16 * F.size("words") + 64
+    suspects = suspect_windows(docs, windows)
+    if (windows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        found = suspects.join(F.broadcast(windows), "words")
+    else:
+        suspects = stored(suspects, "suspects")
+        found = Salts.of_rows(suspects, "words").join(suspects, windows, "doc", "start")
     span = F.struct("start", F.size("words").alias("length"))
-    found = suspects.join(known, "words").groupBy("doc")
     spans, item_ids = F.sort_array(F.collect_set(span)), F.sort_array(F.collect_set("item_id"))
-    return stored(found.agg(spans.alias("hit_spans"), item_ids.alias("item_ids")), "hits")
+    hits = found.groupBy("doc").agg(spans.alias("hit_spans"), item_ids.alias("item_ids"))
+    return stored(hits, "hits")
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -126,4 +161,4 @@ def _word_places(rows: DataFrame, key: Column) -> DataFrame:
 def _opening(start: Column, n_words: int) -> Column:
     """The slot of the ``n_words`` words from ``start`` on."""
     opening = F.xxhash64(*(F.get("words", start + step) for step in range(n_words)))
-    return opening.bitwiseAND(_OPENING_SLOTS - 1).alias("opening")
+    return opening.bitwiseAND(HASH_SLOTS - 1)
