@@ -27,6 +27,7 @@ from tickloom.llm.documents import (
     words,
 )
 from tickloom.llm.edge_census import FINGERPRINT_BITS, first_occurrences, repeated_edges
+from tickloom.operators.joins import Salts
 from tickloom.session import stored
 
 WINDOW_WORDS = 13
@@ -34,6 +35,10 @@ WINDOW_WORDS = 13
 # Two walks and the distance between their positions, which stays the same along a path.
 _TRACK = ["doc_id", "source_id", "shift"]
 
+# Where a path lies in its own walk, and in its source's.
+_PLACE = ["doc_id", "start", "length"]
+_SOURCE_PLACE = ["source_id", "source_start", "length"]
+
 
 def remove_repeated_spans(
     docs: DataFrame, k: int = WINDOW_WORDS, fingerprint_bits: int = FINGERPRINT_BITS
@@ -110,21 +115,17 @@ def _verified(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """``(doc, start, length)`` for the runs of edges that really occur under a smaller id."""
     passages = _passages(_both_ends(paths), texts, k)
     digests = passages.drop("passage").distinct()
-    at_source = digests.select("doc_id", "start", "length", "digest").toDF(
-        "source_id", "source_start", "length", "source_digest"
-    )
-    compared = (
-        paths.join(digests, ["doc_id", "start", "length"])
-        .join(at_source, ["source_id", "source_start", "length"])
-        .withColumn("same", F.col("digest") == F.col("source_digest"))
-    )
+    at_source = digests.select(*_PLACE, "digest").toDF(*_SOURCE_PLACE, "source_digest")
+    own = paths.join(digests, _PLACE)
+    both = Salts.of_rows(paths, *_SOURCE_PLACE).join(own, at_source, "doc_id")
+    compared = both.withColumn("same", F.col("digest") == F.col("source_digest"))
     checked = stored(compared.drop("digest", "source_digest"), "checked-paths")
     confirmed = checked.where(F.col("same") & (F.col("source_id") < F.col("doc_id")))
 
     # A false source may have hidden a true one, whose own match was then false as well. So the
     # edges at both ends of all false paths are matched again, by their words.
-    places = _both_ends(checked.where(~F.col("same"))).hint("shuffle_hash")
-    doubtful = passages.join(places, ["doc_id", "start", "length"], "left_semi")
+    places = _both_ends(checked.where(~F.col("same"))).distinct().hint("shuffle_hash")
+    doubtful = passages.join(places, _PLACE, "left_semi")
     return confirmed.select("doc", "start", "length").union(_match_by_words(doubtful, k))
 
 
@@ -134,9 +135,13 @@ def _both_ends(paths: DataFrame) -> DataFrame:
 
 
 def _passages(places: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """The words at each distinct place as ``passage``, with their SHA-256 as ``digest``."""
-    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
-    found = texts.join(wanted.hint("shuffle_hash"), "doc_id")
+    """The words at each distinct place as ``passage``, with their SHA-256 as ``digest``.
+
+    A much-quoted text is copied to many tasks, each of which cuts out some of its places.
+    """
+    salts, runs = Salts.of_rows(places, "doc_id"), F.collect_set(F.struct("start", "length"))
+    wanted = salts.deal(places, "start", "length").groupBy("doc_id", "salt").agg(runs.alias("runs"))
+    found = salts.repeat(texts).join(wanted.hint("shuffle_hash"), ["doc_id", "salt"])
     split = found.select("doc_id", "doc", "runs", words().alias("words"))
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length") + k - 1), " ")
     cut = split.select("*", F.inline("runs")).withColumn("passage", passage).drop("runs", "words")
