@@ -2,8 +2,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.llm.corpora import assert_passed_through, documents, odd_rows, prose, with_clashes
 from tickloom.llm.line_chunks import line_chunks, remove_repeated_chunks
+from tickloom.operators import joins
 
 
 def lines(seed: int, count: int) -> list[str]:
@@ -40,6 +43,14 @@ def test_removal_matches_a_pass_that_remembers_every_chunk(spark):
     assert len(gone[40]) > 4_980
 
 
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_one_of_very_many_copies_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    docs = documents(spark, [(n, "home\nabout") for n in range(3_500)])
+    result = {row.doc_id: row.text for row in remove_repeated_chunks(docs).collect()}
+    assert result == dict.fromkeys(range(3_500), "") | {0: "home\nabout"}
+
+
 def test_single_lines_blank_runs_and_odd_rows_are_left_alone(spark):
     stay = [(1, "alone"), (2, "alone"), (3, "\n \n"), (4, "\n \n"), (5, "a\nb"), (5, "a\nb")]
     stay += [(6, "a\nb "), *odd_rows()]
