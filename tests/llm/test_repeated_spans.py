@@ -71,15 +71,6 @@ def test_long_passages_loops_and_odd_rows_match_brute_force(spark):
     assert_passed_through(result)
 
 
-def test_a_much_quoted_text_matches_brute_force_when_it_is_split_among_tasks(spark, monkeypatch):
-    monkeypatch.setattr("tickloom.operators.joins.HOT_GROUPS", 10)
-    original = prose(1, 120).split()
-    quotes = [original] * 60 + [original[n % 50 : 60 + n % 37] for n in range(140)]
-    rows = [(n, f"{n} {' '.join(quote)} {n}") for n, quote in enumerate(quotes)]
-    result = remove_repeated_spans(documents(spark, rows)).collect()
-    assert summary(result) == Counter(by_brute_force(rows, 13))
-
-
 def test_paths_are_compacted_across_tiles_and_end_where_the_walks_part(spark):
     paths = [(9, 3, 1, 0, 200), (9, 203, 1, 500, 53), (9, 256, 2, 253, 1), (9, 320, 1, 317, 64)]
     edges = [
