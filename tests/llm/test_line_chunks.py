@@ -64,3 +64,32 @@ def test_single_lines_blank_runs_and_odd_rows_are_left_alone(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).collect() == []
+
+
+def test_a_line_repeated_hundreds_of_times_goes_within_one_document(spark):
+    docs = documents(spark, [(1, "\n".join(["top", *["again"] * 400, "bottom"]))])
+    (row,) = remove_repeated_chunks(docs).collect()
+    top, *run, bottom = row.text.split("\n")
+    assert (top, set(run), bottom) == ("top", {"again"}, "bottom")
+    assert 400 - len(run) == row.n_removed >= 394
+
+
+def test_runs_of_different_lengths_go_wherever_they_start(spark):
+    own = {n: (lines(10 + n, n), lines(50 + n, 2)) for n in range(6)}
+    rows = [(n, "\n".join(a + ["again"] * (181 + 37 * n) + b)) for n, (a, b) in own.items()]
+    for row in remove_repeated_chunks(documents(spark, rows)).collect():
+        left = row.text.split("\n")
+        assert [line for line in left if line != "again"] == sum(own[row.doc_id], [])
+        assert left.count("again") in (range(6) if row.doc_id else range(2, 8))
+
+
+@pytest.mark.parametrize(("window", "radius"), [(2, 1), (1, 1), (3, 3)])
+def test_ties_give_short_chunks_that_leave_no_line_out(spark, window, radius):
+    texts = [lines(n, n % 3) + [f"again {n}"] * n + lines(50 + n, n % 4) for n in range(2, 40)]
+    texts += [["tick", "tock"] * 100, ["top", *[""] * 9, "bottom"]]
+    docs = documents(spark, [(n, "\n".join(text)) for n, text in enumerate(texts)])
+    covered = Counter()
+    for row in line_chunks(docs, window, radius).collect():
+        assert row.length <= 11
+        covered[row.doc.doc_id] += row.length
+    assert covered == dict(enumerate(map(len, texts)))

@@ -1,7 +1,8 @@
 """Remove runs of lines that the corpus repeats, such as menus, footers and licences.
 
 Each text is cut into *chunks* at the lines where a rolling hash over the line hashes has a local
-minimum. A cut depends only on the lines around it, so a passage is cut alike wherever it stands.
+minimum, and every two lines within a run of one line, where the hashes tie. A cut depends only on
+the lines around it or on the start of its run, so a passage is cut alike wherever it stands.
 Chunks meet as 64-bit hashes first, and only those whose hash repeats are compared byte by byte.
 """
 
@@ -63,8 +64,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
 def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """``(doc, start, length, chunk)`` for every chunk that has several lines and is not blank.
 
-    The rolling hash covers ``window`` lines. A chunk starts where it is lower than within
-    ``radius`` lines on either side, which makes chunks ``2 * radius + 1`` lines long on average.
+    The rolling hash covers ``window`` lines. A chunk starts where it is lowest within ``radius``
+    lines on either side, which makes chunks ``2 * radius + 1`` lines long on average. Where it
+    stays the same from line to line, a chunk starts every two lines.
     """
     if window < 1 or radius < 1:
         raise ValueError("window and radius must be at least 1")
@@ -72,7 +74,7 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     def chunks_of(lines: Column) -> Column:
         hashes = F.transform(lines, lambda line: F.xxhash64(line))
         rolled = let(hashes, lambda bound: _rolling_hashes(bound, window))
-        starts = let(rolled, lambda bound: _chunk_starts(bound, radius))
+        starts = let(rolled, lambda bound: _chunk_starts(lines, bound, radius))
         return let(starts, lambda bound: _cut(lines, bound))
 
     chunks = docs.select(document_key(), _lines().alias("lines"))
@@ -98,15 +100,37 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
     return F.transform(hashes, rolled)
 
 
-def _chunk_starts(rolled: Column, radius: int) -> Column:
-    """Line 0 and the local minima, but for those that would cut off a single line at either end."""
+def _chunk_starts(lines: Column, rolled: Column, radius: int) -> Column:
+    """Line 0, the local minima and the cuts in runs, but for those that cut off a single line."""
 
-    def starts_chunk(line: Column) -> Column:
-        around = [F.get(rolled, line + step) for step in range(-radius, radius + 1) if step]
-        is_minimum = F.get(rolled, line) < F.least(*around)
-        return (line == 0) | (line.between(2, F.size(rolled) - 2) & is_minimum)
+    def is_minimum(line: Column) -> Column:
+        around = {step: F.get(rolled, line + step) for step in range(-radius, radius + 1)}
+        # Ties further off count, or lines that alternate within the radius would never be cut.
+        is_lowest = around[0] == F.least(*around.values())
+        return (around[0] < F.least(around[-1], around[1])) & is_lowest
 
-    return F.filter(F.sequence(F.lit(0), F.size(rolled) - 1), starts_chunk)
+    def changes(line: Column) -> Column:
+        return ~F.get(rolled, line).eqNullSafe(F.get(rolled, line - 1))
+
+    numbers = F.sequence(F.lit(0), F.size(rolled) - 1)
+    in_runs = let(F.filter(numbers, changes), lambda bound: _cuts_in_runs(lines, bound))
+    cuts = F.sort_array(F.concat(F.filter(numbers, is_minimum), in_runs))
+    return F.array_prepend(F.filter(cuts, lambda line: line.between(2, F.size(rolled) - 2)), 0)
+
+
+def _cuts_in_runs(lines: Column, stretches: Column) -> Column:
+    """Every second line inside the stretches of equal rolling hashes that start at the given lines.
+
+    Cuts keep two lines away from the minima next to a stretch, and blank runs stay with their
+    neighbours, because a chunk that is blank or a single line would never be removed.
+    """
+
+    def inside(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(stretches, number + 1), F.size(lines))
+        is_run = (end - start > 2) & F.get(lines, start).rlike(WORD)
+        return F.when(is_run, F.sequence(start + 1, end - 2, F.lit(2))).otherwise(F.array())
+
+    return F.flatten(F.transform(stretches, inside))
 
 
 def _cut(lines: Column, starts: Column) -> Column:
