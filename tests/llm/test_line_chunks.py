@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import chain
 
 import pytest
 
@@ -13,6 +14,23 @@ def lines(seed: int, count: int) -> list[str]:
     return [prose(seed * 100_000 + number, 6) for number in range(count)]
 
 
+def later_copies(rows: list[tuple[int, str]], chunks: set[str]) -> dict[int, set[int]]:
+    """The lines that each document loses, found by trying every chunk at every line."""
+    lengths = {chunk.count("\n") + 1 for chunk in chunks}
+    copies, gone = defaultdict(list), defaultdict(set)
+    for doc_id, text in rows:
+        own = text.split("\n")
+        for length in lengths:
+            for start in range(len(own) - length + 1):
+                if (passage := "\n".join(own[start : start + length])) in chunks:
+                    copies[passage].append({(doc_id, start + n) for n in range(length)})
+    kept = set().union(*(found[0] for found in copies.values()))
+    for copy in filter(kept.isdisjoint, chain(*copies.values())):
+        for doc_id, number in copy:
+            gone[doc_id].add(number)
+    return gone
+
+
 FOOTER = lines(1, 30)
 
 
@@ -29,12 +47,15 @@ def test_removal_matches_a_pass_that_remembers_every_chunk(spark):
     rows = [(n, "\n".join(lines(n % 7, 9) + FOOTER[n % 5 :] + lines(n, 3))) for n in range(40)]
     rows.append((40, "\n".join(lines(99, 5_000) * 2)))
     docs = documents(spark, rows)
-    seen, gone = set(), defaultdict(set)
+    seen, repeated, between_cuts = set(), set(), defaultdict(set)
     for (doc_id, _), start, length, chunk in sorted(line_chunks(docs).collect()):
         assert length > 1
         if chunk in seen:
-            gone[doc_id].update(range(start, start + length))
+            repeated.add(chunk)
+            between_cuts[doc_id].update(range(start, start + length))
         seen.add(chunk)
+    gone = later_copies(rows, repeated)
+    assert all(numbers <= gone[doc_id] for doc_id, numbers in between_cuts.items())
     expected = {
         doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone[doc_id])
         for doc_id, text in rows
@@ -93,3 +114,25 @@ def test_ties_give_short_chunks_that_leave_no_line_out(spark, window, radius):
         assert row.length <= 11
         covered[row.doc.doc_id] += row.length
     assert covered == dict(enumerate(map(len, texts)))
+
+
+@pytest.mark.parametrize("broadcast_rows", [joins.BROADCAST_ROWS, 0])
+def test_a_short_block_goes_whatever_lines_surround_it(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    blocks = [["home", "about"], ["home", "about", "help"], ["", " ", "imprint"]]
+    own = {n: (lines(10 + n, n % 5), lines(100 + n, n % 4)) for n in range(1, 61)}
+    rows = [(n, "\n".join(a + blocks[n % 3] + b)) for n, (a, b) in own.items()]
+    alone = [(100 + n, "\n".join(block)) for n, block in enumerate(blocks * 2)]
+    result = remove_repeated_chunks(documents(spark, rows + alone)).collect()
+    # The first two documents hold the first copies of all three blocks.
+    expected = {n: "\n".join(a + b) for n, (a, b) in own.items()} | dict(rows[:2])
+    assert {row.doc_id: row.text for row in result} == expected | {n: "" for n, _ in alone}
+
+
+def test_copies_that_overlap_are_counted_once_and_spare_the_first(spark):
+    rows = [(n, "\n".join([f"top {n}", *["again"] * (100 + n), f"end {n}"])) for n in range(2)]
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert sorted(result.select("text", "n_removed", "removed_chunks").collect()) == [
+        ("top 0\nagain\nagain\nend 0", 98, [(3, 98)]),
+        ("top 1\nend 1", 101, [(1, 101)]),
+    ]

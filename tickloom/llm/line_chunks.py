@@ -3,14 +3,15 @@
 Each text is cut into *chunks* at the lines where a rolling hash over the line hashes has a local
 minimum, and every two lines within a run of one line, where the hashes tie. A cut depends only on
 the lines around it or on the start of its run, so a passage is cut alike wherever it stands.
-Chunks meet as 64-bit hashes first, and only those whose hash repeats are compared byte by byte.
+Chunks meet as 64-bit hashes first. Those whose hash repeats are then looked up at every line, since
+a short block is cut differently among other neighbours, and their copies are compared byte by byte.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.binding import let
@@ -31,23 +32,20 @@ from tickloom.session import stored
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     """Cut all but the first copy of every chunk from ``text``.
 
-    The first copy is the one with the smallest id, null last, and then the earliest line; repeats
-    within a document go too. Adds ``n_lines``, ``n_removed`` (lines) and ``removed_chunks``, the
-    ``(start, length)`` in lines of what was cut. Lines are separated by line feeds, and a null or
-    empty text has none. A text that loses nothing stays exactly as it is, and one that loses
+    A chunk that is cut at two places goes wherever its lines stand, even across other cuts. The
+    first copy is the one with the smallest id, null last, and then the earliest line; repeats
+    within a document go too. A copy that overlaps a first copy stays, which keeps that one whole.
+
+    Adds ``n_lines``, ``n_removed`` (lines) and ``removed_chunks``, the ``(start, length)`` in lines
+    of what was cut, with overlapping copies as one. Lines are separated by line feeds, and a null
+    or empty text has none. A text that loses nothing stays exactly as it is, and one that loses
     everything becomes empty. Repeated rows do not count as copies of each other. Long texts are
     chunked whole, columns with the new names are replaced, and an empty table stays empty.
     """
-    chunks = line_chunks(docs, window, radius).withColumn("hash", F.xxhash64("chunk"))
-    counts = chunks.groupBy("hash").count()
-    repeated = stored(counts.where(F.col("count") > 1).select("hash"), "repeated-hashes")
-    suspects = stored(chunks.join(broadcast_if_small(repeated), "hash", "left_semi"), "chunks")
-
-    # Each task reduces a popular chunk to one row, and the join is by place, which is never hot.
-    firsts = suspects.groupBy("hash", "chunk").agg(F.min(smallest_first("start")).alias("first"))
-    copies = suspects.join(firsts.select("first.doc", "first.start"), ["doc", "start"], "left_anti")
+    repeated = stored(_repeated(line_chunks(docs, window, radius)), "repeated-hashes")
+    copies = stored(_copies(docs, repeated), "chunks")
     spans = F.sort_array(F.collect_set(F.struct("start", "length"))).alias("removed_chunks")
-    cuts = stored(copies.groupBy("doc").agg(spans), "removed-chunks")
+    cuts = stored(_merged(_later(copies)).groupBy("doc").agg(spans), "removed-chunks")
 
     removed = F.coalesce("removed_chunks", F.array().cast(SPANS_TYPE))
     cleaned = F.array_join(without_spans(_lines(), removed), "\n")
@@ -82,6 +80,85 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     return chunks.where((F.col("length") > 1) & F.col("chunk").rlike(WORD))
 
 
+def _repeated(chunks: DataFrame) -> DataFrame:
+    """``(hash, length, anchor, lead)`` of the chunks that are cut at more than one place.
+
+    The anchor is the hash of a chunk's first two lines that are not both blank, and ``lead`` lines
+    come before it. A blank anchor would have the chunk tried at each line of every blank run.
+    """
+    blank_lines = F.regexp_count(F.regexp_extract("chunk", r"^\s*", 0), F.lit("\n"))
+    lead = F.least(blank_lines, F.col("length") - 2)
+    keys = chunks.withColumn("lead", lead).withColumns(
+        {"hash": F.xxhash64("chunk"), "anchor": _anchor(F.split("chunk", "\n"), F.col("lead"))}
+    )
+    place = F.xxhash64("doc", "start")
+    several = (F.min(place) != F.max(place)).alias("several")
+    groups = keys.groupBy("hash", "length", "anchor", "lead").agg(several)
+    return groups.where("several").drop("several")
+
+
+def _copies(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``(doc, start, length, chunk, hash)`` wherever lines have the hash of a repeated chunk."""
+    # However many chunks share an anchor, a line meets one row and tries each of their shapes once.
+    shapes = F.collect_set(F.struct("lead", "length")).alias("shapes")
+    anchors = stored(repeated.groupBy("anchor").agg(shapes), "anchors")
+
+    pairs = let(_lines(), lambda lines: F.transform(lines, lambda _, line: _anchor(lines, line)))
+    texts = docs.select(document_key(), whole_text())
+    hits = texts.select("doc", F.posexplode(pairs).alias("line", "anchor"))
+    hits = hits.join(broadcast_if_short(anchors, "shapes"), "anchor")
+    places = hits.select("doc", "line", F.inline("shapes")).where(F.col("line") >= F.col("lead"))
+    span = F.struct((F.col("line") - F.col("lead")).alias("start"), "length")
+    tries = stored(places.groupBy("doc").agg(F.collect_set(span).alias("spans")), "tries")
+
+    def passages(lines: Column) -> Column:
+        fitting = F.filter("spans", lambda span: span.start + span.length <= F.size(lines))
+        return F.transform(fitting, lambda span: _passage(lines, span.start, span.length))
+
+    # The spans grow with the corpus and soon outgrow a broadcast. A hash join sorts no texts.
+    tried = texts.join(tries.hint("shuffle_hash"), "doc")
+    tried = tried.select("doc", F.inline(let(_lines(), passages)))
+    hashes = broadcast_if_small(repeated.select("hash"))
+    return tried.withColumn("hash", F.xxhash64("chunk")).join(hashes, "hash", "left_semi")
+
+
+def _later(copies: DataFrame) -> DataFrame:
+    """``(doc, start, length)`` of the copies that share no line with the first of any chunk."""
+    place = ["doc", "start", "length"]
+    # Each task reduces a popular chunk to one row, and the join is by place, which is never hot.
+    first = F.min(smallest_first("start", "length")).alias("first")
+    firsts = copies.groupBy("hash", "chunk").agg(first).select("first.*")
+    firsts = firsts.select(*place, F.lit(True).alias("kept"))
+    marked = copies.select(*place).distinct().join(firsts, place, "left")
+
+    start, end, kept = F.col("start"), F.col("start") + F.col("length"), F.col("kept")
+    in_doc = Window.partitionBy("doc")
+    from_before = F.max(F.when(kept, end)).over(in_doc.orderBy(start)) > start
+    from_after = F.min(F.when(kept, start)).over(in_doc.orderBy(start.desc())) < end
+    stays = F.coalesce(from_before | from_after, F.lit(False))
+    return marked.withColumn("stays", stays).where(~F.col("stays")).select(*place)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """``(doc, start, length)`` rows, with those that share lines made into one."""
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    in_order = Window.partitionBy("doc").orderBy("start", "length")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = spans.withColumn("opens", start >= F.coalesce(reached, F.lit(0)))
+    opened = F.max(F.when(F.col("opens"), start)).over(in_order)
+    grouped = opening.select("doc", opened.alias("start"), end.alias("end")).groupBy("doc", "start")
+    return grouped.agg((F.max("end") - start).alias("length"))
+
+
+def _anchor(lines: Column, line: Column) -> Column:
+    return F.xxhash64(F.slice(lines, line + 1, 2))
+
+
+def _passage(lines: Column, start: Column, length: Column) -> Column:
+    content = F.array_join(F.slice(lines, start + 1, length), "\n")
+    return F.struct(start.alias("start"), length.alias("length"), content.alias("chunk"))
+
+
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
@@ -136,7 +213,6 @@ def _cuts_in_runs(lines: Column, stretches: Column) -> Column:
 def _cut(lines: Column, starts: Column) -> Column:
     def chunk(start: Column, number: Column) -> Column:
         length = F.coalesce(F.get(starts, number + 1), F.size(lines)) - start
-        content = F.array_join(F.slice(lines, start + 1, length), "\n")
-        return F.struct(start.alias("start"), length.alias("length"), content.alias("chunk"))
+        return _passage(lines, start, length)
 
     return F.transform(starts, chunk)
