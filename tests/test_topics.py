@@ -133,6 +133,24 @@ def test_publishing_refuses_to_hide_files_that_it_did_not_write(spark, topics):
         topics.publish(encode_trades(events(spark, ("A", 1))), 1)
 
 
+def test_a_retry_completes_a_delivery_that_a_topic_holds_in_part(spark, topics):
+    trades = [("A", 1), ("A", 1), ("A", 2), ("B", 3)]
+    topics.publish(encode_trades(events(spark, *trades[:1])), 0)
+    # Made-up leftovers of a task whose job died before it had committed.
+    topics.read().write.partitionBy("topic").parquet(f"{topics.path}/_temporary/0/task_0")
+    for _ in range(2):
+        topics.publish(encode_trades(events(spark, *trades)), 0)
+    assert published(topics) == [("trades_a", 1), ("trades_a", 1), ("trades_a", 2), ("trades_b", 3)]
+    assert len(set(rows_of(topics.read(), *MESSAGE_KEY))) == 4
+    assert not Path(topics.path, "_spark_metadata").exists()
+
+
+def test_publishing_refuses_a_folder_whose_commit_log_would_hide_it(spark, topics):
+    Path(topics.path, "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="would hide"):
+        topics.publish(encode_trades(events(spark, ("A", 1))), 0)
+
+
 def test_an_outage_is_recognised_by_asking_the_target(spark, folder, landing, topics):
     names, checkpoint = [f"s{number}" for number in range(64)], f"{folder}/checkpoint"
     landing.append(events(spark, *((name, 1) for name in names)))

@@ -6,6 +6,7 @@ Both kinds deliver the columns of ``MESSAGE_SCHEMA``, so jobs do not care which
 from __future__ import annotations
 
 import re
+import secrets
 import socket
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
@@ -16,9 +17,8 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import broadcast_if_small
 from tickloom.operators.messages import subscribed, topics_of
-from tickloom.sources.files import Folder, OwnFolders, commit_files
+from tickloom.sources.files import Folder, OwnFolders
 from tickloom.sources.table import Table
 
 MESSAGE_SCHEMA = (
@@ -30,8 +30,12 @@ Start = Literal["latest", "earliest"]
 
 # ``monotonically_increasing_id`` keeps a row's place within its task in this many low bits.
 _ROW_BITS = 33
+_ROW_MASK = (1 << _ROW_BITS) - 1
 _LOWEST_DELIVERY = -(1 << 31)
 
+# A write stages its files under this number, and commits whatever a failed one has left there.
+_STAGING_NUMBER = "mapreduce.job.application.attempt.id"
+
 # The names that Kafka allows for a topic.
 _KAFKA_TOPIC = re.compile(r"[A-Za-z0-9._-]{1,249}")
 _CONNECT_SECONDS = 5
@@ -94,12 +98,16 @@ class FolderTopics:
         return self.table.stream(self.batch_bytes)
 
     def publish(self, messages: DataFrame, delivery_no: int | None) -> None:
-        """Add a delivery to the topics that do not hold it yet, so a retry repeats nothing."""
+        """Add what the topics lack of a delivery, so a retry completes it and repeats nothing."""
+        self._check_layout()
         if delivery_no is not None:
             messages = messages.withColumn("delivery_no", F.lit(delivery_no))
+        place = F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
         if delivery_no is None or not self._first_attempt(delivery_no):
-            messages = self._not_held(messages)
-        place = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+            held, content = self._held(messages), ["topic", "delivery_no", "payload"]
+            messages = messages.select(content).exceptAll(held.select(content))
+            (taken,) = held.agg(F.max(F.col("offset_no").bitwiseAND(_ROW_MASK)) + 1).first()
+            place += taken or 0
         # Each task is one partition of its topics; a busy topic is split over several tasks.
         logged = messages.hint("rebalance", "topic").withColumns(
             {
@@ -108,7 +116,8 @@ class FolderTopics:
                 "broker_time": F.current_timestamp(),
             }
         )
-        commit_files(logged.select(*self.table.columns), self.path, ["topic"])
+        writer = logged.select(*self.table.columns).write.partitionBy("topic").mode("append")
+        writer.option(_STAGING_NUMBER, secrets.randbits(31)).parquet(self.path)
 
     def refused(self, topics: Sequence[str]) -> list[str]:
         """The topics whose folder cannot be made or written to."""
@@ -154,15 +163,21 @@ class FolderTopics:
         self._own_notes.add_version("delivery", note.path)
         return True
 
-    def _not_held(self, messages: DataFrame) -> DataFrame:
-        """The messages whose topic lacks their delivery. Only their own topics are looked into."""
+    def _check_layout(self) -> None:
+        """Refuse a folder in which readers would miss either the old or the new messages."""
+        root = Folder(self.spark, self.path)
+        if root.child("_spark_metadata").exists():
+            raise ValueError(f"{self.path} has a commit log that would hide new messages")
+        if not self._attempts.exists() and set(root.find("[!._]*")) - set(root.find("topic=*")):
+            raise ValueError(f"{self.path} holds files that the topics' folders would hide")
+
+    def _held(self, messages: DataFrame) -> DataFrame:
+        """What is stored of the messages' deliveries. Only their own topics are looked into."""
         topics, first, last = messages.agg(
             F.collect_set("topic"), F.min("delivery_no"), F.max("delivery_no")
         ).first()
         own = self.table.create().read().where(F.col("topic").isin(topics))
-        in_question = own.where(F.col("delivery_no").between(F.lit(first), F.lit(last)))
-        held = in_question.select("topic", "delivery_no").distinct()
-        return messages.join(broadcast_if_small(held), held.columns, "left_anti")
+        return own.where(F.col("delivery_no").between(F.lit(first), F.lit(last)))
 
 
 @dataclass(frozen=True)
