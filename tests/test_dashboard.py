@@ -202,6 +202,28 @@ def test_series_requests_match_answering_each_by_itself(spark, monkeypatch, diso
     assert rows_of(answers) == expected
 
 
+def test_series_requests_with_nulls_repeats_and_nothing_to_see(spark):
+    log = [
+        ("A", 0, 9, 0, 10),
+        ("A", 1, None, 0, 20),
+        *[("A", 2, 1, 0, 30)] * 2,
+        ("A", 2, 4, 1, 40),
+        ("A", 2, 6, 2, 50),
+        (None, 2, 7, 0, 10),
+        ("", 2, 8, 0, 10),
+    ]
+    moments = [(40, "A"), (20, "A"), (9, "A"), (40, None), (40, ""), (40, "B")]
+    asked = requests(spark, [(ms, "data", symbol, "price") for ms, symbol in moments])
+    asked = asked.union(asked.where("request_id = 0"))
+    assert rows_of(answer_series_requests(asked, revisions(spark, log), points=2)) == [
+        *[(0, minute(1), None, None, None)] * 2,
+        *[(0, minute(2), 2, 4, 1)] * 2,
+        (1, minute(0), 9, 9, 9),
+        (1, minute(1), None, None, None),
+        (4, minute(2), 8, 8, 8),
+    ]
+
+
 @pytest.mark.parametrize("shift_ms", [0, 17_000])
 def test_change_requests_match_answering_each_by_itself(spark, shift_ms):
     chance = random.Random(5)

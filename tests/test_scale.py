@@ -39,6 +39,12 @@ def operators(result: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", physical_plan(result), re.MULTILINE)
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The columns that each of the plan's shuffles carries."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", physical_plan(result), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", listed)) for listed in inputs]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_analysis_pairs_all_rows_or_runs_python_row_by_row(spark, odd_dir, monkeypatch, name):
     frames, frame_type = [], type(spark.range(0))
@@ -77,6 +83,16 @@ def test_hot_groups_are_reduced_before_the_first_shuffle(spark, odd_dir, name):
     assert steps[steps.index("Exchange") - 1].endswith(("Aggregate", "WindowGroupLimit"))
 
 
+def test_pages_are_not_shuffled_again_for_each_request(spark, odd_dir, monkeypatch):
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda df: frames.append(df) or checkpoint(df))
+    frames.append(PLANS["series_requests"](spark, odd_dir))
+    shuffles = [columns for rows in frames for columns in shuffled_columns(rows)]
+    with_pages = [columns for columns in shuffles if "buckets" in columns]
+    assert with_pages and not any("request_ids" in columns for columns in with_pages)
+
+
 def test_a_payload_is_parsed_once_and_checked_at_most_once_more(spark, odd_dir):
     trades = decode_trades(Dataset(spark, odd_dir).topics.read()).where("price > 1")
     assert physical_plan(trades).count("from_json(") == 2

series_requests: stop shuffling pages once per request

Symptom: Answering the logged series requests shuffled 570 MB for 34 MB of input.
Evidence: The window that cuts an answer to 100 buckets carried every request's own copy of its pages, 112 MB, and ran twice.
Fix: Count each page's open buckets first and run the window once, on the counts; pages are then cut where they are joined, and the search for unsettled buckets gets only their times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1098 -> 638 s, shuffle 6.13 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 2937 -> 2056 s, shuffle 35.30 -> 10.98 GB, spill 0.18 -> 0.18 GB, read 2.51 -> 2.51 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1344 -> 1344 MB; with hot keys, at 1 GB of input CPU 864 -> 636 s, shuffle 6.13 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -7,7 +7,8 @@ is arranged to grow only with the logs plus the answers:
 1. Each requested series is cut into *pages* of neighbouring buckets. A bucket knows its final
    totals, when it was *opened* by its first write and when it was *settled* by its last.
 2. A timeline of the pages tells each question which few pages can hold its answer. A popular
-   series has several copies of its pages, among which its questions are dealt.
+   series has several copies of its pages, among which its questions are dealt. Questions travel
+   to the pages knowing how many buckets to take, so the buckets they take are never shuffled.
 3. Settled buckets are answered from their totals. Only those that were still being written are
    added up again as of the request.
 
@@ -36,6 +37,7 @@ from tickloom.operators.timeline import totalled, totals_as_of
 from tickloom.session import checkpointed
 
 _REQUEST = ("request_ids", "requested_ms", *SERIES_KEY)
+_PAGE_COPY = (*SERIES_KEY, "copy", "page_ms")
 _IDS_PER_QUESTION = 1_024
 _QUESTIONS_PER_COPY = 10_000
 _BUCKET_TOTALS = {"opened_ms": F.min, "settled_ms": F.max, **VALUE_TOTALS}
@@ -54,11 +56,13 @@ def answer_series_requests(
     pages = checkpointed(_pages(writes, series, points))
     copy = F.pmod(F.xxhash64("request_ids"), "copies")
     dealt = asked.join(series, list(SERIES_KEY)).select(*_REQUEST, copy.alias("copy"))
-    shown = _shown_buckets(_pages_to_read(dealt, pages, points), pages, points)
+    wanted = checkpointed(_with_room(_pages_to_read(dealt, pages, points), pages, points))
+    shown = _shown_buckets(wanted, pages)
+    shown_times = _shown_buckets(wanted, _without_totals(pages))
 
     settled = F.col("settled_ms") <= F.col("requested_ms")
     final = shown.where(settled).select("request_ids", "bucket_ms", *VALUE_TOTALS)
-    unsettled = checkpointed(shown.where(~settled).select(*_REQUEST, "bucket_ms"))
+    unsettled = checkpointed(shown_times.where(~settled).select(*_REQUEST, "bucket_ms"))
     totals = with_average(final.unionByName(_totals_so_far(unsettled, writes)))
     return totals.select(F.explode("request_ids").alias("request_id"), "bucket_ms", *BUCKET_VALUES)
 
@@ -125,31 +129,44 @@ def _pages_to_read(asked: DataFrame, pages: DataFrame, points: int) -> DataFrame
     page_numbers = F.sequence(F.coalesce("first_page", F.lit(1)), "last_page")
     wanted = ranges.select(*_REQUEST, "copy", F.explode(page_numbers).alias("page_no"))
     named = wanted.join(_each_copy(index), [*SERIES_KEY, "copy", "page_no"])
-    return checkpointed(named.select(*_REQUEST, "copy", "page_ms"))
+    return named.select(*_REQUEST, "copy", "page_ms")
 
 
 def _each_copy(pages: DataFrame) -> DataFrame:
     return pages.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _shown_buckets(wanted: DataFrame, pages: DataFrame, points: int) -> DataFrame:
-    """One row per question and each of the newest ``points`` buckets that were open by then."""
-    opened = F.filter("buckets", lambda bucket: bucket["opened_ms"] <= F.col("requested_ms"))
+def _without_totals(pages: DataFrame) -> DataFrame:
+    """Spark does not prune the fields of an array that is filtered, so this does."""
+    times = F.transform("buckets", lambda bucket: bucket.dropFields(*VALUE_TOTALS))
+    return pages.withColumn("buckets", times)
+
+
+def _with_room(wanted: DataFrame, pages: DataFrame, points: int) -> DataFrame:
+    """The wanted pages for which the open buckets of newer pages leave ``room`` in the answer."""
+    openings = pages.select(*SERIES_KEY, "copies", "page_ms", "buckets.opened_ms")
+    opened = F.filter("opened_ms", lambda opened_ms: opened_ms <= F.col("requested_ms"))
     newer_pages = (
         Window.partitionBy(*_REQUEST)
         .orderBy(F.desc("page_ms"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    taken = F.coalesce(F.sum(F.size("buckets")).over(newer_pages), F.lit(0))
+    taken = F.coalesce(F.sum("open_buckets").over(newer_pages), F.lit(0))
     return (
-        wanted.join(_each_copy(pages), [*SERIES_KEY, "copy", "page_ms"])
-        .select(*_REQUEST, "page_ms", opened.alias("buckets"))
-        .withColumn("room", (points - taken).cast("int"))
+        wanted.join(_each_copy(openings), list(_PAGE_COPY))
+        .withColumn("open_buckets", F.size(opened))
+        .select(*wanted.columns, (points - taken).cast("int").alias("room"))
         .where(F.col("room") > 0)
-        .select(*_REQUEST, F.inline(F.slice("buckets", 1, F.col("room"))))
     )
 
 
+def _shown_buckets(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per question and each of the newest open buckets for which it has ``room``."""
+    opened = F.filter("buckets", lambda bucket: bucket["opened_ms"] <= F.col("requested_ms"))
+    read = wanted.join(_each_copy(pages), list(_PAGE_COPY))
+    return read.select(*_REQUEST, F.inline(F.slice(opened, 1, F.col("room"))))
+
+
 def _totals_so_far(unsettled: DataFrame, writes: DataFrame) -> DataFrame:
     """The totals of buckets that were still being written, from their minutes' writes by then."""
     last_minute = F.col("bucket_ms") + interval_width(F.col("interval_name")) - MINUTE_MS
