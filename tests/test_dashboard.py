@@ -30,6 +30,7 @@ from tickloom.operators.series import (
     series_horizons,
 )
 from tickloom.operators.series_history import answer_series_requests
+from tickloom.operators.timeline import totals_as_of
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.metric_store import MetricStore
 
@@ -224,6 +225,44 @@ def test_series_requests_with_nulls_repeats_and_nothing_to_see(spark):
     ]
 
 
+def test_an_unsettled_bucket_counts_only_its_own_writes_so_far(spark):
+    log = [
+        ("A", 4, 100, 0, 10),
+        ("A", 5, 1, 0, 20),
+        ("A", 9, 3, 0, 30),
+        ("A", 9, None, 1, 40),
+        ("A", 5, 8, 2, 50),
+        ("A", 9, 100, 3, 60),
+        ("A", 10, 7, 0, 10),
+        ("B", 5, 100, 0, 10),
+        (None, 5, 100, 0, 10),
+    ]
+    # The bars start in the last millisecond of their minutes.
+    late = F.col("timestamp_ms") + MINUTE_MS - 1
+    asked = requests(spark, [(ms, "data", "A", "price", "5m") for ms in (29, 30, 49, 50)])
+    answers = answer_series_requests(asked, revisions(spark, log).withColumn("timestamp_ms", late))
+    assert rows_of(answers.where(F.col("bucket_ms") == minute(5)).drop("bucket_ms")) == [
+        (0, 1, 1, 1),
+        (1, 2, 3, 1),
+        (2, 2, 3, 1),
+        (3, 4, 8, 1),
+    ]
+
+
+def test_a_request_in_an_unfinished_hour_needs_one_instant_of_its_timeline(spark, monkeypatch):
+    instants = []
+
+    def counting(probes, events, key, time, totals):
+        instants.append(probes.select(*key, time).union(events.select(*key, time)).distinct())
+        return totals_as_of(probes, events, key, time, totals)
+
+    monkeypatch.setattr(series_history, "totals_as_of", counting)
+    log = [("A", start, start, n, minute(start) + n) for start in range(60) for n in range(3)]
+    asked = requests(spark, [(minute(41) - 1, "data", "A", "price", "1h")])
+    assert rows_of(answer_series_requests(asked, revisions(spark, log))) == [(0, T0, 20, 40, 0)]
+    assert instants[-1].count() == 1
+
+
 @pytest.mark.parametrize("shift_ms", [0, 17_000])
 def test_change_requests_match_answering_each_by_itself(spark, shift_ms):
     chance = random.Random(5)

series_requests: total unsettled buckets whole, not minute by minute

Symptom: Adding up the buckets that were still being written made 192 of the 330 MB shuffled.
Evidence: Each such bucket was spread into up to 60 minutes, and every write of those minutes went onto a timeline of 1,054,653 rows that is shuffled several times.
Fix: Keep one timeline per bucket, combine the writes up to its first request before the shuffle and leave out those after its last; the broadcast now has one period per symbol and metric instead of a row per minute asked about.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1098 -> 638 s, shuffle 6.13 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 504 -> 504 MB; at 6 GB of input CPU 2937 -> 2056 s, shuffle 35.30 -> 10.98 GB, spill 0.18 -> 0.18 GB, read 2.51 -> 2.51 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1344 -> 1344 MB; with hot keys, at 1 GB of input CPU 864 -> 636 s, shuffle 6.13 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -38,8 +38,10 @@ from tickloom.session import checkpointed
 
 _REQUEST = ("request_ids", "requested_ms", *SERIES_KEY)
 _PAGE_COPY = (*SERIES_KEY, "copy", "page_ms")
+_BUCKET = (*SERIES_KEY, "bucket_ms")
 _IDS_PER_QUESTION = 1_024
 _QUESTIONS_PER_COPY = 10_000
+_WIDEST_MS = max(INTERVALS.values())
 _BUCKET_TOTALS = {"opened_ms": F.min, "settled_ms": F.max, **VALUE_TOTALS}
 
 
@@ -63,7 +65,7 @@ def answer_series_requests(
     settled = F.col("settled_ms") <= F.col("requested_ms")
     final = shown.where(settled).select("request_ids", "bucket_ms", *VALUE_TOTALS)
     unsettled = checkpointed(shown_times.where(~settled).select(*_REQUEST, "bucket_ms"))
-    totals = with_average(final.unionByName(_totals_so_far(unsettled, writes)))
+    totals = with_average(final.unionByName(_totals_so_far(unsettled, revisions)))
     return totals.select(F.explode("request_ids").alias("request_id"), "bucket_ms", *BUCKET_VALUES)
 
 
@@ -167,14 +169,40 @@ def _shown_buckets(wanted: DataFrame, pages: DataFrame) -> DataFrame:
     return read.select(*_REQUEST, F.inline(F.slice(opened, 1, F.col("room"))))
 
 
-def _totals_so_far(unsettled: DataFrame, writes: DataFrame) -> DataFrame:
-    """The totals of buckets that were still being written, from their minutes' writes by then."""
-    last_minute = F.col("bucket_ms") + interval_width(F.col("interval_name")) - MINUTE_MS
-    minute = F.explode(F.sequence("bucket_ms", last_minute, F.lit(MINUTE_MS)))
-    minutes = unsettled.select(*_REQUEST, "bucket_ms", minute.alias("timestamp_ms"))
-    bars = broadcast_if_small(checkpointed(minutes.select(*VALUE_KEY).distinct()))
-    events = writes.join(bars, list(VALUE_KEY), "left_semi").withColumnRenamed(
-        "written_ms", "requested_ms"
+def _totals_so_far(unsettled: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The totals of buckets that were still being written, from their writes by then.
+
+    All questions about a bucket see the writes up to the first of them, so those share one instant
+    of its timeline and are combined before it is shuffled. None sees the writes after the last.
+    """
+    buckets = checkpointed(
+        unsettled.groupBy(*_BUCKET)
+        .agg(F.min("requested_ms").alias("first_ms"), F.max("requested_ms").alias("last_ms"))
+        .withColumn("end_ms", F.col("bucket_ms") + interval_width(F.col("interval_name")))
     )
-    so_far = totals_as_of(minutes, events, VALUE_KEY, "requested_ms", VALUE_TOTALS)
+    events = (
+        as_totals(_revisions_in(buckets, revisions))
+        .withColumn("requested_ms", F.greatest("written_ms", "first_ms"))
+        .where(F.col("requested_ms") <= F.col("last_ms"))
+    )
+    so_far = totals_as_of(unsettled, events, _BUCKET, "requested_ms", VALUE_TOTALS)
     return so_far.groupBy("request_ids", "bucket_ms").agg(*totalled(VALUE_TOTALS))
+
+
+def _revisions_in(buckets: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Pair revisions with those of ``buckets`` that hold their bar, at most one per interval.
+
+    Every interval divides the widest, so one shuffle by that serves them all. The buckets grow with
+    the requests; only the period that they span for each symbol and metric is broadcast.
+    """
+    key, time = ["symbol", "metric"], F.col("timestamp_ms")
+    bounds = F.min("bucket_ms").alias("from_ms"), F.max("end_ms").alias("to_ms")
+    periods = broadcast_if_small(checkpointed(buckets.groupBy(key).agg(*bounds)))
+    placed = buckets.withColumn("widest_ms", floor_to("bucket_ms", _WIDEST_MS))
+    return (
+        revisions.join(periods, key)
+        .where((time >= F.col("from_ms")) & (time < F.col("to_ms")))
+        .withColumn("widest_ms", floor_to(time, _WIDEST_MS))
+        .join(placed, [*key, "widest_ms"])
+        .where((time >= F.col("bucket_ms")) & (time < F.col("end_ms")))
+    )
