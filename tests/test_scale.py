@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import symbols
+from tests.builders import frame, rows_of, symbols
 from tickloom.dashboard import Dashboard
+from tickloom.operators.dedup import first_copies
 from tickloom.operators.joins import BROADCAST_ROWS, Salts, join_groups
+from tickloom.operators.membership import BloomFilter, IdBitmap, unseen
 from tickloom.operators.messages import decode_trades
 from tickloom.operators.trades import tracked
 from tickloom.plans.index import all_plans
@@ -25,6 +27,7 @@ ANALYSES = [
     for name, plan in PLANS.items()
     if plan.__module__.split(".")[-2] in ("dashboard", "market", "quality")
 ]
+ID_SCHEMA = "symbol string, trade_id long, trade_time_ms long"
 PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -93,6 +96,25 @@ def test_pages_are_not_shuffled_again_for_each_request(spark, odd_dir, monkeypat
     assert with_pages and not any("request_ids" in columns for columns in with_pages)
 
 
+@pytest.mark.parametrize("memory", [IdBitmap(), BloomFilter()], ids=["exact", "bloom"])
+def test_a_look_up_does_not_shuffle_the_trade_ids_a_second_time(spark, memory):
+    pieces = [memory.changes(frame(spark, ID_SCHEMA, [("A", n, 0)])) for n in (1, 2)]
+    known = memory.holding(stored(pieces[0].union(pieces[1]), "words"), in_pieces=True)
+    trades = frame(spark, ID_SCHEMA, [("A", n, ms) for n in (None, 1, 2, 3) for ms in (6, 5)])
+    new = unseen(first_copies(trades, ["trade_time_ms"]), known)
+    assert sum("trade_id" in columns for columns in shuffled_columns(new)) == 1
+    assert rows_of(new) == [("A", 3, 5, 2)]
+
+
+@pytest.mark.parametrize("memory", [IdBitmap(), BloomFilter()], ids=["exact", "bloom"])
+def test_nothing_is_looked_up_in_a_memory_without_changes(spark, memory):
+    rows = [(None, 1, 0), ("A", 1, 0), ("A", 1, 0)]
+    known = memory.holding(stored(frame(spark, memory.schema, []), "words"), in_pieces=True)
+    new = unseen(frame(spark, ID_SCHEMA, rows), known)
+    assert not any(step.endswith(("Join", "Exchange")) for step in operators(new))
+    assert rows_of(new) == rows
+
+
 def test_a_payload_is_parsed_once_and_checked_at_most_once_more(spark, odd_dir):
     trades = decode_trades(Dataset(spark, odd_dir).topics.read()).where("price > 1")
     assert physical_plan(trades).count("from_json(") == 2

@@ -96,7 +96,7 @@ class IdBitmap(TradeMemory):
         return words.where(F.col("newest_ms") >= newest_ms - self.retention_ms)
 
     def mark(self, trades: DataFrame) -> DataFrame:
-        if self.summary is None:
+        if self.summary is None or (self.in_pieces and self.summary.isEmpty()):
             return trades.withColumn("seen", F.lit(False))
         addressed = trades.withColumn("first_id", word_start(F.col("trade_id")))
         words = self.summary
@@ -112,8 +112,12 @@ def _combined_ids(words: DataFrame) -> DataFrame:
 
 
 def _addressed_by(trades: DataFrame, summary: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of a summary that ``trades`` need. A small batch has no others shuffled."""
-    return summary.join(broadcast_if_small(trades.select(key)), key, "left_semi")
+    """The rows of a summary that ``trades`` need. A small batch has no others shuffled.
+
+    Repeated trades do not change the distinct addresses, so Spark finds those without running any
+    de-duplication that ``trades`` come from.
+    """
+    return summary.join(broadcast_if_small(trades.select(key).distinct()), key, "left_semi")
 
 
 def unseen(trades: DataFrame, memory: TradeMemory) -> DataFrame:

@@ -39,6 +39,8 @@ def first_sightings_job(
     def sift(batch: DataFrame, batch_id: int) -> None:
         known = memory.holding(summary.changes_before(batch_id), in_pieces=True)
         with cached(batch):
+            # Fill the cache first, or both sides of the union would decode the batch side by side.
+            batch.count()
             new = unseen(first_copies(batch, order), known).drop("copies")
             passed.write_sized(new.unionByName(unidentified(batch)), batch_id)
         summary.append(known.changes(identified(passed.read_partitions([batch_id]))), batch_id)
