@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import T0, frame, minute, payload, rows_of, write_batch
@@ -54,6 +55,33 @@ def test_a_small_batch_writes_only_its_own_words_of_a_large_memory(spark, folder
     assert written[0] > 1_500 and written[1] == 1
 
 
+def test_new_words_come_from_the_trades_at_hand(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(ChangeLog, "append", lambda log, changes, batch_id: changes.explain())
+    replay, trades = replayed(spark, folder, [payload(), payload(trade_id=None)])
+    first_sightings_job(trades, IdBitmap(), *places(folder)).play(replay)
+    computed, cache, _ = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert cache and "Scan" not in computed and "Exchange" not in computed
+
+
+@pytest.mark.parametrize("memory", [IdBitmap(), BloomFilter()], ids=["exact", "bloom"])
+def test_trades_that_passed_just_before_a_crash_are_remembered(spark, folder, monkeypatch, memory):
+    def fail(*_) -> None:
+        raise RuntimeError("power cut")
+
+    ids = [[None], [1, 1, None], [1], [1, 2]]
+    replay, trades = replayed(spark, folder, *([payload(trade_id=n) for n in sent] for sent in ids))
+    job = first_sightings_job(trades, memory, *places(folder))
+    job.play(replay, portions=1)
+    replay.release(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(ChangeLog, "append", fail)
+        job.catch_up()
+    job.catch_up()
+    job.play(replay)
+    passed = rows_of(job.output.read(), "trade_id", "delivery_no")
+    assert passed == [(None, 0), (None, 1), (1, 1), (2, 3)]
+
+
 def test_a_change_log_merges_its_batches_and_clears_only_its_own(spark, folder):
     def totals(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

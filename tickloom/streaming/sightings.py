@@ -16,7 +16,7 @@ from tickloom.operators.dedup import first_copies, identified, unidentified
 from tickloom.operators.membership import TradeMemory, unseen
 from tickloom.session import cached
 from tickloom.sources.change_log import ChangeLog
-from tickloom.sources.table import batch_log, ddl
+from tickloom.sources.table import batch_log, ddl, well_sized
 from tickloom.streaming.runner import StreamJob
 
 
@@ -42,7 +42,13 @@ def first_sightings_job(
             # Fill the cache first, or both sides of the union would decode the batch side by side.
             batch.count()
             new = unseen(first_copies(batch, order), known).drop("copies")
-            passed.write_sized(new.unionByName(unidentified(batch)), batch_id)
-        summary.append(known.changes(identified(passed.read_partitions([batch_id]))), batch_id)
+            passing = new.unionByName(unidentified(batch))
+            # A retry has the same batch and earlier words, so both tables get the same trades.
+            with well_sized(passing) as sized:
+                if sized is not None:
+                    # In few partitions, more ids of a word are combined before the shuffle.
+                    passing = sized
+                    passed.write_batch(passing, batch_id)
+                summary.append(known.changes(identified(passing)), batch_id)
 
     return StreamJob(trades, sift, checkpoint, passed)
